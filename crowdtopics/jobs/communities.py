@@ -26,6 +26,13 @@ def publish_edges(spark: SparkSession, posts: str, target: str) -> DataFrame:
     return publish(follower_edges(read_table(spark, posts, schemas.STORED_POSTS)), target)
 
 
+def publish_members(spark: SparkSession, posts: str, target: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Publish ``(userid, community)``, the form that suits communities of any size."""
+    graph = LinkGraph(follower_edges(read_table(spark, posts, schemas.STORED_POSTS)))
+    with scratch_scope(spark):
+        return publish(structural_members(graph, threshold), target)
+
+
 def publish_communities(
     spark: SparkSession, posts: str, target: str, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:

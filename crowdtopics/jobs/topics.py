@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from crowdtopics.operators import community_text
 from crowdtopics.operators.terms import GLOBAL_TEXT, TextRules, vocabulary_terms, with_tokens
-from crowdtopics.operators.topics.model import MODEL_SCHEMA, TopicModel, fit_model
+from crowdtopics.operators.topics.model import TopicModel, fit_model
 from crowdtopics.operators.topics.variational import LdaSettings
 from crowdtopics.sources.readers import read_table
+from crowdtopics.sources.schemas import TOPIC_MODEL
 from crowdtopics.sources.scratch import scratch_scope
-from crowdtopics.sources.tables import Table, publish
+from crowdtopics.sources.tables import publish
 
 
 class Texts(NamedTuple):
@@ -92,4 +93,4 @@ def model_path(output: str) -> str:
 
 def load_model(spark: SparkSession, path: str) -> TopicModel:
     """Load the model saved at ``path``."""
-    return TopicModel.from_frame(read_table(spark, path, Table(spark, path, MODEL_SCHEMA).schema))
+    return TopicModel.from_frame(read_table(spark, path, TOPIC_MODEL))

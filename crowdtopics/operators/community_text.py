@@ -41,12 +41,10 @@ def community_topics(
 ) -> DataFrame:
     """Every community with its members and the leading ``terms`` of its own topics, topic after topic."""
     documents = stage(community_documents(members, profiles, rules), "community-documents")
-    vocabularies = terms.vocabulary(documents, stop_words, rules, ["community"])
-    models = fit_per_group(documents, vocabularies, "community", "profile_id", settings)
     return (
         member_lists(members)
         .join(documents.groupBy("community").count(), "community", "left")
-        .join(models, "community", "left")
+        .join(_own_models(documents, stop_words, rules, settings), "community", "left")
         .select(
             "community",
             "members",
@@ -57,6 +55,36 @@ def community_topics(
     )
 
 
+def community_topic_terms(
+    members: DataFrame,
+    profiles: DataFrame,
+    stop_words: DataFrame,
+    rules: TextRules = COMMUNITY_TEXT,
+    settings: LdaSettings = LdaSettings(),
+) -> DataFrame:
+    """The same topics with one row per term, its ``weight``, and the topic's share of the community.
+
+    No row grows with the size of a community.
+    """
+    documents = stage(community_documents(members, profiles, rules), "community-documents")
+    topics = _own_models(documents, stop_words, rules, settings).select(
+        "community", F.posexplode("topics").alias("topic", "found")
+    )
+    return topics.select("*", F.posexplode("found.terms").alias("position", "term")).select(
+        "community",
+        "topic",
+        (F.col("position") + 1).alias("rank"),
+        "term",
+        F.get("found.weights", "position").alias("weight"),
+        F.col("found.share").alias("topic_share"),
+    )
+
+
+def _own_models(documents: DataFrame, stop_words: DataFrame, rules: TextRules, settings: LdaSettings) -> DataFrame:
+    vocabularies = terms.vocabulary(documents, stop_words, rules, ["community"])
+    return fit_per_group(documents, vocabularies, "community", "profile_id", settings)
+
+
 def top_hashtags(members: DataFrame, profiles: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` hashtags that the most members of each community have in their profiles."""
     uses = profiles.select("userid", F.explode(tag_set("hashtags")).alias("hashtag")).distinct()

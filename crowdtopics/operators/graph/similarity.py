@@ -19,17 +19,24 @@ from crowdtopics.operators.skew import lookup, top_per_group
 from crowdtopics.sources.scratch import stage
 
 DEFAULT_THRESHOLD = 0.5
-_WIDE_INTEGER = "decimal(38,0)"
 
 
-def reaches(threshold: float, n_shared: Column | None = None) -> Column:
-    """Whether a scored link's similarity is at least ``threshold``, tested in integers so ties stay."""
+def reaches(threshold: float, n_shared: str = "n_shared") -> Column:
+    """Whether a scored link's similarity is at least ``threshold``, which may have four decimals.
+
+    The test is done in integers, so an exact tie passes.
+    """
     if not 0 <= threshold <= 1:
         raise ValueError(f"the similarity threshold must lie between 0 and 1, not {threshold}")
-    squared = Fraction(threshold).limit_denominator(10**6) ** 2
-    shared = F.col("n_shared") if n_shared is None else n_shared
-    sizes = F.col("size_a").cast(_WIDE_INTEGER) * F.col("size_b")
-    return shared.cast(_WIDE_INTEGER) * shared * squared.denominator >= sizes * squared.numerator
+    squared = Fraction(threshold).limit_denominator(10_000) ** 2
+
+    def compared_as(kind: str) -> str:
+        shared = f"try_multiply(CAST({n_shared} AS {kind}), try_multiply({n_shared}, {squared.denominator}))"
+        sizes = f"try_multiply(CAST(size_a AS {kind}), try_multiply(size_b, {squared.numerator}))"
+        return f"{shared} >= {sizes}"
+
+    # Decimals are slow, so they are only used where 64 bits overflow.
+    return F.expr(f"coalesce({compared_as('BIGINT')}, {compared_as('DECIMAL(38, 0)')})")
 
 
 def score_links(graph: LinkGraph, threshold: float = 0.0) -> DataFrame:
@@ -47,7 +54,7 @@ def score_links(graph: LinkGraph, threshold: float = 0.0) -> DataFrame:
     credits = _triangles(upward, by).select(*by, sides, F.lit(1).alias("n_shared"))
     if threshold:
         # The ends cannot share more than the smaller neighbourhood. That rules out most links of a hub.
-        links = links.where(reaches(threshold, n_shared=F.col("size_a")))
+        links = links.where(reaches(threshold, n_shared="size_a"))
     scored = (
         links.unionByName(credits, allowMissingColumns=True)
         .groupBy(*by, "low", "high")

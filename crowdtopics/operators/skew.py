@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdtopics.sources.scratch import stage_counted
+from crowdtopics.sources.scratch import stage, stage_counted
 
 # Hot keys are found in a sample. It only decides how rows are spread, never which rows are joined.
 _SAMPLE_SHARE = 0.01
@@ -114,7 +114,7 @@ def running_total(rows: DataFrame, order: str, period: Column, value: str, total
     ``period`` must rise with ``order`` and hold a bounded number of rows, like the day of a second.
     Periods are summed in parallel, and only their totals meet in one task.
     """
-    rows = rows.withColumn("_period", period)
+    rows = stage(rows.withColumn("_period", period), "periods")
     earlier = Window.orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         rows.groupBy("_period")

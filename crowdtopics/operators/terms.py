@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from crowdtopics.functions.text import is_token, tokenize, trim_white_space
 from crowdtopics.operators.skew import fits_broadcast, lookup, top_per_group
+from crowdtopics.sources.stop_words import BASE_LIST
 
-BASE_LIST = "base"
 _SKETCH_GROUPS = 256
 
 

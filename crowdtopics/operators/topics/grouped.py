@@ -20,7 +20,7 @@ import pyarrow as pa
 from pandas.util import hash_array
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -54,59 +54,53 @@ def fit_per_group(
     topic's heaviest ``terms``, their ``weights`` as probabilities, and its ``share`` of the model.
     """
     ship_to_workers(documents.sparkSession)
-    in_index_order = F.sort_array(F.collect_list(F.struct("term_index", "term")))["term"]
-    is_large = F.col("n_tokens") > block_tokens
-    lexicons, sizes = stage_measured(
-        vocabularies.groupBy(F.col(group).alias("group")).agg(
-            in_index_order.alias("lexicon"), F.sum("n").alias("n_tokens")
+    own_vocabulary = Window.partitionBy("group")
+    n_tokens = F.sum("n").over(own_vocabulary)
+    # A split group gets smaller blocks. They even out its tasks, which wait for each other every iteration.
+    n_blocks = F.when(n_tokens > block_tokens, F.ceil(4 * n_tokens / block_tokens)).otherwise(1)
+    is_split = F.col("n_blocks") > 1
+    vocabularies, tokens_in = stage_measured(
+        vocabularies.withColumnRenamed(group, "group").withColumns(
+            {"vocabulary_size": F.count("*").over(own_vocabulary), "n_blocks": n_blocks}
         ),
-        "lexicons",
-        n_large=F.count_if(is_large),
-        small_tokens=F.zeroifnull(F.sum(F.when(~is_large, F.col("n_tokens")))),
+        "vocabularies",
+        whole=F.zeroifnull(F.sum(F.when(~is_split, F.col("n")))),
+        split=F.zeroifnull(F.sum(F.when(is_split, F.col("n")))),
     )
-    documents = documents.select(F.col(group).alias("group"), F.xxhash64(key).alias("key"), "tokens")
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    trainer = _Trainer(settings, terms_per_topic, block_tokens, documents.schema["group"].dataType.simpleString())
+    tokens = documents.select(
+        F.col(group).alias("group"), F.xxhash64(key).alias("key"), F.explode("tokens").alias("term")
+    )
+    trainer = _Trainer(settings, terms_per_topic, block_tokens, tokens.schema["group"].dataType.simpleString())
 
-    n_tasks = max(cores, math.ceil(sizes["small_tokens"] / (block_tokens * _BLOCKS_PER_TASK)))
-    small = _encode(documents, lexicons.where(~is_large), block_tokens).repartition(n_tasks, "group")
-    ranked = _pack(small).mapInArrow(trainer.fit_whole_groups, trainer.ranked_schema)
-    if sizes["n_large"]:
-        # Smaller blocks even out the tasks, which all wait for each other in every iteration.
-        large = _encode(documents, lexicons.where(is_large), max(1, block_tokens // 4))
-        ranked = ranked.unionByName(_fit_split_groups(stage(_pack(large), "blocks"), trainer))
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, math.ceil(tokens_in["whole"] / (block_tokens * _BLOCKS_PER_TASK)))
+    whole = lookup(tokens, vocabularies.where(~is_split), ["group", "term"]).repartition(n_tasks, "group")
+    ranked = _pack(whole).mapInArrow(trainer.fit_whole_groups, trainer.ranked_schema)
+    if tokens_in["split"]:
+        split = lookup(tokens, vocabularies.where(is_split), ["group", "term"])
+        ranked = ranked.unionByName(_fit_split_groups(stage(_pack(split), "blocks"), trainer))
 
+    in_index_order = F.sort_array(F.collect_list(F.struct("term_index", "term")))["term"]
+    lexicons = vocabularies.groupBy("group").agg(in_index_order.alias("lexicon"))
     topics = F.transform(
         "topics",
         lambda topic: topic.withField("terms", F.transform(topic["terms"], lambda index: F.get("lexicon", index))),
     )
-    return lookup(ranked, lexicons, ["group"]).select(
+    return ranked.join(lexicons, "group").select(
         F.col("group").alias(group), F.size("lexicon").alias("vocabulary_size"), topics.alias("topics")
     )
 
 
-def _encode(documents: DataFrame, lexicons: DataFrame, block_tokens: int) -> DataFrame:
-    """Documents as indexes into their group's vocabulary, each assigned to one of the group's blocks."""
-    positions = F.transform("tokens", lambda token: (F.array_position("lexicon", token) - 1).cast("int"))
-    n_blocks = F.ceil(F.col("n_tokens") / block_tokens)
-    # Yields nothing for a document without terms. A filter would have the terms looked up twice.
-    terms = F.explode(F.filter(F.array(F.array_remove(positions, -1)), lambda found: F.size(found) > 0))
-    return lookup(documents, lexicons, ["group"]).select(
-        "group",
-        F.size("lexicon").alias("vocabulary_size"),
-        n_blocks.alias("n_blocks"),
-        F.pmod("key", n_blocks).alias("block"),
-        "key",
-        terms.alias("terms"),
+def _pack(tokens: DataFrame) -> DataFrame:
+    """One row per block, listing its tokens. A document's tokens all go to the same block."""
+    block = F.pmod("key", "n_blocks").alias("block")
+    return (
+        tokens.groupBy("group", "vocabulary_size", "n_blocks", block)
+        .agg(F.collect_list(F.struct("key", "term_index")).alias("tokens"))
+        .withColumn("group_hash", F.xxhash64("group"))
     )
 
 
-def _pack(encoded: DataFrame) -> DataFrame:
-    documents = F.sort_array(F.collect_list(F.struct("key", "terms"))).alias("documents")
-    blocks = encoded.groupBy("group", "vocabulary_size", "n_blocks", "block").agg(documents)
-    return blocks.withColumn("group_hash", F.xxhash64("group"))
-
-
 def _fit_split_groups(blocks: DataFrame, trainer: _Trainer) -> DataFrame:
     """Iterate over groups of many blocks. A model goes to each task once and comes back summed."""
     n_tasks = blocks.sparkSession.sparkContext.defaultParallelism
@@ -175,10 +169,7 @@ class _Trainer:
     def _runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Cut batches into runs of blocks with about ``block_tokens`` tokens together."""
         for batch in batches:
-            documents = batch["documents"]
-            n_documents = documents.value_lengths().to_numpy()
-            tokens_so_far = np.cumsum(documents.flatten().field("terms").value_lengths().to_numpy())
-            run_numbers = tokens_so_far[np.cumsum(n_documents) - 1] // self.block_tokens
+            run_numbers = np.cumsum(batch["tokens"].value_lengths().to_numpy()) // self.block_tokens
             _, starts, lengths = np.unique(run_numbers, return_index=True, return_counts=True)
             for start, length in zip(starts, lengths):
                 yield batch.slice(start, length)
@@ -194,15 +185,12 @@ class _BlockStack:
         self.group_hashes = rows["group_hash"].to_numpy().view(np.uint64)
         self.n_blocks = np.repeat(rows["n_blocks"].to_numpy(), self.sizes)[:, None]
 
-        documents = rows["documents"].flatten()
-        self.keys = documents.field("key").to_numpy().view(np.uint64)
-        tokens = documents.field("terms")
-        first_term = np.repeat(self.offsets[:-1], rows["documents"].value_lengths().to_numpy())
-        first_cell = np.arange(len(documents)) * self.offsets[-1] + first_term
-        cells = np.repeat(first_cell, tokens.value_lengths().to_numpy()) + tokens.flatten().to_numpy()
-        cells, counts = np.unique(cells, return_counts=True)
-        owners, terms = np.divmod(cells, self.offsets[-1])
-        self.corpus = Corpus(np.bincount(owners), terms, counts)
+        tokens = rows["tokens"].flatten()
+        self.keys, documents = np.unique(tokens.field("key").to_numpy().view(np.uint64), return_inverse=True)
+        first_term = np.repeat(self.offsets[:-1], rows["tokens"].value_lengths().to_numpy())
+        terms, n_terms = first_term + tokens.field("term_index").to_numpy(), self.offsets[-1]
+        cells, counts = np.unique(documents * n_terms + terms, return_counts=True)
+        self.corpus = Corpus(np.bincount(cells // n_terms), cells % n_terms, counts)
 
     def starting_weights(self) -> np.ndarray:
         """Weights near 1, with just enough noise to tell the topics apart."""

@@ -18,7 +18,6 @@ from crowdtopics.session import ship_to_workers
 from crowdtopics.sources.scratch import stage_counted
 
 TERMS_PER_TOPIC = 5
-MODEL_SCHEMA = "term_index int, term string, weights array<double>, n_documents bigint"
 _DOCUMENTS_PER_TASK = 100_000
 
 

@@ -38,6 +38,11 @@ def user_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def closed_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every user's neighbours in either direction and themselves, the sets that similarity compares."""
+    return clustering.closed_neighbourhoods(inputs.follower_graph(spark, data_dir))
+
+
 def structural_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every link by how much the neighbourhoods of its two users overlap."""
     return similarity.score_links(inputs.follower_graph(spark, data_dir))

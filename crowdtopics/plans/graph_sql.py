@@ -22,6 +22,8 @@ LEFT JOIN follows outgoing ON outgoing.src = userid AND outgoing.dst = neighbour
 GROUP BY userid
 """
 
+CLOSED_NEIGHBOURHOODS = f"WITH {linked()} SELECT userid, neighbour FROM around"
+
 LINK_SIMILARITIES = f"WITH {scored()} SELECT * EXCLUDE (graph) FROM scored"
 
 STRONG_LINKS = f"WITH {scored()} SELECT user_a, user_b, similarity FROM strong"

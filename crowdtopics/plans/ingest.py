@@ -16,8 +16,6 @@ from crowdtopics.sources.readers import dataset_path, load
 from crowdtopics.sources.scratch import scratch_path
 from crowdtopics.streaming import ingest
 
-# How many posts one run collects, so that the follower service's rate limit can keep up.
-POST_LIMIT = 120
 _PLANNED_FAILURE = "planned failure after a write"
 
 _log = logging.getLogger(__name__)
@@ -26,7 +24,7 @@ _log = logging.getLogger(__name__)
 def ingest_until_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect tagged English posts from the stream into a new post store until 120 are stored."""
     source = inputs.posts_in_arrival_order(spark, data_dir)
-    return ingest.collect_posts(source, scratch_path(spark, "posts"), POST_LIMIT).drop("doc_id")
+    return ingest.collect_posts(source, scratch_path(spark, "posts"), ingest.POST_LIMIT).drop("doc_id")
 
 
 def ingest_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ FIRST_PAGE = "[id FOR id IN followers IF id IS NOT NULL][1:5000]"
 
 CURRENT_LISTS = f"""
 current_lists AS (
-    SELECT userid, fetched_at, {FIRST_PAGE} AS page FROM follower_lists WHERE followers IS NOT NULL
+    SELECT userid, fetch_id, fetched_at, {FIRST_PAGE} AS page FROM follower_lists WHERE followers IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY userid ORDER BY fetched_at DESC, fetch_id DESC) = 1
 )"""
 

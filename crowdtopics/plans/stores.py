@@ -25,9 +25,19 @@ def stored_posts_to_typed_table(spark: SparkSession, data_dir: str) -> DataFrame
     return typed.select("doc_id", "userid", "hashtags", "mentionids", "followers", "n_junk")
 
 
+def cleaned_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post store without the posts that have no followers or no hashtags."""
+    return clean_posts(load(spark, data_dir, "stored_posts"))
+
+
+def current_follower_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page of followers that enrichment uses for each user, and the fetch that it came from."""
+    return followers.current_lists(load(spark, data_dir, "follower_lists"))
+
+
 def pending_follower_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the authors whose follower lists still have to be requested, once each."""
-    return followers.pending_requests(clean_posts(load(spark, data_dir, "stored_posts")))
+    return followers.pending_requests(cleaned_posts(spark, data_dir))
 
 
 def enrich_posts_with_followers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +54,11 @@ def follower_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return followers.follower_changes(load(spark, data_dir, "follower_lists"))
 
 
+def post_store_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every author and follower in the post store once, with or without a profile."""
+    return profiles.users_in_posts(load(spark, data_dir, "stored_posts"))
+
+
 def profile_lookup_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every author and follower without a profile, as work for the user service."""
     return profiles.lookup_queue(load(spark, data_dir, "stored_posts"), load(spark, data_dir, "profiles"))

@@ -1,6 +1,6 @@
 """The results of the store queries in DuckDB SQL."""
 
-from crowdtopics.plans.inputs_sql import PACKED_HASHTAGS, SURVIVES_CLEANING, enriched, ids_in
+from crowdtopics.plans.inputs_sql import CURRENT_LISTS, PACKED_HASHTAGS, SURVIVES_CLEANING, enriched, ids_in
 
 _CHECKS = [
     ("unfetched", "stored_posts", "followers IS NULL"),
@@ -39,6 +39,10 @@ SELECT doc_id, userid, tags AS hashtags, mentioned AS mentionids, following AS f
 FROM split
 """
 
+CLEANED_POSTS = f"SELECT * FROM stored_posts WHERE {SURVIVES_CLEANING}"
+
+CURRENT_PAGES = f"WITH {CURRENT_LISTS} SELECT userid, fetch_id, fetched_at, page AS followers FROM current_lists"
+
 PENDING_REQUESTS = f"""
 SELECT userid, first(screen_name ORDER BY doc_id DESC) FILTER (followers IS NULL) AS screen_name,
     count(*) - count(followers) AS n_pending, count(followers) > 0 AS has_stored_list
@@ -105,7 +109,9 @@ collected AS (
 )"""
 
 
-LOOKUP_QUEUE = f"WITH {_appearances('stored_posts')} SELECT * FROM users ANTI JOIN profiles USING (userid)"
+USERS_IN_POSTS = f"WITH {_appearances('stored_posts')} SELECT * FROM users"
+
+LOOKUP_QUEUE = f"{USERS_IN_POSTS} ANTI JOIN profiles USING (userid)"
 
 LOOKUP_OUTCOMES = f"""
 WITH {looked_up()}

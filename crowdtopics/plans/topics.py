@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crowdtopics.jobs import topics
 from crowdtopics.jobs.communities import publish_community_topics
+from crowdtopics.operators import community_text
 from crowdtopics.operators.terms import GLOBAL_TEXT, vocabulary_terms
 from crowdtopics.operators.topics import drift, evaluation
 from crowdtopics.operators.topics.variational import LdaSettings
@@ -25,6 +26,12 @@ def community_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_community_topics(spark, posts, profiles, stop_words, scratch_path(spark, "communities"))
 
 
+def community_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each community's topic terms one per row, with their weights and the topic's share."""
+    profiles, stop_words = load(spark, data_dir, "profiles"), load(spark, data_dir, "stop_words")
+    return community_text.community_topic_terms(inputs.members(spark, data_dir), profiles, stop_words)
+
+
 def global_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit ten topics to all stored statuses and publish the five heaviest terms of each."""
     model = topics.fit_topics(*_statuses(spark, data_dir))

@@ -31,22 +31,6 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.DATASET[name]).parquet(dataset_path(data_dir, name))
 
 
-def read_stop_word_file(spark: SparkSession, path: str, list_name: str = "base") -> DataFrame:
-    """A text file with one word per line, as rows of the stop-word table."""
-    return spark.read.text(path).select(F.lit(list_name).alias("list_name"), F.col("value").alias("word"))
-
-
-def read_stop_words(spark: SparkSession, table: str | None = None, base_file: str | None = None) -> DataFrame:
-    """Stop words from a table, from a text file that holds the base list, or from both."""
-    if table and base_file:
-        return read_stop_words(spark, table).unionByName(read_stop_word_file(spark, base_file))
-    if table:
-        return read_table(spark, table, schemas.STOP_WORDS)
-    if base_file:
-        return read_stop_word_file(spark, base_file)
-    raise ValueError("give a stop-word table, a stop-word file or both")
-
-
 def read_message_folder(spark: SparkSession, path: str) -> DataFrame:
     """Whole text files laid out as ``<path>/<board>/<message id>``, as rows of the message table.
 

@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -82,6 +83,12 @@ FORUM_MESSAGES = _struct(message_id=_ID, board=_TEXT, content=_TEXT)
 # Raw stop-word lines. The list 'base' serves every job; the others are named after their job.
 STOP_WORDS = _struct(list_name=_TEXT, word=_TEXT)
 
+# Who belongs to which community, one row per member.
+MEMBERS = _struct(userid=_ID, community=_ID)
+
+# A saved topic model: per vocabulary term its weight in each topic, and the documents learned from.
+TOPIC_MODEL = _struct(term_index=_INT, term=_TEXT, weights=ArrayType(DoubleType()), n_documents=LongType())
+
 DATASET = {
     "raw_posts": RAW_POSTS,
     "feed_lines": FEED_LINES,

@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from crowdtopics.sources import files
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+_run_folders: dict[tuple[str, str], str] = {}
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path in the shared folder."""
-    application = spark.sparkContext.applicationId
-    path = f"{_shared_folder(spark)}/crowdtopics-{application}/{label}-{uuid.uuid4().hex}"
+    """A new, unused path that lasts until its ``scratch_scope``, or else the application, ends."""
+    path = f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
     made = _made_in_scope.get()
     if made is not None:
         made.append(path)
@@ -73,6 +73,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             system.delete(location, True)
 
 
+def _run_folder(spark: SparkSession) -> str:
+    """This run's own new folder inside the shared one."""
+    key = (spark.sparkContext.applicationId, _shared_folder(spark))
+    if key not in _run_folders:
+        application, shared = key
+        _run_folders[key] = f"{shared}/crowdtopics-{application}-{uuid.uuid4().hex[:8]}"
+        system, location = files.locate(spark, _run_folders[key])
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+    return _run_folders[key]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -17,6 +17,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,9 +85,7 @@ class Table:
 
     def current_parts(self) -> list[Part]:
         """The writes that make up the table's content."""
-        parts = list(self.parts.values())
-        start = max((at for at, part in enumerate(parts) if part.kind == _REPLACE), default=0)
-        return parts[start:]
+        return _since_last_replace(list(self.parts.values()))
 
     def folder(self, part: Part) -> str:
         """The plain folder of data files that holds one write."""
@@ -96,6 +95,11 @@ class Table:
         """The table's content."""
         return self.read_parts(self.current_parts())
 
+    def read_before(self, tag: str) -> DataFrame:
+        """The content that the write with this tag started from, whether or not that write has finished."""
+        earlier = takewhile(lambda part: part.tag != tag, self.parts.values())
+        return self.read_parts(_since_last_replace(list(earlier)))
+
     def read_parts(self, parts: Sequence[Part]) -> DataFrame:
         """The rows of the given writes."""
         reader = self.spark.read.format(self.file_format)
@@ -171,6 +175,10 @@ class MergedTable(Table):
         return part
 
 
+def _since_last_replace(parts: list[Part]) -> list[Part]:
+    return parts[max((at for at, part in enumerate(parts) if part.kind == _REPLACE), default=0) :]
+
+
 def publish(rows: DataFrame, path: str, verify: bool = False) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return them as read back from it."""
     table = Table(rows.sparkSession, path, rows.schema)

@@ -17,7 +17,7 @@ from crowdtopics.operators.posts import DEFAULT_RULES, IngestRules, filter_posts
 from crowdtopics.operators.skew import lookup
 from crowdtopics.sources.scratch import stage_measured
 from crowdtopics.sources.streams import StreamSource
-from crowdtopics.sources.tables import MergedTable, Table
+from crowdtopics.sources.tables import MergedTable
 from crowdtopics.streaming.batches import run_batches
 from crowdtopics.streaming.state import new_keys
 
@@ -85,16 +85,15 @@ def count_community_posts(
     instead of the state store, and a batch reads only the hours that it touches.
     """
     counts = _community_table(source.spark, target)
-    seen = Table(
-        source.spark, f"{target}/sightings", "community bigint, hour_start timestamp, counter string, id bigint"
-    )
+    schema = "community bigint, hour_start timestamp, counter string, id bigint"
+    seen = MergedTable(source.spark, f"{target}/sightings", schema, merge=lambda rows: rows)
 
     def write(batch: DataFrame, tag: str) -> None:
         if tag not in seen.parts:
             found = _sightings(lookup(batch, members, ["userid"]), _COMMUNITY_HOUR).distinct()
             found, span = stage_measured(found, "sightings", start=F.min(F.unix_seconds("hour_start")))
             recent = seen.read().where(F.col("hour_start") >= F.timestamp_seconds(F.lit(span["start"] or 0)))
-            seen.append(lookup(found, recent, found.columns, "left_anti"), tag)
+            seen.upsert(lookup(found, recent, found.columns, "left_anti"), tag)
         counts.upsert(_increments(seen.read_parts([seen.parts[tag]]), _COMMUNITY_HOUR, _COUNTS), tag)
 
     posts = filter_posts(source.read(), rules).select("post_id", "userid", utc_hour("created_at").alias("hour_start"))

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crowdtopics.operators.followers import FETCH_ORDER, current_lists
-from crowdtopics.operators.graph.clustering import structural_members
+from crowdtopics.operators.graph import upkeep
 from crowdtopics.operators.graph.edges import list_edges
-from crowdtopics.operators.graph.links import LinkGraph
 from crowdtopics.operators.graph.similarity import DEFAULT_THRESHOLD
-from crowdtopics.sources.schemas import FOLLOWER_LISTS
+from crowdtopics.sources.schemas import FOLLOWER_LISTS, MEMBERS
 from crowdtopics.sources.streams import StreamSource
 from crowdtopics.sources.tables import MergedTable, Table
 from crowdtopics.streaming.batches import run_batches
@@ -47,15 +46,30 @@ def _edge_table(spark: SparkSession, path: str) -> MergedTable:
     return MergedTable(spark, path, "src bigint, dst bigint, fetched_at timestamp, fetch_id bigint", newest_lists)
 
 
-def maintain_communities(source: StreamSource, target: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Publish ``(userid, community)`` to ``<target>/labels`` after every batch of follower lists."""
-    lists = MergedTable(source.spark, f"{target}/lists", FOLLOWER_LISTS, current_lists)
-    labels = Table(source.spark, f"{target}/labels", "userid bigint, community bigint")
+def maintain_communities(
+    source: StreamSource, target: str, threshold: float = DEFAULT_THRESHOLD, small_batch_share: float = 0.01
+) -> DataFrame:
+    """Publish ``(userid, community)`` to ``<target>/labels`` after every batch of follower lists.
+
+    The labels always equal a fresh clustering of the current lists. A batch with at most
+    ``small_batch_share`` of all lists only reworks the part of the graph around its changes. For a
+    larger one that part is most of the graph, so everything is clustered again.
+    """
+    lists = Table(source.spark, f"{target}/lists", FOLLOWER_LISTS)
+    clustering = Table(source.spark, f"{target}/strong_links", "user_a bigint, user_b bigint, community bigint")
+    labels = Table(source.spark, f"{target}/labels", MEMBERS)
 
     def write(batch: DataFrame, tag: str) -> None:
-        lists.upsert(current_lists(batch), tag)
-        if tag not in labels.parts:
-            labels.replace(structural_members(LinkGraph(list_edges(lists.read())), threshold), tag)
+        old_lists = lists.read_before(tag)
+        n_lists = lists.replace(current_lists(old_lists.unionByName(batch)), tag).n_rows
+        if tag not in clustering.parts:
+            edges = list_edges(lists.read())
+            if batch.count() <= small_batch_share * n_lists:
+                touched = upkeep.touched_users(old_lists, current_lists(batch))
+                clustering.replace(upkeep.recluster(clustering.read(), edges, touched, threshold), tag)
+            else:
+                clustering.replace(upkeep.cluster(edges, threshold), tag)
+        labels.replace(upkeep.members_of(clustering.read()), tag)
 
     run_batches(source, source.read(), labels, "upkeep", write)
     return labels.read()

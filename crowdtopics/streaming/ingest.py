@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from bisect import bisect_left
 from collections.abc import Callable
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from crowdtopics.functions.ids import ids_above
 from crowdtopics.operators import feed
 from crowdtopics.operators.followers import current_lists
-from crowdtopics.operators.posts import DEFAULT_RULES, IngestRules, batch_progress, filter_posts, flatten_posts
+from crowdtopics.operators.posts import DEFAULT_RULES, IngestRules, filter_posts, flatten_posts
 from crowdtopics.operators.skew import lookup
 from crowdtopics.sources.schemas import STORED_POSTS
 from crowdtopics.sources.scratch import scratch_scope, stage
@@ -22,6 +24,9 @@ from crowdtopics.sources.tables import Table
 from crowdtopics.streaming.batches import rows_written, run_batches
 from crowdtopics.streaming.state import new_keys
 
+# The usual size of a collection: few enough authors for the follower service's rate limit.
+POST_LIMIT = 120
+
 _log = logging.getLogger(__name__)
 
 
@@ -65,7 +70,7 @@ def collect_posts(
             return
         counts = None
         if limit is not None:
-            batch, counts = _first_seconds(batch, limit - collected, rules)
+            batch, counts = _first_seconds(batch, limit - collected)
         doc_id = ids_above(last_id(table, "doc_id")).alias("doc_id")
         part = table.append(flatten_posts(batch, doc_id, F.lit(None).cast("string").alias("followers")), tag)
         for n_kept in counts or [part.n_rows]:
@@ -77,13 +82,12 @@ def collect_posts(
     return table.read()
 
 
-def _first_seconds(posts: DataFrame, wanted: int, rules: IngestRules) -> tuple[DataFrame, list[int]]:
-    """The earliest whole seconds that together hold ``wanted`` posts, and their sizes: ``wanted`` at most."""
-    needed = batch_progress(posts, rules).where(F.col("collected") - F.col("n_kept") < wanted)
-    seconds = sorted(needed.select(F.unix_seconds("batch_start").alias("second"), "n_kept").collect())
-    if seconds:
-        posts = posts.where(F.unix_seconds("received_at") <= seconds[-1].second)
-    return posts, [row.n_kept for row in seconds]
+def _first_seconds(posts: DataFrame, wanted: int) -> tuple[DataFrame, list[int]]:
+    """The posts of the earliest whole seconds that together hold ``wanted``, and each second's count."""
+    second = F.unix_seconds("received_at")
+    earliest = posts.groupBy(second.alias("second")).count().orderBy("second").take(min(wanted, 2**31 - 1))
+    needed = earliest[: bisect_left(list(accumulate(row["count"] for row in earliest)), wanted) + 1]
+    return posts.where(second <= needed[-1].second) if needed else posts, [row["count"] for row in needed]
 
 
 def archive_posts(

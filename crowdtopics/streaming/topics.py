@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crowdtopics.operators.posts import DEFAULT_RULES, IngestRules, filter_posts
 from crowdtopics.operators.terms import with_tokens
-from crowdtopics.operators.topics.model import MODEL_SCHEMA, TopicModel
+from crowdtopics.operators.topics.model import TopicModel
+from crowdtopics.sources.schemas import TOPIC_MODEL
 from crowdtopics.sources.stores import import_once
 from crowdtopics.sources.streams import StreamSource
 from crowdtopics.sources.tables import Table
@@ -53,7 +54,7 @@ def train_on_posts(
 
 
 def _own_copy(spark: SparkSession, model: str, path: str) -> Table:
-    return import_once(Table(spark, path, MODEL_SCHEMA), model)
+    return import_once(Table(spark, path, TOPIC_MODEL), model)
 
 
 def _documents(source: StreamSource, rules: IngestRules) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from crowdtopics.session import build_session
+from tests.builders import odd_tables, write_dataset
 from tests.helpers import session_settings
 
 
@@ -15,6 +16,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # No result may depend on the session's time zone, so the tests use an awkward one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -30,6 +32,22 @@ def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["data_dir", "odd_dir", "empty_dir"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    """The sample data, odd rows and no rows in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Make every table count as too large to broadcast, as it would on a cluster."""

@@ -30,9 +30,12 @@ EXPECTED = {
     ingest.latest_status_per_user: ingest_sql.LATEST_STATUSES,
     stores.store_audit: stores_sql.STORE_AUDIT,
     stores.stored_posts_to_typed_table: stores_sql.TYPED_POSTS,
+    stores.cleaned_posts: stores_sql.CLEANED_POSTS,
+    stores.current_follower_pages: stores_sql.CURRENT_PAGES,
     stores.pending_follower_requests: stores_sql.PENDING_REQUESTS,
     stores.enrich_posts_with_followers: stores_sql.ENRICHED_POSTS,
     stores.follower_changes: stores_sql.FOLLOWER_CHANGES,
+    stores.post_store_users: stores_sql.USERS_IN_POSTS,
     stores.profile_lookup_queue: stores_sql.LOOKUP_QUEUE,
     stores.profile_lookup_outcomes: stores_sql.LOOKUP_OUTCOMES,
     stores.collect_user_profiles: stores_sql.COLLECTED_PROFILES,
@@ -40,6 +43,7 @@ EXPECTED = {
     graph.follower_edges: graph_sql.FOLLOWER_EDGES,
     graph.graph_stats: graph_sql.GRAPH_STATS,
     graph.user_degrees: graph_sql.USER_DEGREES,
+    graph.closed_neighbourhoods: graph_sql.CLOSED_NEIGHBOURHOODS,
     graph.structural_similarity: graph_sql.LINK_SIMILARITIES,
     graph.strong_links: graph_sql.STRONG_LINKS,
     graph.user_clustering_coefficients: graph_sql.CLUSTERING_COEFFICIENTS,
@@ -79,9 +83,8 @@ EXPECTED = {
     live.stream_follower_edges: live_sql.CURRENT_EDGES,
     live.stream_community_upkeep: live_sql.CURRENT_COMMUNITIES,
 }
-each_query = pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 
 
-@each_query
-def test_sample_data(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), EXPECTED[query], data_dir)
+@pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
+def test_query_matches_sql(spark, any_dir, query):
+    assert_matches_sql(query(spark, any_dir), EXPECTED[query], any_dir)
