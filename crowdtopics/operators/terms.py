@@ -162,7 +162,8 @@ def approx_frequent_terms(documents: DataFrame, stop_list: DataFrame, min_share:
             F.count("*").alias("n"),
         )
     )
-    merged = sketches.agg(
+    # Spark cannot merge zero sketches. With a grouping key, an empty input has no group to merge.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(n_counters)).alias("sketch"),
         F.sum("n").alias("n_total"),
     )
