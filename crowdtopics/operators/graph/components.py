@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from crowdtopics.operators.graph.edges import link_ends
 from crowdtopics.operators.graph.links import at_both_ends
 from crowdtopics.operators.skew import lookup
-from crowdtopics.session import ship_to_workers
 from crowdtopics.sources.scratch import stage, stage_counted
 
 # The most links that a task holds in memory at once: 16 MB of ids.
@@ -39,7 +38,6 @@ def connected_components(
     Links with different values in the ``by`` columns belong to different graphs. Self-loops are ignored.
     """
     by = list(by)
-    ship_to_workers(links.sparkSession)
 
     def thin_out(graph: DataFrame) -> tuple[DataFrame, int]:
         forest = _label_within_tasks(graph, by, task_links).toDF(*by, "user_a", "user_b")

@@ -44,7 +44,8 @@ def at_both_ends(
     links: DataFrame, per_user: DataFrame, column: str, by: Sequence[str] = (), how: str = "inner"
 ) -> DataFrame:
     """Add a column of the table ``per_user`` to links, as ``<column>_a`` and ``<column>_b``."""
+    joined = links
     for end in "ab":
         values = per_user.select(*by, "userid", column).toDF(*by, f"user_{end}", f"{column}_{end}")
-        links = lookup(links, values, [*by, f"user_{end}"], how)
-    return links
+        joined = lookup(joined, values, [*by, f"user_{end}"], how, origin=links)
+    return joined

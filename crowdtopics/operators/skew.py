@@ -27,19 +27,24 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", origin: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows``, where a key may be hot, to a ``table`` that has few rows per key.
 
     A small table is broadcast. If the rows are small, as in a micro-batch, their keys are broadcast
     to thin out the table before it is shuffled. Otherwise the hot keys are salted. ``how`` is
     ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+    In a chain of lookups, ``origin`` names the rows that it began with. Their keys are examined in
+    place of those of ``rows``, so that no earlier join runs twice.
     """
-    on = list(on)
+    on, origin = list(on), rows if origin is None else origin
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
-    if fits_broadcast(rows):
-        return rows.join(table.join(F.broadcast(rows.select(*on)), on, "left_semi"), on, how)
-    return SaltedRows(rows, on).join(table, how)
+    if fits_broadcast(origin):
+        return rows.join(table.join(F.broadcast(origin.select(*on)), on, "left_semi"), on, how)
+    return SaltedRows(rows, on, origin).join(table, how)
 
 
 class SaltedRows:
@@ -50,9 +55,9 @@ class SaltedRows:
     partition, which bounds their broadcast. Iterative jobs prepare once and join many times.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, on: Sequence[str], origin: DataFrame | None = None) -> None:
         self._on = list(on)
-        hot, n_hot = stage_counted(_hot_keys(rows, self._on), "hot-keys")
+        hot, n_hot = stage_counted(_hot_keys(rows if origin is None else origin, self._on), "hot-keys")
         self._hot = F.broadcast(hot) if n_hot else None
         self._rows = rows
         if self._hot is not None:

@@ -27,12 +27,15 @@ from pyspark.sql.pandas.types import from_arrow_type
 from crowdtopics.operators.skew import lookup
 from crowdtopics.operators.topics.model import TERMS_PER_TOPIC
 from crowdtopics.operators.topics.variational import Corpus, LdaSettings, affinities, expected_counts
-from crowdtopics.session import ship_to_workers
 from crowdtopics.sources.scratch import stage, stage_measured
 
 # The most term occurrences in a group that one task fits alone, which takes it a few seconds.
-BLOCK_TOKENS = 100_000
-_BLOCKS_PER_TASK = 16
+BLOCK_TOKENS = 400_000
+_BLOCKS_PER_TASK = 4
+# A split group gets smaller blocks. They even out its tasks, which wait for each other every iteration.
+_SPLIT_BLOCKS_PER_BLOCK = 16
+# Small blocks are fitted together, in runs of about this many term occurrences.
+_RUN_TOKENS = 100_000
 _ITERATIONS_PER_STAGE = 5
 _TOPICS = pa.list_(
     pa.struct({"terms": pa.list_(pa.int32()), "weights": pa.list_(pa.float64()), "share": pa.float64()})
@@ -53,11 +56,9 @@ def fit_per_group(
     Returns one row per group with ``vocabulary_size`` and ``topics``. That lists, in topic order, each
     topic's heaviest ``terms``, their ``weights`` as probabilities, and its ``share`` of the model.
     """
-    ship_to_workers(documents.sparkSession)
     own_vocabulary = Window.partitionBy("group")
     n_tokens = F.sum("n").over(own_vocabulary)
-    # A split group gets smaller blocks. They even out its tasks, which wait for each other every iteration.
-    n_blocks = F.when(n_tokens > block_tokens, F.ceil(4 * n_tokens / block_tokens)).otherwise(1)
+    n_blocks = F.when(n_tokens > block_tokens, F.ceil(_SPLIT_BLOCKS_PER_BLOCK * n_tokens / block_tokens)).otherwise(1)
     is_split = F.col("n_blocks") > 1
     vocabularies, tokens_in = stage_measured(
         vocabularies.withColumnRenamed(group, "group").withColumns(
@@ -70,7 +71,7 @@ def fit_per_group(
     tokens = documents.select(
         F.col(group).alias("group"), F.xxhash64(key).alias("key"), F.explode("tokens").alias("term")
     )
-    trainer = _Trainer(settings, terms_per_topic, block_tokens, tokens.schema["group"].dataType.simpleString())
+    trainer = _Trainer(settings, terms_per_topic, tokens.schema["group"].dataType.simpleString())
 
     cores = documents.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(cores, math.ceil(tokens_in["whole"] / (block_tokens * _BLOCKS_PER_TASK)))
@@ -123,16 +124,15 @@ def _fit_split_groups(blocks: DataFrame, trainer: _Trainer) -> DataFrame:
 class _Trainer:
     """The functions that tasks apply to Arrow batches of blocks or models."""
 
-    def __init__(self, settings: LdaSettings, terms_per_topic: int, block_tokens: int, group_type: str) -> None:
+    def __init__(self, settings: LdaSettings, terms_per_topic: int, group_type: str) -> None:
         self.settings = settings
         self.terms_per_topic = terms_per_topic
-        self.block_tokens = block_tokens
         self.ranked_schema = f"group {group_type}, topics {from_arrow_type(_TOPICS).simpleString()}"
         self.step_schema = f"group {group_type}, n_blocks bigint, weights array<double>"
 
     def fit_whole_groups(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Fit and rank groups that have a single block."""
-        for rows in self._runs(batches):
+        for rows in _runs(batches):
             stack = _BlockStack(rows, self.settings)
             weights = stack.starting_weights()
             for iteration in range(1, self.settings.n_iterations + 1):
@@ -141,7 +141,7 @@ class _Trainer:
 
     def step(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each block's share of its group's weights after one more iteration."""
-        for rows in self._runs(batches):
+        for rows in _runs(batches):
             stack = _BlockStack(rows, self.settings)
             iteration = rows["iteration"][0].as_py()
             if iteration == 1:
@@ -166,13 +166,13 @@ class _Trainer:
             described.append(list(zip(heaviest.tolist(), probabilities.tolist(), totals / totals.sum())))
         return pa.record_batch({"group": groups, "topics": pa.array(described, _TOPICS)})
 
-    def _runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Cut batches into runs of blocks with about ``block_tokens`` tokens together."""
-        for batch in batches:
-            run_numbers = np.cumsum(batch["tokens"].value_lengths().to_numpy()) // self.block_tokens
-            _, starts, lengths = np.unique(run_numbers, return_index=True, return_counts=True)
-            for start, length in zip(starts, lengths):
-                yield batch.slice(start, length)
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        run_numbers = np.cumsum(batch["tokens"].value_lengths().to_numpy()) // _RUN_TOKENS
+        _, starts, lengths = np.unique(run_numbers, return_index=True, return_counts=True)
+        for start, length in zip(starts, lengths, strict=True):
+            yield batch.slice(start, length)
 
 
 class _BlockStack:

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from crowdtopics.operators.terms import with_features, with_term_counts
 from crowdtopics.operators.topics.variational import Corpus, LdaSettings, affinities, expected_counts, infer
-from crowdtopics.session import ship_to_workers
 from crowdtopics.sources.scratch import stage_counted
 
 TERMS_PER_TOPIC = 5
-_DOCUMENTS_PER_TASK = 100_000
+# Each task of a fit returns a whole topic matrix per iteration, which only pays for enough documents.
+_MIN_TASK_DOCUMENTS = 2_000
+_MAX_TASK_DOCUMENTS = 100_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -74,7 +75,6 @@ class TopicModel:
         The last two are null for a document without vocabulary terms. This needs no shuffle and
         works on streams.
         """
-        ship_to_workers(documents.sparkSession)
         affinity = affinities(self.weights if self.terms else np.ones((1, 1)))
 
         @F.arrow_udf("array<double>")
@@ -99,7 +99,6 @@ class TopicModel:
         """
         if not self.terms:
             return self
-        ship_to_workers(documents.sparkSession)
         affinity = affinities(self.weights)
         topics = [f"topic{number}" for number in range(self.n_topics)]
 
@@ -166,7 +165,8 @@ def count_vectors(documents: DataFrame, terms: Sequence[str]) -> DataFrame:
 def in_training_order(vectors: DataFrame, key: str, n_documents: int) -> DataFrame:
     """Spread vectors evenly over the cluster in a fixed order, so that a seed gives the same model."""
     cores = vectors.sparkSession.sparkContext.defaultParallelism
-    n_tasks = cores * math.ceil(n_documents / (cores * _DOCUMENTS_PER_TASK))
+    n_waves = math.ceil(n_documents / (cores * _MAX_TASK_DOCUMENTS))
+    n_tasks = min(n_waves * cores, math.ceil(n_documents / _MIN_TASK_DOCUMENTS))
     return vectors.repartition(n_tasks, key).sortWithinPartitions(key)
 
 

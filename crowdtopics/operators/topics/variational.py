@@ -18,6 +18,9 @@ _MAX_SWEEPS = 100
 _SWEEPS_PER_CHECK = 4
 # Documents are inferred in runs of about this many terms, which stay in the processor's cache.
 _RUN_TERMS = 32_768
+# Floors that keep a term which no topic explains from causing a division by zero.
+_TINY = np.finfo(float).tiny
+_LEAST_EXPLAINED = 1e-25
 
 
 @dataclass(frozen=True)
@@ -71,41 +74,44 @@ def affinities(weights: np.ndarray, vocabulary_sizes: np.ndarray | None = None)
 def infer(corpus: Corpus, affinity: np.ndarray) -> np.ndarray:
     """Each document's Dirichlet parameters over topics. They do not depend on the other documents.
 
-    Documents of similar length are padded to one width and updated together.
+    Documents of similar length are padded to one width and updated together. Only the ratios among a
+    term's affinities matter, so they are scaled to where single precision is ample.
     """
-    mixtures = np.empty((len(corpus.lengths), affinity.shape[1]))
+    by_topic = (affinity / (affinity.max(axis=1, keepdims=True) + _TINY)).T.astype(np.float32, order="C")
+    mixtures = np.empty((len(corpus.lengths), len(by_topic)))
     starts = np.cumsum(corpus.lengths) - corpus.lengths
-    terms, counts = np.append(corpus.terms, 0), np.append(corpus.counts, 0.0)
-    widths = 2 ** np.ceil(np.log2(np.maximum(corpus.lengths, 8))).astype(int)
+    terms, counts = np.append(corpus.terms, 0), np.append(corpus.counts, 0).astype(np.float32)
+    widths = 2 ** np.ceil(np.log2(np.maximum(corpus.lengths, 4))).astype(int)
     for width in np.unique(widths):
-        alike = np.flatnonzero(widths == width)
+        alike, slots = np.flatnonzero(widths == width), np.arange(width)[:, None]
         for run in np.array_split(alike, min(len(alike), 1 + len(alike) * width // _RUN_TERMS)):
-            slots = np.arange(width)
-            entries = np.where(slots < corpus.lengths[run, None], starts[run, None] + slots, -1)
-            mixtures[run] = _fixed_point(affinity[terms[entries]], counts[entries])
+            entries = np.where(slots < corpus.lengths[run], starts[run] + slots, -1)
+            mixtures[run] = _fixed_point(by_topic.take(terms[entries], axis=1), counts[entries]).T
     return mixtures
 
 
 def expected_counts(corpus: Corpus, affinity: np.ndarray) -> np.ndarray:
     """How often each term is expected to have come from each topic. Adds up over parts of a corpus."""
     shares = affinity[corpus.terms] * np.repeat(exp_digamma(infer(corpus, affinity)), corpus.lengths, axis=0)
-    shares *= (corpus.counts / (shares.sum(axis=1) + np.finfo(float).tiny))[:, None]
+    shares *= (corpus.counts / (shares.sum(axis=1) + _TINY))[:, None]
     return np.column_stack([np.bincount(corpus.terms, topic, len(affinity)) for topic in shares.T])
 
 
 def _fixed_point(affinity: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Iterate (document, term, topic) arrays, setting each document aside once it has settled."""
-    n_documents, _, n_topics = affinity.shape
-    result = np.ones((n_documents, n_topics))
+    """Iterate (topic, term, document) arrays, setting each document aside once it has settled."""
+    n_topics, _, n_documents = affinity.shape
+    result = np.ones((n_topics, n_documents), affinity.dtype)
     moving, current = np.arange(n_documents), result.copy()
     for sweep in range(1, _MAX_SWEEPS + 1):
         previous, leaning = current, exp_digamma(current)
-        explained = np.einsum("dwk,dk->dw", affinity, leaning) + 1e-100
-        current = 1 / n_topics + leaning * np.einsum("dw,dwk->dk", counts / explained, affinity)
+        explained = np.einsum("kwd,kd->wd", affinity, leaning) + _LEAST_EXPLAINED
+        current = 1 / n_topics + leaning * np.einsum("kwd,wd->kd", affinity, counts / explained)
         if sweep % _SWEEPS_PER_CHECK == 0:
-            result[moving] = current
-            unsettled = np.abs(current - previous).mean(axis=1) >= _TOLERANCE
+            result[:, moving] = current
+            unsettled = np.abs(current - previous).mean(axis=0) >= _TOLERANCE
             if not unsettled.any():
                 break
-            moving, current, affinity, counts = (part[unsettled] for part in (moving, current, affinity, counts))
+            moving, current, affinity, counts = (
+                part.compress(unsettled, axis=-1) for part in (moving, current, affinity, counts)
+            )
     return result

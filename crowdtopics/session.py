@@ -2,14 +2,8 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
-import zipfile
 from collections.abc import Mapping
-from pathlib import Path
-from weakref import WeakSet
 
-from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -24,7 +18,6 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
-_supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -36,17 +29,3 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
-
-
-def ship_to_workers(spark: SparkSession) -> None:
-    """Make this package importable in Python tasks, so that it need not be installed on executors."""
-    context, package = spark.sparkContext, Path(__file__).parent
-    # A package that is not a folder was imported from an archive that spark-submit already ships.
-    if context in _supplied or not package.is_dir():
-        return
-    archive = os.path.join(tempfile.mkdtemp(dir=context._temp_dir), f"{package.name}-tasks.zip")
-    with zipfile.ZipFile(archive, "w", strict_timestamps=False) as sources:
-        for module in sorted(package.rglob("*.py")):
-            sources.write(module, module.relative_to(package.parent))
-    context.addPyFile(archive)
-    _supplied.add(context)

@@ -6,7 +6,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -14,27 +14,41 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
 def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names in ``folder`` that match a glob pattern; none if it is not a folder."""
-    system, location = locate(spark, f"{folder}/{pattern}")
+    system, location = _locate(spark, f"{folder}/{pattern}")
     return sorted(status.getPath().getName() for status in system.globStatus(location) or [])
 
 
 def move_into_place(spark: SparkSession, written: str, target: str) -> None:
     """Give a finished folder its final name, which must be free, so that it appears all at once."""
-    system, location = locate(spark, target)
+    system, location = _locate(spark, target)
     if system.exists(location):
         raise FileExistsError(target)
     system.mkdirs(location.getParent())
-    if not system.rename(locate(spark, written)[1], location):
+    if not system.rename(_locate(spark, written)[1], location):
         raise OSError(f"could not rename {written} to {target}")
+
+
+def make_folder(spark: SparkSession, path: str, temporary: bool = False) -> None:
+    """Create a folder. A ``temporary`` one is removed when the application ends."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    if temporary:
+        system.deleteOnExit(location)
+
+
+def remove(spark: SparkSession, made: str) -> None:
+    """Remove a folder that this run made, if it is there."""
+    system, location = _locate(spark, made)
+    system.delete(location, True)

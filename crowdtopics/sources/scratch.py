@@ -69,8 +69,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for path in made:
-            system, location = files.locate(spark, path)
-            system.delete(location, True)
+            files.remove(spark, path)
 
 
 def _run_folder(spark: SparkSession) -> str:
@@ -79,9 +78,7 @@ def _run_folder(spark: SparkSession) -> str:
     if key not in _run_folders:
         application, shared = key
         _run_folders[key] = f"{shared}/crowdtopics-{application}-{uuid.uuid4().hex[:8]}"
-        system, location = files.locate(spark, _run_folders[key])
-        system.mkdirs(location)
-        system.deleteOnExit(location)
+        files.make_folder(spark, _run_folders[key], temporary=True)
     return _run_folders[key]
 
 

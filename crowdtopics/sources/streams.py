@@ -86,8 +86,7 @@ class ReplaySource:
         self._inbox = f"{self._folder}/inbox"
         self._schema = log.schema
         self._batches = enumerate(_time_slices(log, time_column, n_batches))
-        system, inbox = files.locate(self.spark, self._inbox)
-        system.mkdirs(inbox)
+        files.make_folder(self.spark, self._inbox)
 
     def read(self) -> DataFrame:
         reader = self.spark.readStream.schema(self._schema)

@@ -7,7 +7,8 @@ Every write goes to a hidden folder and is then renamed to a numbered one::
 
 The name holds the order, the kind of write, its row count and its tag. A table's content is its
 last ``replace`` and the appends after it. A write whose tag is already there is skipped, so retries
-are harmless. Nothing is overwritten or deleted, so a job may replace the table that it reads.
+are harmless. Nothing is overwritten, so a job may replace the table that it reads. A job that keeps
+replacing a table removes its own writes once they are two versions old; those of other runs stay.
 
 Like Spark's streaming checkpoints, this needs atomic renames, and one writer per table at a time.
 """
@@ -76,6 +77,7 @@ class Table:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.file_format = file_format
+        self._written_here: set[Part] = set()
 
     @cached_property
     def parts(self) -> dict[str, Part]:
@@ -141,8 +143,19 @@ class Table:
             raise ConcurrentWriteError(f"{self.path} was changed by another job; run this one again")
         files.move_into_place(self.spark, pending, self.folder(part))
         self.parts[part.tag] = part
+        self._written_here.add(part)
+        if kind == _REPLACE:
+            self._remove_own_old_versions()
         return part
 
+    def _remove_own_old_versions(self) -> None:
+        """The version before the newest stays, for readers that are under way and for a repeated batch."""
+        earlier = list(self.parts.values())[:-1]
+        for part in self._written_here.intersection(earlier).difference(_since_last_replace(earlier)):
+            files.remove(self.spark, self.folder(part))
+            self._written_here.remove(part)
+            del self.parts[part.tag]
+
 
 class MergedTable(Table):
     """A table kept current by appending changes, so that a batch costs no more than its own size.
