@@ -39,9 +39,9 @@ def parse_object(line: Column, keys: Sequence[str]) -> Column:
     return F.get(F.transform(F.array(parsed), only_item), 0)
 
 
-def typed_value(value: Column, sql_type: str, path: str = "$") -> Column:
-    """The value at ``path`` of a VARIANT; null if it is missing, of another JSON type or too large."""
-    found = F.try_variant_get(value, path, "variant")
+def typed_value(value: Column, sql_type: str, path: str | None = None) -> Column:
+    """A VARIANT, or its part at ``path``; null if it is missing, of another JSON type or too large."""
+    found = F.try_variant_get(value, path, "variant") if path else value
     return F.when(F.schema_of_variant(found) == _JSON_KINDS[sql_type], found.try_cast(sql_type))
 
 

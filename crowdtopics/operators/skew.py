@@ -17,7 +17,7 @@ from crowdtopics.sources.scratch import stage, stage_counted
 _SAMPLE_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 100
 # A key is split until each piece is about this share of an average shuffle partition.
-_PIECE_SHARE = 0.25
+_PIECE_SHARE = 0.125
 _RANKING_SALTS = 64
 
 
@@ -61,8 +61,8 @@ class SaltedRows:
         self._hot = F.broadcast(hot) if n_hot else None
         self._rows = rows
         if self._hot is not None:
-            # The partition number parts exact copies. Unlike a random salt, it is the same on a retry.
-            spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
+            # The partition number deals out exact copies. Unlike a random salt, it is the same on a retry.
+            spread = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
             self._rows = self._with_salt(rows, F.pmod(spread, F.col("_n_salts")))
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
@@ -79,7 +79,7 @@ class SaltedRows:
 
 def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     n_pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / _PIECE_SHARE
-    counts = rows.select(*on).sample(_SAMPLE_SHARE, seed=0).groupBy(*on).agg(F.count("*").alias("_n"))
+    counts = rows.select(*on).sample(fraction=_SAMPLE_SHARE, seed=1).groupBy(*on).agg(F.count("*").alias("_n"))
     n_salts = F.ceil(F.col("_n") * n_pieces / counts.agg(F.sum("_n")).scalar())
     frequent = counts.where(F.col("_n") >= _MIN_SAMPLED_ROWS)
     return frequent.select(*on, n_salts.alias("_n_salts")).where(F.col("_n_salts") > 1)

@@ -65,11 +65,8 @@ def match_across_days(topics: DataFrame, min_similarity: float = 0.5) -> DataFra
     origins = close.where("descends").withColumn(
         "origin", F.when(F.col("n_heirs") > 1, "split").otherwise("persisted")
     )
-    fates = close.select(
-        (F.col("step") - 1).alias("step"),
-        F.col("previous_topic").alias("topic"),
-        F.when(F.col("n_heirs") > 1, "splits").when(F.col("n_heirs") == 1, "continues").otherwise("merges").alias("fate"),
-    ).distinct()
+    fate = F.when(F.col("n_heirs") > 1, "splits").when(F.col("n_heirs") == 1, "continues").otherwise("merges")
+    fates = close.select(F.col("step") - 1, "previous_topic", fate).toDF("step", "topic", "fate").distinct()
     return (
         topics.join(origins, ["step", "topic"], "left")
         .join(fates, ["step", "topic"], "left")

@@ -24,6 +24,8 @@ SELECT post_id, received_at, created_at, userid, text, author.followers_count AS
 FROM raw_posts QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at) = 1
 """
 
+LOWER_CASE_POSTS = f"SELECT post_id, userid, lower(text) AS text FROM raw_posts WHERE {PASSES_INGEST_RULES}"
+
 POSTS_WITH_FOLLOWERS = f"""
 WITH {CURRENT_LISTS}
 SELECT post_id, userid, page AS followers

@@ -22,7 +22,8 @@ vocabulary AS (
 
 def community_vocabularies(profiles: str = "profiles") -> str:
     """``vocabularies`` for the statuses of ``members``."""
-    documents = f"SELECT community, row_number() OVER () AS document, status FROM members JOIN {profiles} USING (userid)"
+    documents = f"""
+    SELECT community, row_number() OVER () AS document, status FROM members JOIN {profiles} USING (userid)"""
     return vocabularies(documents, "community", 1000, 1)
 
 

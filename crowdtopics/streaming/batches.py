@@ -12,12 +12,14 @@ from crowdtopics.sources.streams import StreamSource
 from crowdtopics.sources.tables import Table
 
 # Used where the session does not set them. State lives on disk, not on the heap, and only its changes
-# are saved per batch. Expired state is dropped with the next batch instead of in an empty one.
+# are saved per batch. Its rows are not counted, which would cost a read per write. Expired state is
+# dropped with the next batch instead of in an empty one.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 

@@ -1,7 +1,8 @@
-"""The graph definitions in plain Python sets, to check the distributed operators against."""
+"""The graph and topic definitions in plain Python, to check the distributed operators against."""
 
 from __future__ import annotations
 
+import math
 import random
 from collections import defaultdict
 from collections.abc import Iterable
@@ -77,3 +78,22 @@ def similar_audiences(edges: Pairs, min_jaccard: str, min_shared: int) -> list[t
         if (n_shared := len(audiences[a] & audiences[b])) >= min_shared
         and Fraction(n_shared, len(audiences[a] | audiences[b])) >= Fraction(min_jaccard)
     ]
+
+
+def digamma(x: float) -> float:
+    step = 1e-5 * x
+    return (math.lgamma(x + step) - math.lgamma(x - step)) / (2 * step)
+
+
+def topic_mixture(counts: dict[int, int], weights: list[list[float]]) -> list[float]:
+    """A document's topic shares, from its term counts and a model's weights per term and topic."""
+    topics = range(len(weights[0]))
+    totals = [sum(row[topic] for row in weights) for topic in topics]
+    log_p = {term: [digamma(weights[term][topic]) - digamma(totals[topic]) for topic in topics] for term in counts}
+    held = [1.0 for _ in topics]
+    for _ in range(300):
+        previous, held = held, [1 / len(topics) for _ in topics]
+        for term, count in counts.items():
+            odds = [math.exp(log_p[term][topic] + digamma(previous[topic])) for topic in topics]
+            held = [so_far + count * part / sum(odds) for so_far, part in zip(held, odds, strict=True)]
+    return [part / sum(held) for part in held]

@@ -95,6 +95,17 @@ class Inbox:
         return FolderSource(self.spark, str(self.folder), self.schema, interval, max_batch_bytes=1)
 
 
+def planted_texts(seed: int, n_texts: int, subjects: str = "abc", n_words: int = 20) -> list[tuple[str, list[str]]]:
+    """``(subject, tokens)``. Each subject has its own words, which begin with its letter; all share a few."""
+    draw = random.Random(seed)
+
+    def word(subject: str) -> str:
+        return f"{subject if draw.random() < 0.9 else 'x'}word{draw.randrange(n_words)}"
+
+    chosen = draw.choices(subjects, k=n_texts)
+    return [(subject, [word(subject) for _ in range(draw.randint(5, 40))]) for subject in chosen]
+
+
 def odd_tables(seed: int) -> dict[str, list]:
     """All inputs, full of nulls, junk, copies, ties, extreme ids and posts dated in the future."""
     draw = random.Random(seed)

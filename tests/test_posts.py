@@ -37,8 +37,8 @@ def test_first_failed_rule_names_the_outcome(spark):
 
 def test_flattening_packs_entities_in_order(spark):
     mentions = [{"id": 2**53 + 1}, None, {"id": None}, {"id": 5}, {"id": 5}]
-    posts = [raw_post(1, tags=["ΟΔΟΣ", None, "B", "b"], mention_entities=mentions), raw_post(2, hashtag_entities=None)]
-    flat = flatten_posts(frame(spark, RAW_POSTS, posts))
+    tagged = raw_post(1, tags=["ΟΔΟΣ", None, "B", "b"], mention_entities=mentions)
+    flat = flatten_posts(frame(spark, RAW_POSTS, [tagged, raw_post(2, hashtag_entities=None)]))
     assert rows_of(flat, "hashtags", "mentionids") == [("", ""), ("οδος b b", "9007199254740993 5 5")]
 
 

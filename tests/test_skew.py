@@ -14,7 +14,8 @@ N_ROWS = 90_000
 def skewed(spark):
     """A third of the rows are exact copies with key 0, and some have no key."""
     value = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return spark.range(0, N_ROWS, numPartitions=24).select(F.nullif(value % 500, F.lit(7)).alias("key"), value.alias("value"))
+    key = F.nullif(value % 500, F.lit(7))
+    return spark.range(0, N_ROWS, numPartitions=24).select(key.alias("key"), value.alias("value"))
 
 
 @pytest.fixture
@@ -33,6 +34,19 @@ def test_salted_lookup_spreads_a_hot_key_over_tasks(spark, skewed, names, no_bro
         assert max(row["count"] for row in per_task.collect()) < N_ROWS / 4
 
 
+def test_chained_lookups_run_the_first_join_once(spark, skewed, names, no_broadcast):
+    n_joined = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_joined.add(len(batch))
+            yield batch
+
+    first = lookup(skewed, names, ["key"], "left")
+    second = lookup(first.mapInArrow(count, first.schema), names.toDF("value", "other"), ["value"], "left", skewed)
+    assert len(second.toArrow()) == n_joined.value == N_ROWS
+
+
 def test_lookup_of_few_rows_in_a_large_table(spark):
     table = spark.range(2_000_000).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
     rows = frame(spark, "key bigint", [(5,), (5,), (-1,), (None,)])
@@ -48,7 +62,8 @@ def test_top_per_group(spark, k):
 
 
 def test_latest_per_key_keeps_null_values_and_ranks_null_order_lowest(spark):
-    rows = frame(spark, "key int, time int, value string", [(1, 1, "old"), (1, 2, None), (1, None, "x"), (2, None, "y")])
+    values = [(1, 1, "old"), (1, 2, None), (1, None, "x"), (2, None, "y")]
+    rows = frame(spark, "key int, time int, value string", values)
     assert rows_of(latest_per_key(rows, ["key"], ["time"])) == [(1, 2, None), (2, None, "y")]
 
 

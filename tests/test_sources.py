@@ -37,7 +37,7 @@ def test_table_content_is_the_last_replace_and_later_appends(spark, tmp_path):
 
 def test_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     publish(spark.range(3), str(tmp_path))
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    failing = spark.range(100).withColumn("id", F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")))
     with pytest.raises(PySparkException, match="lost"):
         publish(failing, str(tmp_path))
     assert ids(Table(spark, str(tmp_path)).read()) == [0, 1, 2]
@@ -50,6 +50,16 @@ def test_publishing_keeps_whatever_else_is_in_the_folder(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_job_removes_its_own_old_versions_and_no_others(spark, tmp_path):
+    Table(spark, str(tmp_path)).replace(spark.range(1), "earlier-run")
+    table = Table(spark, str(tmp_path))
+    for batch in range(4):
+        table.replace(spark.range(batch), f"label.{batch}")
+    reopened = Table(spark, str(tmp_path))
+    assert list(reopened.parts) == list(table.parts) == ["earlier-run", "label.2", "label.3"]
+    assert (ids(reopened.read_before("label.3")), ids(reopened.read())) == ([0, 1], [0, 1, 2])
+
+
 def test_replace_refuses_to_lose_another_jobs_append(spark, tmp_path):
     first = Table(spark, str(tmp_path))
     first.append(spark.range(1))
@@ -102,7 +112,8 @@ def test_reader_names_every_schema_mismatch(spark, tmp_path):
 def test_stop_word_file_is_trimmed_and_joined_by_the_jobs_noise_words(spark, tmp_path):
     (tmp_path / "words").write_bytes(b"Above\r\n\r\n \tacross \r\nabove\r\n")
     words = read_stop_words(spark, base_file=str(tmp_path / "words"))
-    base, community, whole = ({row.term for row in stop_list(words, job).collect()} for job in ("base", "community", "global"))
+    jobs = ("base", "community", "global")
+    base, community, whole = ({row.term for row in stop_list(words, job).collect()} for job in jobs)
     assert base == {"above", "across"}
     assert (len(community - base), len(whole - base)) == (42, 43)
     assert (community - whole, whole - community) == ({"ctto"}, {"today", "turn"})
