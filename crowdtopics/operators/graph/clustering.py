@@ -11,7 +11,7 @@ from crowdtopics.operators.graph.components import connected_components
 from crowdtopics.operators.graph.edges import link_ends
 from crowdtopics.operators.graph.links import LinkGraph, at_both_ends
 from crowdtopics.operators.graph.similarity import DEFAULT_THRESHOLD, reaches, score_links
-from crowdtopics.operators.skew import SaltedRows, lookup
+from crowdtopics.operators.skew import lookup, repeated_join
 from crowdtopics.sources.scratch import stage
 
 _ITERATIONS_PER_STAGE = 5
@@ -93,14 +93,14 @@ def propagate_labels(graph: LinkGraph, n_iterations: int = 10) -> DataFrame:
 
     Users start with their own id, count their own vote, and break ties towards the smallest label.
     """
-    voters = SaltedRows(closed_neighbourhoods(graph), ["neighbour"])
     labels = graph.users.select("userid", F.col("userid").alias("community"))
     winner = F.min(F.struct(-F.col("count"), "community"))["community"]
-    for done in range(1, n_iterations + 1):
-        votes = voters.join(labels.toDF("neighbour", "community")).groupBy("userid", "community").count()
-        labels = votes.groupBy("userid").agg(winner.alias("community"))
-        if done % _ITERATIONS_PER_STAGE == 0 or done == n_iterations:
-            labels = stage(labels, "labels")
+    with repeated_join(closed_neighbourhoods(graph), ["neighbour"]) as join_voters:
+        for done in range(1, n_iterations + 1):
+            votes = join_voters(labels.toDF("neighbour", "community")).groupBy("userid", "community").count()
+            labels = votes.groupBy("userid").agg(winner.alias("community"))
+            if done % _ITERATIONS_PER_STAGE == 0 or done == n_iterations:
+                labels = stage(labels, "labels")
     return labels
 
 

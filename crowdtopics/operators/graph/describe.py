@@ -37,10 +37,11 @@ def community_quality(graph: LinkGraph, members: DataFrame) -> DataFrame:
 
 def hubs_and_outliers(graph: LinkGraph, members: DataFrame) -> DataFrame:
     """The users outside all communities: a ``hub`` touches two or more of them, an ``outlier`` fewer."""
-    ends = lookup(link_ends(graph.links), members, ["userid"], "left_anti")
+    ends = link_ends(graph.links)
+    outsiders = lookup(ends, members, ["userid"], "left_anti")
     neighbours = members.select(F.col("userid").alias("neighbour"), "community")
     return (
-        lookup(ends, neighbours, ["neighbour"], "left")
+        lookup(outsiders, neighbours, ["neighbour"], "left", origin=ends)
         .groupBy("userid")
         .agg(F.count("*").alias("degree"), F.count_distinct("community").alias("n_communities"))
         .withColumn("kind", F.when(F.col("n_communities") >= 2, "hub").otherwise("outlier"))
@@ -73,7 +74,8 @@ def community_leaders(graph: LinkGraph, members: DataFrame, posts: DataFrame, k:
 
 
 def _follows_between_members(graph: LinkGraph, members: DataFrame) -> DataFrame:
-    follows = graph.follows()
+    labelled = follows = graph.follows()
     for end in ("src", "dst"):
-        follows = lookup(follows, members.select("userid", "community").toDF(end, f"{end}_community"), [end])
-    return follows
+        communities = members.select("userid", "community").toDF(end, f"{end}_community")
+        labelled = lookup(labelled, communities, [end], origin=follows)
+    return labelled

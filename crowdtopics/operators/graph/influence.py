@@ -2,46 +2,45 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtopics.operators.graph.links import LinkGraph
-from crowdtopics.operators.skew import SaltedRows, lookup
-from crowdtopics.sources.scratch import stage
-
-_STEPS_PER_STAGE = 5
+from crowdtopics.operators.skew import lookup, repeated_join
+from crowdtopics.sources.scratch import stage, stage_measured
 
 
 def pagerank(graph: LinkGraph, n_iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``(userid, score)`` after exactly ``n_iterations``, starting from equal scores that sum to 1.
 
     In an iteration, ``damping`` of each score flows along the follows, and all the rest, including
-    the score of users who follow nobody, is dealt out evenly. So the result is a weighted sum of the
-    flows that an even deal causes after 0, 1, 2, ... steps. Those flows are computed first. That way
-    no iteration waits for a global sum, and after the first one only users with followers take part.
+    the score of users who follow nobody, is dealt out evenly. So a score is the even share plus an
+    inflow. Where the even shares flow is summed only once. Iterations then read just the follows of
+    users who have followers themselves, in a collected network a small part of all follows.
     """
-    out_degrees = graph.users.select(F.col("userid").alias("src"), "out_degree")
-    follows = SaltedRows(stage(lookup(graph.follows(), out_degrees, ["src"]), "follows"), ["src"])
-
-    flow = graph.users.select("userid", F.lit(1.0).alias("flow"))
-    finished, unwritten = [flow.withColumn("step", F.lit(0))], []
-    for step in range(1, n_iterations + 1):
-        flow = (
-            follows.join(flow.withColumnRenamed("userid", "src"))
-            .groupBy(F.col("dst").alias("userid"))
-            .agg(F.sum(damping * F.col("flow") / F.col("out_degree")).alias("flow"))
-        )
-        unwritten.append(flow.withColumn("step", F.lit(step)))
-        if step % _STEPS_PER_STAGE == 0 or step == n_iterations:
-            finished.append(stage(reduce(DataFrame.unionByName, unwritten), "flows"))
-            flow, unwritten = finished[-1].where(F.col("step") == step).drop("step"), []
-    flows = reduce(DataFrame.unionByName, finished)
-
-    totals = dict(flows.groupBy("step").agg(F.sum("flow")).collect())
-    deals: list[float] = []
-    for _ in range(n_iterations + 1):
-        still_flowing = sum(deal * totals.get(age, 0.0) for age, deal in enumerate(deals, start=1))
-        deals.insert(0, (1 - still_flowing) / totals.get(0, 1.0))
-    return flows.groupBy("userid").agg(F.sum(F.col("flow") * F.get(F.lit(deals), "step")).alias("score"))
+    n_users = max(graph.users.count(), 1)
+    followers = graph.users.where(F.col("out_degree") > 0).select(
+        F.col("userid").alias("src"), "out_degree", (F.col("in_degree") > 0).alias("has_inflow")
+    )
+    follows = stage(lookup(graph.follows(), followers, ["src"]), "follows")
+    carried = damping / F.col("out_degree")
+    per_even_share = stage(_total_per_user(follows.select("dst", carried)), "inflows")
+
+    even_share, inflows = 1 / n_users, per_even_share.limit(0)
+    with repeated_join(follows.where("has_inflow").drop("has_inflow"), ["src"]) as join_follows:
+        for _ in range(n_iterations):
+            arriving = _total_per_user(
+                per_even_share.select("userid", even_share * F.col("score")),
+                join_follows(inflows.toDF("src", "score")).select("dst", carried * F.col("score")),
+            )
+            inflows, flowed = stage_measured(arriving, "inflows", total=F.zeroifnull(F.sum("score")))
+            even_share = (1 - flowed["total"]) / n_users
+    return _total_per_user(graph.users.select("userid", F.lit(even_share)), inflows)
+
+
+def _total_per_user(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """``(userid, score)`` summed over tables that each hold a user and a part of their score."""
+    parts = first.toDF("userid", "score")
+    for other in others:
+        parts = parts.union(other)
+    return parts.groupBy("userid").agg(F.sum("score").alias("score"))

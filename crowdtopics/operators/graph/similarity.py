@@ -95,16 +95,13 @@ def estimate_similarity(graph: LinkGraph, sample_size: int = 160) -> DataFrame:
     samples = stage(samples.select(*user, "hashes", horizon.alias("horizon")), "neighbour-samples")
 
     # The smaller end's sample is attached first, so a hub's sample is never shuffled with each link.
-    links = _upward_links(graph)
+    links = upward = stage(_upward_links(graph), "upward-links")
     for end in ("low", "high"):
-        links = lookup(links, samples.toDF(*graph.by, end, f"{end}_hashes", f"{end}_horizon"), [*graph.by, end])
-    links = links.withColumn(
-        "probes",
-        F.filter(
-            F.array_remove("low_hashes", F.xxhash64("high")),
-            lambda value: value <= F.least("low_horizon", "high_horizon"),
-        ),
-    )
+        own_samples = samples.toDF(*graph.by, end, f"{end}_hashes", f"{end}_horizon")
+        links = lookup(links, own_samples, [*graph.by, end], origin=upward)
+    probes, limit = F.array_remove("low_hashes", F.xxhash64("high")), F.col("high_horizon")
+    comparable = F.when(limit < F.col("low_horizon"), F.filter(probes, lambda value: value <= limit)).otherwise(probes)
+    links = links.withColumn("probes", comparable)
     share_found = F.try_divide(F.size(F.array_intersect("high_hashes", "probes")), F.size("probes"))
     n_shared = 2 + (F.col("size_a") - 2) * F.coalesce(share_found, F.lit(0.0))
     estimate = F.least(_similarity(n_shared), F.lit(1.0))

@@ -23,14 +23,15 @@ def cooccurrence(posts: DataFrame) -> DataFrame:
     )
     tags = tag_lists.select("*", F.posexplode("tags").alias("position", "tag_a"))
     later_tags = F.slice("tags", F.col("position") + 2, F.size("tags"))
-    pairs = (
+    pairs = counted = stage(
         tags.withColumn("tag_b", F.explode(later_tags))
         .groupBy("tag_a", "tag_b")
-        .agg(F.sum("n").alias("n_posts"), F.count_distinct("userid").alias("n_authors"))
+        .agg(F.sum("n").alias("n_posts"), F.count_distinct("userid").alias("n_authors")),
+        "tag-pairs",
     )
     uses = tags.groupBy("tag_a").agg(F.sum("n"))
     for end in "ab":
-        pairs = lookup(pairs, uses.toDF(f"tag_{end}", f"n_{end}"), [f"tag_{end}"])
+        pairs = lookup(pairs, uses.toDF(f"tag_{end}", f"n_{end}"), [f"tag_{end}"], origin=counted)
     jaccard = F.col("n_posts") / (F.col("n_a") + F.col("n_b") - F.col("n_posts"))
     return pairs.select("tag_a", "tag_b", "n_posts", "n_authors", jaccard.alias("jaccard"))
 

@@ -102,14 +102,13 @@ def batch_progress(raw_posts: DataFrame, rules: IngestRules = DEFAULT_RULES) ->
 
 
 def latest_statuses(raw_posts: DataFrame) -> DataFrame:
-    """Each author's most recently written post with text, and their number of distinct such posts."""
+    """Each author's most recently written post with text, and their number of distinct such posts.
+
+    The posts are counted apart, so that a task shuffles one text per author instead of one per post.
+    """
     deliveries = raw_posts.where(F.col("text").isNotNull()).select(
         "userid", "post_id", "created_at", "received_at", F.col("text").alias("status")
     )
-    posts = latest_per_key(deliveries, ["userid", "post_id"], ["created_at", "received_at"])
-    latest = F.max_by(F.struct("post_id", "created_at", "status"), F.struct("created_at", "post_id"))
-    return (
-        posts.groupBy("userid")
-        .agg(latest.alias("latest"), F.count("*").alias("n_posts"))
-        .select("userid", "latest.*", "n_posts")
-    )
+    latest = latest_per_key(deliveries, ["userid"], ["created_at", "post_id", "received_at"])
+    counts = deliveries.groupBy("userid").agg(F.count_distinct("post_id").alias("n_posts"))
+    return latest.drop("received_at").join(counts, "userid")

@@ -6,12 +6,13 @@ build on these instead of plain joins and windows over user or community ids.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdtopics.sources.scratch import stage, stage_counted
+from crowdtopics.sources.scratch import stage
 
 # Hot keys are found in a sample. It only decides how rows are spread, never which rows are joined.
 _SAMPLE_SHARE = 0.01
@@ -52,31 +53,55 @@ class SaltedRows:
 
     A key gets salts in proportion to its share of the rows, and the other side repeats its row once
     per salt. Shares sum to one, so there are at most ``1 / _PIECE_SHARE`` hot keys per shuffle
-    partition, which bounds their broadcast. Iterative jobs prepare once and join many times.
+    partition, which bounds their broadcast.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str], origin: DataFrame | None = None) -> None:
-        self._on = list(on)
-        hot, n_hot = stage_counted(_hot_keys(rows if origin is None else origin, self._on), "hot-keys")
-        self._hot = F.broadcast(hot) if n_hot else None
+        self._on = self._join_on = list(on)
         self._rows = rows
+        hot = _hot_keys(rows if origin is None else origin, self._on).toArrow()
+        self._hot = F.broadcast(rows.sparkSession.createDataFrame(hot)) if len(hot) else None
         if self._hot is not None:
             # The partition number deals out exact copies. Unlike a random salt, it is the same on a retry.
             spread = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
             self._rows = self._with_salt(rows, F.pmod(spread, F.col("_n_salts")))
+            self._join_on = [*on, "_salt"]
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join the rows to ``table``, as ``lookup`` does."""
-        if self._hot is None:
-            return self._rows.join(table, self._on, how)
-        copies = self._with_salt(table, F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1)))
-        return self._rows.join(copies, [*self._on, "_salt"], how).drop("_salt")
+        if self._hot is not None:
+            table = self._with_salt(table, F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1)))
+        return self._rows.join(table, self._join_on, how).drop("_salt")
+
+    @contextmanager
+    def kept_in_join_order(self) -> Iterator[SaltedRows]:
+        """Shuffle and sort the rows once for all the joins that run inside the block.
+
+        This is only a cache: what a lost executor held is computed again.
+        """
+        plain = self._rows
+        self._rows = plain.repartition(*self._join_on).sortWithinPartitions(*self._join_on).persist()
+        try:
+            yield self
+        finally:
+            self._rows.unpersist()
+            self._rows = plain
 
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
         counted = rows.join(self._hot, self._on, "left").fillna({"_n_salts": 1})
         return counted.withColumn("_salt", salt).drop("_n_salts")
 
 
+@contextmanager
+def repeated_join(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner ``lookup`` for iterative jobs, which join the same ``rows`` to a new table in every step."""
+    if fits_broadcast(rows):
+        yield lambda table: F.broadcast(rows).join(table, list(on))
+    else:
+        with SaltedRows(rows, on).kept_in_join_order() as salted:
+            yield salted.join
+
+
 def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     n_pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / _PIECE_SHARE
     counts = rows.select(*on).sample(fraction=_SAMPLE_SHARE, seed=1).groupBy(*on).agg(F.count("*").alias("_n"))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from crowdtopics.operators.skew import latest_per_key, lookup, running_total, top_per_group
+from crowdtopics.operators.skew import latest_per_key, lookup, repeated_join, running_total, top_per_group
 from tests.builders import frame
 from tests.helpers import rows_of, session_settings
 
@@ -47,6 +47,14 @@ def test_chained_lookups_run_the_first_join_once(spark, skewed, names, no_broadc
     assert len(second.toArrow()) == n_joined.value == N_ROWS
 
 
+def test_repeated_join_gives_the_same_rows_after_losing_its_cache(spark, skewed, names, no_broadcast):
+    expected = rows_of(skewed.join(names, "key"))
+    with repeated_join(skewed, ["key"]) as join:
+        assert rows_of(join(names)) == expected
+        spark.catalog.clearCache()
+        assert rows_of(join(names)) == expected
+
+
 def test_lookup_of_few_rows_in_a_large_table(spark):
     table = spark.range(2_000_000).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
     rows = frame(spark, "key bigint", [(5,), (5,), (-1,), (None,)])
