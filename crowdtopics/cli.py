@@ -26,6 +26,7 @@ from crowdtopics.sources import schemas
 from crowdtopics.sources.readers import read_message_folder, read_table
 from crowdtopics.sources.scratch import scratch_scope
 from crowdtopics.sources.stop_words import read_stop_words
+from crowdtopics.sources.stores import import_once
 from crowdtopics.sources.streams import LIVE_INTERVAL, FolderSource
 from crowdtopics.sources.tables import ConcurrentWriteError, Table, publish
 from crowdtopics.streaming import activity, graph, ingest, profiles
@@ -34,7 +35,7 @@ from crowdtopics.streaming.topics import score_posts, train_on_posts
 Handler = Callable[[SparkSession, Namespace], Any]
 
 _ARGUMENTS: dict[str, dict[str, Any]] = {
-    "source": {"help": "folder where the stream's Parquet files arrive"},
+    "source": {"help": "folder where the stream's files arrive"},
     "log": {"help": "saved log, as Parquet"},
     "posts": {"help": "post store"},
     "profiles": {"help": "profile store"},
@@ -49,6 +50,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "data_dir": {"help": "dataset folder with one <name>.parquet per input"},
     "name": {"help": "query to run; see the command 'queries'", "choices": named_queries(), "metavar": "name"},
     "--interval": {"help": "time between batches (default: %(default)s)", "default": LIVE_INTERVAL},
+    "--format": {"help": "of the files (default: %(default)s)", "choices": ("parquet", "json"), "default": "parquet"},
     "--once": {"help": "process the files that are there, then end", "action": "store_true"},
     "--limit": {"help": "posts to collect; 0 for no end", "type": int, "default": ingest.POST_LIMIT},
     "--initial": {"help": "Parquet table to start the store from, if it is new"},
@@ -70,7 +72,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--half-life": {"help": "posts after which older ones count half", "type": float, "default": float("inf")},
     "--output": {"help": "publish the result here instead of showing its first rows"},
 }
-_STREAM = ("--interval", "--once")
+_STREAM = ("--format", "--interval", "--once")
 _TOPICS = ("--stop-words", "--stop-word-file", "--keep-leading-block", "--topics", "--seed")
 _COMMANDS: dict[str, tuple[Handler, tuple[str, ...]]] = {}
 
@@ -121,7 +123,9 @@ def _summary(function: Callable) -> str:
 
 
 def _source(spark: SparkSession, args: Namespace, schema: StructType = schemas.RAW_POSTS) -> FolderSource:
-    return FolderSource(spark, args.source, schema, None if args.once else args.interval)
+    source = FolderSource(spark, args.source, schema, None if args.once else args.interval, file_format=args.format)
+    source.check_schema()
+    return source
 
 
 def _stop_words(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -142,10 +146,12 @@ def _chain(spark: SparkSession, args: Namespace) -> dict:
     return chain.run(args.stages)
 
 
-@_command("ingest", "source", "target", "--limit", *_STREAM)
+@_command("ingest", "source", "posts", "--limit", "--initial", *_STREAM)
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Collect tagged English posts from a stream into the post store, up to a limit."""
-    return ingest.collect_posts(_source(spark, args), args.target, args.limit or None)
+    source = _source(spark, args)
+    import_once(Table(spark, args.posts, schemas.STORED_POSTS), args.initial)
+    return ingest.collect_posts(source, args.posts, args.limit or None)
 
 
 @_command("archive", "source", "target", *_STREAM)

@@ -23,7 +23,7 @@ _log = logging.getLogger(__name__)
 
 def ingest_until_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect tagged English posts from the stream into a new post store until 120 are stored."""
-    source = inputs.posts_in_arrival_order(spark, data_dir)
+    source = inputs.posts_in_growing_batches(spark, data_dir)
     return ingest.collect_posts(source, scratch_path(spark, "posts"), ingest.POST_LIMIT).drop("doc_id")
 
 

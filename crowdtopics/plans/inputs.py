@@ -11,6 +11,8 @@ from crowdtopics.sources import schemas
 from crowdtopics.sources.readers import dataset_path, load
 from crowdtopics.sources.streams import FolderSource, ReplaySource
 
+_GROWING_BATCH_ENDS = (10**4, 10**6, 10**8, 10**10)
+
 
 def stored_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post store's edges from follower to author."""
@@ -35,3 +37,10 @@ def backlog(spark: SparkSession, data_dir: str, name: str) -> FolderSource:
 def posts_in_arrival_order(spark: SparkSession, data_dir: str) -> ReplaySource:
     """The delivery log played back in several batches."""
     return ReplaySource(load(spark, data_dir, "raw_posts"), "received_at")
+
+
+def posts_in_growing_batches(spark: SparkSession, data_dir: str) -> ReplaySource:
+    """The delivery log played back for a job that ends early, so that little of it has to be copied."""
+    log = load(spark, data_dir, "raw_posts")
+    n_rows = log.count()
+    return ReplaySource(log, "received_at", [so_far / n_rows for so_far in _GROWING_BATCH_ENDS if so_far < n_rows])

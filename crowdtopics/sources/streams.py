@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
-from typing import Protocol
+from typing import Any, Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from crowdtopics.sources import files
+from crowdtopics.sources.schemas import require_schema
 from crowdtopics.sources.scratch import scratch_path
 
 LIVE_INTERVAL = "1 second"
 MAX_BATCH_BYTES = 64 << 30
 _POLL_SECONDS = 0.1
+_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
 
 
 class StreamSource(Protocol):
@@ -27,79 +31,86 @@ class StreamSource(Protocol):
     def read(self) -> DataFrame:
         """The streaming DataFrame."""
 
-    def run(self, writer: DataStreamWriter, finished: Callable[[], bool]) -> None:
-        """Start ``writer`` and block until the input ends or ``finished()`` turns true."""
+    def trigger(self) -> dict[str, Any]:
+        """When to start a batch, as arguments for ``DataStreamWriter.trigger``."""
 
+    def wait(self, query: StreamingQuery, finished: Callable[[], bool]) -> None:
+        """Block until ``query`` has used up the input or ``finished()`` turns true."""
 
+
+@dataclass
 class FolderSource:
-    """Parquet files that a collector drops into a folder, taken in the order they were written.
+    """Parquet or JSON files that a collector drops into a folder, taken in the order they were written.
 
     The job looks for new files once per ``interval`` until it is stopped. With ``interval=None`` it
     ends when the files that are there have been processed. A backlog is worked off in batches of
     about ``max_batch_bytes``.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        interval: str | None = LIVE_INTERVAL,
-        max_batch_bytes: int = MAX_BATCH_BYTES,
-    ) -> None:
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.interval = interval
-        self.max_batch_bytes = max_batch_bytes
+    spark: SparkSession
+    path: str
+    schema: StructType
+    interval: str | None = LIVE_INTERVAL
+    max_batch_bytes: int = MAX_BATCH_BYTES
+    file_format: str = "parquet"
+
+    def check_schema(self) -> None:
+        """Raise ``SchemaError`` if the Parquet files that are there already do not hold the declared columns."""
+        if self.file_format != "parquet":
+            return
+        try:
+            found = self.spark.read.option("recursiveFileLookup", True).parquet(self.path).schema
+        except AnalysisException as error:
+            if error.getCondition() != _NO_FILES_YET:
+                raise
+        else:
+            require_schema(found, self.schema, self.path)
 
     def read(self) -> DataFrame:
         path = self.path
         if files.is_file(self.spark, path):
             # Spark streams from folders and patterns only, so a single file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
-        reader = self.spark.readStream.schema(self.schema)
-        return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=self.max_batch_bytes).parquet(path)
+        reader = self.spark.readStream.format(self.file_format).schema(self.schema)
+        return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=self.max_batch_bytes).load(path)
 
-    def run(self, writer: DataStreamWriter, finished: Callable[[], bool]) -> None:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = writer.trigger(**trigger).start()
-        try:
-            while not query.awaitTermination(_POLL_SECONDS):
-                if finished() and not query.status["isTriggerActive"]:
-                    break
-        finally:
-            query.stop()
+    def trigger(self) -> dict[str, Any]:
+        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
+
+    def wait(self, query: StreamingQuery, finished: Callable[[], bool]) -> None:
+        while not query.awaitTermination(_POLL_SECONDS):
+            if finished() and not query.status["isTriggerActive"]:
+                break
 
 
 class ReplaySource:
-    """A saved log played back as a stream, in time order, in about ``n_batches`` batches of like size.
+    """A saved log played back as a stream, in time order.
 
-    Rows of one whole second are never parted. Each batch is written by many tasks and then appears
-    at once in the folder that the job watches. A job that is run again on the same object goes on
-    where it stopped.
+    A batch ends at about each of the ``cuts``, which are shares of the log's rows, but rows of one
+    whole second are never parted. A batch is only made when the job is ready for it: many tasks write
+    it, and it then appears at once in the folder that the job watches. A job that is run again on the
+    same object goes on where it stopped.
     """
 
-    def __init__(self, log: DataFrame, time_column: str, n_batches: int = 3) -> None:
+    def __init__(self, log: DataFrame, time_column: str, cuts: Sequence[float] = (1 / 3, 2 / 3)) -> None:
         self.spark = log.sparkSession
         self._folder = scratch_path(self.spark, "replay")
         self._inbox = f"{self._folder}/inbox"
         self._schema = log.schema
-        self._batches = enumerate(_time_slices(log, time_column, n_batches))
+        self._batches = enumerate(_time_slices(log, time_column, cuts))
         files.make_folder(self.spark, self._inbox)
 
     def read(self) -> DataFrame:
         reader = self.spark.readStream.schema(self._schema)
         return reader.option("recursiveFileLookup", True).parquet(self._inbox)
 
-    def run(self, writer: DataStreamWriter, finished: Callable[[], bool]) -> None:
-        query = writer.start()
-        try:
+    def trigger(self) -> dict[str, Any]:
+        return {"processingTime": "0 seconds"}
+
+    def wait(self, query: StreamingQuery, finished: Callable[[], bool]) -> None:
+        query.processAllAvailable()
+        while not finished() and self._deliver_next():
             query.processAllAvailable()
-            while not finished() and self._deliver_next():
-                query.processAllAvailable()
-        finally:
-            query.stop()
 
     def _deliver_next(self) -> bool:
         number, rows = next(self._batches, (None, None))
@@ -111,13 +122,10 @@ class ReplaySource:
         return True
 
 
-def _time_slices(log: DataFrame, time_column: str, n_slices: int) -> Iterator[DataFrame]:
+def _time_slices(log: DataFrame, time_column: str, shares: Sequence[float]) -> Iterator[DataFrame]:
     """Cut a log at quantiles of its time, with filters that Parquet can use to skip row groups."""
     time = F.col(time_column)
-    cuts = []
-    if n_slices > 1:
-        shares = [step / n_slices for step in range(1, n_slices)]
-        cuts = log.agg(F.percentile_approx(F.unix_seconds(time), shares, 100 * n_slices)).first()[0] or []
-    for start, end in pairwise([None, *sorted(set(cuts)), None]):
+    seconds = log.agg(F.percentile_approx(F.unix_seconds(time), list(shares))).first()[0] if shares else None
+    for start, end in pairwise([None, *sorted(set(seconds or [])), None]):
         rows = log if start is None else log.where(time >= F.timestamp_seconds(F.lit(start)))
         yield rows if end is None else rows.where(time < F.timestamp_seconds(F.lit(end)))

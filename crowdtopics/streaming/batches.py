@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -22,6 +23,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_starting = threading.Lock()
 
 
 def run_batches(
@@ -47,9 +49,14 @@ def run_batches(
         with scratch_scope(source.spark):
             write(batch, tag)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    with _state_settings(source.spark):
-        source.run(writer.option("checkpointLocation", f"{table.path}/_progress/{name}"), finished)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**source.trigger())
+    # A query copies the session's settings as it starts, so they are only changed for that moment.
+    with _starting, _state_settings(source.spark):
+        query = writer.start(checkpointLocation=f"{table.path}/_progress/{name}")
+    try:
+        source.wait(query, finished)
+    finally:
+        query.stop()
 
 
 def rows_written(table: Table, name: str) -> int:

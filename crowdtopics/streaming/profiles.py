@@ -21,17 +21,12 @@ _LIVE_PROFILES = (
 )
 
 
-def live_profiles(spark: SparkSession, path: str) -> MergedTable:
-    """The table that ``upsert_profiles`` keeps. A profile that came from no post is older than any post."""
-    return MergedTable(spark, path, _LIVE_PROFILES, lambda rows: latest_per_key(rows, ["userid"], _POST_ORDER))
-
-
 def upsert_profiles(source: StreamSource, profiles: DataFrame, target: str) -> DataFrame:
     """Keep one profile per user: their latest in ``profiles``, until a public post of theirs replaces it.
 
     The most recently written post wins, whenever it arrives.
     """
-    table = live_profiles(source.spark, target)
+    table = _profile_table(source.spark, target)
     if not table.parts:
         no_post = {name: F.lit(None).cast(table.schema[name].dataType) for name in _POST_ORDER}
         table.replace(latest_profiles(profiles).withColumns(no_post), IMPORT_TAG)
@@ -41,6 +36,16 @@ def upsert_profiles(source: StreamSource, profiles: DataFrame, target: str) -> D
     return table.read()
 
 
+def read_profiles(spark: SparkSession, path: str) -> DataFrame:
+    """One profile per user, as ``upsert_profiles`` has written them so far."""
+    return _profile_table(spark, path).read()
+
+
+def _profile_table(spark: SparkSession, path: str) -> MergedTable:
+    """A profile that came from no post is older than any post."""
+    return MergedTable(spark, path, _LIVE_PROFILES, lambda rows: latest_per_key(rows, ["userid"], _POST_ORDER))
+
+
 def queue_new_authors(
     source: StreamSource, profiles: DataFrame, target: str, rules: IngestRules = DEFAULT_RULES
 ) -> DataFrame:

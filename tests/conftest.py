@@ -43,10 +43,9 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["data_dir", "odd_dir", "empty_dir"])
-def any_dir(request: pytest.FixtureRequest) -> str:
-    """The sample data, odd rows and no rows in turn."""
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def datasets(data_dir: str, odd_dir: str, empty_dir: str) -> dict[str, str]:
+    return {"the sample data": data_dir, "odd rows": odd_dir, "no rows": empty_dir}
 
 
 @pytest.fixture

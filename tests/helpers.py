@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from typing import Any
@@ -18,6 +20,26 @@ from crowdtopics.sources.readers import dataset_path
 from crowdtopics.sources.schemas import DATASET
 
 
+def on_every_dataset(test: Callable[..., None]) -> Callable[..., None]:
+    """Run a test with the sample data, odd rows and no rows as its ``any_dir``.
+
+    Spark jobs this small mostly wait, so the three runs go side by side.
+    """
+
+    def run(datasets: dict[str, str], **fixtures: Any) -> None:
+        with ThreadPoolExecutor(len(datasets)) as pool:
+            runs = {name: pool.submit(test, any_dir=folder, **fixtures) for name, folder in datasets.items()}
+        for name, finished in runs.items():
+            if error := finished.exception():
+                error.add_note(f"failed on {name}")
+                raise error
+
+    parameters = dict(inspect.signature(test).parameters)
+    parameters["any_dir"] = parameters["any_dir"].replace(name="datasets")
+    run.__signature__ = inspect.Signature(list(parameters.values()))
+    return run
+
+
 def sql_table(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in DATASET:

@@ -15,7 +15,7 @@ from crowdtopics.operators.terms import approx_frequent_terms
 from crowdtopics.plans import graph, graph_sql, text, text_sql
 from tests import brute_force
 from tests.builders import frame
-from tests.helpers import rows_of, sql_rows
+from tests.helpers import on_every_dataset, rows_of, sql_rows
 
 
 def assert_close_similarities(estimated, exact):
@@ -35,6 +35,7 @@ def assert_frequent_terms(reported, exact):
         assert exact[term] >= 0.0005 * total >= abs(approx_n - exact[term])
 
 
+@on_every_dataset
 def test_graph_size(spark, any_dir):
     (exact,) = sql_rows(graph_sql.GRAPH_STATS, any_dir)
     (estimated,) = rows_of(graph.approx_graph_stats(spark, any_dir))
@@ -48,6 +49,7 @@ def test_graph_size_beyond_the_sketchs_exact_range(spark):
     assert estimated == pytest.approx((900_000, 600_000, 300_000, 600_000), rel=0.05)
 
 
+@on_every_dataset
 def test_link_similarities(spark, any_dir):
     exact = sorted(tuple(row.values())[:5] for row in sql_rows(graph_sql.LINK_SIMILARITIES, any_dir))
     assert_close_similarities(rows_of(graph.approx_structural_similarity(spark, any_dir)), exact)
@@ -60,6 +62,7 @@ def test_link_similarities_where_every_neighbourhood_is_sampled(spark):
     assert assert_close_similarities(estimated, brute_force.scored_links(edges)).mean() > 0
 
 
+@on_every_dataset
 def test_quantiles(spark, any_dir):
     values = {
         "similarity": sorted(row["similarity"] for row in sql_rows(graph_sql.LINK_SIMILARITIES, any_dir)),
@@ -74,6 +77,7 @@ def test_quantiles(spark, any_dir):
         assert bisect_left(ordered, value) + 1 - slack <= wanted <= bisect_right(ordered, value) + slack
 
 
+@on_every_dataset
 def test_hashtag_reach(spark, any_dir):
     exact = sorted(tuple(row.values()) for row in sql_rows(text_sql.EXACT_HASHTAG_REACH, any_dir))
     found = rows_of(text.approx_hashtag_reach(spark, any_dir))
@@ -82,6 +86,7 @@ def test_hashtag_reach(spark, any_dir):
         assert abs(estimate - reach) <= (2 + 0.05 * reach if reach else 0)
 
 
+@on_every_dataset
 def test_frequent_terms(spark, any_dir):
     exact = {row["term"]: row["n"] for row in sql_rows(text_sql.EXACT_STREAM_TERM_COUNTS, any_dir)}
     assert_frequent_terms(rows_of(text.approx_frequent_terms(spark, any_dir)), exact)

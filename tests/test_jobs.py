@@ -1,6 +1,7 @@
 """Batch jobs: their reports, and that running one again does no harm."""
 
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from crowdtopics.sources import schemas
 from crowdtopics.sources.readers import dataset_path, load
 from crowdtopics.sources.tables import Table
 from tests.builders import DAY, at, fetch, raw_post, write_dataset
-from tests.helpers import rows_of
+from tests.helpers import on_every_dataset, rows_of
 
 
 def post(doc_id, userid, followers=None, **fields):
@@ -98,9 +99,11 @@ def test_reloading_a_day_leaves_the_other_days(spark, tmp_path):
     ]
 
 
+@on_every_dataset
 def test_export_is_an_exact_round_trip(spark, tmp_path, any_dir):
+    target = str(tmp_path / Path(any_dir).name)
     for _ in range(2):
-        exported = loading.export_profiles(spark, dataset_path(any_dir, "profiles"), str(tmp_path))
+        exported = loading.export_profiles(spark, dataset_path(any_dir, "profiles"), target)
     assert rows_of(exported.drop("document")) == rows_of(load(spark, any_dir, "profiles"))
     assert not exported.where(r"document RLIKE '[\r\n]'").count()
 

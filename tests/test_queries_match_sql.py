@@ -16,7 +16,7 @@ from crowdtopics.plans import (
     text,
     text_sql,
 )
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, on_every_dataset
 
 EXPECTED = {
     ingest.ingest_until_limit: ingest_sql.POSTS_UNTIL_LIMIT,
@@ -86,5 +86,6 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
+@on_every_dataset
 def test_query_matches_sql(spark, any_dir, query):
     assert_matches_sql(query(spark, any_dir), EXPECTED[query], any_dir)

@@ -12,8 +12,9 @@ from crowdtopics.sources import files, schemas
 from crowdtopics.sources.readers import read_message_folder, read_table
 from crowdtopics.sources.scratch import scratch_path, scratch_scope, stage
 from crowdtopics.sources.stop_words import read_stop_words
+from crowdtopics.sources.streams import FolderSource
 from crowdtopics.sources.tables import ConcurrentWriteError, MergedTable, Table, publish
-from tests.builders import frame, raw_post
+from tests.builders import Inbox, frame, raw_post
 from tests.helpers import rows_of
 
 
@@ -109,6 +110,15 @@ def test_reader_names_every_schema_mismatch(spark, tmp_path):
         read_table(spark, str(tmp_path / "posts"), schemas.RAW_POSTS)
 
 
+def test_stream_folder_is_checked_once_it_has_files(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, schemas.PROFILES)
+    source = FolderSource(spark, str(inbox.folder), schemas.RAW_POSTS)
+    source.check_schema()
+    inbox.deliver((1, 1, "status", ""))
+    with pytest.raises(schemas.SchemaError, match="post_id"):
+        source.check_schema()
+
+
 def test_stop_word_file_is_trimmed_and_joined_by_the_jobs_noise_words(spark, tmp_path):
     (tmp_path / "words").write_bytes(b"Above\r\n\r\n \tacross \r\nabove\r\n")
     words = read_stop_words(spark, base_file=str(tmp_path / "words"))

@@ -10,7 +10,7 @@ import pytest
 
 from crowdtopics.plans import live, live_sql, text_sql, topics, topics_sql
 from tests.builders import DAY, planted_texts, raw_post, write_dataset
-from tests.helpers import rows_of, sql_rows
+from tests.helpers import on_every_dataset, rows_of, sql_rows
 
 
 def global_vocabulary(data_dir):
@@ -65,6 +65,7 @@ def assert_mixture(mixture, topic, has_terms=True):
     ],
     ids=["stores", "chain"],
 )
+@on_every_dataset
 def test_community_topics(spark, any_dir, query, sql):
     expected = sorted(tuple(row.values()) for row in sql_rows(sql, any_dir))
     found = rows_of(query(spark, any_dir))
@@ -75,6 +76,7 @@ def test_community_topics(spark, any_dir, query, sql):
         assert all(len(set(terms[topic * width : (topic + 1) * width])) == width for topic in range(10))
 
 
+@on_every_dataset
 def test_community_topic_terms(spark, any_dir):
     vocabularies = {row["community"]: row["vocabulary"] for row in sql_rows(topics_sql.COMMUNITY_SUMMARIES, any_dir)}
     found = rows_of(topics.community_topic_terms(spark, any_dir))
@@ -83,6 +85,7 @@ def test_community_topic_terms(spark, any_dir):
         assert_ranked_terms([row[1:5] for row in found if row[0] == community], vocabulary)
 
 
+@on_every_dataset
 def test_global_topics_list_terms_that_occur_together(spark, any_dir):
     holding = holders(any_dir)
     listed = assert_ranked_terms(rows_of(topics.global_topics(spark, any_dir)), holding)
@@ -92,11 +95,13 @@ def test_global_topics_list_terms_that_occur_together(spark, any_dir):
         assert mean(within) > mean(anywhere)
 
 
+@on_every_dataset
 def test_forum_topics(spark, any_dir):
     vocabulary = [row["term"] for row in sql_rows(topics_sql.FORUM_VOCABULARY, any_dir)]
     assert_ranked_terms(rows_of(topics.forum_topics(spark, any_dir)), vocabulary)
 
 
+@on_every_dataset
 def test_forum_topics_follow_the_boards(spark, any_dir):
     expected = {row["board"]: row["n_board"] for row in sql_rows(topics_sql.MESSAGES_WITH_TERMS_PER_BOARD, any_dir)}
     per_board, largest = Counter(), Counter()
@@ -109,6 +114,7 @@ def test_forum_topics_follow_the_boards(spark, any_dir):
         assert largest.total() > max(expected.values())
 
 
+@on_every_dataset
 def test_statuses_of_one_topic_share_more_terms(spark, any_dir):
     counts = term_counts(any_dir)
     found = rows_of(topics.profile_topic_mixtures(spark, any_dir))
@@ -133,6 +139,7 @@ def test_community_mixture_is_the_mean_of_its_members(spark, odd_dir):
         assert mixture == pytest.approx([mean(shares) for shares in zip(*own[community], strict=True)], abs=1e-4)
 
 
+@on_every_dataset
 def test_coherence_follows_from_the_listed_terms(spark, any_dir):
     holding = holders(any_dir)
     found = rows_of(topics.topic_coherence(spark, any_dir))
@@ -142,6 +149,7 @@ def test_coherence_follows_from_the_listed_terms(spark, any_dir):
         assert len(set(terms)) == 5 and coherence == pytest.approx(sum(scores))
 
 
+@on_every_dataset
 def test_topic_count_selection(spark, any_dir):
     users = {row["profile_id"]: row["userid"] for row in sql_rows("FROM profiles", any_dir)}
     sizes = {key: sum(terms.values()) for key, terms in term_counts(any_dir).items() if terms}
@@ -153,6 +161,7 @@ def test_topic_count_selection(spark, any_dir):
     assert [row for row in found if row[5]] == sorted(found, key=lambda row: row[4])[:1]
 
 
+@on_every_dataset
 def test_streamed_posts_are_scored(spark, any_dir):
     vocabulary = set(global_vocabulary(any_dir).values())
     expected = [
@@ -165,6 +174,7 @@ def test_streamed_posts_are_scored(spark, any_dir):
         assert_mixture(mixture, topic, n_terms > 0)
 
 
+@on_every_dataset
 def test_model_learns_from_every_streamed_post_with_a_known_term(spark, any_dir):
     vocabulary = set(global_vocabulary(any_dir).values())
     texts = [post["text"] for post in sql_rows(live_sql.LOWER_CASE_POSTS, any_dir)]
@@ -174,6 +184,7 @@ def test_model_learns_from_every_streamed_post_with_a_known_term(spark, any_dir)
     assert all(weight != before and n == n_posts for *_, weight, _, before, n in found)
 
 
+@on_every_dataset
 def test_drift_has_ten_topics_per_day(spark, any_dir):
     found = rows_of(topics.topic_drift(spark, any_dir), "day", "topic", "origin")
     days = sorted({day for day, *_ in found})
