@@ -23,9 +23,16 @@ _RANKING_SALTS = 64
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner sizes ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether ``rows`` and everything that they are read from fit in ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The planner's estimate alone is no bound, because it overlooks the rows that ``explode`` adds.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    nodes = [plan, *map(leaves.apply, range(leaves.size()))]
+    estimate, *inputs = (int(str(node.stats().sizeInBytes())) for node in nodes)
+    return max(estimate, sum(inputs)) <= limit
 
 
 def lookup(

@@ -1,6 +1,6 @@
 """A topic model for each of very many groups of documents, all fitted by the same Spark jobs.
 
-Documents are encoded with their group's vocabulary and packed into blocks of bounded size.
+Documents are shuffled once, into blocks of bounded size, and meet their group's vocabulary there.
 
 * Most groups fit into one block. Their whole fit runs inside a task, many groups side by side.
 * A larger group is split over many blocks. Each iteration is then a join that brings the models to
@@ -13,33 +13,25 @@ So both ways give the same model, however the input is partitioned.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-from pandas.util import hash_array
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from crowdtopics.operators.skew import lookup
+from crowdtopics.operators.topics.blocks import BlockTrainer
 from crowdtopics.operators.topics.model import TERMS_PER_TOPIC
-from crowdtopics.operators.topics.variational import Corpus, LdaSettings, affinities, expected_counts
-from crowdtopics.sources.scratch import stage, stage_measured
+from crowdtopics.operators.topics.variational import LdaSettings
+from crowdtopics.sources.scratch import measure, stage, stage_counted
 
-# The most term occurrences in a group that one task fits alone, which takes it a few seconds.
-BLOCK_TOKENS = 400_000
+# The most tokens in a group that one task fits alone, which takes it about ten seconds.
+BLOCK_TOKENS = 600_000
 _BLOCKS_PER_TASK = 4
 # A split group gets smaller blocks. They even out its tasks, which wait for each other every iteration.
 _SPLIT_BLOCKS_PER_BLOCK = 16
-# Small blocks are fitted together, in runs of about this many term occurrences.
-_RUN_TOKENS = 100_000
+_SHARDS_PER_TASK = 4
 _ITERATIONS_PER_STAGE = 5
-_TOPICS = pa.list_(
-    pa.struct({"terms": pa.list_(pa.int32()), "weights": pa.list_(pa.float64()), "share": pa.float64()})
-)
 
 
 def fit_per_group(
@@ -56,163 +48,67 @@ def fit_per_group(
     Returns one row per group with ``vocabulary_size`` and ``topics``. That lists, in topic order, each
     topic's heaviest ``terms``, their ``weights`` as probabilities, and its ``share`` of the model.
     """
-    own_vocabulary = Window.partitionBy("group")
-    n_tokens = F.sum("n").over(own_vocabulary)
-    n_blocks = F.when(n_tokens > block_tokens, F.ceil(_SPLIT_BLOCKS_PER_BLOCK * n_tokens / block_tokens)).otherwise(1)
-    is_split = F.col("n_blocks") > 1
-    vocabularies, tokens_in = stage_measured(
-        vocabularies.withColumnRenamed(group, "group").withColumns(
-            {"vocabulary_size": F.count("*").over(own_vocabulary), "n_blocks": n_blocks}
-        ),
-        "vocabularies",
-        whole=F.zeroifnull(F.sum(F.when(~is_split, F.col("n")))),
-        split=F.zeroifnull(F.sum(F.when(is_split, F.col("n")))),
+    documents = documents.where(F.size("tokens") > 0).select(
+        F.col(group).alias("group"), F.xxhash64(key).alias("key"), "tokens"
     )
-    tokens = documents.select(
-        F.col(group).alias("group"), F.xxhash64(key).alias("key"), F.explode("tokens").alias("term")
-    )
-    trainer = _Trainer(settings, terms_per_topic, tokens.schema["group"].dataType.simpleString())
+    in_index_order = F.sort_array(F.collect_list(F.struct("term_index", "term")))["term"]
+    lexicons = vocabularies.groupBy(F.col(group).alias("group")).agg(in_index_order.alias("lexicon"))
+    trainer = BlockTrainer(settings, terms_per_topic, documents.schema["group"].dataType.simpleString())
 
+    n_tokens = F.col("n_tokens")
+    sizes, in_small_groups = measure(
+        documents.groupBy("group").agg(F.sum(F.size("tokens")).alias("n_tokens")),
+        n_tokens=F.zeroifnull(F.sum(F.when(n_tokens <= block_tokens, n_tokens))),
+    )
+    n_blocks = F.ceil(_SPLIT_BLOCKS_PER_BLOCK * n_tokens / block_tokens).alias("n_blocks")
+    large, n_large = stage_counted(sizes.where(n_tokens > block_tokens).select("group", n_blocks), "large-groups")
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(cores, math.ceil(tokens_in["whole"] / (block_tokens * _BLOCKS_PER_TASK)))
-    whole = lookup(tokens, vocabularies.where(~is_split), ["group", "term"]).repartition(n_tasks, "group")
-    ranked = _pack(whole).mapInArrow(trainer.fit_whole_groups, trainer.ranked_schema)
-    if tokens_in["split"]:
-        split = lookup(tokens, vocabularies.where(is_split), ["group", "term"])
-        ranked = ranked.unionByName(_fit_split_groups(stage(_pack(split), "blocks"), trainer))
+    n_tasks = max(cores, math.ceil(in_small_groups.get["n_tokens"] / (block_tokens * _BLOCKS_PER_TASK)))
 
-    in_index_order = F.sort_array(F.collect_list(F.struct("term_index", "term")))["term"]
-    lexicons = vocabularies.groupBy("group").agg(in_index_order.alias("lexicon"))
-    topics = F.transform(
-        "topics",
-        lambda topic: topic.withField("terms", F.transform(topic["terms"], lambda index: F.get("lexicon", index))),
-    )
-    return ranked.join(lexicons, "group").select(
-        F.col("group").alias(group), F.size("lexicon").alias("vocabulary_size"), topics.alias("topics")
-    )
+    if n_large:
+        lexicons = stage(lexicons, "lexicons")
+        whole = _fit_whole_groups(lookup(documents, large, ["group"], "left_anti"), lexicons, trainer, n_tasks)
+        split = _fit_split_groups(lookup(documents, large, ["group"]), lexicons.join(large, "group"), trainer, cores)
+        models = whole.unionByName(split)
+    else:
+        models = _fit_whole_groups(documents, lexicons, trainer, n_tasks)
+    return models.withColumnRenamed("group", group)
 
 
-def _pack(tokens: DataFrame) -> DataFrame:
-    """One row per block, listing its tokens. A document's tokens all go to the same block."""
-    block = F.pmod("key", "n_blocks").alias("block")
-    return (
-        tokens.groupBy("group", "vocabulary_size", "n_blocks", block)
-        .agg(F.collect_list(F.struct("key", "term_index")).alias("tokens"))
-        .withColumn("group_hash", F.xxhash64("group"))
-    )
+def _fit_whole_groups(documents: DataFrame, lexicons: DataFrame, trainer: BlockTrainer, n_tasks: int) -> DataFrame:
+    blocks = _pack(documents.repartition(n_tasks, "group")).withColumn("n_blocks", F.lit(1))
+    supplied = blocks.join(lexicons.repartition(n_tasks, "group").hint("merge"), "group")
+    return supplied.mapInArrow(trainer.fit_whole_groups, trainer.ranked_schema)
 
 
-def _fit_split_groups(blocks: DataFrame, trainer: _Trainer) -> DataFrame:
-    """Iterate over groups of many blocks. A model goes to each task once and comes back summed."""
-    n_tasks = blocks.sparkSession.sparkContext.defaultParallelism
-    n_shards = 4 * n_tasks
-    blocks = blocks.withColumn("shard", F.col("block") % n_shards).repartition(n_tasks, "group", "shard")
-    shards = F.explode(F.sequence(F.lit(0), F.least("n_blocks", F.lit(n_shards)) - 1))
-    summed = vector_to_array(Summarizer.sum(array_to_vector("weights"))).alias("weights")
+def _fit_split_groups(documents: DataFrame, lexicons: DataFrame, trainer: BlockTrainer, n_tasks: int) -> DataFrame:
+    """A group's blocks are dealt into shards. Its model goes to each shard once and comes back summed."""
+    n_shards = _SHARDS_PER_TASK * n_tasks
+
+    def by_shard(rows: DataFrame) -> DataFrame:
+        return rows.repartition(n_tasks, "group", "shard")
+
+    def supply(blocks: DataFrame, per_group: DataFrame) -> DataFrame:
+        shards = F.explode(F.sequence(F.lit(0), F.least("n_blocks", F.lit(n_shards)) - 1))
+        copies = by_shard(per_group.withColumn("shard", shards).drop("n_blocks"))
+        return blocks.join(copies.hint("merge"), ["group", "shard"])
+
+    block = F.pmod("key", "n_blocks")
+    dealt = by_shard(documents.withColumns({"block": block, "shard": block % n_shards}))
+    texts = supply(_pack(dealt, "n_blocks", "shard", "block"), lexicons)
+    blocks = supplied = by_shard(stage(texts.mapInArrow(trainer.count, trainer.counted_schema), "blocks"))
 
-    supplied = blocks
+    summed = vector_to_array(Summarizer.sum(array_to_vector("weights"))).alias("weights")
     for iteration in range(1, trainer.settings.n_iterations + 1):
         shares = supplied.withColumn("iteration", F.lit(iteration)).mapInArrow(trainer.step, trainer.step_schema)
         models = shares.groupBy("group", "n_blocks").agg(summed)
         if iteration % _ITERATIONS_PER_STAGE == 0:
             models = stage(models, "group-models")
-        copies = models.withColumn("shard", shards).drop("n_blocks").repartition(n_tasks, "group", "shard")
-        supplied = blocks.join(copies.hint("merge"), ["group", "shard"])
-    return models.mapInArrow(trainer.rank, trainer.ranked_schema)
-
-
-class _Trainer:
-    """The functions that tasks apply to Arrow batches of blocks or models."""
-
-    def __init__(self, settings: LdaSettings, terms_per_topic: int, group_type: str) -> None:
-        self.settings = settings
-        self.terms_per_topic = terms_per_topic
-        self.ranked_schema = f"group {group_type}, topics {from_arrow_type(_TOPICS).simpleString()}"
-        self.step_schema = f"group {group_type}, n_blocks bigint, weights array<double>"
-
-    def fit_whole_groups(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Fit and rank groups that have a single block."""
-        for rows in _runs(batches):
-            stack = _BlockStack(rows, self.settings)
-            weights = stack.starting_weights()
-            for iteration in range(1, self.settings.n_iterations + 1):
-                weights = stack.step(weights, iteration)
-            yield self._ranked(rows["group"], stack.per_block(weights))
-
-    def step(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each block's share of its group's weights after one more iteration."""
-        for rows in _runs(batches):
-            stack = _BlockStack(rows, self.settings)
-            iteration = rows["iteration"][0].as_py()
-            if iteration == 1:
-                weights = stack.starting_weights()
-            else:
-                weights = rows["weights"].flatten().to_numpy().reshape(-1, self.settings.n_topics)
-            shares = stack.per_block(stack.step(weights, iteration))
-            yield pa.record_batch({"group": rows["group"], "n_blocks": rows["n_blocks"], "weights": shares})
-
-    def rank(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The heaviest terms of finished models."""
-        for models in batches:
-            yield self._ranked(models["group"], models["weights"])
-
-    def _ranked(self, groups: pa.Array, models: pa.ListArray) -> pa.RecordBatch:
-        described = []
-        for model in models:
-            weights = model.values.to_numpy().reshape(-1, self.settings.n_topics).T
-            totals = weights.sum(axis=1)
-            heaviest = np.argsort(-weights, axis=1, kind="stable")[:, : self.terms_per_topic]
-            probabilities = np.take_along_axis(weights, heaviest, axis=1) / totals[:, None]
-            described.append(list(zip(heaviest.tolist(), probabilities.tolist(), totals / totals.sum())))
-        return pa.record_batch({"group": groups, "topics": pa.array(described, _TOPICS)})
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        run_numbers = np.cumsum(batch["tokens"].value_lengths().to_numpy()) // _RUN_TOKENS
-        _, starts, lengths = np.unique(run_numbers, return_index=True, return_counts=True)
-        for start, length in zip(starts, lengths, strict=True):
-            yield batch.slice(start, length)
-
-
-class _BlockStack:
-    """Several blocks as one corpus over their stacked vocabularies, so numpy handles them together."""
-
-    def __init__(self, rows: pa.RecordBatch, settings: LdaSettings) -> None:
-        self.settings = settings
-        self.sizes = rows["vocabulary_size"].to_numpy()
-        self.offsets = np.concatenate([[0], np.cumsum(self.sizes)])
-        self.group_hashes = rows["group_hash"].to_numpy().view(np.uint64)
-        self.n_blocks = np.repeat(rows["n_blocks"].to_numpy(), self.sizes)[:, None]
-
-        tokens = rows["tokens"].flatten()
-        self.keys, documents = np.unique(tokens.field("key").to_numpy().view(np.uint64), return_inverse=True)
-        first_term = np.repeat(self.offsets[:-1], rows["tokens"].value_lengths().to_numpy())
-        terms, n_terms = first_term + tokens.field("term_index").to_numpy(), self.offsets[-1]
-        cells, counts = np.unique(documents * n_terms + terms, return_counts=True)
-        self.corpus = Corpus(np.bincount(cells // n_terms), cells % n_terms, counts)
-
-    def starting_weights(self) -> np.ndarray:
-        """Weights near 1, with just enough noise to tell the topics apart."""
-        return np.concatenate(
-            [
-                self._random(group_hash).gamma(100, 0.01, (size, self.settings.n_topics))
-                for group_hash, size in zip(self.group_hashes, self.sizes)
-            ]
-        )
-
-    def step(self, weights: np.ndarray, iteration: int) -> np.ndarray:
-        """One online update. The results for all the blocks of a group add up to its new weights."""
-        settings = self.settings
-        lots = hash_array(self.keys ^ self._random(iteration).integers(2**64, dtype=np.uint64)) / 2**64
-        batch = self.corpus.where(lots <= settings.batch_fraction)
-        counts = expected_counts(batch, affinities(weights, self.sizes)) / settings.batch_fraction
-        rate = settings.step_size(iteration)
-        return ((1 - rate) * weights + rate * settings.prior) / self.n_blocks + rate * counts
-
-    def per_block(self, weights: np.ndarray) -> pa.ListArray:
-        """Stacked weights as one flat list per block."""
-        return pa.ListArray.from_arrays(self.offsets * self.settings.n_topics, weights.ravel())
-
-    def _random(self, stream: int) -> np.random.Generator:
-        return np.random.default_rng([self.settings.seed % 2**64, int(stream)])
+        supplied = supply(blocks, models)
+    return models.join(lexicons.drop("n_blocks"), "group").mapInArrow(trainer.rank, trainer.ranked_schema)
+
+
+def _pack(documents: DataFrame, *block: str) -> DataFrame:
+    """One row per group, or per ``block`` of it, that lists its documents."""
+    blocks = documents.groupBy("group", *block).agg(F.collect_list(F.struct("key", "tokens")).alias("documents"))
+    return blocks.withColumn("group_hash", F.xxhash64("group"))

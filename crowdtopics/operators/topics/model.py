@@ -18,8 +18,8 @@ from crowdtopics.sources.scratch import stage_counted
 
 TERMS_PER_TOPIC = 5
 # Each task of a fit returns a whole topic matrix per iteration, which only pays for enough documents.
-_MIN_TASK_DOCUMENTS = 2_000
-_MAX_TASK_DOCUMENTS = 100_000
+_MIN_TASK_DOCUMENTS = 500
+_MAX_TASK_DOCUMENTS = 500_000
 
 
 @dataclass(frozen=True, eq=False)

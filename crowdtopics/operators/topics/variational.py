@@ -17,7 +17,7 @@ _TOLERANCE = 1e-3
 _MAX_SWEEPS = 100
 _SWEEPS_PER_CHECK = 4
 # Documents are inferred in runs of about this many terms, which stay in the processor's cache.
-_RUN_TERMS = 32_768
+_RUN_TERMS = 16_384
 
 
 @dataclass(frozen=True)
@@ -54,11 +54,9 @@ class Corpus(NamedTuple):
 
 
 def exp_digamma(x: np.ndarray) -> np.ndarray:
-    """``exp(digamma(x))`` to six digits: the asymptotic series at ``x + 3``, shifted back down."""
+    """``exp(digamma(x))`` to five digits: a rational form of its series at ``x + 3``, shifted back down."""
     y = x + 2.5
-    inverse_square = 1 / (y * y)
-    series = y + (1 / 24 - inverse_square * (37 / 5760 - inverse_square * (10313 / 2903040))) / y
-    return series * np.exp(-1 / x - 1 / (x + 1) - 1 / (x + 2))
+    return (y + y / (24 * y * y + 3.52)) * np.exp(-1 / x - 1 / (x + 1) - 1 / (x + 2))
 
 
 def affinities(weights: np.ndarray, vocabulary_sizes: np.ndarray | None = None) -> np.ndarray:
@@ -76,13 +74,13 @@ def infer(corpus: Corpus, affinity: np.ndarray) -> np.ndarray:
     mixtures = np.empty((len(corpus.lengths), affinity.shape[1]))
     starts = np.cumsum(corpus.lengths) - corpus.lengths
     terms, counts = np.append(corpus.terms, 0), np.append(corpus.counts, 0.0)
-    widths = 2 ** np.ceil(np.log2(np.maximum(corpus.lengths, 8))).astype(int)
+    by_topic = np.ascontiguousarray(affinity.T)
+    widths = 2 ** np.ceil(np.log2(np.maximum(corpus.lengths, 4))).astype(int)
     for width in np.unique(widths):
-        alike = np.flatnonzero(widths == width)
+        alike, slots = np.flatnonzero(widths == width), np.arange(width)[:, None]
         for run in np.array_split(alike, min(len(alike), 1 + len(alike) * width // _RUN_TERMS)):
-            slots = np.arange(width)
-            entries = np.where(slots < corpus.lengths[run, None], starts[run, None] + slots, -1)
-            mixtures[run] = _fixed_point(affinity[terms[entries]], counts[entries])
+            entries = np.where(slots < corpus.lengths[run], starts[run] + slots, -1)
+            mixtures[run] = _fixed_point(by_topic.take(terms[entries], axis=1), counts[entries]).T
     return mixtures
 
 
@@ -94,18 +92,21 @@ def expected_counts(corpus: Corpus, affinity: np.ndarray) -> np.ndarray:
 
 
 def _fixed_point(affinity: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Iterate (document, term, topic) arrays, setting each document aside once it has settled."""
-    n_documents, _, n_topics = affinity.shape
-    result = np.ones((n_documents, n_topics))
+    """Iterate (topic, term, document) arrays, setting each document aside once it has settled."""
+    n_topics, _, n_documents = affinity.shape
+    result = np.ones((n_topics, n_documents))
     moving, current = np.arange(n_documents), result.copy()
     for sweep in range(1, _MAX_SWEEPS + 1):
         previous, leaning = current, exp_digamma(current)
-        explained = np.einsum("dwk,dk->dw", affinity, leaning) + 1e-100
-        current = 1 / n_topics + leaning * np.einsum("dw,dwk->dk", counts / explained, affinity)
+        explained = np.einsum("kwd,kd->wd", affinity, leaning) + 1e-100
+        current = 1 / n_topics + leaning * np.einsum("wd,kwd->kd", counts / explained, affinity)
         if sweep % _SWEEPS_PER_CHECK == 0:
-            result[moving] = current
-            unsettled = np.abs(current - previous).mean(axis=1) >= _TOLERANCE
-            if not unsettled.any():
+            result[:, moving] = current
+            unsettled = np.flatnonzero(np.abs(current - previous).mean(axis=0) >= _TOLERANCE)
+            if not len(unsettled):
                 break
-            moving, current, affinity, counts = (part[unsettled] for part in (moving, current, affinity, counts))
+            if len(unsettled) < len(moving):
+                moving, current, affinity, counts = (
+                    part.take(unsettled, axis=-1) for part in (moving, current, affinity, counts)
+                )
     return result

@@ -127,20 +127,14 @@ class Table:
             return self.parts[tag]
         attempt = uuid.uuid4().hex
         pending = f"{self.path}/_pending/{attempt}"
-        if self.schema is not None:
-            rows = rows.select(*self.schema.names)
-        rows, written = measure(rows, n_rows=F.count("*"))
-        rows.write.format(self.file_format).save(pending)
-        n_rows = written.get["n_rows"]
-        if verify:
-            n_read = self.spark.read.format(self.file_format).schema(rows.schema).load(pending).count()
-            if n_read != n_rows:
-                raise OSError(f"wrote {n_rows} rows to {pending} but read {n_read} back")
-
-        last = next(reversed(self.parts.values()), None)
-        part = Part(last.number + 1 if last else 1, kind, n_rows, tag or attempt)
-        if files.matching_names(self.spark, self.path, f"{part.number:0{_NUMBER_WIDTH}d}_*"):
-            raise ConcurrentWriteError(f"{self.path} was changed by another job; run this one again")
+        try:
+            last = next(reversed(self.parts.values()), None)
+            part = Part(last.number + 1 if last else 1, kind, self._save(rows, pending, verify), tag or attempt)
+            if files.matching_names(self.spark, self.path, f"{part.number:0{_NUMBER_WIDTH}d}_*"):
+                raise ConcurrentWriteError(f"{self.path} was changed by another job; run this one again")
+        except Exception:
+            files.remove(self.spark, pending)
+            raise
         files.move_into_place(self.spark, pending, self.folder(part))
         self.parts[part.tag] = part
         self._written_here.add(part)
@@ -148,6 +142,19 @@ class Table:
             self._remove_own_old_versions()
         return part
 
+    def _save(self, rows: DataFrame, folder: str, verify: bool) -> int:
+        """Write data files to a new folder and return their number of rows."""
+        if self.schema is not None:
+            rows = rows.select(*self.schema.names)
+        rows, written = measure(rows, n_rows=F.count("*"))
+        rows.write.format(self.file_format).save(folder)
+        n_rows = written.get["n_rows"]
+        if verify:
+            n_read = self.spark.read.format(self.file_format).schema(rows.schema).load(folder).count()
+            if n_read != n_rows:
+                raise OSError(f"wrote {n_rows} rows to {folder} but read {n_read} back")
+        return n_rows
+
     def _remove_own_old_versions(self) -> None:
         """The version before the newest stays, for readers that are under way and for a repeated batch."""
         earlier = list(self.parts.values())[:-1]

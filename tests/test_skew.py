@@ -3,7 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from crowdtopics.operators.skew import latest_per_key, lookup, repeated_join, running_total, top_per_group
+from crowdtopics.operators.skew import (
+    fits_broadcast,
+    latest_per_key,
+    lookup,
+    repeated_join,
+    running_total,
+    top_per_group,
+)
 from tests.builders import frame
 from tests.helpers import rows_of, session_settings
 
@@ -55,6 +62,11 @@ def test_repeated_join_gives_the_same_rows_after_losing_its_cache(spark, skewed,
         assert rows_of(join(names)) == expected
 
 
+def test_small_estimate_of_rows_from_a_large_input_is_not_trusted(spark):
+    exploded = spark.range(10**9).limit(1).select(F.explode(F.sequence(F.lit(0), "id")))
+    assert fits_broadcast(spark.range(10)) and not fits_broadcast(exploded)
+
+
 def test_lookup_of_few_rows_in_a_large_table(spark):
     table = spark.range(2_000_000).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
     rows = frame(spark, "key bigint", [(5,), (5,), (-1,), (None,)])

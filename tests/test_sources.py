@@ -42,6 +42,7 @@ def test_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     with pytest.raises(PySparkException, match="lost"):
         publish(failing, str(tmp_path))
     assert ids(Table(spark, str(tmp_path)).read()) == [0, 1, 2]
+    assert not any((tmp_path / "_pending").iterdir())
     assert ids(publish(spark.range(1), str(tmp_path))) == [0]
 
 
