@@ -28,6 +28,8 @@ def reaches(threshold: float, n_shared: str = "n_shared") -> Column:
     """
     if not 0 <= threshold <= 1:
         raise ValueError(f"the similarity threshold must lie between 0 and 1, not {threshold}")
+    if threshold == 0:
+        return F.lit(True)
     squared = Fraction(threshold).limit_denominator(10_000) ** 2
 
     def compared_as(kind: str) -> str:
@@ -42,7 +44,9 @@ def reaches(threshold: float, n_shared: str = "n_shared") -> Column:
 def score_links(graph: LinkGraph, threshold: float = 0.0) -> DataFrame:
     """The links whose similarity reaches ``threshold``, with both sizes, ``n_shared`` and ``similarity``."""
     by = graph.by
-    upward = _upward_lists(graph)
+    # The ends cannot share more than the smaller neighbourhood. That rules out most links of a hub.
+    could_pass = reaches(threshold, n_shared="size_a")
+    upward = _upward_lists(_upward_links(graph).where(could_pass | _could_be_in_triangle()), by)
     links = upward.select(
         *by,
         "low",
@@ -52,23 +56,21 @@ def score_links(graph: LinkGraph, threshold: float = 0.0) -> DataFrame:
     )
     sides = F.stack(F.lit(3), "low", "middle", "low", "high", "middle", "high").alias("low", "high")
     credits = _triangles(upward, by).select(*by, sides, F.lit(1).alias("n_shared"))
-    if threshold:
-        # The ends cannot share more than the smaller neighbourhood. That rules out most links of a hub.
-        links = links.where(reaches(threshold, n_shared="size_a"))
     scored = (
-        links.unionByName(credits, allowMissingColumns=True)
+        links.where(could_pass)
+        .unionByName(credits, allowMissingColumns=True)
         .groupBy(*by, "low", "high")
         .agg(*(F.sum(name).alias(name) for name in ("size_a", "size_b", "n_shared")))
+        .where(reaches(threshold))
     )
-    if threshold:
-        scored = scored.where(reaches(threshold))
     return scored.select(*by, *_ends_in_id_order(), "n_shared", _similarity("n_shared").alias("similarity"))
 
 
 def clustering_coefficients(graph: LinkGraph) -> DataFrame:
     """Each user's triangles, and their share of all pairs of the user's neighbours."""
     corners = F.explode(F.array("low", "middle", "high")).alias("userid")
-    credits = _triangles(_upward_lists(graph), graph.by).select(*graph.by, corners)
+    upward = _upward_lists(_upward_links(graph).where(_could_be_in_triangle()), graph.by)
+    credits = _triangles(upward, graph.by).select(*graph.by, corners)
     degree = F.col("degree")
     coefficient = F.when(degree > 1, 2.0 * F.col("n_triangles") / (degree * (degree - 1.0))).otherwise(0.0)
     return (
@@ -134,16 +136,22 @@ def _upward_links(graph: LinkGraph) -> DataFrame:
     )
 
 
-def _upward_lists(graph: LinkGraph) -> DataFrame:
+def _could_be_in_triangle() -> Column:
+    """False for an upward link from a user with no other link, as most followers of a hub are."""
+    return F.col("size_a") > 2
+
+
+def _upward_lists(links: DataFrame, by: Sequence[str]) -> DataFrame:
     """For each user, the neighbours ``above`` them in the order of (degree, id), in that order.
 
     Someone with ``d`` such neighbours implies ``d * d / 2`` links, so no list is longer than
     ``sqrt(2 * links)``. A hub's list is nearly empty, however many followers it has.
     """
     ranked = F.sort_array(F.collect_list(F.struct("size_b", "high"))).alias("ranked")
-    lists = _upward_links(graph).groupBy(*graph.by, "low", F.col("size_a").alias("size")).agg(ranked)
+    # Lists are bounded and do not shrink when merged, so plain rows are the cheaper thing to shuffle.
+    lists = links.repartition(*by, "low").groupBy(*by, "low", F.col("size_a").alias("size")).agg(ranked)
     above = [F.col("ranked.high").alias("above"), F.col("ranked.size_b").alias("sizes_above")]
-    return stage(lists.select(*graph.by, "low", "size", *above), "upward-lists")
+    return stage(lists.select(*by, "low", "size", *above), "upward-lists")
 
 
 def _triangles(upward: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -20,7 +20,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # Small blocks are fitted together, in runs of about this many term counts.
 _RUN_COUNTS = 100_000
-_BLOCK_NUMBERS = ("group_hash", "n_blocks", "shard", "vocabulary_size")
+_BLOCK_NUMBERS = ("group_hash", "n_blocks", "block", "vocabulary_size")
 _BLOCK_LISTS = ("keys", *Corpus._fields)
 _TOPICS = pa.list_(
     pa.struct({"terms": pa.list_(pa.string()), "weights": pa.list_(pa.float64()), "share": pa.float64()})

@@ -25,12 +25,11 @@ from crowdtopics.operators.topics.model import TERMS_PER_TOPIC
 from crowdtopics.operators.topics.variational import LdaSettings
 from crowdtopics.sources.scratch import measure, stage, stage_counted
 
-# The most tokens in a group that one task fits alone, which takes it about ten seconds.
-BLOCK_TOKENS = 600_000
+# The most tokens in a group that one task fits alone. That takes about as long as splitting it would add.
+BLOCK_TOKENS = 1_000_000
 _BLOCKS_PER_TASK = 4
 # A split group gets smaller blocks. They even out its tasks, which wait for each other every iteration.
-_SPLIT_BLOCKS_PER_BLOCK = 16
-_SHARDS_PER_TASK = 4
+_SPLIT_BLOCKS_PER_BLOCK = 6
 _ITERATIONS_PER_STAGE = 5
 
 
@@ -82,21 +81,20 @@ def _fit_whole_groups(documents: DataFrame, lexicons: DataFrame, trainer: BlockT
 
 
 def _fit_split_groups(documents: DataFrame, lexicons: DataFrame, trainer: BlockTrainer, n_tasks: int) -> DataFrame:
-    """A group's blocks are dealt into shards. Its model goes to each shard once and comes back summed."""
-    n_shards = _SHARDS_PER_TASK * n_tasks
+    """A group's blocks are dealt to the tasks in turn. Its model goes to each task once and comes back summed."""
+    block = F.pmod("key", "n_blocks")
 
-    def by_shard(rows: DataFrame) -> DataFrame:
-        return rows.repartition(n_tasks, "group", "shard")
+    def dealt(rows: DataFrame) -> DataFrame:
+        task = F.pmod(F.hash("group") + F.col("block"), F.lit(n_tasks)).cast("int")
+        return rows.withColumn("task", task).repartitionById(n_tasks, "task")
 
     def supply(blocks: DataFrame, per_group: DataFrame) -> DataFrame:
-        shards = F.explode(F.sequence(F.lit(0), F.least("n_blocks", F.lit(n_shards)) - 1))
-        copies = by_shard(per_group.withColumn("shard", shards).drop("n_blocks"))
-        return blocks.join(copies.hint("merge"), ["group", "shard"])
+        first_blocks = F.explode(F.sequence(F.lit(0), F.least("n_blocks", F.lit(n_tasks)) - 1))
+        copies = dealt(per_group.withColumn("block", first_blocks)).drop("block", "n_blocks")
+        return blocks.join(copies.hint("merge"), ["group", "task"])
 
-    block = F.pmod("key", "n_blocks")
-    dealt = by_shard(documents.withColumns({"block": block, "shard": block % n_shards}))
-    texts = supply(_pack(dealt, "n_blocks", "shard", "block"), lexicons)
-    blocks = supplied = by_shard(stage(texts.mapInArrow(trainer.count, trainer.counted_schema), "blocks"))
+    texts = supply(_pack(dealt(documents.withColumn("block", block)), "n_blocks", "task", "block"), lexicons)
+    blocks = supplied = dealt(stage(texts.mapInArrow(trainer.count, trainer.counted_schema), "blocks"))
 
     summed = vector_to_array(Summarizer.sum(array_to_vector("weights"))).alias("weights")
     for iteration in range(1, trainer.settings.n_iterations + 1):
