@@ -57,7 +57,7 @@ class Chain:
 
         steps = (self._ingest, self._attach_followers, self._collect_profiles, self._find_topics)
         counts = {}
-        for stage, step in zip(STAGES, steps):
+        for stage, step in zip(STAGES, steps, strict=True):
             if stage in stages:
                 counts[stage] = step()
                 _log.info("stage %s: %s", stage, counts[stage])

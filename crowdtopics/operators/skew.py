@@ -44,8 +44,8 @@ def lookup(
     to thin out the table before it is shuffled. Otherwise the hot keys are salted. ``how`` is
     ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-    In a chain of lookups, ``origin`` names the rows that it began with. Their keys are examined in
-    place of those of ``rows``, so that no earlier join runs twice.
+    In a chain of lookups, ``origin`` names the rows that it began with, which must hold every key of
+    ``rows``. Their keys are examined instead, so that no earlier join runs twice.
     """
     on, origin = list(on), rows if origin is None else origin
     if fits_broadcast(table):

@@ -9,13 +9,14 @@ from crowdtopics.jobs.communities import publish_communities
 from crowdtopics.operators import community_text
 from crowdtopics.operators.followers import attach_followers, current_lists
 from crowdtopics.operators.graph import clustering, compare, describe, edges
+from crowdtopics.operators.graph.similarity import DEFAULT_THRESHOLD
 from crowdtopics.operators.posts import clean_posts
 from crowdtopics.plans import inputs
 from crowdtopics.sources.readers import dataset_path, load
 from crowdtopics.sources.scratch import scratch_path
 
 
-def structural_communities(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+def structural_communities(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Give every user of the follower graph a community by structural clustering, lone users included."""
     graph = inputs.follower_graph(spark, data_dir)
     return clustering.label_everyone(graph, clustering.structural_members(graph, threshold))

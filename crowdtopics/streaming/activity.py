@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crowdtopics.functions.times import HOUR_SECONDS, utc_hour
 from crowdtopics.operators.posts import DEFAULT_RULES, IngestRules, filter_posts
 from crowdtopics.operators.skew import lookup
-from crowdtopics.sources.scratch import stage_measured
+from crowdtopics.sources.scratch import measure, stage_measured
 from crowdtopics.sources.streams import StreamSource
 from crowdtopics.sources.tables import MergedTable
 from crowdtopics.streaming.batches import run_batches
@@ -58,10 +58,13 @@ def count_hashtags(
     table = _hashtag_table(source.spark, target)
 
     def write(batch: DataFrame, tag: str) -> None:
-        table.upsert(_increments(batch, _TAG_HOUR, [*_COUNTS, "n_late"]), tag)
+        if tag not in table.parts:
+            counts, observed = measure(_increments(batch, _TAG_HOUR, [*_COUNTS, "n_late"]), n_late=F.sum("n_late"))
+            table.upsert(counts, tag)
+            _log.info("%d posts of this batch came too late to be counted", observed.get["n_late"] or 0)
 
     run_batches(source, events, table, "trends", write)
-    _log.info("%d posts came too late to be counted", count_late_posts(source.spark, target))
+    _log.info("%d posts came too late in all", count_late_posts(source.spark, target))
     return read_hashtag_counts(source.spark, target)
 
 

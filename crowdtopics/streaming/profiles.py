@@ -33,7 +33,7 @@ def upsert_profiles(source: StreamSource, profiles: DataFrame, target: str) -> D
     public = source.read().where(~F.col("author.is_protected") & F.col("text").isNotNull())
     updates = public.select("userid", *_POST_ORDER, *profile_fields("text"))
     run_batches(source, updates, table, "upsert", lambda batch, tag: table.upsert(table.merge(batch), tag))
-    return table.read()
+    return read_profiles(source.spark, target)
 
 
 def read_profiles(spark: SparkSession, path: str) -> DataFrame:

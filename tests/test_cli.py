@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from crowdtopics.cli import main
+from crowdtopics.jobs.topics import load_model
 from crowdtopics.plans import communities_sql, graph_sql, ingest_sql
 from crowdtopics.plans.catalog import named_queries
 from crowdtopics.sources.readers import dataset_path, load
@@ -66,7 +67,7 @@ def test_archive_reads_json_files(spark, run, written, tmp_path, odd_dir):
     assert_matches_sql(written("archive").drop("post_id", "received_at"), ingest_sql.ARCHIVED_POSTS, odd_dir)
 
 
-def test_topics_of_message_files_skip_headers_unless_told_otherwise(run, written, tmp_path: Path):
+def test_topics_of_message_files_skip_headers_unless_told_otherwise(spark, run, written, tmp_path: Path):
     for number, (subject, tokens) in enumerate(planted_texts(1, 30)):
         (tmp_path / "files" / subject).mkdir(parents=True, exist_ok=True)
         (tmp_path / "files" / subject / str(number)).write_text(f"Subject: word3\n\n{' '.join(tokens)}")
@@ -79,7 +80,7 @@ def test_topics_of_message_files_skip_headers_unless_told_otherwise(run, written
     run("score-posts {raw_posts} {out}/topics/model {out}/scored --once")
     run("train-model {raw_posts} {out}/topics/model {out}/trained --once")
     n_scored = written("scored/posts").where("n_terms > 0").count()
-    assert written("trained").first().n_documents == 30 + n_scored > 30
+    assert load_model(spark, str(tmp_path / "trained")).n_documents == 30 + n_scored > 30
 
 
 def test_activity_follows_published_communities(run):

@@ -60,6 +60,12 @@ def test_clustering_without_broadcasts_equals_brute_force(spark, no_broadcast):
     assert rows_of(structural_members(graph, 0.65)) == brute_force.communities(edges, "0.65")
 
 
+@pytest.mark.parametrize(("n_fans", "n_members"), [(7, 8), (8, 0)])
+def test_fans_without_other_links_belong_to_a_small_star_only(spark, n_fans, n_members):
+    star = LinkGraph(frame(spark, EDGES, [(fan, 0) for fan in range(1, n_fans + 1)]))
+    assert rows_of(structural_members(star)) == [(user, 0) for user in range(n_members)]
+
+
 @given(st.lists(st.tuples(st.integers(-30, 30), st.integers(-30, 30)), min_size=1, max_size=60))
 def test_union_find_equals_brute_force(links):
     users, labels = smallest_reachable(*np.array(links).T)

@@ -146,7 +146,8 @@ def test_archive_keeps_its_running_total_over_a_restart(spark, tmp_path):
     assert reports == [(2, 2), (1, 3)]
 
 
-def test_trends_report_late_posts_and_are_not_misled_by_future_dates(spark, tmp_path):
+def test_trends_report_late_posts_and_are_not_misled_by_future_dates(spark, tmp_path, caplog):
+    caplog.set_level("INFO", activity.__name__)
     inbox, target = Inbox(spark, tmp_path), str(tmp_path / "trends")
     inbox.deliver(raw_post(1, 0, tags=["A", "a"]), raw_post(2, 0, created=400 * DAY, tags=["future"]))
     inbox.deliver(raw_post(3, HOUR, created=0, tags=["a"]))
@@ -155,6 +156,7 @@ def test_trends_report_late_posts_and_are_not_misled_by_future_dates(spark, tmp_
     counts = activity.count_hashtags(inbox.source(), target)
     assert rows_of(counts, "hashtag", "n_posts", "n_authors") == [("a", 3, 2), ("future", 1, 1)]
     assert activity.count_late_posts(spark, target) == 1
+    assert [message[0] for message in caplog.messages if "this batch" in message] == list("0010")
 
 
 def test_small_changes_rework_communities_to_what_a_fresh_clustering_gives(spark, tmp_path):

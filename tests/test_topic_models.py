@@ -145,6 +145,13 @@ def test_group_split_over_many_tasks_gets_the_same_model(spark):
             assert found.weights == pytest.approx(expected.weights, rel=1e-6)
 
 
+def test_split_group_may_have_blocks_without_a_vocabulary_term(spark):
+    groups = {1: [("a", TERMS[:70] * 2), *(("a", [f"rare{number}"]) for number in range(40))]}
+    fitted = fit_groups(spark, groups, settings=LdaSettings(n_iterations=2), block_tokens=100)
+    assert {term for topic in fitted[1].topics for term in topic.terms} <= set(TERMS[:70])
+    assert sum(topic.share for topic in fitted[1].topics) == pytest.approx(1)
+
+
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
     script = "import pickle, sys; sys.modules['crowdtopics'] = None; print(pickle.load(sys.stdin.buffer)(1))"
     shipped = cloudpickle.dumps(LdaSettings().step_size, pickle.HIGHEST_PROTOCOL)
