@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -16,8 +16,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from crowdtopics.session import session_settings
 from crowdtopics.sources import files
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 _run_folders: dict[tuple[str, str], str] = {}
 
@@ -50,6 +53,18 @@ def stage_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     return staged, measured["n_rows"]
 
 
+def stage_result(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what a computation of many steps returns, and keep nothing else of it.
+
+    Each step's shuffle files go as soon as its table is written, and those tables go at the end.
+    """
+    path = scratch_path(spark, label)
+    with scratch_scope(spark), session_settings(spark, {_FREE_SHUFFLE_FILES: "true"}):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
     """Have the named aggregates evaluated on the side when the returned rows are written."""
     observation = Observation()

@@ -6,9 +6,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from crowdtopics.session import build_session
+from crowdtopics.session import build_session, session_settings
 from tests.builders import odd_tables, write_dataset
-from tests.helpers import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +30,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample dataset sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
