@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from crowdtopics.llm.arrays import MEGABYTE, binary_array, bounded_batches, bytes_and_offsets, offsets_of
+from crowdtopics.llm.sharing import share
 
 ID_TYPE = np.dtype("<u4")
 END_ID = 1
@@ -120,4 +121,4 @@ def share_encoder(spark: SparkSession, tokenizer_file: str | None, end_id: int)
     if tokenizer_file is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("name a tokenizer file, or set TOKENIZER_DIR")
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    return spark.sparkContext.broadcast(TextEncoder(path.read_text(encoding="utf-8"), end_id))
+    return share(spark, TextEncoder(path.read_text(encoding="utf-8"), end_id))
