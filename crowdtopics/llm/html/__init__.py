@@ -1,0 +1 @@
+"""The main text of web pages, separated from boilerplate by a minimum cut."""

@@ -1,0 +1,158 @@
+"""Cutting a page into blocks of text, each with what the elements around it say about it.
+
+One pass over the tags keeps a stack of open elements, and forgives what browsers forgive: omitted and
+stray end tags, and pages that break off.
+"""
+
+from __future__ import annotations
+
+import re
+from collections import Counter
+from dataclasses import dataclass
+from html import unescape
+from typing import NamedTuple
+
+from crowdtopics.llm.html.markup import BLOCK_TAGS, IMPLIED_ENDS, RAW_TEXT_TAGS, VOID_TAGS, Hint, hint_of
+
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+_MARKUP = re.compile(
+    r"<(?:!--.*?(?:--!?>|\Z)"
+    rf"|(?P<raw>{'|'.join(RAW_TEXT_TAGS)})(?=[\s/>]){_ATTRIBUTES}(?:(?<=/)>|.*?(?:</(?P=raw)\b[^>]*+>?|\Z))"
+    rf"|(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>?"
+    r"|[!?/][^>]*+>?)",
+    re.DOTALL | re.IGNORECASE,
+)
+
+
+@dataclass(slots=True, eq=False)
+class Furniture:
+    """An element that looks like a menu, an advert or the like, within any ``outer`` one."""
+
+    outer: Furniture | None
+    is_certain: bool
+    wraps_page: bool = False
+
+
+class Element(NamedTuple):
+    """An open element. All but ``tag`` describe the innermost block element or are inherited from outside."""
+
+    tag: str = ""
+    block_tag: str = ""
+    number: int = 0
+    parent: int = 0
+    depth: int = 0
+    in_link: bool = False
+    in_main: bool = False
+    in_article: bool = False
+    invisible: bool = False
+    furniture: Furniture | None = None
+
+
+class Block(NamedTuple):
+    """A run of text between block-level tags, and the length of the path to it from the block before."""
+
+    text: str
+    link_share: float
+    distance: int
+    element: Element
+
+    @property
+    def in_furniture(self) -> bool:
+        """Whether the markup says that this is not the page's own text."""
+        return self.element.furniture is not None and not self.element.furniture.wraps_page
+
+
+def text_blocks(html: str) -> list[Block]:
+    """The visible blocks in page order, with references decoded and white space collapsed."""
+    page, copied = _Page(), 0
+    for markup in _MARKUP.finditer(html):
+        start, end = markup.span()
+        if start > copied:
+            page.add_text(html[copied:start])
+        copied = end
+        _, is_end, tag, attributes = markup.groups()
+        if is_end:
+            page.close(tag.lower())
+        elif tag:
+            page.open(tag.lower(), attributes)
+    page.add_text(html[copied:])
+    page.end_block()
+    return page.blocks
+
+
+class _Page:
+    def __init__(self) -> None:
+        self.blocks: list[Block] = []
+        self._open = [Element()]
+        self._n_open: Counter[str] = Counter()
+        self._n_elements = 0
+        self._parts: list[str] = []
+        self._n_link_chars = 0
+        self._after_break = False
+        self._last_depth = self._least_depth = 0
+
+    def add_text(self, text: str) -> None:
+        if not self._open[-1].invisible:
+            self._parts.append(text := unescape(text))
+            self._after_break &= text.isspace()
+            if self._open[-1].in_link:
+                self._n_link_chars += len(text.strip())
+
+    def open(self, tag: str, attributes: str) -> None:
+        if tag == "br":
+            # One line break is white space, and two in a row part paragraphs.
+            if self._after_break:
+                self.end_block()
+            self.add_text(" ")
+            self._after_break = True
+        is_block = tag in BLOCK_TAGS
+        if is_block:
+            self.end_block()
+            while (block_tag := self._open[-1].block_tag) == "p" or block_tag in IMPLIED_ENDS.get(tag, ()):
+                self.close(block_tag)
+        if tag not in VOID_TAGS and (is_block or tag == "a" or not attributes.endswith("/")):
+            self._open.append(self._inside(self._open[-1], tag, is_block, attributes))
+            self._n_open[tag] += 1
+
+    def close(self, tag: str) -> None:
+        """End the innermost open element of this name, and all inside it."""
+        closed = None
+        while self._n_open[tag] and closed != tag:
+            if self._open[-1].tag in BLOCK_TAGS:
+                self.end_block()
+            closed = self._open.pop().tag
+            self._n_open[closed] -= 1
+        self._least_depth = min(self._least_depth, self._open[-1].depth)
+
+    def end_block(self) -> None:
+        if self._parts and (text := " ".join("".join(self._parts).split())):
+            element = self._open[-1]
+            distance = self._last_depth + element.depth - 2 * self._least_depth
+            self.blocks.append(Block(text, min(self._n_link_chars / len(text), 1.0), distance, element))
+            self._last_depth = self._least_depth = element.depth
+        self._parts, self._n_link_chars = [], 0
+
+    def _inside(self, outer: Element, tag: str, is_block: bool, attributes: str) -> Element:
+        _, block_tag, number, parent, depth, in_link, in_main, in_article, invisible, furniture = outer
+        hint = hint_of(tag, attributes)
+        if is_block:
+            self._n_elements += 1
+            block_tag, number, parent, depth = tag, self._n_elements, number, depth + 1
+        if hint is Hint.MAIN:
+            in_main = True
+        elif hint is Hint.ARTICLE:
+            in_article = True
+        elif hint is Hint.INVISIBLE or (hint and not is_block and hint is not Hint.HEADER):
+            # An advert or a share button within a line cannot be cut off as a block.
+            invisible = True
+        elif hint and is_block and not (hint is Hint.HEADER and in_article):
+            is_certain = hint is not Hint.LIKELY_FURNITURE or (furniture is not None and furniture.is_certain)
+            furniture = Furniture(furniture, is_certain)
+
+        if tag in ("h1", "main"):
+            # What only looks like furniture, but holds the page's heading, is layout around everything.
+            around = furniture
+            while around and not around.is_certain and not around.wraps_page:
+                around.wraps_page, around = True, around.outer
+        in_link |= tag == "a" and "href" in attributes.lower()
+        return Element(tag, block_tag, number, parent, depth, in_link, in_main, in_article, invisible, furniture)

@@ -1,0 +1,90 @@
+"""How much a block looks like content, as log odds: a logistic model of its shape, plus its markup.
+
+The shape model needs no hand labels. It learns from pages whose markup says which blocks are which, and
+then also serves pages whose markup says nothing.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+from crowdtopics.llm.html.blocks import Block
+from crowdtopics.llm.html.markup import HEADINGS
+
+# The weights without any training, in the order of ``shape_of``. Training is pulled towards them, so that
+# pages from a few sites cannot teach that what they happen to lack is boilerplate.
+_PRIOR_WEIGHTS = {
+    "constant": -4.0,
+    "log_length": 0.9,
+    "link_share": -4.0,
+    "ends_sentence": 0.5,
+    "paragraph": 1.0,
+    "heading": 1.0,
+    "copyright": -3.0,
+}
+_PRIOR_STRENGTH = 0.05
+_NEWTON_STEPS = 25
+
+# Shape counts for at most this much, so that clear markup decides where there is any.
+_SHAPE_LIMIT = 3.0
+_IN_FURNITURE, _IN_CONTAINER, _OUTSIDE_CONTAINER = -20.0, 4.0, -4.0
+_LINKS_IN_CONTAINER = -6.0
+
+
+def shape_of(block: Block) -> tuple[float, ...]:
+    """The features of a block that do not depend on the elements around it."""
+    text, tag = block.text, block.element.block_tag
+    is_paragraph = tag in ("p", "blockquote", "pre")
+    return 1.0, math.log(len(text)), block.link_share, text[-1] in ".!?。", is_paragraph, tag in HEADINGS, "©" in text
+
+
+def markup_evidence(blocks: Sequence[Block]) -> list[float]:
+    """Log odds from the markup alone. A page's container is its articles, or else its main area, or nothing."""
+    furniture = [block.in_furniture for block in blocks]
+    lengths = [0 if excluded else len(block.text) for block, excluded in zip(blocks, furniture)]
+    for inside in ([block.element.in_article for block in blocks], [block.element.in_main for block in blocks]):
+        # A container with little of the page's text is a teaser.
+        if 4 * math.sumprod(inside, lengths) > sum(lengths):
+            placed = [
+                _IN_CONTAINER + _LINKS_IN_CONTAINER * block.link_share**2 if within else _outside(block)
+                for block, within in zip(blocks, inside)
+            ]
+            break
+    else:
+        placed = [0.0] * len(blocks)
+    return [_IN_FURNITURE if excluded else evidence for excluded, evidence in zip(furniture, placed)]
+
+
+def _outside(block: Block) -> float:
+    """A page's heading often stands just before its container."""
+    return _IN_CONTAINER if block.element.block_tag == "h1" and not block.link_share else _OUTSIDE_CONTAINER
+
+
+@dataclass(frozen=True)
+class BlockClassifier:
+    """The weights of the shape model."""
+
+    weights: tuple[float, ...] = tuple(_PRIOR_WEIGHTS.values())
+
+    @classmethod
+    def fit(cls, shapes: np.ndarray, is_content: np.ndarray) -> BlockClassifier:
+        """Logistic regression by Newton's method, with the curvature replaced by its bound so that it cannot overshoot."""
+        prior = weights = np.array(cls().weights)
+        n_blocks = max(len(shapes), 1)
+        curvature = shapes.T @ shapes / (4 * n_blocks) + _PRIOR_STRENGTH * np.eye(len(prior))
+        for _ in range(_NEWTON_STEPS):
+            errors = 1 / (1 + np.exp(-shapes @ weights)) - is_content
+            weights = weights - np.linalg.solve(curvature, errors @ shapes / n_blocks + _PRIOR_STRENGTH * (weights - prior))
+        return cls(tuple(weights.tolist()))
+
+    def log_odds(self, blocks: Sequence[Block]) -> list[float]:
+        """For each block of a page, the cost of calling it boilerplate less that of calling it content."""
+        shapes = (math.sumprod(shape_of(block), self.weights) for block in blocks)
+        return [
+            max(-_SHAPE_LIMIT, min(shape, _SHAPE_LIMIT)) + evidence
+            for shape, evidence in zip(shapes, markup_evidence(blocks))
+        ]

@@ -1,0 +1,90 @@
+"""Labelling the blocks of each page together, so that a block's neighbours count as well as its looks.
+
+The classifier's costs tie each block to the content and the boilerplate terminal. Blocks that follow each
+other, or share a parent element, are tied to each other. The minimum cut then keeps a one-word line inside
+an article, and drops a long line inside a list of links.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from itertools import compress
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from crowdtopics.llm.arrays import record_batches
+from crowdtopics.llm.corpus import bounded_sample, whole_text
+from crowdtopics.llm.html.blocks import Block, text_blocks
+from crowdtopics.llm.html.classifier import BlockClassifier, markup_evidence, shape_of
+from crowdtopics.llm.html.min_cut import source_side
+
+# Capacities are whole hundredths of the log odds.
+_SCALE = 100
+_NEXT_BLOCK, _NEXT_SIBLING = 120, 60
+_LABELLED_BLOCK = pa.schema({"shape": pa.list_(pa.float64()), "is_content": pa.bool_()})
+
+
+def fit_block_classifier(pages: DataFrame, max_pages: int = 1000, max_blocks: int = 50_000) -> BlockClassifier:
+    """Learn the shape of content from at most ``max_blocks`` blocks of ``max_pages`` pages, as their markup labels them.
+
+    Without such blocks, the classifier keeps its prior weights.
+    """
+
+    def labelled_blocks(html: str) -> Iterator[tuple[list[float], bool]]:
+        blocks = text_blocks(html)
+        evidence = markup_evidence(blocks)
+        if any(value > 0 for value in evidence):
+            yield from ((list(map(float, shape_of(block))), value > 0) for block, value in zip(blocks, evidence))
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for html in batch["html"] for row in labelled_blocks(html.as_py()))
+        yield from record_batches(rows, _LABELLED_BLOCK)
+
+    sample = bounded_sample(pages.select("page_id", whole_text("html")), "page_id", max_pages)
+    blocks = sample.mapInArrow(label, from_arrow_schema(_LABELLED_BLOCK))
+    table = blocks.orderBy(F.xxhash64("shape"), "is_content").limit(max_blocks).toArrow()
+    shapes = np.array(table["shape"].to_pylist()).reshape(len(table), len(BlockClassifier().weights))
+    return BlockClassifier.fit(shapes, table["is_content"].to_numpy())
+
+
+def extract_main_text(pages: DataFrame, classifier: BlockClassifier = BlockClassifier()) -> DataFrame:
+    """Return ``(page_id, url, text)`` for every row, from its whole ``html``, in one pass without a shuffle.
+
+    ``text`` is the content blocks in page order, joined by a blank line. It is empty for a null or empty
+    page and for one that is all boilerplate; a block whose labels cost the same is boilerplate. Pages of
+    any length or depth are read to their end. Ids and URLs are passed on as they are, null or repeated.
+    Other columns are ignored, and no rows give no rows.
+    """
+
+    @F.arrow_udf("string")
+    def main_texts(htmls: pa.Array) -> pa.Array:
+        return pa.array((main_text(html.as_py(), classifier) for html in htmls), pa.string(), size=len(htmls))
+
+    return pages.select("page_id", "url", main_texts(whole_text("html")).alias("text"))
+
+
+def main_text(html: str, classifier: BlockClassifier = BlockClassifier()) -> str:
+    """The content of one page."""
+    blocks = text_blocks(html)
+    preferences = [round(_SCALE * log_odds) for log_odds in classifier.log_odds(blocks)]
+    return "\n\n".join(block.text for block in compress(blocks, source_side(preferences, _ties(blocks))))
+
+
+def _ties(blocks: Sequence[Block]) -> Iterator[tuple[int, int, int]]:
+    """Neighbours are tied the more weakly the further apart they are in the tree, where siblings are two apart.
+
+    Furniture is tied to nothing: an advert within an article says nothing about the lines around it.
+    """
+    last_child: dict[int, int] = {}
+    for number, block in enumerate(blocks):
+        if block.in_furniture:
+            continue
+        if number and not blocks[number - 1].in_furniture:
+            yield number - 1, number, _NEXT_BLOCK // max(block.distance - 1, 1)
+        if (sibling := last_child.get(block.element.parent)) is not None:
+            yield sibling, number, _NEXT_SIBLING
+        last_child[block.element.parent] = number

@@ -1,0 +1,89 @@
+"""What HTML's tags, roles and customary class names say about an element."""
+
+from __future__ import annotations
+
+import re
+from enum import Enum, auto
+
+# Groups of elements as the HTML standard defines them.
+BLOCK_TAGS = frozenset(
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure"
+    " footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary"
+    " table tbody td tfoot th thead tr ul".split()
+)
+VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+RAW_TEXT_TAGS = ("script", "style", "title", "textarea", "noscript", "noframes", "noembed", "iframe")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# The open elements that a start tag ends, besides a paragraph.
+IMPLIED_ENDS = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
+
+
+class Hint(Enum):
+    """What an element seems to be, strongest first. Furniture is whatever a site puts around its articles."""
+
+    INVISIBLE = auto()
+    FURNITURE = auto()
+    LIKELY_FURNITURE = auto()
+    HEADER = auto()
+    MAIN = auto()
+    ARTICLE = auto()
+
+
+def _hints(**names: str) -> dict[str, Hint]:
+    return {name: Hint[hint] for hint, listed in names.items() for name in listed.split()}
+
+
+_TAG_HINTS = _hints(
+    INVISIBLE="template svg canvas object audio video select datalist button",
+    FURNITURE="nav aside footer menu dialog search",
+    LIKELY_FURNITURE="form",
+    HEADER="header",
+    MAIN="main",
+    ARTICLE="article",
+)
+_ROLE_HINTS = _hints(
+    FURNITURE="navigation banner contentinfo complementary search dialog alertdialog alert menu menubar",
+    MAIN="main",
+    ARTICLE="article",
+)
+# Words that are customary in class names and ids. An earlier hint goes before a later one.
+_WORD_HINTS = _hints(
+    FURNITURE="comment comments commentlist replies reply respond discussion cookie cookies consent gdpr",
+    LIKELY_FURNITURE=(
+        "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar masthead footer foot"
+        " copyright legal sidebar side aside rail widget related recommended popular trending tags share sharing"
+        " social ad ads advert adverts advertisement adsbygoogle banner sponsor sponsored promo notice alert"
+        " disclaimer popup modal newsletter subscribe signup login search"
+    ),
+    HEADER="header head",
+    ARTICLE="article post entry story",
+    MAIN="main content",
+)
+# A name like has-sidebar or tag-social describes something else than the element itself.
+_MODIFIERS = frozenset("has with without no tag category".split())
+
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+
+
+def hint_of(tag: str, attribute_text: str) -> Hint | None:
+    """The strongest hint among an element's tag, role, class names and id."""
+    if not attribute_text or tag in ("html", "body"):
+        return _TAG_HINTS.get(tag)
+    attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
+    if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
+        return Hint.INVISIBLE
+    hints = [_TAG_HINTS.get(tag), _ROLE_HINTS.get(attributes.get("role", "").lower())]
+    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
+        words = [word.lower() for word in _WORD.findall(name)]
+        if _MODIFIERS.isdisjoint(words[:-1]):
+            hints += map(_WORD_HINTS.get, words)
+    return min(filter(None, hints), key=lambda hint: hint.value, default=None)

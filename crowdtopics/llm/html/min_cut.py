@@ -1,0 +1,63 @@
+"""The cheapest two-way labelling of a graph, as a minimum cut (Greig, Porteous and Seheult, 1989)."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+
+def source_side(preferences: Sequence[int], ties: Iterable[tuple[int, int, int]]) -> list[bool]:
+    """Choose nodes so that the preferences that are overruled and the ties that are cut cost least.
+
+    A positive preference is the capacity from the source to a node, a negative one that from the node to
+    the sink. A tie ``(a, b, capacity)`` runs both ways. Of several cheapest choices, the smallest is given.
+    The maximum flow is Dinic's, without recursion, as a page may have any number of blocks.
+    """
+    spare = list(preferences)
+    residual: list[dict[int, int]] = [{} for _ in spare]
+    for a, b, capacity in ties:
+        residual[a][b] = residual[b][a] = residual[a].get(b, 0) + capacity
+    while True:
+        sources = [node for node, amount in enumerate(spare) if amount > 0]
+        onward = _level_graph(sources, residual)
+        if all(spare[node] >= 0 for node in onward):
+            return [node in onward for node in range(len(spare))]
+        for source in sources:
+            _drain(source, spare, residual, onward)
+
+
+def _level_graph(sources: list[int], residual: list[dict[int, int]]) -> dict[int, list[int]]:
+    """For each node that the source reaches, its neighbours that are one step further away."""
+    levels, onward, queue = dict.fromkeys(sources, 0), {}, list(sources)
+    for node in queue:
+        further, onward[node] = levels[node] + 1, []
+        for neighbour, capacity in residual[node].items():
+            if capacity and neighbour not in levels:
+                levels[neighbour] = further
+                queue.append(neighbour)
+            if capacity and levels[neighbour] == further:
+                onward[node].append(neighbour)
+    return onward
+
+
+def _drain(source: int, spare: list[int], residual: list[dict[int, int]], onward: dict[int, list[int]]) -> None:
+    """Send what the source can give a node along the level graph, dropping edges that lead nowhere."""
+    path = [source]
+    while path and spare[source]:
+        node = path[-1]
+        if spare[node] < 0:
+            steps = list(zip(path, path[1:]))
+            amount = min(spare[source], -spare[node], *(residual[a][b] for a, b in steps))
+            for a, b in steps:
+                residual[a][b] -= amount
+                residual[b][a] += amount
+            spare[source] -= amount
+            spare[node] += amount
+            path = [source]
+        elif not onward[node]:
+            path.pop()
+            if path:
+                onward[path[-1]].pop()
+        elif residual[node][onward[node][-1]]:
+            path.append(onward[node][-1])
+        else:
+            onward[node].pop()

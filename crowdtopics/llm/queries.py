@@ -5,11 +5,16 @@ Bulky results such as ids and spans are reported as digests, so that two runs ar
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtopics.llm.corpus import read_corpus_table
 from crowdtopics.llm.decontamination import find_contamination
+from crowdtopics.llm.dedup.groups import near_duplicate_groups
+from crowdtopics.llm.html.extraction import extract_main_text, fit_block_classifier
+from crowdtopics.llm.lm.model import score_documents, train_language_model
+from crowdtopics.llm.privacy.detection import find_personal_data, train_tagger
+from crowdtopics.llm.privacy.examples import planted_examples
 from crowdtopics.llm.quality.rules import assess_quality
 from crowdtopics.llm.tokens.packing import pack_documents
 from crowdtopics.llm.tokens.store import read_token_store, write_token_store
@@ -23,17 +28,23 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_store(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every piece of every document, and the training sequence that it forms."""
-    return describe_pieces(pack_documents(read_corpus_table(spark, data_dir, "documents")))
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on six sevenths of the documents and score all, so that the held-out seventh shows the model's worth."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    scores = score_documents(documents, train_language_model(documents.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
-def describe_pieces(pieces: DataFrame, *more: str) -> DataFrame:
-    """Packed pieces with a checksum of their ids, and any ``more`` of their columns."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "bucket_position", *more
-    )
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near duplicates, and whether it is the one that stays."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document, and the training sequence that it forms."""
+    pieces = pack_documents(read_corpus_table(spark, data_dir, "documents")).withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +67,25 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed, 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of the patterns' finds, and all spans."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    found = find_personal_data(documents, train_tagger(planted_examples(documents)))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    counts = map(count, ("email", "ip", "card", "phone"))
+    digest = F.sha2(listed("base_spans"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, listed("spans").alias("spans"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return extract_main_text(pages, fit_block_classifier(pages)).withColumn("n_chars", F.length("text").cast("bigint"))
