@@ -2,40 +2,48 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdtopics.functions.times import utc_date
 from crowdtopics.operators.skew import latest_per_key
-from crowdtopics.operators.terms import TextRules, vocabulary, with_tokens
+from crowdtopics.operators.terms import GLOBAL_TEXT, TextRules, vocabulary_terms, with_tokens
 from crowdtopics.operators.topics.grouped import fit_per_group
-from crowdtopics.operators.topics.model import TERMS_PER_TOPIC
+from crowdtopics.operators.topics.model import TERMS_PER_TOPIC, count_vectors
 from crowdtopics.operators.topics.variational import LdaSettings
 from crowdtopics.sources.scratch import stage
 
-DAILY_TEXT = TextRules("global", max_terms=2000, min_documents=3, drop_leading_block=False)
+# Posts have no header to drop.
+DAILY_TEXT = replace(GLOBAL_TEXT, drop_leading_block=False)
 # Separate fits are only comparable once they have converged, so they take large steps from the start.
 DAILY_LDA = LdaSettings(learning_offset=1.0)
-_COMPARED_TERMS = 50
 
 
 def daily_topics(
     raw_posts: DataFrame, stop_words: DataFrame, rules: TextRules = DAILY_TEXT, settings: LdaSettings = DAILY_LDA
 ) -> DataFrame:
-    """``(day, topic, terms, weights, share)`` from the posts written on each UTC day, each taken once."""
+    """``(day, topic, terms, weights, share)`` from the posts written on each UTC day, each taken once.
+
+    All days share one vocabulary, and a topic lists all of it from the heaviest term down.
+    """
     deliveries = raw_posts.where(F.col("text").isNotNull()).select("post_id", "received_at", "created_at", "text")
     posts = latest_per_key(deliveries, ["post_id"], ["received_at"])
     posts = posts.select("post_id", utc_date("created_at").alias("day"), "text")
     documents = stage(with_tokens(posts, "text", rules.drop_leading_block), "daily-documents")
-    vocabularies = vocabulary(documents, stop_words, rules, ["day"])
-    models = fit_per_group(documents, vocabularies, "day", "post_id", settings, _COMPARED_TERMS)
+    terms = vocabulary_terms(documents, stop_words, rules)
+    # One string is a far cheaper literal than a list of thousands, and no term holds a space.
+    numbered = F.posexplode(F.split(F.lit(" ".join(terms)), " ")).alias("term_index", "term")
+    vocabularies = count_vectors(documents, terms).select("day").distinct().select("day", numbered)
+    models = fit_per_group(documents, vocabularies, "day", "post_id", settings, terms_per_topic=len(terms))
     return models.select("day", F.posexplode("topics").alias("topic", "found")).select("day", "topic", "found.*")
 
 
 def match_across_days(topics: DataFrame, min_similarity: float = 0.5) -> DataFrame:
     """Say where each daily topic came from and what became of it.
 
-    Topics are compared by the overlap of their term distributions (the Bhattacharyya coefficient).
+    Topics are compared by the overlap of their whole term distributions (the Bhattacharyya coefficient).
     ``previous_topic`` is the closest one of the day before, if its ``similarity`` is high enough.
 
     * ``origin``: ``initial`` on the first day, ``appeared`` without a previous topic, ``split`` if

@@ -23,7 +23,7 @@ from crowdtopics.operators.skew import lookup
 from crowdtopics.operators.topics.blocks import BlockTrainer
 from crowdtopics.operators.topics.model import TERMS_PER_TOPIC
 from crowdtopics.operators.topics.variational import LdaSettings
-from crowdtopics.sources.scratch import measure, stage, stage_counted
+from crowdtopics.sources.scratch import measure, stage, stage_measured
 
 # The most tokens in a group that one task fits alone. That takes about as long as splitting it would add.
 BLOCK_TOKENS = 1_000_000
@@ -60,14 +60,17 @@ def fit_per_group(
         n_tokens=F.zeroifnull(F.sum(F.when(n_tokens <= block_tokens, n_tokens))),
     )
     n_blocks = F.ceil(_SPLIT_BLOCKS_PER_BLOCK * n_tokens / block_tokens).alias("n_blocks")
-    large, n_large = stage_counted(sizes.where(n_tokens > block_tokens).select("group", n_blocks), "large-groups")
+    large, in_large_groups = stage_measured(
+        sizes.where(n_tokens > block_tokens).select("group", n_blocks), "large-groups", n_blocks=F.sum("n_blocks")
+    )
     cores = documents.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(cores, math.ceil(in_small_groups.get["n_tokens"] / (block_tokens * _BLOCKS_PER_TASK)))
 
-    if n_large:
+    if in_large_groups["n_blocks"]:
         lexicons = stage(lexicons, "lexicons")
         whole = _fit_whole_groups(lookup(documents, large, ["group"], "left_anti"), lexicons, trainer, n_tasks)
-        split = _fit_split_groups(lookup(documents, large, ["group"]), lexicons.join(large, "group"), trainer, cores)
+        n_tasks = max(cores, math.ceil(in_large_groups["n_blocks"] / _SPLIT_BLOCKS_PER_BLOCK))
+        split = _fit_split_groups(lookup(documents, large, ["group"]), lexicons.join(large, "group"), trainer, n_tasks)
         models = whole.unionByName(split)
     else:
         models = _fit_whole_groups(documents, lexicons, trainer, n_tasks)
@@ -81,7 +84,11 @@ def _fit_whole_groups(documents: DataFrame, lexicons: DataFrame, trainer: BlockT
 
 
 def _fit_split_groups(documents: DataFrame, lexicons: DataFrame, trainer: BlockTrainer, n_tasks: int) -> DataFrame:
-    """A group's blocks are dealt to the tasks in turn. Its model goes to each task once and comes back summed."""
+    """A group's blocks are dealt to the tasks in turn. Its model goes to each task once and comes back summed.
+
+    The blocks stay cached where they were dealt and stream past a hash table of the task's few models, so no
+    iteration shuffles or sorts them. What a lost executor held is dealt again from the written table.
+    """
     block = F.pmod("key", "n_blocks")
 
     def dealt(rows: DataFrame) -> DataFrame:
@@ -91,18 +98,23 @@ def _fit_split_groups(documents: DataFrame, lexicons: DataFrame, trainer: BlockT
     def supply(blocks: DataFrame, per_group: DataFrame) -> DataFrame:
         first_blocks = F.explode(F.sequence(F.lit(0), F.least("n_blocks", F.lit(n_tasks)) - 1))
         copies = dealt(per_group.withColumn("block", first_blocks)).drop("block", "n_blocks")
-        return blocks.join(copies.hint("merge"), ["group", "task"])
+        return blocks.join(copies.hint("shuffle_hash"), ["group", "task"])
 
     texts = supply(_pack(dealt(documents.withColumn("block", block)), "n_blocks", "task", "block"), lexicons)
-    blocks = supplied = dealt(stage(texts.mapInArrow(trainer.count, trainer.counted_schema), "blocks"))
+    blocks = supplied = dealt(stage(texts.mapInArrow(trainer.count, trainer.counted_schema), "blocks")).persist()
 
     summed = vector_to_array(Summarizer.sum(array_to_vector("weights"))).alias("weights")
-    for iteration in range(1, trainer.settings.n_iterations + 1):
-        shares = supplied.withColumn("iteration", F.lit(iteration)).mapInArrow(trainer.step, trainer.step_schema)
-        models = shares.groupBy("group", "n_blocks").agg(summed)
-        if iteration % _ITERATIONS_PER_STAGE == 0:
-            models = stage(models, "group-models")
-        supplied = supply(blocks, models)
+    try:
+        # A plan can rely on the partitioning of a cache only once that has been filled.
+        blocks.count()
+        for iteration in range(1, trainer.settings.n_iterations + 1):
+            shares = supplied.withColumn("iteration", F.lit(iteration)).mapInArrow(trainer.step, trainer.step_schema)
+            models = shares.groupBy("group", "n_blocks").agg(summed)
+            if iteration % _ITERATIONS_PER_STAGE == 0 or iteration == trainer.settings.n_iterations:
+                models = stage(models, "group-models")
+            supplied = supply(blocks, models)
+    finally:
+        blocks.unpersist()
     return models.join(lexicons.drop("n_blocks"), "group").mapInArrow(trainer.rank, trainer.ranked_schema)
 
 

@@ -8,18 +8,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LocalLDAModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.mllib.common import callJavaFunc
+from pyspark.mllib.linalg import DenseMatrix, DenseVector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtopics.operators.terms import with_features, with_term_counts
-from crowdtopics.operators.topics.variational import Corpus, LdaSettings, affinities, expected_counts, infer
+from crowdtopics.operators.topics.variational import Corpus, LdaSettings, affinities, expected_counts
 from crowdtopics.sources.scratch import stage_counted
 
 TERMS_PER_TOPIC = 5
-# Each task of a fit returns a whole topic matrix per iteration, which only pays for enough documents.
-_MIN_TASK_DOCUMENTS = 500
+# Each task of a fit returns a whole topic matrix per iteration, which costs as much as this many documents.
+_TASK_COST_IN_DOCUMENTS = 120
 _MAX_TASK_DOCUMENTS = 500_000
+# Spark ML starts each document from a draw of this gamma shape. One seed makes scoring repeatable.
+_GAMMA_SHAPE, _SCORING_SEED = 100.0, 1
 
 
 @dataclass(frozen=True, eq=False)
@@ -72,23 +77,30 @@ class TopicModel:
     def with_mixtures(self, documents: DataFrame) -> DataFrame:
         """Replace ``tokens`` with ``n_terms``, the topic ``mixture`` and its main ``topic``.
 
-        The last two are null for a document without vocabulary terms. This needs no shuffle and
-        works on streams.
+        The last two are null for a document without vocabulary terms. This stays in the JVM, needs no
+        shuffle and works on streams.
         """
-        affinity = affinities(self.weights if self.terms else np.ones((1, 1)))
-
-        @F.arrow_udf("array<double>")
-        def mixture(term_indexes: pa.Array, term_counts: pa.Array) -> pa.Array:
-            inferred = infer(_corpus(term_indexes, term_counts), affinity)
-            return matrix_rows(inferred / inferred.sum(axis=1, keepdims=True))
-
+        n_terms = F.aggregate(F.unwrap_udt("features")["values"], F.lit(0.0), lambda total, count: total + count)
         return (
-            with_term_counts(documents, self.terms)
-            .withColumn("n_terms", F.aggregate("term_counts", F.lit(0), lambda total, count: total + count))
-            .withColumn("mixture", F.when(F.col("n_terms") > 0, mixture("term_indexes", "term_counts")))
+            self.to_spark_ml(documents.sparkSession)
+            .transform(with_features(documents, self.terms))
+            .withColumn("n_terms", n_terms.cast("int"))
+            .withColumn("mixture", F.when(F.col("n_terms") > 0, vector_to_array(F.col("topicDistribution"))))
             .withColumn("topic", main_topic("mixture"))
-            .drop("term_indexes", "term_counts")
+            .drop("features", "topicDistribution")
+        )
+
+    def to_spark_ml(self, spark: SparkSession) -> LocalLDAModel:
+        """The model as Spark ML's own, also after further training. Only the JVM can make one from weights."""
+        weights = self.weights if self.terms else np.ones((1, 2))
+        n_terms, n_topics = weights.shape
+        arguments = DenseMatrix(n_terms, n_topics, weights.ravel("F")), DenseVector([1 / n_topics] * n_topics)
+        packages = spark._jvm.org.apache.spark
+        core = callJavaFunc(
+            spark.sparkContext, packages.mllib.clustering.LocalLDAModel, *arguments, 1 / n_topics, _GAMMA_SHAPE
         )
+        wrapped = packages.ml.clustering.LocalLDAModel("topics", n_terms, core, spark._jsparkSession)
+        return LocalLDAModel(wrapped).setSeed(_SCORING_SEED)
 
     def trained_further(self, documents: DataFrame, half_life: float = math.inf) -> TopicModel:
         """The model after also seeing ``documents``: streaming variational Bayes (Broderick et al., 2013).
@@ -163,10 +175,12 @@ def count_vectors(documents: DataFrame, terms: Sequence[str]) -> DataFrame:
 
 
 def in_training_order(vectors: DataFrame, key: str, n_documents: int) -> DataFrame:
-    """Spread vectors evenly over the cluster in a fixed order, so that a seed gives the same model."""
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    n_waves = math.ceil(n_documents / (cores * _MAX_TASK_DOCUMENTS))
-    n_tasks = min(n_waves * cores, math.ceil(n_documents / _MIN_TASK_DOCUMENTS))
+    """Deal vectors to tasks in a fixed order, so that a seed gives the same model on any cluster.
+
+    Spark ML samples per partition, so the number of tasks may depend on the data alone. The square root
+    balances a task's documents against the matrices that all tasks send back.
+    """
+    n_tasks = math.ceil(max(math.sqrt(n_documents / _TASK_COST_IN_DOCUMENTS), n_documents / _MAX_TASK_DOCUMENTS))
     return vectors.repartition(n_tasks, key).sortWithinPartitions(key)
 
 

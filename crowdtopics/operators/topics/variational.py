@@ -14,7 +14,8 @@ import numpy as np
 
 # Inference stops for a document when its topic counts move by less than this on average.
 _TOLERANCE = 1e-3
-_MAX_SWEEPS = 100
+# Every sweep raises a bounded objective, so all documents settle; the slowest take some hundred sweeps.
+_SWEEPS_BEFORE_GIVING_UP = 1_000_000
 _SWEEPS_PER_CHECK = 4
 # Documents are inferred in runs of about this many terms, which stay in the processor's cache.
 _RUN_TERMS = 16_384
@@ -96,7 +97,7 @@ def _fixed_point(affinity: np.ndarray, counts: np.ndarray) -> np.ndarray:
     n_topics, _, n_documents = affinity.shape
     result = np.ones((n_topics, n_documents))
     moving, current = np.arange(n_documents), result.copy()
-    for sweep in range(1, _MAX_SWEEPS + 1):
+    for sweep in range(1, _SWEEPS_BEFORE_GIVING_UP + 1):
         previous, leaning = current, exp_digamma(current)
         explained = np.einsum("kwd,kd->wd", affinity, leaning) + 1e-100
         current = 1 / n_topics + leaning * np.einsum("wd,kwd->kd", counts / explained, affinity)
@@ -104,9 +105,9 @@ def _fixed_point(affinity: np.ndarray, counts: np.ndarray) -> np.ndarray:
             result[:, moving] = current
             unsettled = np.flatnonzero(np.abs(current - previous).mean(axis=0) >= _TOLERANCE)
             if not len(unsettled):
-                break
+                return result
             if len(unsettled) < len(moving):
                 moving, current, affinity, counts = (
                     part.take(unsettled, axis=-1) for part in (moving, current, affinity, counts)
                 )
-    return result
+    raise ArithmeticError(f"the topics of {len(moving)} documents did not settle in {sweep} sweeps")

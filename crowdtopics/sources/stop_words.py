@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,8 @@ from crowdtopics.sources.schemas import STOP_WORDS
 
 BASE_LIST = "base"
 
+_log = logging.getLogger(__name__)
+
 # Words that fill English posts and message headers without saying what they are about, per topic job.
 _COMMON_NOISE = """
     article check click come date didn does entry follow free going http https just know like line link look
@@ -27,6 +31,8 @@ def read_stop_words(spark: SparkSession, table: str | None = None, base_file: st
     ``base_file``, a text file with one word per line, adds to the base list. With neither argument,
     the base list is Spark's English one.
     """
+    if not table and not base_file:
+        _log.warning("no stop words were given; using Spark's short English list, which lets many common words through")
     if table:
         words = read_table(spark, table, STOP_WORDS)
     else:

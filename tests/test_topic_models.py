@@ -9,11 +9,11 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark import cloudpickle
+from pyspark import SparkContext, cloudpickle
 from pyspark.sql import functions as F
 
 from crowdtopics.operators.terms import TextRules, remove_stop_words, vocabulary
-from crowdtopics.operators.topics import drift
+from crowdtopics.operators.topics import drift, variational
 from crowdtopics.operators.topics.grouped import fit_per_group
 from crowdtopics.operators.topics.model import TopicModel, count_vectors, fit_model, online_lda
 from crowdtopics.operators.topics.variational import Corpus, LdaSettings, affinities, exp_digamma, infer
@@ -74,6 +74,29 @@ def test_inference_stays_finite_with_hundreds_of_topics():
     assert mixtures[0].argmax() == 3
 
 
+def test_slow_document_is_iterated_until_it_settles_or_fails_loudly(monkeypatch):
+    document, affinity = Corpus(np.array([2]), np.array([0, 1]), np.array([6000, 4000])), np.array([[51, 49], [49, 51]])
+    (mixture,) = infer(document, affinity / 100)
+    assert mixture[0] / mixture.sum() > 0.99
+    monkeypatch.setattr(variational, "_SWEEPS_BEFORE_GIVING_UP", 100)
+    with pytest.raises(ArithmeticError, match="did not settle in 100 sweeps"):
+        infer(document, affinity / 100)
+
+
+def test_scoring_runs_no_python(spark, model, capsys):
+    model.with_mixtures(documents(spark, planted_texts(2, 8)).repartition(2)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "UDF" in plan and "Python" not in plan and "Arrow" not in plan
+
+
+def test_seed_gives_the_same_model_on_any_number_of_cores(spark, monkeypatch):
+    texts, fitted = documents(spark, planted_texts(1, 4500)), []
+    for n_cores in (4, 8):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        fitted.append(fit_model(texts, "id", TERMS, LdaSettings(n_iterations=4)).weights)
+    assert fitted[0] == pytest.approx(fitted[1])
+
+
 def test_model_tells_unseen_texts_apart(spark, model):
     assert accuracy(model, documents(spark, planted_texts(4, 300))) > 0.95
 
@@ -189,3 +212,14 @@ def test_topics_appear_persist_split_merge_and_fade(spark):
         ("appeared", None, None, None),
         ("persisted", 3, 1.0, None),
     ]
+
+
+def test_topics_that_differ_only_in_their_long_tails_are_told_apart(spark):
+    leading = [f"common{number}" for number in range(50)]
+    rows = [
+        (date(2024, 3, day), 0, [*leading, *(f"day{day}term{number}" for number in range(150))], [0.005] * 200, 1.0)
+        for day in (4, 5)
+    ]
+    topics = frame(spark, "day date, topic int, terms array<string>, weights array<double>, share double", rows)
+    assert rows_of(drift.match_across_days(topics), "origin") == [("appeared",), ("initial",)]
+    assert rows_of(drift.match_across_days(topics, 0.2), "similarity") == [(None,), (pytest.approx(0.25),)]
