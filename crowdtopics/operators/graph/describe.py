@@ -15,7 +15,7 @@ def community_quality(graph: LinkGraph, members: DataFrame) -> DataFrame:
     ends = F.stack(F.lit(2), "community_a", "community_b", "community_b", "community_a")
     inside = F.col("community").eqNullSafe(F.col("other"))
     counts = (
-        at_both_ends(graph.links, members, "community", how="left")
+        at_both_ends(graph.links, members, "community", how="left", hot=graph.hubs)
         .select(ends.alias("community", "other"))
         .groupBy("community")
         .agg(F.count("*").alias("volume"), F.count_if(~inside).alias("n_boundary"))
@@ -38,10 +38,10 @@ def community_quality(graph: LinkGraph, members: DataFrame) -> DataFrame:
 def hubs_and_outliers(graph: LinkGraph, members: DataFrame) -> DataFrame:
     """The users outside all communities: a ``hub`` touches two or more of them, an ``outlier`` fewer."""
     ends = link_ends(graph.links)
-    outsiders = lookup(ends, members, ["userid"], "left_anti")
+    outsiders = lookup(ends, members, ["userid"], "left_anti", hot=graph.hubs)
     neighbours = members.select(F.col("userid").alias("neighbour"), "community")
     return (
-        lookup(outsiders, neighbours, ["neighbour"], "left", origin=ends)
+        lookup(outsiders, neighbours, ["neighbour"], "left", origin=ends, hot=graph.hubs)
         .groupBy("userid")
         .agg(F.count("*").alias("degree"), F.count_distinct("community").alias("n_communities"))
         .withColumn("kind", F.when(F.col("n_communities") >= 2, "hub").otherwise("outlier"))
@@ -77,5 +77,5 @@ def _follows_between_members(graph: LinkGraph, members: DataFrame) -> DataFrame:
     labelled = follows = graph.follows()
     for end in ("src", "dst"):
         communities = members.select("userid", "community").toDF(end, f"{end}_community")
-        labelled = lookup(labelled, communities, [end], origin=follows)
+        labelled = lookup(labelled, communities, [end], origin=follows, hot=graph.hubs)
     return labelled

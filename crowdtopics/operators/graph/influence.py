@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crowdtopics.operators.graph.links import LinkGraph
 from crowdtopics.operators.skew import lookup, repeated_join
-from crowdtopics.sources.scratch import stage, stage_measured
+from crowdtopics.sources.scratch import stage, stage_measured, stage_result
 
 
 def pagerank(graph: LinkGraph, n_iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -19,10 +19,14 @@ def pagerank(graph: LinkGraph, n_iterations: int = 20, damping: float = 0.85) ->
     users who have followers themselves, in a collected network a small part of all follows.
     """
     n_users = max(graph.users.count(), 1)
+    return stage_result(graph.users.sparkSession, "scores", lambda: _iterate(graph, n_users, n_iterations, damping))
+
+
+def _iterate(graph: LinkGraph, n_users: int, n_iterations: int, damping: float) -> DataFrame:
     followers = graph.users.where(F.col("out_degree") > 0).select(
         F.col("userid").alias("src"), "out_degree", (F.col("in_degree") > 0).alias("has_inflow")
     )
-    follows = stage(lookup(graph.follows(), followers, ["src"]), "follows")
+    follows = stage(lookup(graph.follows(), followers, ["src"], hot=graph.hubs), "follows")
     carried = damping / F.col("out_degree")
     per_even_share = stage(_total_per_user(follows.select("dst", carried)), "inflows")
 

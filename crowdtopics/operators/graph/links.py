@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtopics.operators.graph.edges import degrees, undirected_links
-from crowdtopics.operators.skew import lookup
+from crowdtopics.operators.skew import hot_keys, lookup
 from crowdtopics.sources.scratch import stage
 
 
@@ -22,6 +23,7 @@ class LinkGraph:
 
     def __init__(self, edges: DataFrame, by: Sequence[str] = ()) -> None:
         self._edges = edges
+        self._hubs: pa.Table | None = None
         self.by = list(by)
 
     @cached_property
@@ -34,6 +36,12 @@ class LinkGraph:
         """One row per linked ``userid``, with its ``degree``, ``in_degree`` and ``out_degree``."""
         return stage(degrees(self.links, self.by), "degrees")
 
+    def hubs(self) -> pa.Table:
+        """The users whom a join on an end of the links has to split, read once from the degrees."""
+        if self._hubs is None:
+            self._hubs = hot_keys(self.users, [*self.by, "userid"], "degree")
+        return self._hubs
+
     def follows(self) -> DataFrame:
         """The distinct directed edges ``(src, dst)``."""
         directions = F.stack(F.lit(2), "user_a", "user_b", "n_a_to_b", "user_b", "user_a", "n_b_to_a")
@@ -41,11 +49,16 @@ class LinkGraph:
 
 
 def at_both_ends(
-    links: DataFrame, per_user: DataFrame, column: str, by: Sequence[str] = (), how: str = "inner"
+    links: DataFrame,
+    per_user: DataFrame,
+    column: str,
+    by: Sequence[str] = (),
+    how: str = "inner",
+    hot: Callable[[], pa.Table] | None = None,
 ) -> DataFrame:
     """Add a column of the table ``per_user`` to links, as ``<column>_a`` and ``<column>_b``."""
     joined = links
     for end in "ab":
         values = per_user.select(*by, "userid", column).toDF(*by, f"user_{end}", f"{column}_{end}")
-        joined = lookup(joined, values, [*by, f"user_{end}"], how, origin=links)
+        joined = lookup(joined, values, [*by, f"user_{end}"], how, origin=links, hot=hot)
     return joined

@@ -55,7 +55,7 @@ def score_links(graph: LinkGraph, threshold: float = 0.0) -> DataFrame:
         F.lit(2).alias("n_shared"),
     )
     sides = F.stack(F.lit(3), "low", "middle", "low", "high", "middle", "high").alias("low", "high")
-    credits = _triangles(upward, by).select(*by, sides, F.lit(1).alias("n_shared"))
+    credits = _triangles(upward, graph).select(*by, sides, F.lit(1).alias("n_shared"))
     scored = (
         links.where(could_pass)
         .unionByName(credits, allowMissingColumns=True)
@@ -70,7 +70,7 @@ def clustering_coefficients(graph: LinkGraph) -> DataFrame:
     """Each user's triangles, and their share of all pairs of the user's neighbours."""
     corners = F.explode(F.array("low", "middle", "high")).alias("userid")
     upward = _upward_lists(_upward_links(graph).where(_could_be_in_triangle()), graph.by)
-    credits = _triangles(upward, graph.by).select(*graph.by, corners)
+    credits = _triangles(upward, graph).select(*graph.by, corners)
     degree = F.col("degree")
     coefficient = F.when(degree > 1, 2.0 * F.col("n_triangles") / (degree * (degree - 1.0))).otherwise(0.0)
     return (
@@ -100,7 +100,7 @@ def estimate_similarity(graph: LinkGraph, sample_size: int = 160) -> DataFrame:
     links = upward = stage(_upward_links(graph), "upward-links")
     for end in ("low", "high"):
         own_samples = samples.toDF(*graph.by, end, f"{end}_hashes", f"{end}_horizon")
-        links = lookup(links, own_samples, [*graph.by, end], origin=upward)
+        links = lookup(links, own_samples, [*graph.by, end], origin=upward, hot=graph.hubs)
     probes, limit = F.array_remove("low_hashes", F.xxhash64("high")), F.col("high_horizon")
     comparable = F.when(limit < F.col("low_horizon"), F.filter(probes, lambda value: value <= limit)).otherwise(probes)
     links = links.withColumn("probes", comparable)
@@ -125,7 +125,7 @@ def approx_quantiles(graph: LinkGraph, percent_points: Sequence[int] = (10, 25,
 
 def _upward_links(graph: LinkGraph) -> DataFrame:
     """Links pointed from the end with fewer neighbours (``low``, ``size_a``) to the other (``high``)."""
-    links = at_both_ends(graph.links, graph.users, "degree", graph.by)
+    links = at_both_ends(graph.links, graph.users, "degree", graph.by, hot=graph.hubs)
     a_is_low = F.col("degree_a") <= F.col("degree_b")
     return links.select(
         *graph.by,
@@ -154,15 +154,16 @@ def _upward_lists(links: DataFrame, by: Sequence[str]) -> DataFrame:
     return stage(lists.select(*by, "low", "size", *above), "upward-lists")
 
 
-def _triangles(upward: DataFrame, by: Sequence[str]) -> DataFrame:
+def _triangles(upward: DataFrame, graph: LinkGraph) -> DataFrame:
     """Each triangle once, as ``(low, middle, high)``: one list intersection per link."""
+    by = graph.by
     probes = (
         upward.select(*by, "low", "above", F.posexplode("above").alias("position", "middle"))
         .where(F.col("position") + 1 < F.size("above"))
         .select(*by, "low", "middle", F.slice("above", F.col("position") + 2, F.size("above")).alias("rest"))
     )
     middles = upward.select(*by, F.col("low").alias("middle"), "above")
-    return lookup(probes, middles, [*by, "middle"]).select(
+    return lookup(probes, middles, [*by, "middle"], hot=graph.hubs).select(
         *by, "low", "middle", F.explode(F.array_intersect("rest", "above")).alias("high")
     )
 

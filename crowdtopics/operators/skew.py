@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from crowdtopics.sources.scratch import stage
 
 # Hot keys are found in a sample. It only decides how rows are spread, never which rows are joined.
 _SAMPLE_SHARE = 0.01
-_MIN_SAMPLED_ROWS = 100
+_MIN_HOT_ROWS = 10_000
 # A key is split until each piece is about this share of an average shuffle partition.
 _PIECE_SHARE = 0.125
 _RANKING_SALTS = 64
@@ -36,7 +37,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", origin: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    origin: DataFrame | None = None,
+    hot: Callable[[], pa.Table] | None = None,
 ) -> DataFrame:
     """Join ``rows``, where a key may be hot, to a ``table`` that has few rows per key.
 
@@ -45,14 +51,15 @@ def lookup(
     ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
     In a chain of lookups, ``origin`` names the rows that it began with, which must hold every key of
-    ``rows``. Their keys are examined instead, so that no earlier join runs twice.
+    ``rows``. Their keys are examined instead, so that no earlier join runs twice. A caller that has
+    counted the keys already gives ``hot``, which returns their ``hot_keys``, and nothing is sampled.
     """
     on, origin = list(on), rows if origin is None else origin
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
     if fits_broadcast(origin):
         return rows.join(table.join(F.broadcast(origin.select(*on)), on, "left_semi"), on, how)
-    return SaltedRows(rows, on, origin).join(table, how)
+    return SaltedRows(rows, on, origin, hot and hot()).join(table, how)
 
 
 class SaltedRows:
@@ -63,11 +70,13 @@ class SaltedRows:
     partition, which bounds their broadcast.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str], origin: DataFrame | None = None) -> None:
+    def __init__(
+        self, rows: DataFrame, on: Sequence[str], origin: DataFrame | None = None, hot: pa.Table | None = None
+    ) -> None:
         self._on = self._join_on = list(on)
         self._rows = rows
-        hot = _hot_keys(rows if origin is None else origin, self._on).toArrow()
-        self._hot = F.broadcast(rows.sparkSession.createDataFrame(hot)) if len(hot) else None
+        hot = _sampled_hot_keys(rows if origin is None else origin, self._on) if hot is None else hot
+        self._hot = F.broadcast(rows.sparkSession.createDataFrame(hot).toDF(*on, "_n_salts")) if len(hot) else None
         if self._hot is not None:
             # The partition number deals out exact copies. Unlike a random salt, it is the same on a retry.
             spread = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
@@ -109,12 +118,17 @@ def repeated_join(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[Data
             yield salted.join
 
 
-def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
-    n_pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / _PIECE_SHARE
-    counts = rows.select(*on).sample(fraction=_SAMPLE_SHARE, seed=1).groupBy(*on).agg(F.count("*").alias("_n"))
-    n_salts = F.ceil(F.col("_n") * n_pieces / counts.agg(F.sum("_n")).scalar())
-    frequent = counts.where(F.col("_n") >= _MIN_SAMPLED_ROWS)
-    return frequent.select(*on, n_salts.alias("_n_salts")).where(F.col("_n_salts") > 1)
+def hot_keys(counted: DataFrame, on: Sequence[str], n_rows: str) -> pa.Table:
+    """The keys worth splitting and their numbers of salts, given a table of each key's ``n_rows``."""
+    n_pieces = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions")) / _PIECE_SHARE
+    n_salts = F.ceil(F.col(n_rows) * n_pieces / counted.agg(F.sum(n_rows)).scalar())
+    frequent = counted.where(F.col(n_rows) >= _MIN_HOT_ROWS)
+    return frequent.select(*on, n_salts.alias("_n_salts")).where(F.col("_n_salts") > 1).toArrow()
+
+
+def _sampled_hot_keys(rows: DataFrame, on: list[str]) -> pa.Table:
+    sample = rows.select(*on).sample(fraction=_SAMPLE_SHARE, seed=1)
+    return hot_keys(sample.groupBy(*on).agg((F.count("*") / _SAMPLE_SHARE).alias("_n")), on, "_n")
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
