@@ -57,6 +57,8 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--days": {"help": "load only these UTC dates", "type": date.fromisoformat, "nargs": "+", "default": ()},
     "--threshold": {"help": "least similarity of a strong link", "type": float, "default": DEFAULT_THRESHOLD},
     "--lists": {"help": "one row per community instead of one per member", "action": "store_true"},
+    "--rows": {"help": "one row per member and per term, for communities of any size", "action": "store_true"},
+    "--lines": {"help": "the files are plain text with one JSON document per line", "action": "store_true"},
     "--stop-words": {"help": "table of (list_name, word); default: built-in English lists"},
     "--stop-word-file": {"help": "text file with one base stop word per line"},
     "--keep-leading-block": {"help": "also use the text before the first blank line", "action": "store_true"},
@@ -73,7 +75,8 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--output": {"help": "publish the result here instead of showing its first rows"},
 }
 _STREAM = ("--format", "--interval", "--once")
-_TOPICS = ("--stop-words", "--stop-word-file", "--keep-leading-block", "--topics", "--seed")
+_MODEL = ("--keep-leading-block", "--topics", "--seed")
+_TOPICS = ("--stop-words", "--stop-word-file", *_MODEL)
 _COMMANDS: dict[str, tuple[Handler, tuple[str, ...]]] = {}
 
 
@@ -139,11 +142,11 @@ def _model_options(args: Namespace, rules: TextRules) -> dict[str, Any]:
     }
 
 
-@_command("chain", "data_dir", "target", "--stages", "--threshold", "--keep-leading-block", "--topics", "--seed")
+@_command("chain", "data_dir", "target", "--stages", "--threshold", "--rows", *_MODEL)
 def _chain(spark: SparkSession, args: Namespace) -> dict:
     """Ingest, attach followers, collect profiles, then find communities and their topics."""
-    chain = Chain(spark, args.data_dir, args.target, args.threshold, **_model_options(args, COMMUNITY_TEXT))
-    return chain.run(args.stages)
+    options = _model_options(args, COMMUNITY_TEXT)
+    return Chain(spark, args.data_dir, args.target, args.threshold, as_rows=args.rows, **options).run(args.stages)
 
 
 @_command("ingest", "source", "posts", "--limit", "--initial", *_STREAM)
@@ -160,10 +163,13 @@ def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingest.archive_posts(_source(spark, args), args.target)
 
 
-@_command("ingest-feed", "source", "target", "quarantine", *_STREAM)
+@_command("ingest-feed", "source", "target", "quarantine", "--lines", *_STREAM)
 def _ingest_feed(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ingest a stream of JSON lines, setting bad ones aside."""
-    return ingest.ingest_feed(_source(spark, args, schemas.FEED_LINES), args.target, args.quarantine)
+    if args.lines:
+        args.format = "text"
+    source = _source(spark, args, schemas.WIRE_LINES if args.lines else schemas.FEED_LINES)
+    return ingest.ingest_feed(source, args.target, args.quarantine)
 
 
 @_command("backfill", "log", "target", "--days")
@@ -190,6 +196,12 @@ def _refresh_profiles(spark: SparkSession, args: Namespace) -> dict:
     return enrichment.refresh_profiles(spark, args.profiles, args.user_lookups, args.initial)
 
 
+@_command("purge-protected", "posts", "profiles", "user_lookups")
+def _purge_protected(spark: SparkSession, args: Namespace) -> dict:
+    """Erase the users who have turned protected from both stores."""
+    return enrichment.purge_protected(spark, args.posts, args.profiles, args.user_lookups)
+
+
 @_command("audit", "posts", "profiles")
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count unfinished, malformed and useless rows in both stores."""
@@ -221,10 +233,10 @@ def _communities(spark: SparkSession, args: Namespace) -> DataFrame:
     return job(spark, args.posts, args.target, args.threshold)
 
 
-@_command("community-topics", "posts", "profiles", "target", "--threshold", *_TOPICS)
+@_command("community-topics", "posts", "profiles", "target", "--threshold", "--rows", *_TOPICS)
 def _community_topics(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish every community with its members and its own topics."""
-    options = _model_options(args, COMMUNITY_TEXT)
+    options = _model_options(args, COMMUNITY_TEXT) | {"as_rows": args.rows}
     return communities.publish_community_topics(
         spark, args.posts, args.profiles, _stop_words(spark, args), args.target, args.threshold, **options
     )
@@ -281,7 +293,7 @@ def _hashtag_trends(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("community-activity", "source", "members", "target", *_STREAM)
 def _community_activity(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count streamed posts and authors per community and hour."""
-    members = read_table(spark, args.members, schemas.MEMBERS)
+    members = graph.read_members(spark, args.members)
     return activity.count_community_posts(_source(spark, args), members, args.target)
 
 

@@ -36,7 +36,8 @@ class Chain:
     """The chain over the inputs in the dataset folder ``data_dir``.
 
     ``work_dir`` holds ``posts`` and ``profiles``, which begin as copies of the dataset's stores, and
-    the result, ``communities``. No stage adds anything twice, so a stopped chain is simply run again.
+    the result, ``communities``, in either form of ``publish_community_topics``. No stage adds anything
+    twice, so a stopped chain is simply run again.
     """
 
     spark: SparkSession
@@ -45,6 +46,7 @@ class Chain:
     threshold: float = DEFAULT_THRESHOLD
     rules: TextRules = COMMUNITY_TEXT
     settings: LdaSettings = LdaSettings()
+    as_rows: bool = False
 
     def run(self, stages: Sequence[str] = tuple(STAGES)) -> dict[str, dict[str, int]]:
         """Run the given stages in the chain's order and return each one's row counts."""
@@ -64,8 +66,8 @@ class Chain:
         return counts
 
     def communities(self) -> DataFrame:
-        """The community table of the last finished run."""
-        return Table(self.spark, self._output("communities")).read()
+        """The communities of the last finished run: one row each or, ``as_rows``, one per member."""
+        return Table(self.spark, self._output("communities/members" if self.as_rows else "communities")).read()
 
     def _ingest(self) -> dict[str, int]:
         before = self._n_rows("posts")
@@ -92,7 +94,10 @@ class Chain:
             self.threshold,
             self.rules,
             self.settings,
+            self.as_rows,
         )
+        if self.as_rows:
+            return {name: self._n_rows(f"communities/{name}") for name in ("members", "terms")}
         return {"communities": self._n_rows("communities")}
 
     def _input(self, name: str) -> str:

@@ -51,11 +51,21 @@ def publish_community_topics(
     threshold: float = DEFAULT_THRESHOLD,
     rules: TextRules = COMMUNITY_TEXT,
     settings: LdaSettings = LdaSettings(),
+    as_rows: bool = False,
 ) -> DataFrame:
-    """Find the communities, fit a topic model to each one's statuses, and publish members and topic terms."""
+    """Find the communities, fit a topic model to each one's statuses, and publish members and topic terms.
+
+    A community is one row with its member list. ``as_rows`` suits communities of any size instead: it
+    publishes a row per member to ``<target>/members``, and a row per term, which is returned, to ``<target>/terms``.
+    """
     graph = LinkGraph(follower_edges(read_table(spark, posts, schemas.STORED_POSTS)))
     statuses = read_table(spark, profiles, schemas.PROFILES)
     with scratch_scope(spark):
         _log.info("follower graph: %s", graph_stats(graph.users).first().asDict())
         members = structural_members(graph, threshold)
+        if as_rows:
+            terms = community_text.community_topic_terms(members, statuses, stop_words, rules, settings)
+            published = publish(terms, f"{target}/terms")
+            publish(members, f"{target}/members")
+            return published
         return publish(community_text.community_topics(members, statuses, stop_words, rules, settings), target)

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from crowdtopics.functions.ids import ids_above
 from crowdtopics.operators import audit
+from crowdtopics.operators.erasure import erase_from_posts, protected_users
 from crowdtopics.operators.followers import attach_followers, current_lists
-from crowdtopics.operators.posts import clean_posts
+from crowdtopics.operators.posts import clean_posts, is_useful
 from crowdtopics.operators.profiles import LOOKUP_OUTCOMES, MERGE_OUTCOMES, lookup_outcomes, merge_lookups
+from crowdtopics.operators.skew import lookup
 from crowdtopics.sources import schemas
 from crowdtopics.sources.readers import read_table
-from crowdtopics.sources.scratch import measure
+from crowdtopics.sources.scratch import measure, scratch_scope, stage_counted
 from crowdtopics.sources.stores import import_once, last_id, store_content
 from crowdtopics.sources.tables import Table
 
@@ -34,18 +36,33 @@ def audit_stores(spark: SparkSession, posts: str, profiles: str) -> DataFrame:
 def enrich_posts(spark: SparkSession, store: str, follower_lists: str, initial: str | None = None) -> dict[str, int]:
     """Clean the post store and fill in missing follower lists.
 
-    Returns the numbers of posts ``deleted``, ``filled``, still ``pending``, and left in ``total``.
+    An ingest may keep appending meanwhile; its posts stay, for the next run. A run with nothing to change
+    writes nothing. Returns the numbers of posts ``deleted``, ``filled``, still ``pending``, and left in ``total``.
     """
     table = Table(spark, store, schemas.STORED_POSTS)
     posts = store_content(table, schemas.STORED_POSTS, initial)
-    lists = current_lists(read_table(spark, follower_lists, schemas.FOLLOWER_LISTS))
-    enriched, observed = measure(
-        attach_followers(clean_posts(posts), lists),
-        filled=F.count_if("filled"),
-        pending=F.count_if(F.col("followers").isNull()),
+    fetches = read_table(spark, follower_lists, schemas.FOLLOWER_LISTS)
+    is_pending = F.col("followers").isNull()
+    before = posts.agg(
+        F.count_if(~is_useful()).alias("deleted"),
+        F.lit(0).alias("filled"),
+        F.count_if(is_useful() & is_pending).alias("pending"),
+        F.count_if(is_useful()).alias("total"),
     )
-    total = table.replace(enriched).n_rows
-    counts = {"deleted": posts.count() - total, **observed.get, "total": total}
+    counts = before.first().asDict()
+
+    def can_fill() -> bool:
+        answered = fetches.where(~is_pending).select("userid").distinct()
+        return not posts.where(is_pending).select("userid").distinct().join(answered, "userid").isEmpty()
+
+    if not table.parts or counts["deleted"] or (counts["pending"] and can_fill()):
+        enriched, observed = measure(
+            attach_followers(clean_posts(posts), current_lists(fetches)),
+            filled=F.count_if("filled"),
+            pending=F.count_if(is_pending),
+        )
+        table.replace(enriched)
+        counts |= observed.get
     _log.info("enriched %s: %s", store, counts)
     return counts
 
@@ -85,5 +102,24 @@ def refresh_profiles(spark: SparkSession, store: str, user_lookups: str, initial
     return observed.get
 
 
+def purge_protected(spark: SparkSession, posts: str, profiles: str, user_lookups: str) -> dict[str, int]:
+    """Erase the users who have turned protected from both stores, and their ids from others' lists.
+
+    The stores' replaced versions still hold them until those folders are emptied. Returns the numbers of
+    ``protected`` users, of posts ``edited``, and of ``posts`` and ``profiles`` left.
+    """
+    post_store, profile_store = Table(spark, posts, schemas.STORED_POSTS), Table(spark, profiles, schemas.PROFILES)
+    stored_posts, stored_profiles = (store_content(table, table.schema) for table in (post_store, profile_store))
+    with scratch_scope(spark):
+        answers = read_table(spark, user_lookups, schemas.USER_LOOKUPS)
+        users, n_users = stage_counted(protected_users(answers), "protected-users")
+        remaining, observed = measure(erase_from_posts(stored_posts, users), edited=F.count_if("edited"))
+        n_posts = post_store.replace(remaining).n_rows
+        n_profiles = profile_store.replace(lookup(stored_profiles, users, ["userid"], "left_anti")).n_rows
+    counts = {"protected": n_users, **observed.get, "posts": n_posts, "profiles": n_profiles}
+    _log.info("purged %s and %s: %s", posts, profiles, counts)
+    return counts
+
+
 def _tally(outcomes: tuple[str, ...]) -> dict[str, Column]:
     return {outcome: F.count_if(F.col("outcome") == outcome) for outcome in outcomes}

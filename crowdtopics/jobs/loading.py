@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time, timedelta
 
@@ -12,9 +13,11 @@ from crowdtopics.functions.times import utc_date
 from crowdtopics.operators import feed
 from crowdtopics.operators.posts import DEFAULT_RULES, IngestRules, filter_posts, flatten_posts, typed_posts
 from crowdtopics.operators.profiles import from_documents, to_documents
-from crowdtopics.sources import schemas
+from crowdtopics.sources import files, schemas
 from crowdtopics.sources.readers import read_table
-from crowdtopics.sources.tables import Table, publish, replace_partitions
+from crowdtopics.sources.tables import Table, publish
+
+_LOADS = "day string, load string"
 
 
 def backfill_posts(
@@ -22,17 +25,33 @@ def backfill_posts(
 ) -> DataFrame:
     """Load a delivery log, or only some UTC ``days`` of it, into a table with one folder per day.
 
-    The days that are loaded replace their earlier folders, and the others stay. Returns the table.
+    Spark appends the rows to ``posts/received_date=<day>/load=<id>``. The table ``loads`` is then changed, in
+    one step, to name this load for each day that it covers, so a stopped run changes nothing and a named day
+    without kept rows ends up empty. Earlier loads are never deleted. Returns ``read_backfill``.
     """
-    deliveries = filter_posts(read_table(spark, log, schemas.RAW_POSTS), rules)
-    day = utc_date("received_at")
+    logged = read_table(spark, log, schemas.RAW_POSTS)
+    deliveries, day = filter_posts(logged, rules), utc_date("received_at")
     if days:
         # The plain range lets Parquet skip the rest of the log.
         start, end = (datetime.combine(bound, time(), UTC) for bound in (min(days), max(days) + timedelta(1)))
         deliveries = deliveries.where(F.col("received_at").between(start, end) & day.isin(*days))
-    posts = flatten_posts(deliveries, day.alias("received_date"))
-    replace_partitions(posts, target, "received_date")
-    return spark.read.schema(posts.schema).parquet(target).select(*posts.columns)
+    load = uuid.uuid4().hex
+    posts = flatten_posts(deliveries, day.alias("received_date"), F.lit(load).alias("load"))
+    posts.write.partitionBy("received_date", "load").mode("append").parquet(f"{target}/posts")
+
+    covered = spark.range(1).select(F.explode(F.lit(list(days)))) if days else logged.select(day).distinct()
+    loaded = covered.toDF("day").select(F.col("day").cast("string"), F.lit(load).alias("load"))
+    loads = Table(spark, f"{target}/loads", _LOADS)
+    loads.replace(loads.read().join(loaded, "day", "left_anti").union(loaded))
+    return read_backfill(spark, target)
+
+
+def read_backfill(spark: SparkSession, path: str) -> DataFrame:
+    """The posts of each day's latest finished load. The list of days is bounded by the log's time span."""
+    loads = Table(spark, f"{path}/loads", _LOADS).read().collect()
+    folders = files.existing(spark, (f"{path}/posts/received_date={day}/load={load}" for day, load in loads))
+    reader = spark.read.schema(schemas.DAILY_POSTS).option("basePath", f"{path}/posts")
+    return reader.parquet(*folders).select(*schemas.DAILY_POSTS.names)
 
 
 def quarantine_feed(spark: SparkSession, feed_lines: str, target: str) -> DataFrame:

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdtopics.functions.times import utc_date
 from crowdtopics.operators.followers import FETCH_ORDER, first_pages
+from crowdtopics.operators.graph import upkeep
 from crowdtopics.operators.graph.clustering import structural_members
-from crowdtopics.operators.graph.edges import list_edges
 from crowdtopics.operators.graph.links import LinkGraph
 from crowdtopics.operators.graph.similarity import DEFAULT_THRESHOLD
 from crowdtopics.operators.skew import latest_per_key
+from crowdtopics.sources.scratch import scratch_path, scratch_scope, stage
+
+_HISTORY = "snapshot_date date, community bigint, n_members bigint, predecessor bigint, n_shared bigint"
+_DAYS_PER_COMPACTION = 8
 
 
 def paired_memberships(first: DataFrame, second: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -28,28 +34,36 @@ def paired_memberships(first: DataFrame, second: DataFrame, threshold: float = D
 def community_history(follower_lists: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The communities at the end of each UTC day with a fetch, each linked to its predecessor.
 
-    The predecessor is the previous snapshot's community that shares most members, ``n_shared``.
+    The predecessor is the previous snapshot's community that shares most members, ``n_shared``. Each day's
+    clustering is carried over from the day before, and only links around its changed lists are scored.
     """
-    fetches = follower_lists.withColumn("day", utc_date("fetched_at"))
+    spark, fetches = follower_lists.sparkSession, follower_lists.withColumn("day", utc_date("fetched_at"))
     # One value per calendar day, so the list is bounded by the log's time span.
-    days = F.lit(sorted(row.day for row in fetches.select("day").distinct().collect())).cast("array<date>")
-    fetches = fetches.withColumn("snapshot", F.array_position(days, F.col("day")).cast("int"))
+    days = sorted(row.day for row in fetches.select("day").distinct().collect())
+    snapshots = [scratch_path(spark, "snapshot") for _ in days]
+
+    with scratch_scope(spark):
+        daily = latest_per_key(first_pages(fetches), ["userid", "day"], FETCH_ORDER)
+        daily = daily.withColumn("before", F.lag("followers").over(Window.partitionBy("userid").orderBy("day")))
+        daily.write.partitionBy("day").parquet(lists_by_day := scratch_path(spark, "daily-lists"))
+        daily, logs = spark.read.schema(daily.schema).parquet(lists_by_day), upkeep.Logs.empty(spark)
+        for number, (day, snapshot) in enumerate(zip(days, snapshots), start=1):
+            changes = upkeep.update(logs, upkeep.edge_changes(daily.where(F.col("day") == day)), threshold)
+            previous, logs = logs.members, upkeep.Logs(*map(DataFrame.unionByName, logs, changes))
+            if number % _DAYS_PER_COMPACTION == 0:
+                logs = upkeep.Logs(*(stage(upkeep.net(log), "log") for log in logs))
+            _with_predecessors(day, upkeep.current(logs.members), upkeep.current(previous)).write.parquet(snapshot)
+    return spark.read.schema(_HISTORY).parquet(*snapshots)
 
-    # A user's last list of a day stands in every snapshot until their next one.
-    daily = latest_per_key(first_pages(fetches), ["userid", "snapshot"], FETCH_ORDER)
-    in_order = Window.partitionBy("userid").orderBy("snapshot")
-    daily = daily.withColumn("until", F.coalesce(F.lead("snapshot").over(in_order) - 1, F.size(days)))
-    lists = daily.withColumn("snapshot", F.explode(F.sequence("snapshot", "until")))
-    members = structural_members(LinkGraph(list_edges(lists, "snapshot"), ["snapshot"]), threshold)
 
-    was_member = F.lag("snapshot").over(in_order) == F.col("snapshot") - 1
+def _with_predecessors(day: date, members: DataFrame, previous: DataFrame) -> DataFrame:
     flows = (
-        members.withColumn("predecessor", F.when(was_member, F.lag("community").over(in_order)))
-        .groupBy("snapshot", "community", "predecessor")
+        members.join(previous.withColumnRenamed("community", "predecessor"), "userid", "left")
+        .groupBy("community", "predecessor")
         .count()
         .withColumn("n_shared", F.when(F.col("predecessor").isNotNull(), F.col("count")).otherwise(0))
     )
-    return flows.groupBy(F.element_at(days, F.col("snapshot")).alias("snapshot_date"), "community").agg(
+    return flows.groupBy(F.lit(day).alias("snapshot_date"), "community").agg(
         F.sum("count").alias("n_members"),
         F.min_by("predecessor", F.struct(-F.col("n_shared"), "predecessor")).alias("predecessor"),
         F.max("n_shared").alias("n_shared"),

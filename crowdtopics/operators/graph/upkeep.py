@@ -1,13 +1,19 @@
 """Updating a structural clustering after some follower lists have changed.
 
-A clustering is held as its strong links, ``(user_a, user_b, community)``. A link's similarity depends
-only on the neighbourhoods of its ends, so only the links of *touched* users, those who gained or lost
-a neighbour, are scored again, and only the communities that these links reach are labelled again.
+The graph and its clustering are kept as *logs*: rows with a ``change`` of 1 when they come and -1 when they
+go. An update only adds to the logs, and any filter may be applied before ``net`` adds them up. So the logs
+are scanned, but only the part around a change is shuffled or written.
+
+A link's similarity depends only on the neighbourhoods of its ends, so only the links of *touched* users,
+those who gained or lost an edge, are scored again, and only the communities in which a strong link came or
+went are labelled again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtopics.operators.followers import FETCH_ORDER
@@ -15,62 +21,88 @@ from crowdtopics.operators.graph.components import connected_components
 from crowdtopics.operators.graph.edges import link_ends
 from crowdtopics.operators.graph.links import LinkGraph, at_both_ends
 from crowdtopics.operators.graph.similarity import score_links
-from crowdtopics.operators.skew import lookup
+from crowdtopics.operators.skew import latest_per_key, lookup
 from crowdtopics.sources.scratch import stage
 
 _LINK = ("user_a", "user_b")
+_LINK_LOG = "user_a bigint, user_b bigint, change bigint"
+LOG_SCHEMAS = {"edges": _LINK_LOG, "strong_links": _LINK_LOG, "members": "userid bigint, community bigint, change bigint"}
 
 
-def cluster(edges: DataFrame, threshold: float) -> DataFrame:
-    """The clustering of a whole graph."""
-    return _labelled(score_links(LinkGraph(edges), threshold))
+class Logs(NamedTuple):
+    """The edges, from follower ``user_a`` to ``user_b``; the strong links; and the members of communities."""
 
+    edges: DataFrame
+    strong_links: DataFrame
+    members: DataFrame
 
-def members_of(clustering: DataFrame) -> DataFrame:
-    """``(userid, community)`` for every user in a clustering."""
-    return link_ends(clustering, "community").select("userid", "community").distinct()
+    @classmethod
+    def empty(cls, spark: SparkSession) -> Logs:
+        """The logs of a graph without edges."""
+        return cls(**{name: spark.createDataFrame([], schema).limit(0) for name, schema in LOG_SCHEMAS.items()})
 
 
-def touched_users(old_lists: DataFrame, arrived_lists: DataFrame) -> DataFrame:
-    """Both ends of every edge that the arrived lists add or remove. Each side has one row per user."""
-    old = old_lists.select("userid", F.struct(*FETCH_ORDER).alias("old_fetch"), F.col("followers").alias("old"))
-    before, after = F.coalesce("old", F.array()), F.col("followers")
-    changed = F.concat(F.array_except(before, after), F.array_except(after, before))
-    return (
-        lookup(arrived_lists, old, ["userid"], "left")
-        .where(F.col("old_fetch").isNull() | (F.struct(*FETCH_ORDER) > F.col("old_fetch")))
-        .where(F.size(changed) > 0)
-        .select(F.explode(F.array_compact(F.array_append(changed, F.col("userid")))).alias("userid"))
-        .distinct()
+def net(log: DataFrame) -> DataFrame:
+    """A log without the changes that cancel each other."""
+    return log.groupBy(*log.drop("change").columns).agg(F.sum("change").alias("change")).where("change != 0")
+
+
+def current(log: DataFrame) -> DataFrame:
+    """The rows that a log has added and not taken away."""
+    return net(log).drop("change")
+
+
+def newer_lists(stored_lists: DataFrame, arrived_lists: DataFrame) -> DataFrame:
+    """The arrived lists, one per user, that are newer than all stored, with the followers listed ``before``."""
+    stored = lookup(stored_lists, arrived_lists.select("userid"), ["userid"], "left_semi")
+    old = latest_per_key(stored, ["userid"], FETCH_ORDER).select(
+        "userid", F.struct(*FETCH_ORDER).alias("old_fetch"), F.col("followers").alias("before")
     )
+    is_newer = F.col("old_fetch").isNull() | (F.struct(*FETCH_ORDER) > F.col("old_fetch"))
+    return arrived_lists.join(old, "userid", "left").where(is_newer).drop("old_fetch")
+
 
+def edge_changes(lists: DataFrame) -> DataFrame:
+    """The log of edges that turns each user's list ``before``, which may be null, into their ``followers``."""
+    before = F.coalesce("before", F.array())
+    by_change = F.create_map(F.lit(1), F.array_except("followers", before), F.lit(-1), F.array_except(before, "followers"))
+    return (
+        lists.select("userid", F.explode(by_change).alias("change", "ids"))
+        .select(F.explode("ids").alias("user_a"), F.col("userid").alias("user_b"), F.col("change").cast("bigint"))
+        .where("user_a != user_b")
+    )
 
-def recluster(clustering: DataFrame, edges: DataFrame, touched: DataFrame, threshold: float) -> DataFrame:
-    """What ``cluster(edges)`` gives, from the ``clustering`` of a graph that differed only at ``touched``.
 
-    The graph is scanned, but only the part around the touched users is shuffled.
-    """
-    touched = stage(touched, "touched-users")
-    pairs = edges.select("src", "dst").toDF(*_LINK)
-    nearby = stage(link_ends(_reaching(pairs, touched).where("reaches")).select("userid").distinct(), "nearby")
+def update(logs: Logs, changed_edges: DataFrame, threshold: float) -> Logs:
+    """What has to be added to each log so that it describes a fresh clustering of the changed graph."""
+    changed_edges = stage(changed_edges, "edge-changes")
+    touched = stage(_ends(changed_edges), "touched-users")
+    edges = logs.edges.unionByName(changed_edges)
+    nearby = stage(_ends(current(_reaching(edges, touched))), "nearby-users")
     # This part holds the whole neighbourhoods of the touched users and of their neighbours.
-    part = LinkGraph(_reaching(pairs, nearby).where("reaches").select(*_LINK).toDF("src", "dst"))
-    rescored = stage(_reaching(score_links(part, threshold), touched).where("reaches").select(*_LINK), "rescored")
+    part = LinkGraph(current(_reaching(edges, nearby)).toDF("src", "dst"))
+    rescored = _reaching(stage(score_links(part, threshold).select(*_LINK), "rescored"), touched)
+    changed_links = stage(_difference(_reaching(logs.strong_links, touched), rescored), "link-changes")
 
-    involved = touched.unionByName(link_ends(rescored).select("userid")).distinct()
-    reached = _reaching(clustering, involved).where("reaches")
-    affected = stage(reached.select("community").distinct(), "affected-communities")
-    intact = _reaching(lookup(clustering, affected, ["community"]), touched).where(~F.col("reaches"))
-    relabelled = _labelled(intact.select(*_LINK).unionByName(rescored))
-    return relabelled.unionByName(lookup(clustering, affected, ["community"], "left_anti"))
+    involved = _ends(changed_links)
+    affected = current(lookup(logs.members, involved, ["userid"], "left_semi")).select("community").distinct()
+    members = stage(net(lookup(logs.members, affected, ["community"], "left_semi")), "affected-members")
+    users = members.select("userid").union(involved).distinct().toDF("user_a")
+    links = current(lookup(logs.strong_links.unionByName(changed_links), users, ["user_a"], "left_semi"))
+    relabelled = connected_components(links).withColumnRenamed("component", "community")
+    return Logs(changed_edges, changed_links, stage(_difference(members, relabelled), "member-changes"))
 
 
-def _reaching(links: DataFrame, users: DataFrame) -> DataFrame:
-    """Add ``reaches``: whether either end is one of the distinct ``users``."""
-    marked = at_both_ends(links, users.withColumn("marked", F.lit(True)), "marked", how="left")
-    return marked.select(*links.columns, F.coalesce("marked_a", "marked_b", F.lit(False)).alias("reaches"))
+def _difference(log: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The changes that turn what a log holds into the ``wanted`` rows."""
+    return net(wanted.withColumn("change", F.lit(1)).unionByName(log.withColumn("change", -F.col("change"))))
 
 
-def _labelled(strong_links: DataFrame) -> DataFrame:
-    links = stage(strong_links.select(*_LINK), "strong-links")
-    return lookup(links, connected_components(links).toDF("user_a", "community"), ["user_a"])
+def _ends(links: DataFrame) -> DataFrame:
+    return link_ends(links).select("userid").distinct()
+
+
+def _reaching(links: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows of which either end is one of the distinct ``users``."""
+    marked = at_both_ends(links, users.withColumn("marked", F.lit(True)), "marked", how="left")
+    return marked.where(F.col("marked_a") | F.col("marked_b")).select(*links.columns)

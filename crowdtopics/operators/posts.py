@@ -64,9 +64,14 @@ def flatten_posts(raw_posts: DataFrame, *extra: Column | str) -> DataFrame:
     )
 
 
+def is_useful() -> Column:
+    """False for a stored post that has no followers or no hashtags. An unknown value keeps a post."""
+    return ~F.col("followers_count").eqNullSafe(0) & ~F.col("hashtags").eqNullSafe("")
+
+
 def clean_posts(posts: DataFrame) -> DataFrame:
-    """Stored posts without those that have no followers or no hashtags. An unknown value keeps a post."""
-    return posts.where(~F.col("followers_count").eqNullSafe(0) & ~F.col("hashtags").eqNullSafe(""))
+    """The stored posts that are useful to the graph and topic jobs."""
+    return posts.where(is_useful())
 
 
 def typed_posts(posts: DataFrame) -> DataFrame:

@@ -12,11 +12,11 @@ from crowdtopics.functions.times import utc_date
 from crowdtopics.jobs import loading
 from crowdtopics.operators import posts
 from crowdtopics.plans import inputs
+from crowdtopics.sources import files
 from crowdtopics.sources.readers import dataset_path, load
 from crowdtopics.sources.scratch import scratch_path
 from crowdtopics.streaming import ingest
-
-_PLANNED_FAILURE = "planned failure after a write"
+from crowdtopics.streaming.batches import progress_folder
 
 _log = logging.getLogger(__name__)
 
@@ -40,16 +40,16 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     once more without new input. Only the source's own copies should show.
     """
     source, archive = inputs.posts_in_arrival_order(spark, data_dir), scratch_path(spark, "archive")
-
-    def fail(progress: ingest.Progress) -> None:
-        raise RuntimeError(_PLANNED_FAILURE)
-
+    # A file in place of this folder lets Spark write the first batch but not record it as done.
+    obstacle = f"{progress_folder(archive)}/commits"
+    files.make_file(spark, obstacle)
     try:
-        ingest.archive_posts(source, archive, report=fail)
+        ingest.archive_posts(source, archive)
     except StreamingQueryException as error:
-        if _PLANNED_FAILURE not in str(error):
+        if "commits" not in str(error):
             raise
-        _log.info("restarting after the %s", _PLANNED_FAILURE)
+        _log.info("restarting after the planned failure")
+    files.remove(spark, obstacle)
     ingest.archive_posts(source, archive)
     stored = ingest.archive_posts(source, archive)
     return stored.groupBy("post_id", "received_at", "userid", "text").agg(F.count("*").alias("copies"))

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtopics.jobs import topics
+from crowdtopics.jobs import enrichment, topics
 from crowdtopics.jobs.chain import Chain
 from crowdtopics.operators.topics.model import TopicModel
 from crowdtopics.plans import inputs
-from crowdtopics.sources.readers import load
+from crowdtopics.sources.readers import dataset_path, load
+from crowdtopics.sources.schemas import STORED_POSTS
 from crowdtopics.sources.scratch import scratch_path
+from crowdtopics.sources.stores import import_once, last_id
 from crowdtopics.sources.streams import ReplaySource
-from crowdtopics.sources.tables import publish
+from crowdtopics.sources.tables import Table, publish
 from crowdtopics.streaming import activity, graph, ingest, profiles
 from crowdtopics.streaming.topics import score_posts, train_on_posts
 
@@ -24,6 +28,33 @@ def stream_to_community_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain.communities()
 
 
+def enrich_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean and enrich a copy of the post store while the ingest keeps appending to it, and once more after.
+
+    Enrichment starts after the first batch, and the second is written while it runs. Appended posts show no id.
+    """
+    store = scratch_path(spark, "posts")
+    imported = import_once(Table(spark, store, STORED_POSTS), dataset_path(data_dir, "stored_posts"))
+    is_old = F.col("doc_id") <= last_id(imported, "doc_id")
+    runs: list[Future] = []
+
+    def enrich() -> None:
+        enrichment.enrich_posts(spark, store, dataset_path(data_dir, "follower_lists"))
+
+    def after_batch(progress: ingest.Progress) -> None:
+        if runs:
+            runs[0].result()
+        else:
+            runs.append(other_job.submit(enrich))
+
+    with ThreadPoolExecutor(1) as other_job:
+        ingest.collect_posts(inputs.posts_in_arrival_order(spark, data_dir), store, report=after_batch)
+        runs.append(other_job.submit(enrich))
+    for run in runs:
+        run.result()
+    return Table(spark, store, STORED_POSTS).read().withColumn("doc_id", F.when(is_old, F.col("doc_id")))
+
+
 def stream_dedup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each streamed post once, however often the source delivers it."""
     source = inputs.posts_in_arrival_order(spark, data_dir)

@@ -19,6 +19,10 @@ WITH RECURSIVE ingested AS (FROM stored_posts UNION ALL BY NAME {ARCHIVED_POSTS}
 {community_summaries("collected")}
 """
 
+INGESTED_AND_ENRICHED = f"""
+WITH ingested AS (FROM stored_posts UNION ALL BY NAME {ARCHIVED_POSTS}), {enriched("ingested")} FROM enriched
+"""
+
 FIRST_DELIVERIES = """
 SELECT post_id, received_at, created_at, userid, text, author.followers_count AS followers_count
 FROM raw_posts QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at) = 1

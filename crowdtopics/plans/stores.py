@@ -11,6 +11,7 @@ from crowdtopics.operators.posts import clean_posts
 from crowdtopics.sources import schemas
 from crowdtopics.sources.readers import dataset_path, load
 from crowdtopics.sources.scratch import scratch_path
+from crowdtopics.sources.stores import import_once
 from crowdtopics.sources.tables import Table
 
 
@@ -89,6 +90,22 @@ def refresh_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return Table(spark, store, "userid bigint, status string, hashtags string, outcome string").read()
 
 
+def purge_protected_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the users who have turned protected from copies of both stores, and show what is left."""
+    post_store, profile_store = (
+        import_once(Table(spark, scratch_path(spark, name), schemas.DATASET[name]), dataset_path(data_dir, name))
+        for name in ("stored_posts", "profiles")
+    )
+    enrichment.purge_protected(spark, post_store.path, profile_store.path, dataset_path(data_dir, "user_lookups"))
+
+    def rows(name: str, store: Table, row_id: str, *lists: str) -> DataFrame:
+        left = Table(spark, store.path, store.schema).read()
+        return left.select(F.lit(name).alias("store"), F.col(row_id).alias("row_id"), "userid", *lists)
+
+    posts = rows("posts", post_store, "doc_id", "followers", "mentionids")
+    return posts.unionByName(rows("profiles", profile_store, "profile_id"), allowMissingColumns=True)
+
+
 def export_profiles_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the profile store as JSON lines and load them back."""
     return loading.export_profiles(spark, dataset_path(data_dir, "profiles"), scratch_path(spark, "export"))

@@ -132,3 +132,22 @@ SELECT userid, status, hashtags, 'kept' FROM profiles
 WHERE userid NOT IN (SELECT userid FROM usable UNION SELECT userid FROM answers WHERE is_protected)
 QUALIFY profile_id = max(profile_id) OVER (PARTITION BY userid)
 """
+
+
+def _without_protected(packed: str) -> str:
+    is_protected = "regexp_full_match(piece, '[+-]?[0-9]+') AND list_contains(ids, TRY_CAST(piece AS BIGINT))"
+    kept = f"[piece FOR piece IN string_split({packed}, ' ') IF NOT coalesce({is_protected}, false)]"
+    return f"IF({packed} IS NULL, NULL, coalesce(array_to_string({kept}, ' '), '')) AS {packed}"
+
+
+ROWS_AFTER_PURGE = f"""
+WITH answers AS (
+    FROM user_lookups WHERE error_code IS NULL
+    QUALIFY row_number() OVER (PARTITION BY userid ORDER BY fetched_at DESC, lookup_id DESC) = 1
+),
+protected AS (SELECT userid FROM answers WHERE is_protected)
+SELECT 'posts' AS store, doc_id AS row_id, userid, {_without_protected("followers")}, {_without_protected("mentionids")}
+FROM stored_posts ANTI JOIN protected USING (userid), (SELECT list(userid) AS ids FROM protected)
+UNION ALL
+SELECT 'profiles', profile_id, userid, NULL, NULL FROM profiles ANTI JOIN protected USING (userid)
+"""

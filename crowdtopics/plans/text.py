@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from crowdtopics.functions import text
 from crowdtopics.jobs.topics import statuses
 from crowdtopics.operators import community_text, hashtags, terms
+from crowdtopics.operators.graph import spread
+from crowdtopics.operators.posts import filter_posts
 from crowdtopics.operators.terms import COMMUNITY_TEXT, GLOBAL_TEXT
 from crowdtopics.plans import inputs
 from crowdtopics.sources.readers import load
@@ -84,3 +86,8 @@ def _whole_statuses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 def _community_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return community_text.community_documents(inputs.members(spark, data_dir), load(spark, data_dir, "profiles"))
+
+
+def hashtag_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace from whom each user may have picked up a hashtag, and who started that chain."""
+    return spread.hashtag_spread(filter_posts(load(spark, data_dir, "raw_posts")), inputs.stored_edges(spark, data_dir))

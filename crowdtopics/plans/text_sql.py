@@ -1,6 +1,6 @@
 """The results of the text queries in DuckDB SQL, and the exact values behind the estimated ones."""
 
-from crowdtopics.plans.inputs_sql import clustered, linked, stop_list, tokens_in
+from crowdtopics.plans.inputs_sql import PASSES_INGEST_RULES, clustered, linked, listed_edges, stop_list, tokens_in
 
 _BODY = r"regexp_extract(status, '(?s)\n\n(.*)', 1)"
 
@@ -113,3 +113,25 @@ EXACT_STREAM_TERM_COUNTS = f"""
 SELECT term, count(*) AS n FROM (SELECT unnest({tokens_in("text")}) AS term FROM raw_posts)
 WHERE term NOT IN {stop_list("base")} GROUP BY term
 """
+
+HASHTAG_CHAINS = f"""
+WITH RECURSIVE uses AS MATERIALIZED (
+    SELECT lower(entity.text) AS hashtag, userid, min(created_at) AS first_used
+    FROM (SELECT unnest(hashtag_entities) AS entity, userid, created_at FROM raw_posts WHERE {PASSES_INGEST_RULES})
+    WHERE entity.text <> '' GROUP BY ALL
+),
+sources AS MATERIALIZED (
+    SELECT u.hashtag, u.userid, first(a.userid ORDER BY a.first_used DESC, a.userid) AS source_user
+    FROM uses u
+    JOIN (SELECT DISTINCT * FROM ({listed_edges()})) e ON e.src = u.userid
+    JOIN uses a ON a.userid = e.dst AND a.hashtag = u.hashtag AND a.first_used < u.first_used
+    GROUP BY ALL
+),
+chains AS (
+    SELECT hashtag, userid, userid AS root_user, 0 AS depth FROM uses ANTI JOIN sources USING (hashtag, userid)
+    UNION ALL
+    SELECT s.hashtag, s.userid, root_user, depth + 1
+    FROM chains c JOIN sources s ON s.hashtag = c.hashtag AND s.source_user = c.userid
+)
+FROM uses LEFT JOIN sources USING (hashtag, userid) JOIN chains USING (hashtag, userid)
+"""

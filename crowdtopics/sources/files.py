@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def existing(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Those of the paths that are there. Reading partitions by name saves listing all the others."""
+    return [path for path in paths if exists(spark, path)]
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
     system, location = _locate(spark, path)
@@ -54,6 +61,12 @@ def make_folder(spark: SparkSession, path: str, temporary: bool = False) -> None
         system.deleteOnExit(location)
 
 
+def make_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it, unless it is there."""
+    system, location = _locate(spark, path)
+    system.createNewFile(location)
+
+
 def remove(spark: SparkSession, made: str) -> None:
     """Remove a folder that this run made, if it is there."""
     system, location = _locate(spark, made)

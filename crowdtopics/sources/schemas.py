@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -74,6 +75,11 @@ USER_LOOKUPS = _struct(
     hashtag_entities=_HASHTAG_ENTITIES,
 )
 
+# Posts loaded from a saved log, by their UTC day of arrival.
+DAILY_POSTS = StructType(
+    [*_struct(received_date=DateType()), *(field for field in STORED_POSTS if field.name not in ("doc_id", "followers"))]
+)
+
 # The profile store: a user's latest post at the time of each stored lookup.
 PROFILES = _struct(profile_id=_ID, userid=_ID, status=_TEXT, hashtags=_TEXT)
 
@@ -83,6 +89,12 @@ FORUM_MESSAGES = _struct(message_id=_ID, board=_TEXT, content=_TEXT)
 # Raw stop-word lines. The list 'base' serves every job; the others are named after their job.
 STOP_WORDS = _struct(list_name=_TEXT, word=_TEXT)
 
+# A line of a text file that was captured off the wire.
+WIRE_LINES = _struct(payload=_TEXT)
+
+# A feed line that is no post, and why.
+REJECTED_LINES = StructType([*FEED_LINES, *_struct(reason=_TEXT)])
+
 # Who belongs to which community, one row per member.
 MEMBERS = _struct(userid=_ID, community=_ID)
 

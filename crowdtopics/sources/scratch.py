@@ -104,5 +104,5 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="crowdtopics-"))
-    return context.getCheckpointDir()
+    # A local master runs all tasks on this machine.
+    return f"file:{tempfile.gettempdir()}"

@@ -34,13 +34,13 @@ class StreamSource(Protocol):
     def trigger(self) -> dict[str, Any]:
         """When to start a batch, as arguments for ``DataStreamWriter.trigger``."""
 
-    def wait(self, query: StreamingQuery, finished: Callable[[], bool]) -> None:
-        """Block until ``query`` has used up the input or ``finished()`` turns true."""
+    def wait(self, queries: Sequence[StreamingQuery], finished: Callable[[], bool]) -> None:
+        """Block until the queries have used up the input or ``finished()`` turns true."""
 
 
 @dataclass
 class FolderSource:
-    """Parquet or JSON files that a collector drops into a folder, taken in the order they were written.
+    """Parquet, JSON or text files that a collector drops into a folder, taken in the order they were written.
 
     The job looks for new files once per ``interval`` until it is stopped. With ``interval=None`` it
     ends when the files that are there have been processed. A backlog is worked off in batches of
@@ -77,9 +77,9 @@ class FolderSource:
     def trigger(self) -> dict[str, Any]:
         return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
-    def wait(self, query: StreamingQuery, finished: Callable[[], bool]) -> None:
-        while not query.awaitTermination(_POLL_SECONDS):
-            if finished() and not query.status["isTriggerActive"]:
+    def wait(self, queries: Sequence[StreamingQuery], finished: Callable[[], bool]) -> None:
+        while running := [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]:
+            if finished() and not any(query.status["isTriggerActive"] for query in running):
                 break
 
 
@@ -107,10 +107,12 @@ class ReplaySource:
     def trigger(self) -> dict[str, Any]:
         return {"processingTime": "0 seconds"}
 
-    def wait(self, query: StreamingQuery, finished: Callable[[], bool]) -> None:
-        query.processAllAvailable()
-        while not finished() and self._deliver_next():
-            query.processAllAvailable()
+    def wait(self, queries: Sequence[StreamingQuery], finished: Callable[[], bool]) -> None:
+        while True:
+            for query in queries:
+                query.processAllAvailable()
+            if finished() or not self._deliver_next():
+                break
 
     def _deliver_next(self) -> bool:
         number, rows = next(self._batches, (None, None))

@@ -2,15 +2,16 @@
 
 Every write goes to a hidden folder and is then renamed to a numbered one::
 
-    posts/0000000001_replace_120000_import/
-    posts/0000000002_append_57_ingest.0/
+    posts/0000000/0000000000.1_replace_120000_import/
+    posts/0000000/0000000001.0_append_57_collect.0/
 
-The name holds the order, the kind of write, its row count and its tag. A table's content is its
-last ``replace`` and the appends after it. A write whose tag is already there is skipped, so retries
-are harmless. Nothing is overwritten, so a job may replace the table that it reads. A job that keeps
-replacing a table removes its own writes once they are two versions old; those of other runs stay.
+The name holds the order, the kind of write, its row count and its tag. A table's content is its last
+``replace`` and the appends after it. A replace is a new version under the number of the last append that it
+has read, so one job can rewrite a table while another keeps appending to it. Two that append, or two that
+replace, are refused. A write whose tag is already there is skipped, so retries are harmless.
 
-Like Spark's streaming checkpoints, this needs atomic renames, and one writer per table at a time.
+Nothing is overwritten. A job that keeps replacing a table removes its own writes once they are two versions
+old; those of other runs stay. Like Spark's streaming checkpoints, this needs atomic renames.
 """
 
 from __future__ import annotations
@@ -28,10 +29,10 @@ from pyspark.sql.types import StructType
 from crowdtopics.sources import files
 from crowdtopics.sources.scratch import measure
 
-_APPEND = "append"
-_REPLACE = "replace"
 _NUMBER_WIDTH = 10
-_PART_PATTERN = "[0-9]" * _NUMBER_WIDTH + f"_{{{_APPEND},{_REPLACE}}}_*"
+# A thousand numbers share an outer folder, and an append lists only its own.
+_SHELF_WIDTH = _NUMBER_WIDTH - 3
+_PART_PATTERN = "[0-9]" * _SHELF_WIDTH + "/" + "[0-9]" * _NUMBER_WIDTH + ".*_{append,replace}_*"
 
 # A merged table is rewritten once its appends outgrow the rest, but within these numbers of appends.
 _MIN_APPENDS_TO_COMPACT = 8
@@ -39,25 +40,34 @@ _MAX_APPENDS = 1000
 
 
 class Part(NamedTuple):
-    """One finished write."""
+    """One finished write. An append has version 0."""
 
     number: int
-    kind: str
+    version: int
     n_rows: int
     tag: str
 
     @classmethod
     def from_name(cls, name: str) -> Part:
-        number, kind, n_rows, tag = name.split("_", 3)
-        return cls(int(number), kind, int(n_rows), tag)
+        order, _, n_rows, tag = name.split("_", 3)
+        return cls(*map(int, order.split(".")), int(n_rows), tag)
+
+    @property
+    def replaces(self) -> bool:
+        return self.version > 0
+
+    @property
+    def prefix(self) -> str:
+        digits = f"{self.number:0{_NUMBER_WIDTH}d}"
+        return f"{digits[:_SHELF_WIDTH]}/{digits}"
 
     @property
     def name(self) -> str:
-        return f"{self.number:0{_NUMBER_WIDTH}d}_{self.kind}_{self.n_rows}_{self.tag}"
+        return f"{self.prefix}.{self.version}_{'replace' if self.replaces else 'append'}_{self.n_rows}_{self.tag}"
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job wrote to the table after this one opened it."""
+    """Another job has made a write that this one would clash with or undo."""
 
 
 class Table:
@@ -82,8 +92,7 @@ class Table:
     @cached_property
     def parts(self) -> dict[str, Part]:
         """Every write so far by its tag, oldest first."""
-        names = files.matching_names(self.spark, self.path, _PART_PATTERN)
-        return {part.tag: part for part in map(Part.from_name, names)}
+        return {part.tag: part for part in self._list(_PART_PATTERN)}
 
     def current_parts(self) -> list[Part]:
         """The writes that make up the table's content."""
@@ -113,24 +122,25 @@ class Table:
 
     def append(self, rows: DataFrame, tag: str | None = None) -> Part:
         """Add rows, unless a write with this tag has already finished."""
-        return self._write(rows, _APPEND, tag, verify=False)
+        return self._write(rows, tag, replaces=False, verify=False)
 
     def replace(self, rows: DataFrame, tag: str | None = None, verify: bool = False) -> Part:
-        """Make ``rows`` the whole content, unless a write with this tag has already finished.
+        """Put ``rows`` in place of all that this object has seen, unless a write with this tag has already finished.
 
         With ``verify``, the files are read back and counted before they are published.
         """
-        return self._write(rows, _REPLACE, tag, verify)
+        return self._write(rows, tag, replaces=True, verify=verify)
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None, verify: bool) -> Part:
+    def _write(self, rows: DataFrame, tag: str | None, replaces: bool, verify: bool) -> Part:
         if tag in self.parts:
             return self.parts[tag]
         attempt = uuid.uuid4().hex
         pending = f"{self.path}/_pending/{attempt}"
         try:
-            last = next(reversed(self.parts.values()), None)
-            part = Part(last.number + 1 if last else 1, kind, self._save(rows, pending, verify), tag or attempt)
-            if files.matching_names(self.spark, self.path, f"{part.number:0{_NUMBER_WIDTH}d}_*"):
+            last = next(reversed(self.parts.values()), Part(0, 0, 0, ""))
+            order = (last.number, last.version + 1) if replaces else (last.number + 1, 0)
+            part = Part(*order, self._save(rows, pending, verify), tag or attempt)
+            if self._rivals(part):
                 raise ConcurrentWriteError(f"{self.path} was changed by another job; run this one again")
         except Exception:
             files.remove(self.spark, pending)
@@ -138,10 +148,20 @@ class Table:
         files.move_into_place(self.spark, pending, self.folder(part))
         self.parts[part.tag] = part
         self._written_here.add(part)
-        if kind == _REPLACE:
+        if replaces:
             self._remove_own_old_versions()
         return part
 
+    def _list(self, pattern: str) -> list[Part]:
+        return sorted(map(Part.from_name, files.matching_names(self.spark, self.path, pattern)))
+
+    def _rivals(self, part: Part) -> list[Part]:
+        """Other jobs' writes that stand in the way of this one."""
+        if not part.replaces:
+            return self._list(f"{part.prefix}.*")
+        unseen = (other for other in self._list(_PART_PATTERN) if self.parts.get(other.tag) != other)
+        return [other for other in unseen if other.replaces or other.number <= part.number]
+
     def _save(self, rows: DataFrame, folder: str, verify: bool) -> int:
         """Write data files to a new folder and return their number of rows."""
         if self.schema is not None:
@@ -196,7 +216,7 @@ class MergedTable(Table):
 
 
 def _since_last_replace(parts: list[Part]) -> list[Part]:
-    return parts[max((at for at, part in enumerate(parts) if part.kind == _REPLACE), default=0) :]
+    return parts[max((at for at, part in enumerate(parts) if part.replaces), default=0) :]
 
 
 def publish(rows: DataFrame, path: str, verify: bool = False) -> DataFrame:
@@ -204,21 +224,3 @@ def publish(rows: DataFrame, path: str, verify: bool = False) -> DataFrame:
     table = Table(rows.sparkSession, path, rows.schema)
     table.replace(rows, verify=verify)
     return table.read()
-
-
-def replace_partitions(rows: DataFrame, path: str, column: str) -> list[str]:
-    """Swap the partitions that ``rows`` covers into a plain partitioned table; return their folders.
-
-    This is Spark's dynamic partition overwrite, except that the old partitions are kept under
-    ``_replaced``, where readers do not look, so that a bad reload can be undone.
-    """
-    spark = rows.sparkSession
-    attempt = uuid.uuid4().hex
-    pending = f"{path}/_pending/{attempt}"
-    rows.write.partitionBy(column).parquet(pending)
-    partitions = files.matching_names(spark, pending, f"{column}=*")
-    for name in partitions:
-        if files.exists(spark, f"{path}/{name}"):
-            files.move_into_place(spark, f"{path}/{name}", f"{path}/_replaced/{attempt}/{name}")
-        files.move_into_place(spark, f"{pending}/{name}", f"{path}/{name}")
-    return partitions

@@ -2,6 +2,9 @@
 
 A post adds two *sightings* to each group it belongs to: its own id and its author's. A batch adds the
 number of sightings that are new to the counts, so no set of ids is ever held in one row or task.
+
+Files may come in any order, so no hour ever closes. Sightings are therefore kept in a Parquet folder per
+hour and not in the state store, and a batch reads only the folders of its own hours.
 """
 
 from __future__ import annotations
@@ -9,17 +12,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtopics.functions.times import HOUR_SECONDS, utc_hour
 from crowdtopics.operators.posts import DEFAULT_RULES, IngestRules, filter_posts
 from crowdtopics.operators.skew import lookup
-from crowdtopics.sources.scratch import measure, stage_measured
+from crowdtopics.sources import files
+from crowdtopics.sources.scratch import measure, stage, stage_measured
 from crowdtopics.sources.streams import StreamSource
 from crowdtopics.sources.tables import MergedTable
 from crowdtopics.streaming.batches import run_batches
-from crowdtopics.streaming.state import new_keys
 
 _log = logging.getLogger(__name__)
 _TAG_HOUR = ["hour_start", "hashtag"]
@@ -28,42 +31,28 @@ _COUNTS = ["n_posts", "n_authors"]
 
 
 def count_hashtags(
-    source: StreamSource,
-    target: str,
-    late_hours: int = 2,
-    disorder_hours: int = 24,
-    rules: IngestRules = DEFAULT_RULES,
+    source: StreamSource, target: str, late_hours: int = 2, rules: IngestRules = DEFAULT_RULES
 ) -> DataFrame:
     """Count posts and authors per hashtag and UTC hour of writing; return ``read_hashtag_counts``.
 
-    A post received more than ``late_hours`` after it was written is only counted as late. An hour's
-    sightings are forgotten when no post can count for it any more, allowing for the source's files
-    to be up to ``disorder_hours`` out of their order of arrival.
+    A post received more than ``late_hours`` after it was written is only counted as late. When its file
+    reaches the job makes no difference.
     """
-    posts = filter_posts(source.read(), rules).withColumn("hour_start", utc_hour("created_at"))
-    delay = F.unix_micros("received_at") - F.unix_micros("created_at")
-    is_late = delay > late_hours * HOUR_SECONDS * 10**6
-    tags = F.array_distinct(F.transform("hashtag_entities", lambda entity: F.lower(entity["text"])))
-    tagged = posts.where(~is_late).withColumn("hashtag", F.explode(tags)).where(F.col("hashtag") != "")
-
-    # Spark follows the slower of two watermarks. The one on arrival time keeps a post that is dated
-    # in the future from closing hours that are still open.
-    open_for = f"{1 + late_hours + disorder_hours} hours"
-    sightings = _sightings(tagged, _TAG_HOUR).withWatermark("hour_start", open_for)
-    late = posts.withWatermark("received_at", open_for).where(is_late)
-    events = new_keys(sightings, sightings.columns).unionByName(
-        late.select("hour_start", F.lit("n_late").alias("counter")), allowMissingColumns=True
-    )
-
     table = _hashtag_table(source.spark, target)
 
     def write(batch: DataFrame, tag: str) -> None:
-        if tag not in table.parts:
-            counts, observed = measure(_increments(batch, _TAG_HOUR, [*_COUNTS, "n_late"]), n_late=F.sum("n_late"))
-            table.upsert(counts, tag)
-            _log.info("%d posts of this batch came too late to be counted", observed.get["n_late"] or 0)
-
-    run_batches(source, events, table, "trends", write)
+        if tag in table.parts:
+            return
+        tagged = batch.where(~F.col("is_late")).withColumn("hashtag", F.explode("tags")).where(F.col("hashtag") != "")
+        late = batch.where("is_late").select("hour_start", F.lit("n_late").alias("counter"))
+        events = _new_sightings(tagged, _TAG_HOUR, f"{target}/sightings", tag).unionByName(late, allowMissingColumns=True)
+        counts, observed = measure(_increments(events, _TAG_HOUR, [*_COUNTS, "n_late"]), n_late=F.sum("n_late"))
+        table.upsert(counts, tag)
+        _log.info("%d posts of this batch came too late to be counted", observed.get["n_late"] or 0)
+
+    is_late = F.unix_micros("received_at") - F.unix_micros("created_at") > late_hours * HOUR_SECONDS * 10**6
+    tags = F.transform("hashtag_entities", lambda entity: F.lower(entity["text"]))
+    run_batches(source, _posts(source, rules, is_late.alias("is_late"), tags.alias("tags")), table, "trends", write)
     _log.info("%d posts came too late in all", count_late_posts(source.spark, target))
     return read_hashtag_counts(source.spark, target)
 
@@ -84,23 +73,16 @@ def count_community_posts(
 ) -> DataFrame:
     """Count posts and authors per community and UTC hour of writing; return ``read_community_counts``.
 
-    A post counts however late it is, so no hour ever closes. Sightings are therefore kept in a table
-    instead of the state store, and a batch reads only the hours that it touches.
+    A post counts however late it is.
     """
     counts = _community_table(source.spark, target)
-    schema = "community bigint, hour_start timestamp, counter string, id bigint"
-    seen = MergedTable(source.spark, f"{target}/sightings", schema, merge=lambda rows: rows)
 
     def write(batch: DataFrame, tag: str) -> None:
-        if tag not in seen.parts:
-            found = _sightings(lookup(batch, members, ["userid"]), _COMMUNITY_HOUR).distinct()
-            found, span = stage_measured(found, "sightings", start=F.min(F.unix_seconds("hour_start")))
-            recent = seen.read().where(F.col("hour_start") >= F.timestamp_seconds(F.lit(span["start"] or 0)))
-            seen.upsert(lookup(found, recent, found.columns, "left_anti"), tag)
-        counts.upsert(_increments(seen.read_parts([seen.parts[tag]]), _COMMUNITY_HOUR, _COUNTS), tag)
-
-    posts = filter_posts(source.read(), rules).select("post_id", "userid", utc_hour("created_at").alias("hour_start"))
-    run_batches(source, posts, counts, "activity", write)
+        if tag not in counts.parts:
+            found = _new_sightings(lookup(batch, members, ["userid"]), _COMMUNITY_HOUR, f"{target}/sightings", tag)
+            counts.upsert(_increments(found, _COMMUNITY_HOUR, _COUNTS), tag)
+
+    run_batches(source, _posts(source, rules), counts, "activity", write)
     return counts.read()
 
 
@@ -109,10 +91,28 @@ def read_community_counts(spark: SparkSession, path: str) -> DataFrame:
     return _community_table(spark, path).read()
 
 
-def _sightings(posts: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Two rows per post: the name of a counter and the id that it counts."""
+def _posts(source: StreamSource, rules: IngestRules, *extra: Column) -> DataFrame:
+    hour_start = utc_hour("created_at").alias("hour_start")
+    return filter_posts(source.read(), rules).select("post_id", "userid", hour_start, *extra)
+
+
+def _new_sightings(posts: DataFrame, group: Sequence[str], folder: str, tag: str) -> DataFrame:
+    """The sightings, as a ``counter`` and the ``id`` that it counts, that no other batch has had; saved in ``folder``.
+
+    A repeated batch overlooks what it saved itself, so it finds the same again. Saving that twice does no harm.
+    """
+    spark = posts.sparkSession
     ids = F.stack(F.lit(2), F.lit("n_posts"), "post_id", F.lit("n_authors"), "userid")
-    return posts.select(*group, ids.alias("counter", "id"))
+    hour = F.expr(f"unix_seconds(hour_start) div {HOUR_SECONDS}")
+    found = posts.select(*group, ids.alias("counter", "id")).distinct()
+    found, touched = stage_measured(found, "sightings", hours=F.collect_set(hour))
+
+    hours = files.existing(spark, (f"{folder}/hour={number}" for number in touched["hours"]))
+    seen = spark.read.schema(f"{found.schema.toDDL()}, batch string").parquet(*hours).where(F.col("batch") != tag)
+    new = stage(lookup(found, seen, found.columns, "left_anti"), "new-sightings") if hours else found
+    stamped = new.withColumns({"batch": F.lit(tag), "hour": hour})
+    stamped.hint("rebalance", "hour").write.partitionBy("hour").mode("append").parquet(folder)
+    return new
 
 
 def _increments(sightings: DataFrame, group: Sequence[str], counters: Sequence[str]) -> DataFrame:
@@ -127,7 +127,8 @@ def _summed_table(spark: SparkSession, path: str, group: dict[str, str], counter
 
 def _hashtag_table(spark: SparkSession, path: str) -> MergedTable:
     """Late posts are counted in rows without a hashtag."""
-    return _summed_table(spark, path, {"hour_start": "timestamp", "hashtag": "string"}, [*_COUNTS, "n_late"])
+    group = {"hour_start": "timestamp", "hashtag": "string"}
+    return _summed_table(spark, f"{path}/counts", group, [*_COUNTS, "n_late"])
 
 
 def _community_table(spark: SparkSession, path: str) -> MergedTable:

@@ -1,12 +1,13 @@
-"""Running a stream into a table, one tagged write per micro-batch."""
+"""Running streams, and writing their micro-batches to a table under tags."""
 
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from crowdtopics.sources.scratch import scratch_scope
 from crowdtopics.sources.streams import StreamSource
@@ -26,6 +27,35 @@ _STATE_SETTINGS = {
 _starting = threading.Lock()
 
 
+def run_streams(
+    source: StreamSource, writers: Sequence[DataStreamWriter], finished: Callable[[], bool] = lambda: False
+) -> None:
+    """Run streams of one source side by side until it ends, one fails, or ``finished()``."""
+    with ExitStack() as running:
+        queries = []
+        # A query copies the session's settings as it starts, so they are only changed for that moment.
+        with _starting, _state_settings(source.spark):
+            for writer in writers:
+                queries.append(writer.trigger(**source.trigger()).start())
+                running.callback(queries[-1].stop)
+        source.wait(queries, finished)
+
+
+def batch_writer(stream: DataFrame, progress: str, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+    """A writer that calls ``handle(batch, batch_id)``, with scratch space that lasts for the batch."""
+
+    def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            handle(batch, batch_id)
+
+    return stream.writeStream.outputMode("update").foreachBatch(handle_in_scope).option("checkpointLocation", progress)
+
+
+def progress_folder(table: str, name: str = "stream") -> str:
+    """A stream's checkpoint is kept inside its table, so that the two cannot be moved or reset separately."""
+    return f"{table}/_progress/{name}"
+
+
 def run_batches(
     source: StreamSource,
     stream: DataFrame,
@@ -37,8 +67,7 @@ def run_batches(
     """Call ``write(batch, tag)`` for each batch of ``stream`` until the source ends or ``finished()``.
 
     ``write`` must end by writing to ``table`` under that tag. Spark repeats a batch with the same tag
-    after a failure and the table takes each tag once, so every batch counts exactly once. Progress is
-    kept inside the table's folder under ``name``, so the two cannot be moved or reset separately.
+    after a failure and the table takes each tag once, so every batch counts exactly once.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -46,17 +75,9 @@ def run_batches(
         if tag in table.parts:
             # Nothing will be written, but stateful operators only save their state when they run.
             batch.write.format("noop").mode("append").save()
-        with scratch_scope(source.spark):
-            write(batch, tag)
+        write(batch, tag)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**source.trigger())
-    # A query copies the session's settings as it starts, so they are only changed for that moment.
-    with _starting, _state_settings(source.spark):
-        query = writer.start(checkpointLocation=f"{table.path}/_progress/{name}")
-    try:
-        source.wait(query, finished)
-    finally:
-        query.stop()
+    run_streams(source, [batch_writer(stream, progress_folder(table.path, name), handle)], finished)
 
 
 def rows_written(table: Table, name: str) -> int:

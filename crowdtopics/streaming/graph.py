@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtopics.operators.followers import FETCH_ORDER, current_lists
 from crowdtopics.operators.graph import upkeep
-from crowdtopics.operators.graph.edges import list_edges
 from crowdtopics.operators.graph.similarity import DEFAULT_THRESHOLD
+from crowdtopics.operators.skew import lookup
+from crowdtopics.sources.readers import read_table
 from crowdtopics.sources.schemas import FOLLOWER_LISTS, MEMBERS
+from crowdtopics.sources.scratch import stage
 from crowdtopics.sources.streams import StreamSource
 from crowdtopics.sources.tables import MergedTable, Table
 from crowdtopics.streaming.batches import run_batches
@@ -39,37 +41,41 @@ def read_edges(spark: SparkSession, path: str) -> DataFrame:
 
 def _edge_table(spark: SparkSession, path: str) -> MergedTable:
     def newest_lists(edges: DataFrame) -> DataFrame:
-        # A user has at most one page of rows per batch since the table was last rewritten.
-        age = F.rank().over(Window.partitionBy("dst").orderBy(*map(F.desc, FETCH_ORDER)))
-        return edges.withColumn("age", age).where(F.col("age") == 1).drop("age").distinct()
+        newest = edges.groupBy("dst").agg(F.max(F.struct(*FETCH_ORDER)).alias("fetch")).select("dst", "fetch.*")
+        return lookup(edges, newest, newest.columns, "left_semi").select(*edges.columns).distinct()
 
     return MergedTable(spark, path, "src bigint, dst bigint, fetched_at timestamp, fetch_id bigint", newest_lists)
 
 
-def maintain_communities(
-    source: StreamSource, target: str, threshold: float = DEFAULT_THRESHOLD, small_batch_share: float = 0.01
-) -> DataFrame:
-    """Publish ``(userid, community)`` to ``<target>/labels`` after every batch of follower lists.
+def maintain_communities(source: StreamSource, target: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Bring ``<target>/members`` up to date after every batch of follower lists; return its ``read_members``.
 
-    The labels always equal a fresh clustering of the current lists. A batch with at most
-    ``small_batch_share`` of all lists only reworks the part of the graph around its changes. For a
-    larger one that part is most of the graph, so everything is clustered again.
+    The labels always equal a fresh clustering of the current lists. A batch writes only its newer lists and
+    the edges, strong links and labels that they change.
     """
-    lists = Table(source.spark, f"{target}/lists", FOLLOWER_LISTS)
-    clustering = Table(source.spark, f"{target}/strong_links", "user_a bigint, user_b bigint, community bigint")
-    labels = Table(source.spark, f"{target}/labels", MEMBERS)
+    spark = source.spark
+    lists = MergedTable(spark, f"{target}/lists", FOLLOWER_LISTS, current_lists)
+    logs = [MergedTable(spark, f"{target}/{name}", schema, upkeep.net) for name, schema in upkeep.LOG_SCHEMAS.items()]
+    members = logs[-1]
 
     def write(batch: DataFrame, tag: str) -> None:
-        old_lists = lists.read_before(tag)
-        n_lists = lists.replace(current_lists(old_lists.unionByName(batch)), tag).n_rows
-        if tag not in clustering.parts:
-            edges = list_edges(lists.read())
-            if batch.count() <= small_batch_share * n_lists:
-                touched = upkeep.touched_users(old_lists, current_lists(batch))
-                clustering.replace(upkeep.recluster(clustering.read(), edges, touched, threshold), tag)
-            else:
-                clustering.replace(upkeep.cluster(edges, threshold), tag)
-        labels.replace(upkeep.members_of(clustering.read()), tag)
-
-    run_batches(source, source.read(), labels, "upkeep", write)
-    return labels.read()
+        if tag in members.parts:
+            return
+        # After a failure some tables have this batch already, so all are read as they were before it.
+        arrived = stage(current_lists(batch), "arrived-lists")
+        newer = stage(upkeep.newer_lists(lists.read_before(tag), arrived), "newer-lists")
+        before = upkeep.Logs(*(log.read_before(tag) for log in logs))
+        changes = upkeep.update(before, upkeep.edge_changes(newer), threshold)
+        for table, rows in zip([lists, *logs], [newer, *changes]):
+            table.upsert(rows, tag)
+
+    run_batches(source, source.read(), members, "upkeep", write)
+    return members.read().drop("change")
+
+
+def read_members(spark: SparkSession, path: str) -> DataFrame:
+    """``(userid, community)`` from a published table, or from the log that ``maintain_communities`` keeps."""
+    table = Table(spark, path)
+    if table.parts and "change" in (log := table.read()).columns:
+        return upkeep.current(log)
+    return read_table(spark, path, MEMBERS)

@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 from bisect import bisect_left
 from collections.abc import Callable
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtopics.functions.ids import ids_above
@@ -16,12 +17,14 @@ from crowdtopics.operators import feed
 from crowdtopics.operators.followers import current_lists
 from crowdtopics.operators.posts import DEFAULT_RULES, IngestRules, filter_posts, flatten_posts
 from crowdtopics.operators.skew import lookup
-from crowdtopics.sources.schemas import STORED_POSTS
+from crowdtopics.sources import files
+from crowdtopics.sources.schemas import REJECTED_LINES, STORED_POSTS
 from crowdtopics.sources.scratch import scratch_scope, stage
 from crowdtopics.sources.stores import last_id
 from crowdtopics.sources.streams import StreamSource
 from crowdtopics.sources.tables import Table
-from crowdtopics.streaming.batches import rows_written, run_batches
+from crowdtopics.streaming.batches import progress_folder, rows_written, run_batches, run_streams
+from crowdtopics.streaming.sinks import append_and_count, append_batches, file_sink, read_sink
 from crowdtopics.streaming.state import new_keys
 
 # The usual size of a collection: few enough authors for the follower service's rate limit.
@@ -42,6 +45,38 @@ def log_progress(progress: Progress) -> None:
     _log.info("stored %d posts, %d in all", *progress)
 
 
+class _Limit:
+    """Where a collection ends. What has been decided is kept as empty files in ``folder``, to outlast a restart."""
+
+    def __init__(self, spark: SparkSession, folder: str, n_posts: int, collected: int) -> None:
+        self._spark, self._folder, self._n_posts = spark, folder, n_posts
+        marks = files.matching_names(spark, folder, "second=*")
+        self._closing_second = int(marks[0].partition("=")[2]) if marks else None
+        self.is_passed = files.exists(spark, f"{folder}/passed") if marks else collected >= n_posts
+
+    def admit(self, posts: DataFrame, collected: int) -> tuple[DataFrame, list[int]]:
+        """The posts up to the end of the second that reaches the limit, and the count of each of their seconds."""
+        second = F.unix_seconds("received_at")
+        if self._closing_second is not None:
+            return posts.where(second <= self._closing_second), []
+        wanted = self._n_posts - collected
+        earliest = posts.groupBy(second.alias("second")).count().orderBy("second").take(min(wanted, 2**31 - 1))
+        counts = [row["count"] for row in earliest]
+        last = bisect_left(list(accumulate(counts)), wanted)
+        if last == len(counts):
+            return posts, counts
+        self._closing_second = earliest[last].second
+        files.make_file(self._spark, f"{self._folder}/second={self._closing_second}")
+        return posts.where(second <= self._closing_second), counts[: last + 1]
+
+    def note_stored(self, deliveries: DataFrame) -> None:
+        """Any later delivery, kept or not, shows that the closing second is complete."""
+        closing = self._closing_second
+        if closing is not None and not deliveries.where(F.unix_seconds("received_at") > closing).isEmpty():
+            files.make_file(self._spark, f"{self._folder}/passed")
+            self.is_passed = True
+
+
 def collect_posts(
     source: StreamSource,
     store: str,
@@ -52,42 +87,36 @@ def collect_posts(
     """Append the raw posts that pass ``rules`` to the post store, without followers, and return the store.
 
     With a ``limit``, the job ends after the second of arrival that brings its total there. That second
-    is stored whole, and where the job ends does not depend on how many seconds a micro-batch holds.
+    is stored whole, however files and restarts divide it, so the job runs until a later one has begun.
+    Other jobs may rewrite the store meanwhile.
     """
     name = "collect"
     table = Table(source.spark, store, STORED_POSTS)
     collected = rows_written(table, name)
+    end = None if limit is None else _Limit(source.spark, progress_folder(store, f"limit-{limit}"), limit, collected)
 
     def finished() -> bool:
-        return limit is not None and collected >= limit
+        return end is not None and end.is_passed
 
     def write(batch: DataFrame, tag: str) -> None:
         nonlocal collected
         if finished():
             return
-        if tag in table.parts:
-            report(Progress(table.parts[tag].n_rows, collected))
-            return
-        counts = None
-        if limit is not None:
-            batch, counts = _first_seconds(batch, limit - collected)
-        doc_id = ids_above(last_id(table, "doc_id")).alias("doc_id")
-        part = table.append(flatten_posts(batch, doc_id, F.lit(None).cast("string").alias("followers")), tag)
-        for n_kept in counts or [part.n_rows]:
-            collected += n_kept
-            report(Progress(n_kept, collected))
+        if tag not in table.parts:
+            posts, counts = filter_posts(batch, rules), []
+            if end:
+                posts, counts = end.admit(posts, collected)
+            doc_id = ids_above(last_id(table, "doc_id")).alias("doc_id")
+            part = table.append(flatten_posts(posts, doc_id, F.lit(None).cast("string").alias("followers")), tag)
+            for n_kept in counts or [part.n_rows]:
+                collected += n_kept
+                report(Progress(n_kept, collected))
+        if end:
+            end.note_stored(batch)
 
     if not finished():
-        run_batches(source, filter_posts(source.read(), rules), table, name, write, finished)
-    return table.read()
-
-
-def _first_seconds(posts: DataFrame, wanted: int) -> tuple[DataFrame, list[int]]:
-    """The posts of the earliest whole seconds that together hold ``wanted``, and each second's count."""
-    second = F.unix_seconds("received_at")
-    earliest = posts.groupBy(second.alias("second")).count().orderBy("second").take(min(wanted, 2**31 - 1))
-    needed = earliest[: bisect_left(list(accumulate(row["count"] for row in earliest)), wanted) + 1]
-    return posts.where(second <= needed[-1].second) if needed else posts, [row["count"] for row in needed]
+        run_batches(source, source.read() if end else filter_posts(source.read(), rules), table, name, write, finished)
+    return Table(source.spark, store, STORED_POSTS).read()
 
 
 def archive_posts(
@@ -97,41 +126,36 @@ def archive_posts(
     report: Callable[[Progress], None] = log_progress,
 ) -> DataFrame:
     """Append every raw post that passes ``rules`` to an archive, with its id and time of arrival."""
-    name = "archive"
     posts = flatten_posts(filter_posts(source.read(), rules), "post_id", "received_at")
-    table = Table(source.spark, target, posts.schema)
-    collected = rows_written(table, name)
+    collected = read_sink(source.spark, target, posts.schema).count() if files.exists(source.spark, target) else 0
 
-    def write(batch: DataFrame, tag: str) -> None:
+    def add_up(n_kept: int) -> None:
         nonlocal collected
-        if tag not in table.parts:
-            collected += table.append(batch, tag).n_rows
-        report(Progress(table.parts[tag].n_rows, collected))
+        collected += n_kept
+        report(Progress(n_kept, collected))
 
-    run_batches(source, posts, table, name, write)
-    return table.read()
+    append_and_count(source, posts, target, "received_at", add_up)
+    return read_sink(source.spark, target, posts.schema)
 
 
 def ingest_feed(source: StreamSource, target: str, quarantine: str, rules: IngestRules = DEFAULT_RULES) -> DataFrame:
-    """Store the posts among JSON feed lines that pass ``rules``; set lines that are no posts aside."""
-
-    def kept_posts(lines: DataFrame) -> DataFrame:
-        return flatten_posts(filter_posts(feed.feed_posts(lines), rules), "line_id", "post_id")
+    """Store the posts among JSON feed lines that pass ``rules``; set lines that are no posts aside.
 
-    parsed = feed.parse_feed(source.read())
-    posts = Table(source.spark, target, kept_posts(parsed).schema)
-    rejected = Table(source.spark, quarantine)
+    The source gives rows of ``FEED_LINES``, or bare ``WIRE_LINES``, which count as received when they are read.
+    """
+    lines = source.read()
+    if "received_at" not in lines.columns:
+        lines = lines.withColumns({"line_id": F.lit(None).cast("bigint"), "received_at": F.current_timestamp()})
+    parsed = feed.parse_feed(lines)
+    posts = flatten_posts(filter_posts(feed.feed_posts(parsed), rules), "line_id", "post_id", "received_at")
+    outputs = {target: posts, quarantine: feed.rejected_lines(parsed)}
+    run_streams(source, [file_sink(rows, path, "received_at") for path, rows in outputs.items()])
+    return read_sink(source.spark, target, posts.schema).drop("received_at")
 
-    def write(batch: DataFrame, tag: str) -> None:
-        batch.persist()
-        try:
-            rejected.append(feed.rejected_lines(batch), tag)
-            posts.append(kept_posts(batch), tag)
-        finally:
-            batch.unpersist()
 
-    run_batches(source, parsed, posts, "feed", write)
-    return posts.read()
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that ``ingest_feed`` has set aside so far, each with its ``reason``."""
+    return read_sink(spark, path, REJECTED_LINES)
 
 
 def store_first_deliveries(source: StreamSource, target: str) -> DataFrame:
@@ -142,29 +166,25 @@ def store_first_deliveries(source: StreamSource, target: str) -> DataFrame:
     fields = ["received_at", "created_at", "userid", "text", "author.followers_count"]
     deliveries = source.read().select("post_id", F.struct(*fields).alias("delivery"))
     unseen = new_keys(deliveries, ["post_id"]).withColumn("is_new", F.lit(True))
-    table = Table(source.spark, target, deliveries.select("post_id", "delivery.*").schema)
 
-    def write(batch: DataFrame, tag: str) -> None:
+    def first_deliveries(batch: DataFrame) -> DataFrame:
         posts = batch.groupBy("post_id").agg(
             F.min_by("delivery", "delivery.received_at").alias("delivery"), F.max("is_new").alias("is_new")
         )
-        table.append(posts.where("is_new").select("post_id", "delivery.*"), tag)
+        return posts.where("is_new").select("post_id", "delivery.*")
 
-    run_batches(source, deliveries.unionByName(unseen, allowMissingColumns=True), table, "dedup", write)
-    return table.read()
+    stream = deliveries.unionByName(unseen, allowMissingColumns=True)
+    append_batches(source, stream, target, "received_at", choose=first_deliveries)
+    return read_sink(source.spark, target, deliveries.select("post_id", "delivery.*").schema)
 
 
 def store_with_followers(
     source: StreamSource, follower_lists: DataFrame, target: str, rules: IngestRules = DEFAULT_RULES
 ) -> DataFrame:
     """Store the raw posts that pass ``rules`` with their author's current follower list, if there is one."""
-    posts = flatten_posts(filter_posts(source.read(), rules), "post_id")
-    table = Table(source.spark, target, posts.withColumn("followers", F.lit(None).cast("array<bigint>")).schema)
+    posts = flatten_posts(filter_posts(source.read(), rules), "post_id", "received_at")
     with scratch_scope(source.spark):
         lists = stage(current_lists(follower_lists).select("userid", "followers"), "current-lists")
-
-        def write(batch: DataFrame, tag: str) -> None:
-            table.append(lookup(batch, lists, ["userid"], "left"), tag)
-
-        run_batches(source, posts, table, "attach", write)
-    return table.read()
+        attach = partial(lookup, table=lists, on=["userid"], how="left")
+        append_batches(source, posts, target, "received_at", complete=attach)
+    return read_sink(source.spark, target, posts.withColumn("followers", F.lit(None).cast("array<bigint>")).schema)

@@ -11,8 +11,9 @@ from crowdtopics.operators.skew import latest_per_key, lookup
 from crowdtopics.sources.scratch import scratch_scope, stage
 from crowdtopics.sources.stores import IMPORT_TAG
 from crowdtopics.sources.streams import StreamSource
-from crowdtopics.sources.tables import MergedTable, Table
+from crowdtopics.sources.tables import MergedTable
 from crowdtopics.streaming.batches import run_batches
+from crowdtopics.streaming.sinks import append_batches, read_sink
 from crowdtopics.streaming.state import new_keys
 
 _POST_ORDER = ("created_at", "post_id", "received_at")
@@ -52,12 +53,11 @@ def queue_new_authors(
     """Queue each author without a profile once, when their first post that passes ``rules`` arrives."""
     first_post = F.min(F.struct(F.col("received_at").alias("first_seen"), "post_id")).alias("first")
     authors = new_keys(filter_posts(source.read(), rules), ["userid"], first_post).select("userid", "first.*")
-    table = Table(source.spark, target, authors.schema)
     with scratch_scope(source.spark):
         known = stage(known_users(profiles), "known-users")
 
-        def write(batch: DataFrame, tag: str) -> None:
-            table.append(lookup(stage(batch, "new-authors"), known, ["userid"], "left_anti"), tag)
+        def unknown(batch: DataFrame) -> DataFrame:
+            return lookup(stage(batch, "new-authors"), known, ["userid"], "left_anti")
 
-        run_batches(source, authors, table, "queue", write)
-    return table.read()
+        append_batches(source, authors, target, "first_seen", choose=unknown)
+    return read_sink(source.spark, target, authors.schema)

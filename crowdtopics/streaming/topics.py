@@ -13,7 +13,8 @@ from crowdtopics.sources.schemas import TOPIC_MODEL
 from crowdtopics.sources.stores import import_once
 from crowdtopics.sources.streams import StreamSource
 from crowdtopics.sources.tables import Table
-from crowdtopics.streaming.batches import run_batches
+from crowdtopics.streaming.batches import run_batches, run_streams
+from crowdtopics.streaming.sinks import file_sink, read_sink
 
 
 def score_posts(source: StreamSource, model: str, target: str, rules: IngestRules = DEFAULT_RULES) -> DataFrame:
@@ -24,9 +25,8 @@ def score_posts(source: StreamSource, model: str, target: str, rules: IngestRule
     """
     pinned = TopicModel.from_frame(_own_copy(source.spark, model, f"{target}/model").read())
     scored = pinned.with_mixtures(_documents(source, rules))
-    table = Table(source.spark, f"{target}/posts", scored.schema)
-    run_batches(source, scored, table, "score", table.append)
-    return table.read()
+    run_streams(source, [file_sink(scored, f"{target}/posts", "received_at")])
+    return read_sink(source.spark, f"{target}/posts", scored.schema).drop("received_at")
 
 
 def train_on_posts(
@@ -38,7 +38,9 @@ def train_on_posts(
 ) -> TopicModel:
     """Keep training the saved ``model`` on the posts that pass ``rules``, saving it to ``target`` per batch.
 
-    A later run goes on from ``target``. See ``TopicModel.trained_further`` for ``half_life``.
+    Every delivery counts, so a post that is delivered twice weighs double; telling repeats apart would take
+    state for every post ever seen. A later run goes on from ``target``.
+    See ``TopicModel.trained_further`` for ``half_life``.
     """
     table = _own_copy(source.spark, model, target)
     current = TopicModel.from_frame(table.read())
@@ -58,4 +60,5 @@ def _own_copy(spark: SparkSession, model: str, path: str) -> Table:
 
 
 def _documents(source: StreamSource, rules: IngestRules) -> DataFrame:
-    return with_tokens(filter_posts(source.read(), rules).select("post_id", "userid", "text"), "text")
+    posts = filter_posts(source.read(), rules).select("post_id", "userid", "received_at", "text")
+    return with_tokens(posts, "text")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import math
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from typing import Any
@@ -39,9 +39,9 @@ def on_every_dataset(test: Callable[..., None]) -> Callable[..., None]:
     return run
 
 
-def sql_table(sql: str, data_dir: str) -> pa.Table:
+def sql_table(sql: str, data_dir: str, tables: Iterable[str] = DATASET) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in DATASET:
+        for name in tables:
             path = dataset_path(data_dir, name)
             pattern = f"{path}/*.parquet" if os.path.isdir(path) else path
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
@@ -58,8 +58,8 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows(chosen.toArrow())
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    expected = sql_table(sql, data_dir)
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, tables: Iterable[str] = DATASET) -> None:
+    expected = sql_table(sql, data_dir, tables)
     assert frame.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     found, wanted = rows_of(frame), _sorted_rows(expected)
     assert len(found) == len(wanted)

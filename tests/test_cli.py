@@ -61,10 +61,31 @@ def test_rerun_replaces_the_community_table(spark, run, odd_dir):
     assert_matches_sql(spark.read.parquet(*folders["current"]), communities_sql.MEMBER_LISTS, odd_dir)
 
 
-def test_archive_reads_json_files(spark, run, written, tmp_path, odd_dir):
+def test_main_job_can_publish_a_row_per_member_and_term(run, written):
+    report = json.loads(run("chain {data} {out}/chain --stages topics --rows"))
+    run("community-topics {stored_posts} {profiles} {out}/single --stop-words {stop_words} --rows")
+    for name, n_rows in report["topics"].items():
+        chained, single = (rows_of(written(f"{job}/{name}")) for job in ("chain/communities", "single"))
+        assert [row[:4] for row in chained] == [row[:4] for row in single] and len(single) == n_rows > 0
+
+
+def test_feed_of_plain_lines(spark, run, tmp_path):
+    # A made-up post, a blank line and a broken one.
+    post = {"id": 1, "text": "#tag", "lang": "en", "user": {"id": 2, "followersCount": 9, "isProtected": False}}
+    (tmp_path / "wire").mkdir()
+    for name in ("first", "second"):
+        (tmp_path / "wire" / name).write_text(f"{json.dumps(post)}\r\n\n{{oops\n")
+        run("ingest-feed {out}/wire {out}/posts {out}/quarantine --lines --once")
+    assert rows_of(spark.read.parquet(str(tmp_path / "posts")), "post_id", "userid") == [(1, 2)] * 2
+    rejected = rows_of(spark.read.parquet(str(tmp_path / "quarantine")), "reason", "payload")
+    assert rejected == [("blank", "")] * 2 + [("malformed", "{oops")] * 2
+
+
+def test_archive_reads_json_files(spark, run, tmp_path, odd_dir):
     load(spark, odd_dir, "raw_posts").write.json(str(tmp_path / "inbox"))
     run("archive {out}/inbox {out}/archive --format json --once")
-    assert_matches_sql(written("archive").drop("post_id", "received_at"), ingest_sql.ARCHIVED_POSTS, odd_dir)
+    archived = spark.read.parquet(str(tmp_path / "archive"))
+    assert_matches_sql(archived.drop("post_id", "received_at", "day"), ingest_sql.ARCHIVED_POSTS, odd_dir)
 
 
 def test_topics_of_message_files_skip_headers_unless_told_otherwise(spark, run, written, tmp_path: Path):
@@ -79,7 +100,7 @@ def test_topics_of_message_files_skip_headers_unless_told_otherwise(spark, run,
 
     run("score-posts {raw_posts} {out}/topics/model {out}/scored --once")
     run("train-model {raw_posts} {out}/topics/model {out}/trained --once")
-    n_scored = written("scored/posts").where("n_terms > 0").count()
+    n_scored = spark.read.parquet(str(tmp_path / "scored/posts")).where("n_terms > 0").count()
     assert load_model(spark, str(tmp_path / "trained")).n_documents == 30 + n_scored > 30
 
 

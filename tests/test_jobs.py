@@ -47,6 +47,27 @@ def test_enrichment_fills_one_page_and_then_has_nothing_to_do(spark, tmp_path):
         assert counts == {"deleted": deleted, "filled": filled, "pending": 1, "total": 5}
         stored = rows_of(Table(spark, store).read(), "doc_id", "followers")
         assert stored == [(1, page), (2, page), (3, "9"), (4, None), (5, "")]
+    assert len(Table(spark, store).parts) == 1
+
+
+def test_purge_erases_protected_users_and_nothing_else(spark, tmp_path):
+    *initial, lookups = paths(
+        tmp_path,
+        stored_posts=[post(1, 7, "1"), post(2, 1, "7  +007 77 7.0 2 7", mentionids="7"), post(3, 2, mentionids="3")],
+        profiles=[(1, 7, "gone", ""), (2, 2, "stays", "")],
+        user_lookups=[
+            *(answer(1, 7, is_protected=True), answer(2, 7, error_code=429)),
+            *(answer(3, 2, is_protected=True), answer(4, 2), answer(5, 3, is_protected=None)),
+        ],
+    )
+    posts, profiles = stores = [str(tmp_path / name) for name in ("posts", "profiles")]
+    for store, rows in zip(stores, initial):
+        Table(spark, store).replace(spark.read.parquet(rows))
+    for edited in (1, 0):
+        counts = enrichment.purge_protected(spark, posts, profiles, lookups)
+        assert counts == {"protected": 1, "edited": edited, "posts": 2, "profiles": 1}
+        assert rows_of(Table(spark, posts).read(), "followers", "mentionids") == [(None, "3"), (" 77 7.0 2", "")]
+        assert rows_of(Table(spark, profiles).read(), "status") == [("stays",)]
 
 
 def test_profiles_are_collected_once(spark, tmp_path):
@@ -99,6 +120,14 @@ def test_reloading_a_day_leaves_the_other_days(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("days", [[date(2024, 3, 5)], []], ids=["named", "logged"])
+def test_reloaded_day_without_kept_rows_ends_up_empty(spark, tmp_path, days):
+    target = str(tmp_path / "posts")
+    loading.backfill_posts(spark, *paths(tmp_path, raw_posts=[raw_post(1, 0), raw_post(2, DAY)]), target)
+    loading.backfill_posts(spark, *paths(tmp_path, raw_posts=[raw_post(2, DAY, lang="de")]), target, days)
+    assert rows_of(loading.read_backfill(spark, target), "received_date") == [(date(2024, 3, 4),)]
+
+
 @on_every_dataset
 def test_export_is_an_exact_round_trip(spark, tmp_path, any_dir):
     target = str(tmp_path / Path(any_dir).name)

@@ -40,6 +40,7 @@ EXPECTED = {
     stores.profile_lookup_outcomes: stores_sql.LOOKUP_OUTCOMES,
     stores.collect_user_profiles: stores_sql.COLLECTED_PROFILES,
     stores.refresh_profiles: stores_sql.REFRESHED_PROFILES,
+    stores.purge_protected_users: stores_sql.ROWS_AFTER_PURGE,
     graph.follower_edges: graph_sql.FOLLOWER_EDGES,
     graph.graph_stats: graph_sql.GRAPH_STATS,
     graph.user_degrees: graph_sql.USER_DEGREES,
@@ -74,6 +75,8 @@ EXPECTED = {
     text.community_vocabularies: text_sql.COMMUNITY_VOCABULARIES,
     text.community_distinctive_terms: text_sql.DISTINCTIVE_TERMS,
     text.hashtag_cooccurrence: text_sql.HASHTAG_PAIRS,
+    text.hashtag_spread: text_sql.HASHTAG_CHAINS,
+    live.enrich_during_ingest: live_sql.INGESTED_AND_ENRICHED,
     live.stream_dedup_posts: live_sql.FIRST_DELIVERIES,
     live.stream_attach_followers: live_sql.POSTS_WITH_FOLLOWERS,
     live.stream_profile_upsert: live_sql.LIVE_PROFILES,

@@ -62,13 +62,25 @@ def test_job_removes_its_own_old_versions_and_no_others(spark, tmp_path):
     assert (ids(reopened.read_before("label.3")), ids(reopened.read())) == ([0, 1], [0, 1, 2])
 
 
-def test_replace_refuses_to_lose_another_jobs_append(spark, tmp_path):
+def test_one_job_appends_while_another_replaces(spark, tmp_path):
+    appender = Table(spark, str(tmp_path))
+    appender.append(spark.range(1))
+    rewriter = Table(spark, str(tmp_path))
+    shifted = rewriter.read().select((F.col("id") + 10).alias("id"))
+    appender.append(spark.range(5, 6))
+    rewriter.replace(shifted)
+    appender.append(spark.range(6, 7))
+    assert ids(Table(spark, str(tmp_path)).read()) == [5, 6, 10]
+
+
+@pytest.mark.parametrize("write", [Table.append, Table.replace])
+def test_two_jobs_may_not_write_in_the_same_way(spark, tmp_path, write):
     first = Table(spark, str(tmp_path))
-    first.append(spark.range(1))
-    Table(spark, str(tmp_path)).append(spark.range(5, 6))
+    first.append(spark.range(0))
+    write(Table(spark, str(tmp_path)), spark.range(5, 6))
     with pytest.raises(ConcurrentWriteError):
-        first.replace(first.read())
-    assert ids(Table(spark, str(tmp_path)).read()) == [0, 5]
+        write(first, spark.range(1))
+    assert ids(Table(spark, str(tmp_path)).read()) == [5]
 
 
 def test_merged_table_compacts_and_still_knows_its_batches(spark, tmp_path):

@@ -10,6 +10,7 @@ from crowdtopics.operators.graph.clustering import structural_members
 from crowdtopics.operators.topics.model import fit_model
 from crowdtopics.operators.topics.variational import LdaSettings
 from crowdtopics.plans import ingest_sql, inputs, live_sql
+from crowdtopics.plans.ingest import ingest_restart_after_stop
 from crowdtopics.sources import schemas
 from crowdtopics.sources.readers import load
 from crowdtopics.sources.tables import Table, publish
@@ -22,10 +23,12 @@ from tests.helpers import assert_matches_sql, rows_of
 
 def forget_last_commit(target):
     """Leave a job as if it had crashed after its last write, before Spark recorded the batch as done."""
-    (commits,) = Path(target).rglob("commits")
-    last = max(int(path.name) for path in commits.glob("[0-9]*"))
-    for name in (f"{last}", f".{last}.crc"):
-        (commits / name).unlink(missing_ok=True)
+    folders = list(Path(target).rglob("commits"))
+    assert folders
+    for commits in folders:
+        last = max(int(path.name) for path in commits.glob("[0-9]*"))
+        for name in (f"{last}", f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
 
 
 def archive(spark, source, data_dir, target):
@@ -44,7 +47,7 @@ def feed(spark, source, data_dir, target):
 
 def quarantine(spark, source, data_dir, target):
     feed(spark, source, data_dir, target)
-    return Table(spark, f"{target}/quarantine").read()
+    return ingest.read_quarantine(spark, f"{target}/quarantine")
 
 
 def first_deliveries(spark, source, data_dir, target):
@@ -91,7 +94,7 @@ JOBS = {
     attach: ("raw_posts", False, live_sql.POSTS_WITH_FOLLOWERS),
     upsert: ("raw_posts", False, live_sql.LIVE_PROFILES),
     queue: ("raw_posts", True, live_sql.QUEUED_AUTHORS),
-    trends: ("raw_posts", True, live_sql.HASHTAG_TRENDS),
+    trends: ("raw_posts", False, live_sql.HASHTAG_TRENDS),
     community_activity: ("raw_posts", False, live_sql.COMMUNITY_ACTIVITY),
     edges: ("follower_lists", False, live_sql.CURRENT_EDGES),
     communities: ("follower_lists", False, live_sql.CURRENT_COMMUNITIES),
@@ -126,6 +129,20 @@ def test_collection_ends_with_the_second_that_reaches_the_limit(spark, tmp_path)
     assert reports == [(2, 2), (1, 3), (3, 6)]
 
 
+@pytest.mark.parametrize("restarts", [False, True])
+def test_closing_second_is_stored_whole_when_files_divide_it(spark, tmp_path, restarts):
+    inbox, store = Inbox(spark, tmp_path), str(tmp_path / "posts")
+    inbox.deliver(raw_post(1, 0.1), raw_post(2, 0.2))
+    if restarts:
+        assert ingest.collect_posts(inbox.source(), store, limit=2).count() == 2
+        forget_last_commit(store)
+    inbox.deliver(raw_post(3, 0.3), raw_post(4, 0.4), raw_post(5, 1, lang="de"))
+    inbox.deliver(raw_post(6, 0.5), raw_post(7, 2))
+    for _ in range(2):
+        stored = ingest.collect_posts(inbox.source(), store, limit=2)
+        assert [text[5] for _, text in rows_of(stored, "doc_id", "text")] == list("1234")
+
+
 def test_live_collection_waits_for_posts_and_stops_by_itself(spark, tmp_path):
     inbox = Inbox(spark, tmp_path)
     inbox.deliver(raw_post(1, 0))
@@ -146,6 +163,61 @@ def test_archive_keeps_its_running_total_over_a_restart(spark, tmp_path):
     assert reports == [(2, 2), (1, 3)]
 
 
+@pytest.mark.parametrize("job", [archive, first_deliveries], ids=lambda job: job.__name__)
+def test_batches_share_the_folder_of_their_day_and_read_no_earlier_day(spark, tmp_path, odd_dir, job):
+    inbox, target = Inbox(spark, tmp_path), tmp_path / "target"
+    inbox.deliver(raw_post(1, DAY))
+    job(spark, inbox.source(), odd_dir, str(target))
+    # Thousands of made-up earlier batches, none of which could be read.
+    (target / "day=2024-03-04").mkdir()
+    for number in range(3000):
+        (target / "day=2024-03-04" / f"part-{number}.parquet").write_text("not Parquet")
+    for number in (2, 3, 4):
+        inbox.deliver(raw_post(number, DAY + number))
+    job(spark, inbox.source(), odd_dir, str(target))
+    assert sorted(path.name for path in target.glob("[!_.]*")) == ["day=2024-03-04", "day=2024-03-05"]
+    assert rows_of(spark.read.parquet(str(target / "day=2024-03-05")), "post_id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_half_stored_batch_is_completed(spark, tmp_path, odd_dir):
+    inbox, target = Inbox(spark, tmp_path), tmp_path / "target"
+    inbox.deliver(raw_post(1, 0))
+    inbox.deliver(raw_post(1, 0), raw_post(2, DAY), raw_post(2, DAY))
+    attach(spark, inbox.source(), odd_dir, str(target))
+    forget_last_commit(target)
+    for path in target.glob("day=2024-03-05/*.parquet"):
+        path.unlink()
+    assert rows_of(attach(spark, inbox.source(), odd_dir, str(target)), "post_id") == [(1,), (1,), (2,), (2,)]
+
+
+def test_rehearsed_crash_really_happens(spark, odd_dir, caplog):
+    caplog.set_level("INFO", "crowdtopics")
+    n_stored = sum(copies for (copies,) in rows_of(ingest_restart_after_stop(spark, odd_dir), "copies"))
+    assert any("planned failure" in message for message in caplog.messages)
+    assert caplog.messages[-1].endswith(f" {n_stored} in all")
+
+
+def test_trends_count_a_file_that_comes_days_out_of_order(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path)
+    for number, received in enumerate([0, 3 * DAY, 4 * DAY]):
+        inbox.deliver(raw_post(number, received, tags=["a"]))
+    inbox.deliver(raw_post(0, 0, tags=["a"]), raw_post(9, 1, tags=["a", "b"]))
+    counts = activity.count_hashtags(inbox.source(), str(tmp_path / "trends"))
+    assert [row[1:] for row in rows_of(counts)] == [("a", 2, 1), ("b", 1, 1), ("a", 1, 1), ("a", 1, 1)]
+
+
+def test_old_post_makes_a_batch_read_only_its_own_hour(spark, tmp_path):
+    inbox, target, members = Inbox(spark, tmp_path), tmp_path / "activity", frame(spark, schemas.MEMBERS, [(1, 7)])
+    inbox.deliver(*(raw_post(hour, hour * HOUR) for hour in range(3)))
+    activity.count_community_posts(inbox.source(), members, str(target))
+    _, *later_hours = sorted(target.glob("sightings/hour=*"))
+    for folder in later_hours:
+        (folder / "made-up.parquet").write_text("not Parquet")
+    inbox.deliver(raw_post(0, DAY, created=0), raw_post(5, DAY, created=1))
+    counts = activity.count_community_posts(inbox.source(), members, str(target))
+    assert [row[2:] for row in rows_of(counts)] == [(2, 1), (1, 1), (1, 1)] and len(later_hours) == 2
+
+
 def test_trends_report_late_posts_and_are_not_misled_by_future_dates(spark, tmp_path, caplog):
     caplog.set_level("INFO", activity.__name__)
     inbox, target = Inbox(spark, tmp_path), str(tmp_path / "trends")
@@ -175,11 +247,21 @@ def test_small_changes_rework_communities_to_what_a_fresh_clustering_gives(spark
         stale = [fetch(-number, unchanged, [other]), fetch(10 + number, unchanged, None)]
         inbox.deliver(*(fetch(number, *entry) for entry in changes.items()), *stale)
         follows = [(fan, author) for author, fans in lists.items() for fan in fans if fan != author]
-        seen.append(rows_of(graph.maintain_communities(inbox.source(), target, small_batch_share=0.5)))
+        seen.append(rows_of(graph.maintain_communities(inbox.source(), target)))
         assert seen[-1] == brute_force.communities(follows)
     assert seen[0] != seen[1]
 
 
+def test_one_changed_list_writes_only_what_it_affects(spark, tmp_path):
+    inbox, target = Inbox(spark, tmp_path, schemas.FOLLOWER_LISTS), str(tmp_path / "communities")
+    inbox.deliver(*(fetch(0, author, [author + 1, author + 2]) for author in range(10, 500, 10)))
+    inbox.deliver(fetch(1, 10, [11, 13]))
+    graph.maintain_communities(inbox.source(), target)
+    written = {name: Table(spark, f"{target}/{name}") for name in ("lists", "edges", "strong_links", "members")}
+    assert [table.parts["upkeep.1"].n_rows for table in written.values()] == [1, 2, 2, 2]
+    assert rows_of(graph.read_members(spark, f"{target}/members"))[:4] == [(10, 10), (11, 10), (13, 10), (20, 20)]
+
+
 @pytest.fixture
 def saved_model(spark, tmp_path):
     texts = [(number, tokens) for number, (_, tokens) in enumerate(planted_texts(1, 60))]
