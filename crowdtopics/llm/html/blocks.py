@@ -22,6 +22,8 @@ _MARKUP = re.compile(
     r"|[!?/][^>]*+>?)",
     re.DOTALL | re.IGNORECASE,
 )
+# Eight digits already lie beyond Unicode, and Python refuses to read thousands.
+_NUMBERED_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True, eq=False)
@@ -93,7 +95,7 @@ class _Page:
 
     def add_text(self, text: str) -> None:
         if not self._open[-1].invisible:
-            self._parts.append(text := unescape(text))
+            self._parts.append(text := unescape(_NUMBERED_REFERENCE.sub(r"&#\1", text) if "&#" in text else text))
             self._after_break &= text.isspace()
             if self._open[-1].in_link:
                 self._n_link_chars += len(text.strip())

@@ -7,6 +7,7 @@ an article, and drops a long line inside a list of links.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import compress
 
@@ -22,8 +23,7 @@ from crowdtopics.llm.html.blocks import Block, text_blocks
 from crowdtopics.llm.html.classifier import BlockClassifier, markup_evidence, shape_of
 from crowdtopics.llm.html.min_cut import source_side
 
-# Capacities are whole hundredths of the log odds.
-_SCALE = 100
+# Capacities are whole numbers. One unit of log odds is worth 100 for a block of 100 characters.
 _NEXT_BLOCK, _NEXT_SIBLING = 120, 60
 _LABELLED_BLOCK = pa.schema({"shape": pa.list_(pa.float64()), "is_content": pa.bool_()})
 
@@ -70,10 +70,15 @@ def extract_main_text(pages: DataFrame, classifier: BlockClassifier = BlockClass
 def main_text(html: str, classifier: BlockClassifier = BlockClassifier()) -> str:
     """The content of one page."""
     blocks = text_blocks(html)
-    preferences = [round(_SCALE * log_odds) for log_odds in classifier.log_odds(blocks)]
+    preferences = [round(_stake(block) * log_odds) for block, log_odds in zip(blocks, classifier.log_odds(blocks))]
     return "\n\n".join(block.text for block in compress(blocks, source_side(preferences, _ties(blocks))))
 
 
+def _stake(block: Block) -> float:
+    """Mislabelling a long block costs more, so short ones are the first to follow their neighbours."""
+    return 10 * math.sqrt(len(block.text))
+
+
 def _ties(blocks: Sequence[Block]) -> Iterator[tuple[int, int, int]]:
     """Neighbours are tied the more weakly the further apart they are in the tree, where siblings are two apart.
 
