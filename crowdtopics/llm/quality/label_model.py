@@ -12,8 +12,8 @@ from dataclasses import dataclass
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
-# Every estimate starts from this many imagined cases at this rate, which steadies rules that seldom vote.
-_PRIOR_RATE = 0.8
+# Every estimate starts from some imagined cases at these rates, so a rule that seldom votes is still believed.
+_PRIOR_GOOD_SHARE, _PRIOR_ACCURACY = 0.8, 0.95
 _PRIOR_CASES = 10
 # A rule is at worst ignored, never inverted, and none can overrule all others. The same bounds on the
 # share of good texts mean that a corpus without junk is not split in two.
@@ -41,7 +41,7 @@ class LabelModel:
 
 def fit_label_model(patterns: Mapping[Sequence[int], int], n_rules: int) -> LabelModel:
     """Expectation-maximisation, until it settles, on the number of texts with each pattern of votes."""
-    model = LabelModel(_PRIOR_RATE, (_PRIOR_RATE,) * n_rules)
+    model = LabelModel(_PRIOR_GOOD_SHARE, (_PRIOR_ACCURACY,) * n_rules)
     counted = sorted(patterns.items())
     while True:
         improved = _improve(model, counted)
@@ -60,11 +60,12 @@ def _improve(model: LabelModel, counted: list[tuple[Sequence[int], int]]) -> Lab
             if vote != ABSTAIN:
                 n_right[rule] += n_texts * (good if vote == GOOD else 1 - good)
                 n_votes[rule] += n_texts
-    return LabelModel(_rate(n_good, sum(n_texts for _, n_texts in counted)), tuple(map(_rate, n_right, n_votes)))
+    accuracies = (_rate(*counts, _PRIOR_ACCURACY) for counts in zip(n_right, n_votes))
+    return LabelModel(_rate(n_good, sum(n_texts for _, n_texts in counted), _PRIOR_GOOD_SHARE), tuple(accuracies))
 
 
-def _rate(n_hits: float, n_cases: int) -> float:
-    return min(max((n_hits + _PRIOR_RATE * _PRIOR_CASES) / (n_cases + _PRIOR_CASES), _LOWEST), _HIGHEST)
+def _rate(n_hits: float, n_cases: int, prior: float) -> float:
+    return min(max((n_hits + prior * _PRIOR_CASES) / (n_cases + _PRIOR_CASES), _LOWEST), _HIGHEST)
 
 
 def _log_odds(probability: float) -> float:
