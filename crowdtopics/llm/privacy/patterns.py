@@ -44,6 +44,7 @@ _BASE_FORMS = (
     ("card", "", regex.compile(r"[0-9](?:[ -]?[0-9])++"), _is_card),
     ("phone", "+", regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda value: 9 <= len(_digits(value)) <= 15),
 )
+_DISGUISED_EMAIL = regex.compile(r"(?i)[\w.%+-]++ ?(@|[\[({]at[\])}]) ?[\w-]++(( ?[\[({]dot[\])}] ?|\.)[\w-]++)++")
 _DIGIT_OR_AT = regex.compile(r"[0-9@]")
 
 
@@ -64,7 +65,7 @@ def is_plausible(kind: str, value: str) -> bool:
     """What the tagger cannot work out, such as a check digit or a count. The forms are wider than the patterns'."""
     match kind:
         case "email":
-            return bool(regex.fullmatch(r"[\w.%+-]++ ?(@|[\[({]at[\])}]) ?[\w-]++ ?(\.|[\[({]dot).*\w", value, regex.I))
+            return bool(_DISGUISED_EMAIL.fullmatch(value))
         case "ip":
             return _is_address(value)
         case "card":
