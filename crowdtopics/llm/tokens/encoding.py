@@ -7,8 +7,8 @@ and ``numpy.frombuffer(ids, "<u4")`` reads without a copy.
 from __future__ import annotations
 
 import os
+import string
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from crowdtopics.llm.arrays import MEGABYTE, binary_array, bounded_batches, bytes_and_offsets, offsets_of
+from crowdtopics.llm.arrays import MEGABYTE, binary_array, bytes_and_offsets, list_array, offsets_of
 from crowdtopics.llm.sharing import share
 
 ID_TYPE = np.dtype("<u4")
@@ -28,9 +28,10 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 BATCH_BYTES = 16 * MEGABYTE
 
 _MAX_REMEMBERED_BYTES = 48 * MEGABYTE
-# The library needs some hundred bytes per token, so it is handed little at a time.
-_LIBRARY_CALL_BYTES = 16 * 1024
-_PROBE = " Tea's  ready,\n\nsaid\tÉmile:\r\n12.5 %\x0b東京\x0c(x) "
+_WORDS_PER_LINE = 64
+_IS_MARK = np.isin(np.arange(256), list(b".,"))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_PROBE = " Tea's  ready,\n\nsaid\tÉmile. it's. A, b:\r\n12.5 %\x0b東京\x0c(x) "
 
 
 class TextEncoder:
@@ -68,26 +69,26 @@ class TextEncoder:
         """Whether the tokenizer cuts a text into the same pieces as its words, taken one at a time."""
         normalizer, cutter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        if cutter is None or any(token.split() != [token] for token in added):
+        if cutter is None or _split_words(pa.array(added, pa.string()))[0].to_pylist() != added:
             return False
 
         def pieces(text: str) -> list[str]:
-            return [piece for piece, _ in cutter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
+            normalised = normalizer.normalize_str(text) if normalizer else text
+            return [piece for piece, _ in cutter.pre_tokenize_str(normalised)]
 
-        return pieces(_PROBE) == [piece for word in _PROBE.split() for piece in pieces(word)]
+        words, _ = _split_words(pa.array([_PROBE]))
+        return pieces(_PROBE) == [piece for word in words.to_pylist() for piece in pieces(word)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets at which each text's ids start and the last end."""
-        texts = texts.cast(pa.string())
         if self.works_word_by_word:
-            words = pc.ascii_split_whitespace(texts)
-            n_words = pc.list_value_length(words).to_numpy()
-            entries = np.insert(self._remember(words.flatten()), np.cumsum(n_words), 0)
+            words, bounds = _split_words(texts)
+            entries = np.insert(self._remember(words), bounds[1:], 0)
             data, offsets = bytes_and_offsets(self._word_ids.take(entries))
-            offsets = offsets[offsets_of(n_words + 1)]
-        else:
-            data, offsets = bytes_and_offsets(pc.binary_join_element_wise(self._call(texts), self._word_ids[0], b""))
-        return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
+            return data.view(ID_TYPE), offsets[bounds + np.arange(len(bounds))] // ID_TYPE.itemsize
+        encodings = (self._tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False) for text in texts)
+        ids = [np.array([*encoding.ids, self._end_id], ID_TYPE) for (encoding,) in encodings]
+        return np.concatenate([np.empty(0, ID_TYPE), *ids]), offsets_of(np.fromiter(map(len, ids), np.int64))
 
     def _remember(self, words: pa.Array) -> np.ndarray:
         """Encode the words that are new, and return each word's place among those remembered."""
@@ -97,19 +98,34 @@ class TextEncoder:
             self._words, self._word_ids = self._words[:n_kept], self._word_ids[:n_kept]
         n_known = len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._word_ids = pa.concat_arrays([self._word_ids, self._call(numbered.dictionary[n_known:])])
-        self._words = numbered.dictionary
+        new_ids = self._encode_words(numbered.dictionary[n_known:])
+        self._words, self._word_ids = numbered.dictionary, pa.concat_arrays([self._word_ids, new_ids])
         return numbered.indices[n_known:].to_numpy()
 
-    def _call(self, texts: pa.Array) -> pa.Array:
-        """The library's ids for each text, as one binary value."""
-        parts = [pa.array([], pa.binary())]
-        for batch in bounded_batches([pa.record_batch({"text": texts})], _LIBRARY_CALL_BYTES):
-            encodings = self._tokenizer.encode_batch_fast(batch["text"].to_pylist(), add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            offsets = offsets_of(np.fromiter(map(len, ids), np.int64)) * ID_TYPE.itemsize
-            parts.append(binary_array(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets))
-        return pa.concat_arrays(parts)
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as one binary value. The library is twice as fast on lines as on single words."""
+        word_starts = offsets_of(pc.utf8_length(words).to_numpy() + 1)
+        firsts = np.arange(0, len(words), _WORDS_PER_LINE)
+        lines = pc.binary_join(list_array(words, np.diff(firsts, append=len(words))), " ")
+        ids, id_starts = [np.empty(0, ID_TYPE)], [np.empty(0, np.int64)]
+        for line, line_start in zip(lines.to_pylist(), word_starts[firsts]):
+            encoding = self._tokenizer.encode(line, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, ID_TYPE))
+            id_starts.append(line_start + np.array([start for start, _ in encoding.offsets], np.int64))
+        offsets = np.searchsorted(np.concatenate(id_starts), word_starts)
+        return binary_array(np.concatenate(ids), offsets * ID_TYPE.itemsize)
+
+
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words, and the bounds of each text's. A full stop or comma that ends a word after a letter is its own."""
+    lists = pc.ascii_split_whitespace(texts)
+    data, offsets = bytes_and_offsets(lists.flatten())
+    longer = np.flatnonzero(np.diff(offsets) > 1)
+    marked = longer[_IS_MARK[data[offsets[longer + 1] - 1]]]
+    marked = marked[_IS_LETTER[data[offsets[marked + 1] - 2]]]
+    words = binary_array(data, np.insert(offsets, marked + 1, offsets[marked + 1] - 1)).view(pa.string())
+    bounds = offsets_of(pc.list_value_length(lists).to_numpy())
+    return words, bounds + np.searchsorted(marked, bounds)
 
 
 def share_encoder(spark: SparkSession, tokenizer_file: str | None, end_id: int) -> Broadcast[TextEncoder]:
