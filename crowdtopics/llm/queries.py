@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from crowdtopics.llm.corpus import read_corpus_table
 from crowdtopics.llm.decontamination import find_contamination
 from crowdtopics.llm.dedup.groups import near_duplicate_groups
-from crowdtopics.llm.html.extraction import extract_main_text, fit_block_classifier
 from crowdtopics.llm.lm.model import score_documents, train_language_model
 from crowdtopics.llm.privacy.detection import find_personal_data, train_tagger
 from crowdtopics.llm.privacy.examples import planted_examples
 from crowdtopics.llm.quality.rules import assess_quality
 from crowdtopics.llm.tokens.packing import pack_documents
 from crowdtopics.llm.tokens.store import read_token_store, write_token_store
+from crowdtopics.llm.webpages.extraction import extract_main_text, fit_block_classifier
 from crowdtopics.sources.scratch import scratch_path
 
 

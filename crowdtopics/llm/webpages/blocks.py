@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
-from crowdtopics.llm.html.markup import BLOCK_TAGS, IMPLIED_ENDS, RAW_TEXT_TAGS, VOID_TAGS, Hint, hint_of
+from crowdtopics.llm.webpages.markup import BLOCK_TAGS, IMPLIED_ENDS, RAW_TEXT_TAGS, VOID_TAGS, Hint, hint_of
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -35,14 +35,21 @@ class Furniture:
     wraps_page: bool = False
 
 
-class Element(NamedTuple):
-    """An open element. All but ``tag`` describe the innermost block element or are inherited from outside."""
+@dataclass(slots=True, eq=False)
+class Box:
+    """A block-level element, within the ``outer`` one."""
 
-    tag: str = ""
-    block_tag: str = ""
-    number: int = 0
-    parent: int = 0
+    outer: Box | None = None
     depth: int = 0
+    tag: str = ""
+    attributes: str = ""
+
+
+class Element(NamedTuple):
+    """An open element, its innermost box, and what it inherits from those around it."""
+
+    tag: str
+    box: Box
     in_link: bool = False
     in_main: bool = False
     in_article: bool = False
@@ -58,6 +65,11 @@ class Block(NamedTuple):
     distance: int
     element: Element
 
+    @property
+    def box(self) -> Box:
+        """The element that the text stands in."""
+        return self.element.box
+
     @property
     def in_furniture(self) -> bool:
         """Whether the markup says that this is not the page's own text."""
@@ -85,9 +97,8 @@ def text_blocks(html: str) -> list[Block]:
 class _Page:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._open = [Element()]
+        self._open = [Element("", Box())]
         self._n_open: Counter[str] = Counter()
-        self._n_elements = 0
         self._parts: list[str] = []
         self._n_link_chars = 0
         self._after_break = False
@@ -110,7 +121,7 @@ class _Page:
         is_block = tag in BLOCK_TAGS
         if is_block:
             self.end_block()
-            while (block_tag := self._open[-1].block_tag) == "p" or block_tag in IMPLIED_ENDS.get(tag, ()):
+            while (block_tag := self._open[-1].box.tag) == "p" or block_tag in IMPLIED_ENDS.get(tag, ()):
                 self.close(block_tag)
         if tag not in VOID_TAGS and (is_block or tag == "a" or not attributes.endswith("/")):
             self._open.append(self._inside(self._open[-1], tag, is_block, attributes))
@@ -124,22 +135,21 @@ class _Page:
                 self.end_block()
             closed = self._open.pop().tag
             self._n_open[closed] -= 1
-        self._least_depth = min(self._least_depth, self._open[-1].depth)
+        self._least_depth = min(self._least_depth, self._open[-1].box.depth)
 
     def end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
             element = self._open[-1]
-            distance = self._last_depth + element.depth - 2 * self._least_depth
+            distance = self._last_depth + element.box.depth - 2 * self._least_depth
             self.blocks.append(Block(text, min(self._n_link_chars / len(text), 1.0), distance, element))
-            self._last_depth = self._least_depth = element.depth
+            self._last_depth = self._least_depth = element.box.depth
         self._parts, self._n_link_chars = [], 0
 
     def _inside(self, outer: Element, tag: str, is_block: bool, attributes: str) -> Element:
-        _, block_tag, number, parent, depth, in_link, in_main, in_article, invisible, furniture = outer
+        _, box, in_link, in_main, in_article, invisible, furniture = outer
         hint = hint_of(tag, attributes)
         if is_block:
-            self._n_elements += 1
-            block_tag, number, parent, depth = tag, self._n_elements, number, depth + 1
+            box = Box(box, box.depth + 1, tag, attributes)
         if hint is Hint.MAIN:
             in_main = True
         elif hint is Hint.ARTICLE:
@@ -157,4 +167,4 @@ class _Page:
             while around and not around.is_certain and not around.wraps_page:
                 around.wraps_page, around = True, around.outer
         in_link |= tag == "a" and "href" in attributes.lower()
-        return Element(tag, block_tag, number, parent, depth, in_link, in_main, in_article, invisible, furniture)
+        return Element(tag, box, in_link, in_main, in_article, invisible, furniture)

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from crowdtopics.llm.html.blocks import Block
-from crowdtopics.llm.html.markup import HEADINGS
+from crowdtopics.llm.webpages.blocks import Block
+from crowdtopics.llm.webpages.containers import in_fullest_container, in_named_container
+from crowdtopics.llm.webpages.markup import HEADINGS
 
 # The weights without any training, in the order of ``shape_of``. Training is pulled towards them, so that
 # pages from a few sites cannot teach that what they happen to lack is boilerplate.
@@ -31,37 +32,35 @@ _NEWTON_STEPS = 25
 
 # Shape counts for at most this much, so that clear markup decides where there is any.
 _SHAPE_LIMIT = 3.0
-_IN_FURNITURE, _IN_CONTAINER, _OUTSIDE_CONTAINER = -20.0, 4.0, -4.0
+_IN_FURNITURE = -20.0
+# For a block inside the container, and against one outside it.
+_NAMED_CONTAINER, _FULLEST_CONTAINER = 4.0, 3.2
 _LINKS_IN_CONTAINER = -6.0
 
 
 def shape_of(block: Block) -> tuple[float, ...]:
     """The features of a block that do not depend on the elements around it."""
-    text, tag = block.text, block.element.block_tag
+    text, tag = block.text, block.box.tag
     is_paragraph = tag in ("p", "blockquote", "pre")
     return 1.0, math.log(len(text)), block.link_share, text[-1] in ".!?。", is_paragraph, tag in HEADINGS, "©" in text
 
 
 def markup_evidence(blocks: Sequence[Block]) -> list[float]:
-    """Log odds from the markup alone. A page's container is its articles, or else its main area, or nothing."""
-    furniture = [block.in_furniture for block in blocks]
-    lengths = [0 if excluded else len(block.text) for block, excluded in zip(blocks, furniture)]
-    for inside in ([block.element.in_article for block in blocks], [block.element.in_main for block in blocks]):
-        # A container with little of the page's text is a teaser.
-        if 4 * math.sumprod(inside, lengths) > sum(lengths):
-            placed = [
-                _IN_CONTAINER + _LINKS_IN_CONTAINER * block.link_share**2 if within else _outside(block)
-                for block, within in zip(blocks, inside)
-            ]
-            break
-    else:
-        placed = [0.0] * len(blocks)
-    return [_IN_FURNITURE if excluded else evidence for excluded, evidence in zip(furniture, placed)]
-
-
-def _outside(block: Block) -> float:
-    """A page's heading often stands just before its container."""
-    return _IN_CONTAINER if block.element.block_tag == "h1" and not block.link_share else _OUTSIDE_CONTAINER
+    """Log odds from where each block stands: in furniture, in the article's container, or outside it."""
+    named = in_named_container(blocks)
+    strength = _NAMED_CONTAINER if named else _FULLEST_CONTAINER
+    inside = named or in_fullest_container(blocks)
+    # The page's heading often stands just before the container. An earlier one is the site's name.
+    headings = [number for number, block in enumerate(blocks) if block.box.tag == "h1" and not block.in_furniture]
+    if headings and not any(inside[number] for number in headings):
+        inside[headings[-1]] = True
+
+    def evidence(block: Block, within: bool) -> float:
+        if block.in_furniture:
+            return _IN_FURNITURE
+        return strength + _LINKS_IN_CONTAINER * block.link_share**2 if within else -strength
+
+    return list(map(evidence, blocks, inside))
 
 
 @dataclass(frozen=True)
@@ -72,13 +71,14 @@ class BlockClassifier:
 
     @classmethod
     def fit(cls, shapes: np.ndarray, is_content: np.ndarray) -> BlockClassifier:
-        """Logistic regression by Newton's method, with the curvature replaced by its bound so that it cannot overshoot."""
+        """Logistic regression by Newton's method. A bound stands in for the curvature, so no step overshoots."""
         prior = weights = np.array(cls().weights)
         n_blocks = max(len(shapes), 1)
         curvature = shapes.T @ shapes / (4 * n_blocks) + _PRIOR_STRENGTH * np.eye(len(prior))
         for _ in range(_NEWTON_STEPS):
             errors = 1 / (1 + np.exp(-shapes @ weights)) - is_content
-            weights = weights - np.linalg.solve(curvature, errors @ shapes / n_blocks + _PRIOR_STRENGTH * (weights - prior))
+            slope = errors @ shapes / n_blocks + _PRIOR_STRENGTH * (weights - prior)
+            weights = weights - np.linalg.solve(curvature, slope)
         return cls(tuple(weights.tolist()))
 
     def log_odds(self, blocks: Sequence[Block]) -> list[float]:

@@ -19,9 +19,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from crowdtopics.llm.arrays import record_batches
 from crowdtopics.llm.corpus import bounded_sample, whole_text
-from crowdtopics.llm.html.blocks import Block, text_blocks
-from crowdtopics.llm.html.classifier import BlockClassifier, markup_evidence, shape_of
-from crowdtopics.llm.html.min_cut import source_side
+from crowdtopics.llm.webpages.blocks import Block, Box, text_blocks
+from crowdtopics.llm.webpages.classifier import BlockClassifier, markup_evidence, shape_of
+from crowdtopics.llm.webpages.containers import in_named_container
+from crowdtopics.llm.webpages.min_cut import source_side
 
 # Capacities are whole numbers. One unit of log odds is worth 100 for a block of 100 characters.
 _NEXT_BLOCK, _NEXT_SIBLING = 120, 60
@@ -29,16 +30,16 @@ _LABELLED_BLOCK = pa.schema({"shape": pa.list_(pa.float64()), "is_content": pa.b
 
 
 def fit_block_classifier(pages: DataFrame, max_pages: int = 1000, max_blocks: int = 50_000) -> BlockClassifier:
-    """Learn the shape of content from at most ``max_blocks`` blocks of ``max_pages`` pages, as their markup labels them.
+    """Learn the shape of content from at most ``max_blocks`` blocks of ``max_pages`` pages.
 
-    Without such blocks, the classifier keeps its prior weights.
+    Pages that name their article label their own blocks. Without any, the classifier keeps its prior weights.
     """
 
     def labelled_blocks(html: str) -> Iterator[tuple[list[float], bool]]:
         blocks = text_blocks(html)
-        evidence = markup_evidence(blocks)
-        if any(value > 0 for value in evidence):
-            yield from ((list(map(float, shape_of(block))), value > 0) for block, value in zip(blocks, evidence))
+        if in_named_container(blocks):
+            for block, evidence in zip(blocks, markup_evidence(blocks)):
+                yield list(map(float, shape_of(block))), evidence > 0
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for html in batch["html"] for row in labelled_blocks(html.as_py()))
@@ -84,12 +85,12 @@ def _ties(blocks: Sequence[Block]) -> Iterator[tuple[int, int, int]]:
 
     Furniture is tied to nothing: an advert within an article says nothing about the lines around it.
     """
-    last_child: dict[int, int] = {}
+    last_child: dict[Box | None, int] = {}
     for number, block in enumerate(blocks):
         if block.in_furniture:
             continue
         if number and not blocks[number - 1].in_furniture:
             yield number - 1, number, _NEXT_BLOCK // max(block.distance - 1, 1)
-        if (sibling := last_child.get(block.element.parent)) is not None:
+        if (sibling := last_child.get(block.box.outer)) is not None:
             yield sibling, number, _NEXT_SIBLING
-        last_child[block.element.parent] = number
+        last_child[block.box.outer] = number

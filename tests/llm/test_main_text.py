@@ -10,10 +10,10 @@ from hypothesis import strategies as st
 
 from crowdtopics.llm import queries
 from crowdtopics.llm.corpus import read_corpus_table
-from crowdtopics.llm.html.blocks import text_blocks
-from crowdtopics.llm.html.classifier import BlockClassifier
-from crowdtopics.llm.html.extraction import extract_main_text, fit_block_classifier, main_text
-from crowdtopics.llm.html.min_cut import source_side
+from crowdtopics.llm.webpages.blocks import text_blocks
+from crowdtopics.llm.webpages.classifier import BlockClassifier
+from crowdtopics.llm.webpages.extraction import extract_main_text, fit_block_classifier, main_text
+from crowdtopics.llm.webpages.min_cut import source_side
 from tests.builders import frame
 from tests.helpers import rows_of
 from tests.llm.corpora import in_order, prose, with_clashing_columns
@@ -30,8 +30,12 @@ LAYOUTS = {
     "interrupted": "<article>"
     + STORY.replace("<h2>", f'<div class="ad"><p>{OTHER}</div><form><p>{OTHER}</form><p hidden>{OTHER}<h2>')
     + f'<section class="comments"><p>{OTHER}</section>{MENU}</article>',
-    "wrapped in a form": f'<form><div class="sidebar-layout">{MENU}{STORY}<div class="widget"><p>{OTHER}</div></div></form>',
-    "unnamed": f"<div>{MENU}</div><div><div>{STORY}</div></div><div><div>© 2024 Example. All rights reserved.</div></div>",
+    "wrapped in a form": f'<form><div class="sidebar-layout">{MENU}{STORY}<div class="widget"><p>{OTHER}</div></form>',
+    "unnamed": f"<div>{MENU}</div><div><div>{STORY}</div></div><div><div>© 2024. All rights reserved.</div></div>",
+    "unnamed with comments": f'<div class="a1"><h1>Site</h1></div><div class="a2"><p>{OTHER}</div>'
+    f'<div class="a3">{STORY}</div><div class="a4">' + f"<div><b>Reader</b><p>{OTHER}</div>" * 6,
+    "sections": f"<div>{OTHER}</div><div><section>{STORY.replace('<h2>', '</section><section><h2>')}</section></div>",
+    "line breaks": f"<div>{MENU}</div><h1>Title</h1><div>{FIRST}<br><br>Yes<h2>More</h2>{SECOND}</div><div>{OTHER}",
     "table": f'<table><tr><td>{MENU}<td>{STORY}<tr><td><a href="/">Home</a> | <a href="/about">About</a></table>',
 }
 
@@ -69,7 +73,7 @@ def test_blocks_of_untidy_markup(page, texts):
     assert [block.text for block in text_blocks(page)] == texts
 
 
-@given(st.lists(st.sampled_from(["<", ">", "</", "<p", "<li>", "<a ", "=", '"', "<!--", "<script", "&#", "9" * 5000, "x"])))
+@given(st.lists(st.sampled_from([*'<>="x', "</", "<p", "<li>", "<h1>", "<a ", "<!--", "<script", "&#", "9" * 5000])))
 @settings(deadline=None)
 def test_no_markup_makes_extraction_fail(pieces):
     assert isinstance(main_text("".join(pieces)), str)
@@ -87,9 +91,10 @@ def test_article_is_found_in_layouts_that_training_never_saw(fitted, layout):
 
 
 def test_neighbours_overrule_the_classifier():
-    blocks = text_blocks(LAYOUTS["unnamed"])
+    page = LAYOUTS["unnamed"].replace("Yes", '<a href="/">Yes</a>')
+    blocks = text_blocks(page)
     alone = [block.text for block, log_odds in zip(blocks, BlockClassifier().log_odds(blocks)) if log_odds > 0]
-    assert "Yes" not in alone and "\nYes\n" in main_text(LAYOUTS["unnamed"])
+    assert "Yes" not in alone and main_text(page) == STORY_TEXT
 
 
 ODD_PAGES = [
