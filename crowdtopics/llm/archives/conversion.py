@@ -77,24 +77,26 @@ def convert_arc_folder(
         plans = (plan.as_py() for batch in batches for plan in batch.to_struct_array())
         yield from record_batches((_convert(source_uri, folder, compression_level, **plan) for plan in plans), _WRITTEN)
 
-    def path_of(uri: Column) -> Column:
-        return F.regexp_replace(uri, "^[^:]*:(//[^/]*)?", "")
-
-    depth = F.size(F.split(path_of(F.lit(source_uri)), "/"))
-    inside = F.split(path_of(F.col("file")), "/", depth + 1)
     with scratch_scope(spark):
-        listing = stage(list_archives(spark, source, "arc").select(F.element_at(inside, -1).alias("source")), "files")
+        listing = stage(list_archives(spark, source, "arc").select(_below(source_uri).alias("source")), "files")
         captures = task_files.deal_files(listing).mapInArrow(list_captures, from_arrow_schema(_CAPTURE))
         captures, found = stage_measured(captures, "captures", n_problems=F.count("problem"))
         captures.where("problem IS NOT NULL").select("source", "offset", "problem").write.parquet(f"{target}/problems")
         plans = listing.join(_revisits(captures, F.col("date") if precedence is None else precedence), "source", "left")
-        task_files.deal_files(plans).mapInArrow(write_files, from_arrow_schema(_WRITTEN)).write.parquet(f"{target}/files")
+        finished = task_files.deal_files(plans).mapInArrow(write_files, from_arrow_schema(_WRITTEN))
+        finished.write.parquet(f"{target}/files")
     if found["n_problems"]:
         _log.warning("%d damaged stretches are listed in %s/problems", found["n_problems"], target)
     written = spark.read.parquet(f"{target}/files").withColumn("name", F.concat(F.lit(f"{folder}/"), "name"))
     return Conversion(written.withColumnRenamed("name", "file"), spark.read.parquet(f"{target}/problems"))
 
 
+def _below(folder_uri: str) -> Column:
+    """The part of the address ``file`` after a folder. It goes by depth, as the two may be spelled differently."""
+    folder, file = (F.regexp_replace(uri, "^[^:]*:(//[^/]*)?", "") for uri in (F.lit(folder_uri), F.col("file")))
+    return F.element_at(F.split(file, "/", F.size(F.split(folder, "/")) + 1), -1)
+
+
 def _revisits(captures: DataFrame, precedence: Column) -> DataFrame:
     """Per source file, whose size bounds the list, the offsets of its revisits and what each refers to."""
     responses = captures.where("payload_hash IS NOT NULL")
@@ -114,14 +116,16 @@ def _captures(source_uri: str, source: str) -> Iterator[tuple]:
                 yield source, record.offset, "shorter than declared", None, record.url, None, None, None
             elif _record_type(record) == "response":
                 headers, payload = split_http(record.block)
-                # Files with equal SHA-1 digests exist, so payloads are told apart by a stronger hash.
                 described = _record_id(source, record), _target(record), _timestamp(record.date)
-                yield source, record.offset, None, *described, headers.decode("latin-1"), hashlib.sha256(payload).digest()
+                # Files with equal SHA-1 digests exist, so payloads are told apart by a stronger hash.
+                payload_hash = hashlib.sha256(payload).digest()
+                yield source, record.offset, None, *described, headers.decode("latin-1"), payload_hash
 
 
 def _convert(source_uri: str, folder: str, level: int, source: str, revisits: list[dict[str, Any]] | None) -> tuple:
     originals = {revisit["offset"]: revisit["original"] for revisit in revisits or []}
-    name = task_files.attempt_name(re.sub(r"\W+", "-", re.sub(r"^.*/|\.arc(\.gz)?$", "", source), flags=re.A), "warc.gz")
+    stem = re.sub(r"^.*/|\.arc(\.gz)?$", "", source)
+    name = task_files.attempt_name(re.sub("[^A-Za-z0-9_]+", "-", stem), "warc.gz")
     n_records, info_id = 0, None
     with open_archive(f"{source_uri}/{source}") as stream, task_files.create(f"{folder}/{name}") as sink:
         for record in read_arc(stream):

@@ -116,9 +116,8 @@ def _sample_pieces(labelled: DataFrame, max_pieces: int) -> list[dict]:
     cut = F.regexp_extract_all(whole_text(), F.lit(f"(?s).{{1,{EXAMPLE_CHARS}}}"), 0)
     numbered = labelled.select("spans", F.posexplode(cut).alias("number", "text"))
     first = F.col("number") * EXAMPLE_CHARS
-    near = F.filter(
-        "spans", lambda span: span["kind"].isin(*KINDS) & (span["end"] > first) & (span["start"] < first + EXAMPLE_CHARS)
-    )
+    known = F.filter("spans", lambda span: span["kind"].isin(*KINDS))
+    near = F.filter(known, lambda span: (span["end"] > first) & (span["start"] < first + EXAMPLE_CHARS))
     with scratch_scope(labelled.sparkSession):
         pieces = numbered.select("text", first.alias("first"), F.coalesce(near, F.array()).alias("spans"))
         return bounded_sample(stage(pieces, "examples"), "text", max_pieces).toArrow().to_pylist()

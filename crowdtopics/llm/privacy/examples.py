@@ -59,7 +59,8 @@ def planted_examples(documents: DataFrame, max_documents: int = 1000, per_docume
                 random, words = Random(str(doc_id)), harmless_words(text.as_py())
                 yield from record_batches((made_up_example(words, random) for _ in range(per_document)), _EXAMPLE)
 
-    return bounded_sample(id_and_text(documents), "doc_id", max_documents).mapInArrow(plant, from_arrow_schema(_EXAMPLE))
+    sample = bounded_sample(id_and_text(documents), "doc_id", max_documents)
+    return sample.mapInArrow(plant, from_arrow_schema(_EXAMPLE))
 
 
 def harmless_words(text: str) -> list[str]:
@@ -95,7 +96,8 @@ def _made_up_value(kind: str | None, words: Sequence[str], random: Random) -> st
         key = random.choices(random.choice(_KEY_ALPHABETS), k=random.choice((24, 32, 40, 48)))
         return random.choice(_KEY_PREFIXES) + "".join(key)
     if kind == "ip" and random.random() < 0.4:
-        return str(ipaddress.IPv6Address(random.getrandbits(48) << 80 | random.getrandbits(random.choice((16, 48, 80)))))
+        network, host = random.getrandbits(48), random.getrandbits(random.choice((16, 48, 80)))
+        return str(ipaddress.IPv6Address(network << 80 | host))
     value = re.sub(r"[#%~*]", fill, random.choice(_FORMS[kind]))
     if kind == "card":
         return next(value[:-1] + last for last in string.digits if passes_luhn(re.sub(r"\D", "", value[:-1]) + last))

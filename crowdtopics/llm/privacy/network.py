@@ -125,7 +125,7 @@ class Tagger:
             d_embedded[:, ~step] += d_inputs[1, :n_embedded]
             d_output, d_cell = d_inputs[:, n_embedded:-1], d_cell * retain
 
-        d_embedding = np.array([np.bincount(symbols.ravel(), row.ravel(), n_symbols) for row in d_embedded], gates.dtype)
+        d_embedding = np.array([np.bincount(symbols.ravel(), row.ravel(), n_symbols) for row in d_embedded])
         gradients = {"embedding": d_embedding, "gates": d_gates, "emission": d_emission, "transitions": d_transitions}
         return loss / symbols.shape[1], {name: gradient / symbols.shape[1] for name, gradient in gradients.items()}
 

@@ -82,7 +82,8 @@ def _with_repeated_windows(rows: DataFrame, words: Column) -> DataFrame:
 
 def _not_alone(ordered: Column, key: Callable[[Column], Column]) -> Column:
     """The elements of a sorted array that have the same key as the one before or after."""
-    return F.filter(
-        ordered,
-        lambda element, at: (key(element) == key(F.get(ordered, at - 1))) | (key(element) == key(F.get(ordered, at + 1))),
-    )
+
+    def has_twin(element: Column, at: Column) -> Column:
+        return (key(element) == key(F.get(ordered, at - 1))) | (key(element) == key(F.get(ordered, at + 1)))
+
+    return F.filter(ordered, has_twin)

@@ -48,7 +48,7 @@ windows AS (
 ),
 hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT CAST(item_id AS VARCHAR))) AS item_ids
-    FROM (SELECT doc_id, item_id, unnest(range(start, start + width)) AS place FROM windows JOIN passages USING (passage))
+    FROM (SELECT *, unnest(range(start, start + width)) AS place FROM windows JOIN passages USING (passage))
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,

@@ -8,6 +8,7 @@ import re
 import string
 from collections.abc import Iterable
 from functools import cache
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 from tests.builders import frame
 
 SHORT_WORDS = ["the", "of", "and", "to", "in", "a", "is", "it"]
-LONG_WORDS = [first + second + third for first in ("ber", "gal", "mon", "té") for second in "aeiou" for third in "klmnprst"]
+LONG_WORDS = list(map("".join, product(("ber", "gal", "mon", "té"), "aeiou", "klmnprst")))
 # Names that the operators use for their own columns.
 CLASHING = [
     *("columns", "row", "start", "length", "ids", "task", "rank", "origin", "kept", "component", "other", "number"),

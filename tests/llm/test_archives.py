@@ -47,7 +47,8 @@ def test_reading_goes_on_after_damage():
     good = record("http://a/", b"page")
     data = good + b"junk\nmore junk\n" + record("http://a/", b"x", date="19961399000000") + good + good[:-3]
     first, damage, second, cut = read_arc(io.BytesIO(data))
-    assert (first.block, damage.offset, second.block, cut.block, cut.truncated) == (b"page", len(good), b"page", b"pa", True)
+    assert (first.block, damage.offset, second.block) == (b"page", len(good), b"page")
+    assert (cut.block, cut.truncated) == (b"pa", True)
     broken_off = gzip.GzipFile(fileobj=io.BytesIO(gzip.compress(good) + gzip.compress(good)[:20]))
     assert list(map(type, read_arc(broken_off))) == [ArcRecord, Damage]
 
@@ -92,7 +93,8 @@ def test_conversion_keeps_every_record_and_each_payload_once(spark, tmp_path, cr
     by_url, by_id = {row.url: row for row in records}, {row.record_id: row for row in records}
     copy, first = by_url["http://a/late%20copy"], by_url["http://b/first"]
     assert len(by_id) == 9 and by_id[copy.other_fields["warc-warcinfo-id"]].record_type == "warcinfo"
-    assert (copy.refers_to, copy.payload_digest, copy.http_headers) == (first.record_id, first.payload_digest, HTTP.decode())
+    assert (copy.refers_to, copy.payload_digest) == (first.record_id, first.payload_digest)
+    assert copy.http_headers == HTTP.decode()
     assert copy.other_fields["warc-refers-to-date"] == "1996-11-04T14:21:03Z"
     assert copy.date.astimezone(UTC) == datetime(2001, 1, 1, tzinfo=UTC)
     assert by_url["http://a/empty"].payload_digest == EMPTY_SHA1

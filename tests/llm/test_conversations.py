@@ -10,7 +10,8 @@ from tests.llm.corpora import prose, with_clashing_columns
 
 
 def threaded(spark, rows):
-    return thread_messages(with_clashing_columns(frame(spark, "message_id int, sent_at int, role string, text string", rows)))
+    messages = frame(spark, "message_id int, sent_at int, role string, text string", rows)
+    return thread_messages(with_clashing_columns(messages))
 
 
 def quoted(text, mark="> "):

@@ -41,7 +41,9 @@ def textbook_log_likelihood(network, symbols):
 def test_backpropagation_gives_the_true_gradients(network):
     draw = np.random.default_rng(2)
     symbols, state = draw.integers(8, size=(7, 3)), draw.uniform(-1, 1, (3, 3))
-    assert_gradients_match_differences(network.weights, lambda: network.loss_and_gradients(symbols[:-1], symbols[1:], state))
+    assert_gradients_match_differences(
+        network.weights, lambda: network.loss_and_gradients(symbols[:-1], symbols[1:], state)
+    )
 
 
 def test_state_crosses_windows_and_never_documents(network, monkeypatch):

@@ -29,7 +29,8 @@ def shingles(text):
 
 def true_components(rows):
     sets = [(doc_id, found) for doc_id, text in rows if doc_id is not None and (found := shingles(text))]
-    links = [(a, b) for (a, ours), (b, theirs) in combinations(sets, 2) if 4 * len(ours & theirs) >= 3 * len(ours | theirs)]
+    pairs = combinations(sets, 2)
+    links = [(a, b) for (a, ours), (b, theirs) in pairs if 4 * len(ours & theirs) >= 3 * len(ours | theirs)]
     return dict(brute_force.components(links))
 
 
@@ -45,7 +46,7 @@ def random_sets(sizes, seed=1):
     return ShingleSets(np.random.default_rng(seed).integers(2**64, size=sum(sizes), dtype=np.uint64), offsets_of(sizes))
 
 
-@given(st.lists(st.lists(st.sampled_from(["a", "A", "é", "É", "\x00", "a" * 8, "b" * 17, " ", " ", "\x0b"])).map("".join)))
+@given(st.lists(st.lists(st.sampled_from([*"aAéÉ\x00  \x0b", "a" * 8, "b" * 17])).map("".join)))
 def test_hashed_sets_overlap_as_the_shingles_do(texts):
     sets = shingle_sets(pa.array(texts, pa.string()), 5)
     assert sets.sizes.tolist() == [len(shingles(text)) for text in texts]
@@ -80,11 +81,14 @@ def tangled_corpus():
     numbered = [f"w{number}" for number in range(400)]
     chain = [" ".join(numbered[start : start + 74]) for start in range(0, 300, 10)]
     with_boilerplate = [f"{prose(1, 60)} {prose(100 + number, 12 + number)}" for number in range(40)]
-    texts = [*chain, *with_boilerplate, *edited_copies(2, 150), *[prose(3).upper(), prose(3)] * 40, "a b", "A  b", "a b c"]
+    copies = [*edited_copies(2, 150), *[prose(3).upper(), prose(3)] * 40]
+    texts = [*chain, *with_boilerplate, *copies, "a b", "A  b", "a b c"]
     return list(zip(random.Random(4).sample(range(-500, 500), len(texts)), texts))
 
 
-@pytest.mark.parametrize("rows", [tangled_corpus(), [*ODD_ROWS, (0, prose(70)), (9, prose(7))], []], ids=["tangled", "odd", "none"])
+@pytest.mark.parametrize(
+    "rows", [tangled_corpus(), [*ODD_ROWS, (0, prose(70)), (9, prose(7))], []], ids=["tangled", "odd", "none"]
+)
 def test_groups_equal_brute_force(spark, rows):
     names = true_components(rows)
     expected = [(doc_id, len(shingles(text)), names.get(doc_id, doc_id)) for doc_id, text in rows]
@@ -99,7 +103,8 @@ def test_tiles_find_every_link_that_is_still_missing(spark, no_broadcast):
     schema = "doc_id bigint, text string, n_shingles bigint, component bigint, neighbourhood bigint"
     members = frame(spark, schema, [(doc_id, text, 106, known[doc_id], 0) for doc_id, text in rows])
     links = rows_of(link_within_neighbourhoods(members, Similarity(), block_shingles=1200))
-    assert dict(brute_force.components([*links, *known.items()])) == {doc_id: names.get(doc_id, doc_id) for doc_id in known}
+    joined = dict(brute_force.components([*links, *known.items()]))
+    assert joined == {doc_id: names.get(doc_id, doc_id) for doc_id in known}
 
 
 def test_one_whole_row_of_each_group_stays(spark):

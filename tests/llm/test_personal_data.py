@@ -49,7 +49,7 @@ def tagger(spark):
     return train_tagger(planted_examples(documents(spark, [*ODD_ROWS, *((n, prose(n)) for n in range(20, 400))])))
 
 
-@given(st.lists(st.sampled_from([*"a_@..+- (é0", "@b.c", "1.", "256", "0007.", "4111111111111111", "+1234"]), max_size=25))
+@given(st.lists(st.sampled_from([*"a_@..+- (é0", "@b.c", "1.", "256", "0007.", "4111111111111111", "+1234"])))
 def test_base_spans_are_those_of_the_plain_patterns(pieces):
     text = "".join(pieces)
     assert base_spans(text) == [

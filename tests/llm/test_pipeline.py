@@ -24,8 +24,10 @@ PLANTED = {
 
 
 def dataset(spark, folder, rows):
-    documents(spark, rows).withColumn("n_chars", F.length("text")).write.parquet(dataset_path(str(folder), "documents"))
-    frame(spark, "item_id bigint, text string", [(1, prose(999, 12))]).write.parquet(dataset_path(str(folder), "benchmark"))
+    texts = documents(spark, rows).withColumn("n_chars", F.length("text"))
+    items = frame(spark, "item_id bigint, text string", [(1, prose(999, 12))])
+    for name, table in {"documents": texts, "benchmark": items}.items():
+        table.write.parquet(dataset_path(str(folder), name))
     return str(folder)
 
 
@@ -38,7 +40,9 @@ def test_each_planted_case_is_caught_and_clean_documents_are_packed_whole(spark,
     assert packed == {doc_id: token_ids(text) for doc_id, text in survivors.items()}
 
 
-@pytest.mark.parametrize(("name", "n_left"), [("quality_rules", 7), ("near_duplicates", 13), ("decontamination", 15), ("personal_data", 15)])
+@pytest.mark.parametrize(
+    ("name", "n_left"), [("quality_rules", 7), ("near_duplicates", 13), ("decontamination", 15), ("personal_data", 15)]
+)
 def test_stage_takes_odd_rows_and_keeps_their_columns(spark, tmp_path, name, n_left):
     folder = dataset(spark, tmp_path, [*ODD_ROWS, (30, PLANTED[4])])
     docs = spark.read.parquet(dataset_path(folder, "documents"))

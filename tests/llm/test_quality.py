@@ -56,9 +56,10 @@ def test_accuracies_are_recovered_without_labels():
 def test_one_failed_rule_is_outvoted_and_several_are_not(spark):
     # Deliberately spoiled texts.
     spoiled = [prose(1).replace(" ", "$$$ "), prose(2).upper().replace(" ", "!! "), " | ".join(map(hex, range(80)))]
-    with_refrain = "\nOh my.\n".join(prose(seed, 30) for seed in range(8)).replace(".\n", ". ").replace(" Oh my. ", "\nOh.\n")
+    with_refrain = "\nOh.\n".join(prose(seed, 30).replace("\n", " ") for seed in range(8))
     rows = documents(spark, [*enumerate([*spoiled, with_refrain]), *((seed, prose(seed)) for seed in range(10, 40))])
-    verdicts = rows_of(assess_quality(rows).verdicts.where("array_contains(votes, -1)"), "doc_id", "base_failed", "kept")
+    doubted = assess_quality(rows).verdicts.where("array_contains(votes, -1)")
+    verdicts = rows_of(doubted, "doc_id", "base_failed", "kept")
     assert verdicts == [(0, False, False), (1, False, False), (2, False, False), (3, False, True)]
 
 
@@ -67,7 +68,8 @@ def test_clean_rows_stay_whole(spark, rows):
     given = documents(spark, rows)
     kept = drop_low_quality(given)
     assert kept.columns == given.columns
-    assert in_order(rows_of(kept, "doc_id", "text")) == in_order(row for row in rows if not brute_force(row[1] or "")[-1])
+    expected = [row for row in rows if not brute_force(row[1] or "")[-1]]
+    assert in_order(rows_of(kept, "doc_id", "text")) == in_order(expected)
 
 
 def test_verdicts_agree_with_labels_that_they_never_saw(spark, data_dir):

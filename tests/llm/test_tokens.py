@@ -78,7 +78,7 @@ def test_damage_is_found_and_spares_the_other_frames():
             FrameReader(pa.BufferReader(cut_short))
 
 
-@pytest.mark.parametrize(("rows", "end_id"), [(ODD_ROWS, 1), (ODD_ROWS[:6], 70_000), ([], 1)], ids=["odd", "wide", "none"])
+@pytest.mark.parametrize(("rows", "end_id"), [(ODD_ROWS, 1), (ODD_ROWS[:6], 70_000), ([], 1)])
 def test_store_is_an_exact_round_trip_in_id_order(spark, tmp_path, rows, end_id):
     path = str(tmp_path / "token store")
     write_token_store(documents(spark, rows), path, end_id=end_id, shard_tokens=300)
