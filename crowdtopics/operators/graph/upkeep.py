@@ -26,7 +26,8 @@ from crowdtopics.sources.scratch import stage
 
 _LINK = ("user_a", "user_b")
 _LINK_LOG = "user_a bigint, user_b bigint, change bigint"
-LOG_SCHEMAS = {"edges": _LINK_LOG, "strong_links": _LINK_LOG, "members": "userid bigint, community bigint, change bigint"}
+_MEMBER_LOG = "userid bigint, community bigint, change bigint"
+LOG_SCHEMAS = {"edges": _LINK_LOG, "strong_links": _LINK_LOG, "members": _MEMBER_LOG}
 
 
 class Logs(NamedTuple):
@@ -64,8 +65,8 @@ def newer_lists(stored_lists: DataFrame, arrived_lists: DataFrame) -> DataFrame:
 
 def edge_changes(lists: DataFrame) -> DataFrame:
     """The log of edges that turns each user's list ``before``, which may be null, into their ``followers``."""
-    before = F.coalesce("before", F.array())
-    by_change = F.create_map(F.lit(1), F.array_except("followers", before), F.lit(-1), F.array_except(before, "followers"))
+    before, after = F.coalesce("before", F.array()), F.col("followers")
+    by_change = F.create_map(F.lit(1), F.array_except(after, before), F.lit(-1), F.array_except(before, after))
     return (
         lists.select("userid", F.explode(by_change).alias("change", "ids"))
         .select(F.explode("ids").alias("user_a"), F.col("userid").alias("user_b"), F.col("change").cast("bigint"))

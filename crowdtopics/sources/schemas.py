@@ -76,9 +76,8 @@ USER_LOOKUPS = _struct(
 )
 
 # Posts loaded from a saved log, by their UTC day of arrival.
-DAILY_POSTS = StructType(
-    [*_struct(received_date=DateType()), *(field for field in STORED_POSTS if field.name not in ("doc_id", "followers"))]
-)
+_POST_FIELDS = [field for field in STORED_POSTS if field.name not in ("doc_id", "followers")]
+DAILY_POSTS = StructType([*_struct(received_date=DateType()), *_POST_FIELDS])
 
 # The profile store: a user's latest post at the time of each stored lookup.
 PROFILES = _struct(profile_id=_ID, userid=_ID, status=_TEXT, hashtags=_TEXT)

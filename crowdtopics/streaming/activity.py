@@ -45,7 +45,8 @@ def count_hashtags(
             return
         tagged = batch.where(~F.col("is_late")).withColumn("hashtag", F.explode("tags")).where(F.col("hashtag") != "")
         late = batch.where("is_late").select("hour_start", F.lit("n_late").alias("counter"))
-        events = _new_sightings(tagged, _TAG_HOUR, f"{target}/sightings", tag).unionByName(late, allowMissingColumns=True)
+        found = _new_sightings(tagged, _TAG_HOUR, f"{target}/sightings", tag)
+        events = found.unionByName(late, allowMissingColumns=True)
         counts, observed = measure(_increments(events, _TAG_HOUR, [*_COUNTS, "n_late"]), n_late=F.sum("n_late"))
         table.upsert(counts, tag)
         _log.info("%d posts of this batch came too late to be counted", observed.get["n_late"] or 0)
