@@ -9,9 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from crowdtopics.llm.arrays import mix, offsets_of, ranges
-from crowdtopics.llm.words import hash_words, word_bytes
-
-_IN_WORD = word_bytes(rb"[^\x20\x09-\x0D]")
+from crowdtopics.llm.words import NOT_WHITE_SPACE, hash_words
 
 
 @dataclass(frozen=True)
@@ -55,7 +53,7 @@ class ShingleSets(NamedTuple):
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> ShingleSets:
     """Each text's set. Fewer words than a shingle has make one shingle, and no words make none."""
-    words = hash_words(texts, _IN_WORD, gap=shingle_words)
+    words = hash_words(texts, NOT_WHITE_SPACE, gap=shingle_words)
     n_shingles = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
     values, offsets = words.grams(shingle_words)[ranges(words.starts, n_shingles)], offsets_of(n_shingles)
     for own in np.split(values, offsets[1:-1]):

@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -18,7 +19,7 @@ from crowdtopics.llm.arrays import offsets_of, ranges
 
 END = 0
 _MAX_LANES = 512
-_SCORED_TOGETHER = 16_384
+_SCORED_TOGETHER = 32_768
 # Little text is put in few lanes, so that it still makes about this many updates.
 _UPDATES_WANTED = 150
 
@@ -66,7 +67,7 @@ class Gru:
         for at in range(0, n_steps, window):
             part = grid[at : at + window + 1]
             states = self._advance(part[:-1], state)
-            scores[at : at + window] = self._predict(states, part[1:])
+            scores[at : at + window], _ = self._predict(states, part[1:])
             state = states[-1]
         return np.add.reduceat(scores.ravel()[places], offsets_of(lengths)[:-1], dtype=np.float64)
 
@@ -94,91 +95,106 @@ class Gru:
         weights, trace = self.weights, []
         gradients = {name: np.zeros_like(values) for name, values in weights.items()}
         states = self._advance(inputs, state, trace)
-        d_states = np.empty_like(states)
-        loss = -self._predict(states, targets, gradients, d_states).mean()
+        scores, d_states = self._predict(states, targets, gradients)
 
         d_drive, carried = np.empty((3, *states.shape), states.dtype), 0
         backwards = np.ascontiguousarray(weights["recurrent"].mT)
-        for step, (before, echo, update, reset, proposal) in reversed(list(enumerate(trace))):
-            d_state = d_states[step] + carried
+        for step, (before, update, reset, recalled, proposal) in reversed(list(enumerate(trace))):
+            d_state, d_echo = d_states[step] + carried, d_drive[:, step]
             d_taken = d_state * update
             d_proposal = d_taken * (1 - proposal * proposal)
-            d_echo = np.empty_like(echo)
-            np.multiply(d_taken * (proposal - before), 2 - 2 * update, out=d_echo[0])
+            carried = d_state - d_taken
+            np.multiply(2 * carried, states[step] - before, out=d_echo[0])
             np.multiply(d_proposal, reset, out=d_echo[2])
-            np.multiply(d_echo[2] * echo[2], 2 - 2 * reset, out=d_echo[1])
-            d_drive[:2, step], d_drive[2, step] = d_echo[:2], d_proposal
+            np.multiply(2 * recalled, d_proposal - d_echo[2], out=d_echo[1])
             gradients["recurrent"] += before.T @ d_echo
-            carried = d_state - d_taken + (d_echo @ backwards).sum(axis=0)
+            for through_gate in d_echo @ backwards:
+                carried += through_gate
             carried[inputs[step] == END] = 0
-
-        width = states.shape[-1]
-        d_drive, inputs = d_drive.reshape(3, -1, width), inputs.ravel()
-        gradients["input"] += weights["embedding"].take(inputs, axis=0).T @ d_drive
-        gradients["gate_bias"] += np.ones((1, len(inputs)), d_drive.dtype) @ d_drive
-        d_embedded = (weights["input"] @ d_drive.mT).sum(axis=0)
-        for unit, column in enumerate(d_embedded):
-            gradients["embedding"][:, unit] = np.bincount(inputs, column, len(weights["embedding"]))
-        return loss, {name: gradient / len(inputs) for name, gradient in gradients.items()}, states[-1]
+            # The input reaches the proposal without passing the reset gate.
+            d_echo[2] = d_proposal
+
+        # Sum per symbol first, so that the matrices are multiplied once per symbol and not once per token.
+        inputs = inputs.ravel().astype(np.min_scalar_type(len(weights["embedding"])))
+        order = np.argsort(inputs, kind="stable")
+        occurrences = np.bincount(inputs)
+        present = np.flatnonzero(occurrences)
+        firsts = offsets_of(occurrences)[present]
+        by_gate = d_drive.reshape(3, len(inputs), -1)
+        d_table = np.stack([np.add.reduceat(gate.take(order, axis=0), firsts) for gate in by_gate])
+        gradients["input"] += weights["embedding"][present].T @ d_table
+        gradients["gate_bias"] += d_table.sum(axis=1, keepdims=True)
+        gradients["embedding"][present] = (d_table @ weights["input"].mT).sum(axis=0)
+        return -scores.mean(), {name: gradient / len(inputs) for name, gradient in gradients.items()}, states[-1]
 
     def _advance(self, inputs: np.ndarray, state: np.ndarray, trace: list | None = None) -> np.ndarray:
         """The state after each input. The gates are ``(1 + tanh x) / 2``, the logistic function of ``2x``."""
         weights = self.weights
         table = weights["embedding"] @ weights["input"] + weights["gate_bias"]
         states = np.empty((len(inputs), *state.shape), state.dtype)
-        for step, (symbols, starts_anew) in enumerate(zip(inputs, inputs == END)):
+        for symbols, starts_anew, after in zip(inputs, inputs == END, states):
             before = state.copy()
             before[starts_anew] = 0
             drive, echo = table.take(symbols, axis=1), before @ weights["recurrent"]
-            update, reset = 0.5 + 0.5 * np.tanh(drive[:2] + echo[:2])
-            proposal = np.tanh(drive[2] + reset * echo[2])
-            state = np.add(before, update * (proposal - before), out=states[step])
+            # The drive becomes the gates and the proposal in place, which saves much memory traffic.
+            gates, (update, reset, proposal) = drive[:2], drive
+            gates += echo[:2]
+            np.tanh(gates, out=gates)
+            gates += 1
+            gates *= 0.5
+            recalled = reset * echo[2]
+            proposal += recalled
+            np.tanh(proposal, out=proposal)
+            state = np.subtract(proposal, before, out=after)
+            state *= update
+            state += before
             if trace is not None:
-                trace.append((before, echo, update, reset, proposal))
+                trace.append((before, update, reset, recalled, proposal))
         return states
 
     def _predict(
-        self,
-        states: np.ndarray,
-        targets: np.ndarray,
-        gradients: Weights | None = None,
-        d_states: np.ndarray | None = None,
-    ) -> np.ndarray:
-        """The log probability of each target. For training, also fill in the gradients of the summed loss."""
+        self, states: np.ndarray, targets: np.ndarray, gradients: Weights | None = None
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """The log probability of each target. For training, also the gradients of their negative sum."""
         sizes = np.diff(self.class_offsets)
         classes = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes).take(targets.ravel())
         order = np.argsort(classes, kind="stable")
-        classes, symbols = classes[order], targets.ravel()[order]
+        classes, symbols = classes.take(order).astype(np.intp), targets.ravel().take(order)
         rows = states.reshape(len(order), -1).take(order, axis=0)
-        scores, d_rows = np.zeros(len(order), rows.dtype), np.zeros_like(rows)
-
-        def choose(layer: str, options: slice, among: slice, chosen: np.ndarray) -> None:
-            matrix, picked = self.weights[layer][options], (chosen, np.arange(len(chosen)))
-            logits = matrix @ rows[among].T
-            logits += self.weights[f"{layer}_bias"][options, None]
-            logits -= logits.max(axis=0)
-            scores[among] += logits[picked]
-            odds = np.exp(logits, out=logits)
-            total = odds.sum(axis=0)
-            scores[among] -= np.log(total)
+
+        scores, d_rows = self._choose("class", slice(None), rows, classes, gradients)
+        bounds = np.searchsorted(classes, np.arange(len(sizes) + 1)).tolist()
+        for (start, end), (first, last) in zip(pairwise(bounds), pairwise(self.class_offsets.tolist())):
+            chosen = symbols[start:end] - first
+            within, d_within = self._choose("symbol", slice(first, last), rows[start:end], chosen, gradients)
+            scores[start:end] += within
             if gradients is not None:
-                odds /= total
-                odds[picked] -= 1
-                gradients[layer][options] += odds @ rows[among]
-                gradients[f"{layer}_bias"][options] += odds.sum(axis=1)
-                d_rows[among] += odds.T @ matrix
-
-        choose("class", slice(None), slice(None), classes)
-        bounds = np.searchsorted(classes, np.arange(len(sizes) + 1))
-        for number in np.flatnonzero((sizes > 1) & (np.diff(bounds) > 0)):
-            options, among = slice(*self.class_offsets[number : number + 2]), slice(*bounds[number : number + 2])
-            choose("symbol", options, among, symbols[among] - options.start)
+                d_rows[start:end] += d_within
 
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        if d_states is not None:
-            d_states[...] = d_rows.take(back, axis=0).reshape(d_states.shape)
-        return scores[back].reshape(targets.shape)
+        d_states = None if gradients is None else d_rows.take(back, axis=0).reshape(states.shape)
+        return scores.take(back).reshape(targets.shape), d_states
+
+    def _choose(
+        self, layer: str, options: slice, rows: np.ndarray, chosen: np.ndarray | int, gradients: Weights | None
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """One softmax: the log probability of each row's choice and, for training, the rows' gradients."""
+        matrix, picked = self.weights[layer][options], chosen * len(rows) + np.arange(len(rows))
+        logits = matrix @ rows.T
+        logits += self.weights[f"{layer}_bias"][options, None]
+        logits -= logits.max(axis=0)
+        scores = logits.take(picked)
+        odds = np.exp(logits, out=logits)
+        total = odds.sum(axis=0)
+        scores -= np.log(total)
+        if gradients is None:
+            return scores, None
+        odds *= 1 / total
+        odds.ravel()[picked] -= 1
+        gradients[layer][options] += odds @ rows
+        gradients[f"{layer}_bias"][options] += odds.sum(axis=1)
+        return scores, odds.T @ matrix
 
 
 def _deal_into_lanes(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[int, int]]:

@@ -9,22 +9,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtopics.llm.adam import Adam
-from crowdtopics.llm.arrays import bounded_batches, list_array, offsets_of
+from crowdtopics.llm.arrays import MEGABYTE, bounded_batches, list_array, offsets_of
 from crowdtopics.llm.corpus import id_and_text
 from crowdtopics.llm.lm.gru import Gru
-from crowdtopics.llm.lm.vocabulary import BATCH_BYTES, Vocabulary, build_vocabulary, count_tokens, tokens_of
+from crowdtopics.llm.lm.vocabulary import Vocabulary, build_vocabulary, count_tokens, tokens_of
 from crowdtopics.llm.sharing import share
 from crowdtopics.operators.skew import lookup
 from crowdtopics.sources.scratch import stage, stage_result
 
+# A large batch has enough other documents to run beside a long one.
+_BATCH_BYTES = 20 * MEGABYTE
 _PARTIAL_SCORES = (
-    "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, score double, unlisted array<string>"
+    "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, score double, unlisted array<bigint>"
 )
 
 
@@ -99,7 +100,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     shared = share(documents.sparkSession, vocabulary)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, BATCH_BYTES):
+        for batch in bounded_batches(batches, _BATCH_BYTES):
             yield _score_batch(batch, network, shared.value)
 
     scored = id_and_text(documents).mapInArrow(score, _PARTIAL_SCORES)
@@ -126,8 +127,8 @@ def _train_copies(texts: DataFrame, network: Gru, vocabulary: Broadcast[Vocabula
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Gru({name: values.copy() for name, values in network.weights.items()}, network.class_offsets)
         optimiser, n_tokens = Adam(own.weights), 0
-        for batch in bounded_batches(batches, BATCH_BYTES):
-            symbols = vocabulary.value.symbols(tokens_of(batch["text"]).flatten())
+        for batch in bounded_batches(batches, _BATCH_BYTES):
+            symbols = vocabulary.value.symbols(tokens_of(batch)[0])
             n_tokens += len(symbols)
             for gradients in own.window_gradients(symbols, window):
                 optimiser.step(gradients, rate)
@@ -148,12 +149,11 @@ def _train_copies(texts: DataFrame, network: Gru, vocabulary: Broadcast[Vocabula
 
 def _score_batch(batch: pa.RecordBatch, network: Gru, vocabulary: Vocabulary) -> pa.RecordBatch:
     """Scores that take every unlisted token for unseen. A join adds ``log10(n + 1)`` for those that were seen."""
-    lists = tokens_of(batch["text"])
-    tokens, lengths = lists.flatten(), pc.list_value_length(lists).to_numpy().astype(np.int64)
+    tokens, lengths = tokens_of(batch)
     symbols, counts = vocabulary.symbols_and_counts(tokens)
-    starts, unlisted = offsets_of(lengths)[:-1], counts < 0
+    starts, unlisted = offsets_of(lengths)[:-1], counts == 0
 
-    log_counts = np.log10(np.maximum(counts, 0) + 1.0)
+    log_counts = np.log10(counts + 1.0)
     log_shares = np.log10(np.maximum(vocabulary.shares, 1))
     within_groups = np.add.reduceat((vocabulary.shares > 0)[symbols] * log_counts - log_shares[symbols], starts)
     return pa.record_batch(
@@ -163,6 +163,6 @@ def _score_batch(batch: pa.RecordBatch, network: Gru, vocabulary: Vocabulary) ->
             "n_known": np.add.reduceat(counts > 0, starts),
             "log_counts": np.add.reduceat(log_counts, starts),
             "score": network.log_likelihoods(symbols, lengths) / np.log(10) + within_groups,
-            "unlisted": list_array(tokens.filter(unlisted), np.add.reduceat(unlisted, starts)),
+            "unlisted": list_array(tokens[unlisted], np.add.reduceat(unlisted, starts)),
         }
     )

@@ -2,47 +2,54 @@
 
 The commonest words are symbols of their own. Any other word falls into a group by its first two bytes.
 The network predicts the group, and the corpus counts share its probability among its words.
+
+A token is a 64-bit number: a hash of the word, with its group in the lowest byte. Spark counts and joins
+numbers at less than half the cost of strings.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdtopics.llm.arrays import MEGABYTE, bounded_batches, bytes_and_offsets
+from crowdtopics.llm.arrays import MEGABYTE, bounded_batches
 from crowdtopics.llm.lm.gru import END
+from crowdtopics.llm.words import NOT_WHITE_SPACE, split_words
 
-# Words are lower-cased, so none is spelled like this.
-END_TOKEN = "END"
-# Large batches pre-aggregate well, and have other documents to run beside a long one.
-BATCH_BYTES = 12 * MEGABYTE
-
+_GROUP_BITS = 8
 _N_GROUPS = 251
-# Longer words are never listed, so that the number of listed words bounds their size.
-_MAX_LISTED_BYTES = 64
+# It stands alone in a group after those of the words.
+_END_TOKEN = _N_GROUPS
+_COUNTED_TOGETHER_BYTES = 40 * MEGABYTE
 
 
-def tokens_of(texts: pa.Array) -> pa.ListArray:
-    """Each text's words, with A-Z lower-cased and split at ASCII white space, and then ``END_TOKEN``."""
-    closed = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), END_TOKEN, " ")
-    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(closed))
+def tokens_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens and each text's number of them: its words, split at ASCII white space, and one end."""
+    tokens, lengths = [], []
+    # Small parts stay in the processor's cache.
+    for part in bounded_batches([batch], MEGABYTE // 4):
+        words = split_words(part["text"], NOT_WHITE_SPACE)
+        keys = words.hashes() << _GROUP_BITS | words.prefixes(2) % _N_GROUPS
+        tokens.append(np.insert(keys.view(np.int64), np.cumsum(words.counts), _END_TOKEN))
+        lengths.append(words.counts + 1)
+    return np.concatenate(tokens), np.concatenate(lengths)
 
 
 def count_tokens(texts: DataFrame) -> DataFrame:
     """``(token, n)`` over all of a ``text`` column. A token leaves each batch once, however common it is."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, BATCH_BYTES):
-            counted = tokens_of(batch["text"]).flatten().value_counts()
-            yield pa.record_batch({"token": counted.field("values"), "n": counted.field("counts")})
+        for batch in bounded_batches(batches, _COUNTED_TOGETHER_BYTES):
+            yield pa.record_batch(list(np.unique(tokens_of(batch)[0], return_counts=True)), ["token", "n"])
 
-    partial = texts.select("text").mapInArrow(count, "token string, n bigint")
+    partial = texts.select("text").mapInArrow(count, "token bigint, n bigint")
     return partial.groupBy("token").agg(F.sum("n").alias("n"))
 
 
@@ -54,7 +61,7 @@ class Vocabulary:
     total that its words divide, with one share for unseen words; for any other symbol it is 0.
     """
 
-    listed: pa.Array
+    listed: np.ndarray
     listed_counts: np.ndarray
     word_symbols: np.ndarray
     group_symbols: np.ndarray
@@ -67,34 +74,37 @@ class Vocabulary:
         """The number of training tokens."""
         return int(self.symbol_counts.sum())
 
-    def symbols(self, tokens: pa.Array) -> np.ndarray:
+    def symbols(self, tokens: np.ndarray) -> np.ndarray:
         """The symbol of each token."""
-        return self._symbols(tokens, _places(tokens, self.listed[: len(self.word_symbols)]))
+        return self._symbols(tokens, self._word_index.get_indexer(tokens))
+
+    def symbols_and_counts(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbol of each token and its training count, which is 0 if the token is not listed."""
+        places = self._listed_index.get_indexer(tokens)
+        return self._symbols(tokens, places), np.append(self.listed_counts, 0)[places]
 
-    def symbols_and_counts(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol of each token and its training count, which is -1 if the token is not listed."""
-        places = _places(tokens, self.listed)
-        return self._symbols(tokens, places), np.append(self.listed_counts, -1)[places]
+    @cached_property
+    def _word_index(self) -> pd.Index:
+        return pd.Index(self.listed[: len(self.word_symbols)])
 
-    def _symbols(self, tokens: pa.Array, places: np.ndarray) -> np.ndarray:
-        data, offsets = bytes_and_offsets(tokens)
-        first, second = data[offsets[:-1]].astype(np.uint16), data.take(offsets[:-1] + 1, mode="clip")
-        groups = np.where(np.diff(offsets) > 1, first * 256 + second, first) % _N_GROUPS
-        own = self.word_symbols.take(places, mode="clip")
-        return np.where(places < len(self.word_symbols), own, self.group_symbols[groups])
+    @cached_property
+    def _listed_index(self) -> pd.Index:
+        return pd.Index(self.listed)
+
+    def _symbols(self, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
+        of_group = self.group_symbols.take(tokens & 2**_GROUP_BITS - 1, mode="clip")
+        has_own = (places >= 0) & (places < len(self.word_symbols))
+        return np.where(has_own, self.word_symbols.take(places, mode="clip"), of_group)
 
 
 def build_vocabulary(counts: DataFrame, n_words: int, n_listed: int) -> Vocabulary:
-    """List the ``n_listed`` commonest words, of which the first ``n_words`` get a symbol. Ties go by spelling."""
-    token = F.col("token")
-    leading = F.conv(F.hex(F.substring(token.cast("binary"), 1, 2)), 16, 10).cast("int")
-    grouped = counts.withColumn("group", F.when(token == END_TOKEN, _N_GROUPS).otherwise(leading % _N_GROUPS))
+    """List the ``n_listed`` commonest words, of which the first ``n_words`` get a symbol."""
+    grouped = counts.withColumn("group", F.pmod("token", F.lit(2**_GROUP_BITS)))
     n_in_group, n_distinct = np.zeros((2, _N_GROUPS + 1), np.int64)
     for group, *totals in grouped.groupBy("group").agg(F.sum("n"), F.count("*")).collect():
         n_in_group[group], n_distinct[group] = totals
 
-    words = grouped.where((token != END_TOKEN) & (F.octet_length(token) <= _MAX_LISTED_BYTES))
-    commonest = _commonest(words, max(n_listed, n_words))
+    commonest = _commonest(grouped.where(F.col("token") != _END_TOKEN), max(n_listed, n_words))
     word_counts, word_groups = (commonest[name].to_numpy()[:n_words] for name in ("n", "group"))
     n_ends, n_all_distinct = n_in_group[_N_GROUPS:], int(n_distinct.sum())
     np.subtract.at(n_in_group, word_groups, word_counts)
@@ -106,7 +116,7 @@ def build_vocabulary(counts: DataFrame, n_words: int, n_listed: int) -> Vocabula
     order = np.insert(1 + np.argsort(-frequency[1:], kind="stable"), END, 0)
     word_symbols, group_symbols = np.split(np.argsort(order).astype(np.int32), [-_N_GROUPS])
     return Vocabulary(
-        listed=pa.array([END_TOKEN, *commonest["token"].to_pylist()]),
+        listed=np.insert(commonest["token"].to_numpy(), 0, _END_TOKEN),
         listed_counts=np.concatenate([n_ends, commonest["n"].to_numpy()]),
         word_symbols=word_symbols,
         group_symbols=group_symbols,
@@ -122,8 +132,3 @@ def _commonest(words: DataFrame, limit: int) -> pa.Table:
     reached = np.searchsorted(np.cumsum(histogram["count"].to_numpy()), limit)
     floor = histogram["n"][reached].as_py() if reached < len(histogram) else 0
     return words.where(F.col("n") >= floor).orderBy(F.desc("n"), "token").limit(limit).toArrow()
-
-
-def _places(tokens: pa.Array, listed: pa.Array) -> np.ndarray:
-    """Where each token stands in a list, or the list's length if it is not there."""
-    return pc.index_in(tokens, value_set=listed).fill_null(len(listed)).to_numpy()

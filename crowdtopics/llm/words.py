@@ -20,6 +20,9 @@ def word_bytes(pattern: bytes) -> bytes:
     return bytes(bool(re.fullmatch(pattern, bytes([byte]))) for byte in range(256))
 
 
+NOT_WHITE_SPACE = word_bytes(rb"[^\x20\x09-\x0D]")
+
+
 class HashedWords(NamedTuple):
     """The words of some texts as 64-bit hashes in one array, with zeros before, between and after the texts."""
 
@@ -37,31 +40,50 @@ class HashedWords(NamedTuple):
         return mix(combined)
 
 
-def hash_words(texts: pa.Array, in_word: bytes, gap: int) -> HashedWords:
-    """Lower-case A-Z and hash each run of ``in_word`` bytes. ``gap`` zeros keep the texts apart."""
+class WordSlices(NamedTuple):
+    """Where each word of some texts lies in their bytes, and each text's number of words."""
+
+    data: bytes
+    starts: np.ndarray
+    lengths: np.ndarray
+    counts: np.ndarray
+
+    def prefixes(self, n_bytes: int) -> np.ndarray:
+        """Up to the first eight bytes of each word, as a number."""
+        return self._chunks(self.starts, np.minimum(self.lengths, n_bytes))
+
+    def hashes(self) -> np.ndarray:
+        """For each word, the sum of a hash of each eight bytes, taken together with the number of bytes left."""
+
+        def hash_chunks(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+            return mix(self._chunks(at, left) + left.view(np.uint64) * GOLDEN_GAMMA)
+
+        hashes = hash_chunks(self.starts, self.lengths)
+        longer = np.flatnonzero(self.lengths > _CHUNK)
+        n_more = (self.lengths[longer] - 1) // _CHUNK
+        owner, skipped = np.repeat(longer, n_more), _CHUNK * ranges(np.ones_like(n_more), n_more)
+        np.add.at(hashes, owner, hash_chunks(self.starts[owner] + skipped, self.lengths[owner] - skipped))
+        return hashes
+
+    def _chunks(self, at: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
+        from_every_byte = np.ndarray(len(self.data) - _CHUNK + 1, "<u8", self.data, strides=(1,))
+        return from_every_byte[at] & _CHUNK_MASKS.take(n_bytes, mode="clip")
+
+
+def split_words(texts: pa.Array, in_word: bytes) -> WordSlices:
+    """Lower-case A-Z and find each run of ``in_word`` bytes."""
     data, offsets = bytes_and_offsets(pc.binary_join_element_wise("", pc.ascii_lower(texts.cast(pa.string())), " "))
     padded = data.tobytes() + b" " * _CHUNK
     inside = np.frombuffer(padded.translate(in_word), bool)
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    word_starts, word_ends = edges[0::2], edges[1::2]
-
-    counts = np.diff(np.searchsorted(word_starts, offsets))
-    starts = offsets_of(counts + gap) + gap
-    hashes = np.zeros(starts[-1], np.uint64)
-    hashes[ranges(starts[:-1], counts)] = _hash_slices(padded, word_starts, word_ends - word_starts)
-    return HashedWords(hashes, starts[:-1], counts)
+    starts, ends = edges[0::2], edges[1::2]
+    return WordSlices(padded, starts, ends - starts, np.diff(np.searchsorted(starts, offsets)))
 
 
-def _hash_slices(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Sum a hash of each eight bytes of a slice, taken together with the number of bytes left."""
-    chunk_at = np.ndarray(len(data) - _CHUNK + 1, "<u8", data, strides=(1,))
-
-    def hash_chunks(at: np.ndarray, left: np.ndarray) -> np.ndarray:
-        return mix((chunk_at[at] & _CHUNK_MASKS.take(left, mode="clip")) + left.view(np.uint64) * GOLDEN_GAMMA)
-
-    hashes = hash_chunks(starts, lengths)
-    longer = np.flatnonzero(lengths > _CHUNK)
-    n_more = (lengths[longer] - 1) // _CHUNK
-    owner, skipped = np.repeat(longer, n_more), _CHUNK * ranges(np.ones_like(n_more), n_more)
-    np.add.at(hashes, owner, hash_chunks(starts[owner] + skipped, lengths[owner] - skipped))
-    return hashes
+def hash_words(texts: pa.Array, in_word: bytes, gap: int) -> HashedWords:
+    """The hashes of ``split_words``. ``gap`` zeros keep the texts apart."""
+    words = split_words(texts, in_word)
+    starts = offsets_of(words.counts + gap) + gap
+    hashes = np.zeros(starts[-1], np.uint64)
+    hashes[ranges(starts[:-1], words.counts)] = words.hashes()
+    return HashedWords(hashes, starts[:-1], words.counts)
