@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from crowdtopics.functions.times import utc_date
 from crowdtopics.operators.skew import latest_per_key
-from crowdtopics.operators.terms import GLOBAL_TEXT, TextRules, vocabulary_terms, with_tokens
+from crowdtopics.operators.terms import GLOBAL_TEXT, TextRules, term_frequencies, vocabulary, with_tokens
 from crowdtopics.operators.topics.grouped import fit_per_group
-from crowdtopics.operators.topics.model import TERMS_PER_TOPIC, count_vectors
+from crowdtopics.operators.topics.model import TERMS_PER_TOPIC
 from crowdtopics.operators.topics.variational import LdaSettings
 from crowdtopics.sources.scratch import stage
 
@@ -26,17 +26,17 @@ def daily_topics(
 ) -> DataFrame:
     """``(day, topic, terms, weights, share)`` from the posts written on each UTC day, each taken once.
 
-    All days share one vocabulary, and a topic lists all of it from the heaviest term down.
+    All days share one vocabulary. A topic lists every term of it that its day has, from the heaviest down.
     """
     deliveries = raw_posts.where(F.col("text").isNotNull()).select("post_id", "received_at", "created_at", "text")
     posts = latest_per_key(deliveries, ["post_id"], ["received_at"])
     posts = posts.select("post_id", utc_date("created_at").alias("day"), "text")
     documents = stage(with_tokens(posts, "text", rules.drop_leading_block), "daily-documents")
-    terms = vocabulary_terms(documents, stop_words, rules)
-    # One string is a far cheaper literal than a list of thousands, and no term holds a space.
-    numbered = F.posexplode(F.split(F.lit(" ".join(terms)), " ")).alias("term_index", "term")
-    vocabularies = count_vectors(documents, terms).select("day").distinct().select("day", numbered)
-    models = fit_per_group(documents, vocabularies, "day", "post_id", settings, terms_per_topic=len(terms))
+    # The rules bound the size of the vocabulary, and so of each day's part of it.
+    used = term_frequencies(documents, ["day"]).join(F.broadcast(vocabulary(documents, stop_words, rules)), "term")
+    renumbered = F.row_number().over(Window.partitionBy("day").orderBy("term_index")) - 1
+    vocabularies = used.select("day", "term", renumbered.alias("term_index"))
+    models = fit_per_group(documents, vocabularies, "day", "post_id", settings, terms_per_topic=rules.max_terms)
     return models.select("day", F.posexplode("topics").alias("topic", "found")).select("day", "topic", "found.*")
 
 
