@@ -87,3 +87,9 @@ def hash_words(texts: pa.Array, in_word: bytes, gap: int) -> HashedWords:
     hashes = np.zeros(starts[-1], np.uint64)
     hashes[ranges(starts[:-1], words.counts)] = words.hashes()
     return HashedWords(hashes, starts[:-1], words.counts)
+
+
+def hash_strings(values: pa.Array) -> np.ndarray:
+    """The same hash of each whole string, as it is."""
+    data, offsets = bytes_and_offsets(values)
+    return WordSlices(data.tobytes() + bytes(_CHUNK), offsets[:-1], np.diff(offsets), np.ones(len(values))).hashes()
