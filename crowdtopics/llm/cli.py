@@ -13,16 +13,19 @@ from crowdtopics.llm.chat.conversations import format_conversations, thread_mess
 from crowdtopics.llm.decontamination import drop_contaminated
 from crowdtopics.llm.dedup.groups import drop_near_duplicates
 from crowdtopics.llm.dedup.shingles import Similarity
-from crowdtopics.llm.lm.model import score_documents, train_language_model
+from crowdtopics.llm.lm.model import LanguageModel, score_documents, train_language_model
 from crowdtopics.llm.privacy.detection import redact_personal_data, train_tagger
 from crowdtopics.llm.privacy.examples import planted_examples
+from crowdtopics.llm.privacy.network import Tagger
 from crowdtopics.llm.quality.rules import drop_low_quality
+from crowdtopics.llm.saving import load_arrays, save_arrays
 from crowdtopics.llm.tokens.encoding import END_ID
 from crowdtopics.llm.tokens.packing import MAX_LENGTH, pack_documents
 from crowdtopics.llm.tokens.store import write_token_store
 from crowdtopics.llm.webpages.extraction import extract_main_text, fit_block_classifier
 from crowdtopics.session import build_session
-from crowdtopics.sources.scratch import scratch_scope
+from crowdtopics.sources import files
+from crowdtopics.sources.scratch import scratch_path, scratch_scope
 
 
 def _convert_arc(spark: SparkSession, args: Namespace) -> None:
@@ -59,15 +62,19 @@ def _decontaminate(spark: SparkSession, args: Namespace) -> None:
 
 def _redact(spark: SparkSession, args: Namespace) -> None:
     """Mask the personal data in documents."""
-    documents = spark.read.parquet(args.source)
-    labelled = spark.read.parquet(args.labelled) if args.labelled else planted_examples(documents)
-    redact_personal_data(documents, train_tagger(labelled)).write.parquet(args.target)
+    documents, model = spark.read.parquet(args.source), args.model or scratch_path(spark, "tagger")
+    if not files.exists(spark, model):
+        labelled = spark.read.parquet(args.labelled) if args.labelled else planted_examples(documents)
+        save_arrays(spark, train_tagger(labelled).weights, model)
+    redact_personal_data(documents, Tagger(load_arrays(spark, model))).write.parquet(args.target)
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Give each document its probability under a recurrent language model."""
-    model = train_language_model(spark.read.parquet(args.train_on or args.source))
-    score_documents(spark.read.parquet(args.source), model).write.parquet(args.target)
+    model = args.model or scratch_path(spark, "language-model")
+    if not files.exists(spark, model):
+        train_language_model(spark.read.parquet(args.train_on or args.source)).save(model)
+    score_documents(spark.read.parquet(args.source), LanguageModel.load(spark, model)).write.parquet(args.target)
 
 
 def _pack(spark: SparkSession, args: Namespace) -> None:
@@ -87,6 +94,7 @@ _OPTIONS = {
     "--benchmark": {"help": "table of (item_id, text)", "required": True},
     "--labelled": {"help": "table of (text, spans) to train on; default: made-up values among the corpus's words"},
     "--train-on": {"help": "documents to learn from; default: SOURCE"},
+    "--model": {"help": "saved model to use; if there is none yet, it is trained and saved there"},
     "--tokenizer": {"help": "JSON file of the tokenizers library; default: one in $TOKENIZER_DIR"},
     "--end-id": {"help": "id that closes a document (default: %(default)s)", "type": int, "default": END_ID},
     "--max-length": {"help": "a power of two (default: %(default)s)", "type": int, "default": MAX_LENGTH},
@@ -98,8 +106,8 @@ _COMMANDS = {
     "filter": (_filter, "--min-probability"),
     "deduplicate": (_deduplicate, "--min-percent"),
     "decontaminate": (_decontaminate, "--benchmark"),
-    "redact": (_redact, "--labelled"),
-    "score": (_score, "--train-on"),
+    "redact": (_redact, "--labelled", "--model"),
+    "score": (_score, "--train-on", "--model"),
     "pack": (_pack, "--tokenizer", "--end-id", "--max-length"),
     "store": (_store, "--tokenizer", "--end-id"),
 }

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtopics.llm.adam import Adam
@@ -18,6 +18,7 @@ from crowdtopics.llm.arrays import MEGABYTE, bounded_batches, list_array, offset
 from crowdtopics.llm.corpus import id_and_text
 from crowdtopics.llm.lm.gru import Gru
 from crowdtopics.llm.lm.vocabulary import Vocabulary, build_vocabulary, count_tokens, tokens_of
+from crowdtopics.llm.saving import load_arrays, save_arrays
 from crowdtopics.llm.sharing import share
 from crowdtopics.operators.skew import lookup
 from crowdtopics.sources.scratch import stage, stage_result
@@ -61,6 +62,20 @@ class LanguageModel(NamedTuple):
     vocabulary: Vocabulary
     counts: DataFrame
 
+    def save(self, path: str) -> None:
+        """Write the model to a new folder. Until then, its counts last only as long as scratch space does."""
+        spark = self.counts.sparkSession
+        self.counts.write.parquet(f"{path}/counts")
+        save_arrays(spark, asdict(self.vocabulary), f"{path}/vocabulary")
+        save_arrays(spark, self.network.weights | {"class_offsets": self.network.class_offsets}, f"{path}/network")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """What ``save`` wrote."""
+        weights, vocabulary = (load_arrays(spark, f"{path}/{name}") for name in ("network", "vocabulary"))
+        class_offsets = weights.pop("class_offsets")
+        return cls(Gru(weights, class_offsets), Vocabulary(**vocabulary), spark.read.parquet(f"{path}/counts"))
+
 
 def train_language_model(documents: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
     """Learn from every token of every ``text``, once.

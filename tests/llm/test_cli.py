@@ -30,7 +30,7 @@ def table(spark, tmp_path_factory):
         ("decontaminate --benchmark {table}", "", 1),
         ("redact --labelled {table}", "", 3),
         ("score", "", 3),
-        ("pack --max-length 256 --end-id 0", "length=256", 2),
+        ("pack --max-length 128 --end-id 0", "length=128", 2),
         ("store --tokenizer {tokenizer}", "index", 1),
     ],
 )

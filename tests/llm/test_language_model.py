@@ -10,7 +10,7 @@ import pytest
 from crowdtopics.llm import queries
 from crowdtopics.llm.lm import gru
 from crowdtopics.llm.lm.gru import END, Gru
-from crowdtopics.llm.lm.model import ModelSettings, Phase, score_documents, train_language_model
+from crowdtopics.llm.lm.model import LanguageModel, ModelSettings, Phase, score_documents, train_language_model
 from tests.helpers import rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
 from tests.llm.gradients import assert_gradients_match_differences
@@ -81,12 +81,15 @@ def test_scores_do_not_depend_on_how_many_words_are_listed(spark):
     assert few == [pytest.approx(row) for row in everything]
 
 
-def test_model_learns_word_order(spark):
+def test_model_learns_word_order_and_survives_saving(spark, tmp_path):
     def counting(first, step=1):
         return " ".join(f"w{(first + step * at) % 12}" for at in range(48))
 
     model = train_language_model(documents(spark, [(number, counting(number)) for number in range(400)]))
-    scored = score_documents(documents(spark, [(1, counting(5)), (2, counting(5, step=-1))]), model)
+    model.save(str(tmp_path))
+    texts = documents(spark, [(1, counting(5)), (2, counting(5, step=-1))])
+    scored = score_documents(texts, model)
+    assert rows_of(score_documents(texts, LanguageModel.load(spark, str(tmp_path)))) == rows_of(scored)
     (_, base, forwards), (_, same_base, backwards) = rows_of(scored, "doc_id", "base_score", "score")
     assert base == pytest.approx(same_base) and backwards < base < 3 * forwards
 
