@@ -4,7 +4,8 @@
 2. Representatives that agree in a band of their signatures share a bucket. Each is tested against the
    bucket's first member only, and union-find joins the confirmed links. That settles most buckets.
 3. A bucket that still spans several components is open. A member can be linked outside its component
-   only if enough of its shingles occur outside it, which clears those that merely share boilerplate.
+   only if enough of its shingles occur outside it, which clears those that merely share boilerplate,
+   and most copies that were edited too much.
 4. Open buckets that overlap form a neighbourhood, and what is left in it is compared tile by tile.
 
 Steps 3 and 4 are exact, so the groups are those that testing every pair in every bucket would give.
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdtopics.llm.arrays import MEGABYTE, bounded_batches, list_array, matrix_rows
@@ -99,10 +100,13 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity, b
 
     # The only pair of a bucket of two has been tested by now.
     members = _with_component(members.where("n_members > 2").select("bucket", "doc_id", "n_shingles"), known)
-    members, n_open = stage_counted(_spanning_components(members, "bucket"), "open")
+    least_size = F.min("n_shingles").alias("least_size")
+    members, n_open = stage_counted(_spanning_components(members, "bucket", least_size), "open")
     if not n_open:
         return known
-    contested = members.groupBy("doc_id", "component").agg(F.min("n_shingles").alias("n_shingles"))
+    contested = members.groupBy("doc_id", "component").agg(
+        F.min("n_shingles").alias("n_shingles"), F.min("least_size").alias("least_size")
+    )
     contested, n_contested = _mostly_shared(stage(contested.join(texts, "doc_id"), "contested"), similarity)
     if not n_contested:
         return known
@@ -138,7 +142,7 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
 def _mostly_shared(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
     """The documents that have enough shingles in other components for a link, and their number.
 
-    A link needs an overlap of the threshold's share of the union, and so at least of the document's own set.
+    At best a partner has all those shingles, and no more others than the ``least_size`` in its buckets demands.
     """
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,15 +154,16 @@ def _mostly_shared(documents: DataFrame, similarity: Similarity) -> tuple[DataFr
     listed = documents.mapInArrow(list_shingles, "doc_id bigint, component bigint, shingles array<bigint>")
     shingles = listed.select("doc_id", "component", F.explode("shingles").alias("shingle"))
     shared = _spanning_components(shingles, "shingle").groupBy("doc_id").agg(F.count("*").alias("n_shared"))
-    enough = 100 * F.col("n_shared") >= similarity.min_percent * F.col("n_shingles")
-    return stage_counted(documents.join(shared, "doc_id").where(enough).drop("n_shared"), "contested")
+    best_union = F.col("n_shingles") + F.greatest(F.col("least_size") - F.col("n_shared"), F.lit(0))
+    enough = 100 * F.col("n_shared") >= similarity.min_percent * best_union
+    return stage_counted(documents.join(shared, "doc_id").where(enough).drop("n_shared", "least_size"), "contested")
 
 
-def _spanning_components(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` also occurs in another ``component``."""
+def _spanning_components(rows: DataFrame, key: str, *per_key: Column) -> DataFrame:
+    """The rows whose ``key`` also occurs in another ``component``, with any aggregates ``per_key``."""
     rows = stage(rows, key)
-    spread = rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("spans"))
-    return lookup(rows, stage(spread.where("spans").select(key), "spanning"), [key], "left_semi")
+    spread = rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("spans"), *per_key)
+    return lookup(rows, stage(spread.where("spans").drop("spans"), "spanning"), [key])
 
 
 def _union_find(links: DataFrame) -> DataFrame:
