@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import string
+from array import array
 from functools import cached_property
 from pathlib import Path
 
@@ -20,20 +21,47 @@ from tokenizers import Tokenizer
 
 from crowdtopics.llm.arrays import MEGABYTE, binary_array, bytes_and_offsets, list_array, offsets_of
 from crowdtopics.llm.sharing import share
+from crowdtopics.llm.words import hash_strings
 
 ID_TYPE = np.dtype("<u4")
 END_ID = 1
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-# Each batch passes over all remembered words once, so batches are large.
-BATCH_BYTES = 16 * MEGABYTE
+BATCH_BYTES = 3 * MEGABYTE
 
 _MAX_REMEMBERED_BYTES = 48 * MEGABYTE
+_N_SLOTS = 1 << 23
 _WORDS_PER_LINE = 64
 _IS_MARK = np.isin(np.arange(256), list(b".,"))
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _PROBE = " Tea's  ready,\n\nsaid\tÉmile. it's. A, b:\r\n12.5 %\x0b東京\x0c(x) "
 
 
+class _BinaryList:
+    """Binary values in one buffer that grows in place, at a fraction of the memory of Python objects."""
+
+    def __init__(self, first: bytes) -> None:
+        self._data, self._offsets = bytearray(first), array("i", [0, len(first)])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + len(self._offsets) * self._offsets.itemsize
+
+    def extend(self, values: pa.Array) -> None:
+        data, offsets = bytes_and_offsets(values)
+        self._offsets.extend((offsets[1:] + len(self._data)).tolist())
+        self._data += data.data
+
+    def keep(self, n_values: int) -> None:
+        del self._offsets[n_values + 1 :], self._data[self._offsets[-1] :]
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(places)
+
+
 class TextEncoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)``, followed by ``end_id``.
 
@@ -47,8 +75,8 @@ class TextEncoder:
         self._end_id = end_id
         self._max_remembered_bytes = max_remembered_bytes
         # No word is a space, so that entry stands for the end of a text.
-        self._words = pa.array([" "])
-        self._word_ids = pa.array([np.array(end_id, ID_TYPE).tobytes()])
+        self._words = _BinaryList(b" ")
+        self._word_ids = _BinaryList(np.array(end_id, ID_TYPE).tobytes())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -59,6 +87,11 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        """By hash, the place of the word that was remembered last."""
+        return np.zeros(_N_SLOTS, np.int32)
+
     @cached_property
     def largest_id(self) -> int:
         """The largest id that ``encode`` can give."""
@@ -67,17 +100,17 @@ class TextEncoder:
     @cached_property
     def works_word_by_word(self) -> bool:
         """Whether the tokenizer cuts a text into the same pieces as its words, taken one at a time."""
-        normalizer, cutter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        if cutter is None or _split_words(pa.array(added, pa.string()))[0].to_pylist() != added:
+        stay_whole = _split_words(pa.array(added, pa.string()))[0].to_pylist() == added
+        if self._tokenizer.pre_tokenizer is None or not stay_whole or any(map(str.isalpha, added)):
             return False
-
-        def pieces(text: str) -> list[str]:
-            normalised = normalizer.normalize_str(text) if normalizer else text
-            return [piece for piece, _ in cutter.pre_tokenize_str(normalised)]
-
         words, _ = _split_words(pa.array([_PROBE]))
-        return pieces(_PROBE) == [piece for word in words.to_pylist() for piece in pieces(word)]
+        return self._pieces(_PROBE) == [piece for word in words.to_pylist() for piece in self._pieces(word)]
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer hands its model."""
+        normalizer, cutter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        return [piece for piece, _ in cutter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets at which each text's ids start and the last end."""
@@ -94,16 +127,36 @@ class TextEncoder:
         """Encode the words that are new, and return each word's place among those remembered."""
         while self._words.nbytes + self._word_ids.nbytes > self._max_remembered_bytes and len(self._words) > 1:
             # Common words are met early, so the later half goes.
-            n_kept = len(self._words) // 2
-            self._words, self._word_ids = self._words[:n_kept], self._word_ids[:n_kept]
-        n_known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_ids = self._encode_words(numbered.dictionary[n_known:])
-        self._words, self._word_ids = numbered.dictionary, pa.concat_arrays([self._word_ids, new_ids])
-        return numbered.indices[n_known:].to_numpy()
+            self._words.keep(len(self._words) // 2)
+            self._word_ids.keep(len(self._words))
+        numbered = words.dictionary_encode()
+        distinct, n_known = numbered.dictionary, len(self._words)
+        slots = (hash_strings(distinct) % _N_SLOTS).view(np.int64)
+        places = np.minimum(self._slots[slots], n_known - 1)
+        # The words themselves are compared, so two that share a slot cost time and never a wrong id.
+        new = np.flatnonzero(pc.not_equal(self._words.take(places), distinct.view(pa.binary())))
+        self._slots[slots[new]] = places[new] = n_known + np.arange(len(new))
+        new_words = distinct.take(new)
+        self._word_ids.extend(self._encode_words(new_words))
+        self._words.extend(new_words)
+        return places[numbered.indices.to_numpy()]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """The ids of each word as one binary value. The library is twice as fast on lines as on single words."""
+        """The ids of each word as one binary value. Words that would reach the model as they are go straight there."""
+        is_plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)).to_numpy(zero_copy_only=False)
+        is_plain &= self._pieces(string.ascii_lowercase) == [string.ascii_lowercase]
+        ids = [self._encode_pieces(words.filter(is_plain)), self._encode_lines(words.filter(~is_plain))]
+        return pa.concat_arrays(ids).take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        ids, offsets = [], [0]
+        for tokens in map(self._tokenizer.model.tokenize, pieces.to_numpy(zero_copy_only=False)):
+            ids += [token.id for token in tokens]
+            offsets.append(len(ids))
+        return binary_array(np.array(ids, ID_TYPE), np.array(offsets) * ID_TYPE.itemsize)
+
+    def _encode_lines(self, words: pa.Array) -> pa.Array:
+        """The whole tokenizer is twice as fast on lines of words as on single ones."""
         word_starts = offsets_of(pc.utf8_length(words).to_numpy() + 1)
         firsts = np.arange(0, len(words), _WORDS_PER_LINE)
         lines = pc.binary_join(list_array(words, np.diff(firsts, append=len(words))), " ")
@@ -118,7 +171,7 @@ class TextEncoder:
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words, and the bounds of each text's. A full stop or comma that ends a word after a letter is its own."""
-    lists = pc.ascii_split_whitespace(texts)
+    lists = pc.ascii_split_whitespace(texts.cast(pa.string()))
     data, offsets = bytes_and_offsets(lists.flatten())
     longer = np.flatnonzero(np.diff(offsets) > 1)
     marked = longer[_IS_MARK[data[offsets[longer + 1] - 1]]]
