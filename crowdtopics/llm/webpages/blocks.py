@@ -147,7 +147,8 @@ class _Page:
 
     def _inside(self, outer: Element, tag: str, is_block: bool, attributes: str) -> Element:
         _, box, in_link, in_main, in_article, invisible, furniture = outer
-        hint = hint_of(tag, attributes)
+        # In highlighted code, class names such as "comment" describe the code.
+        hint = None if box.tag == "pre" and tag == "span" else hint_of(tag, attributes)
         if is_block:
             box = Box(box, box.depth + 1, tag, attributes)
         if hint is Hint.MAIN:

@@ -63,6 +63,7 @@ def test_cut_is_the_cheapest_labelling(graph):
     ("page", "texts"),
     [
         ("<p>a &amp;lt; <b>b</b>c&#x1F600;&nbsp; \n d<P>e", ["a &lt; bc😀 d", "e"]),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', ["x = 1 # one"]),
         ("a<br>b<br> <br/>c", ["a b", "c"]),
         ('<script>x="</p><p>no"</script><style>p{}</style><title>no</title>a<!-- <p>no -->b', ["ab"]),
         ('<p title="a > b">1 < 2</i></div> <span class="share">no</span>3', ["1 < 2 3"]),
