@@ -30,16 +30,17 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role")
     rows = messages.where("message_id IS NOT NULL").select("message_id", "sent_at", role, whole_text())
-    distinct = latest_per_key(rows, ["message_id"], ["sent_at", "role", "text"]).withColumn("text", tidy(F.col("text")))
+    distinct = _one_per_id(rows).withColumn("text", tidy(F.col("text")))
     placed = stage_result(messages.sparkSession, "replies", lambda: _place_replies(link_replies(distinct)))
-    return distinct.join(placed, "message_id", "left").select(
+    unquoted = distinct.withColumn("text", own_words(F.col("text")))
+    return unquoted.join(placed, "message_id", "left").select(
         F.coalesce("ancestor", "message_id").alias("thread_id"),
         F.coalesce("branch", "ancestor", "message_id").alias("conversation_id"),
         F.coalesce("distance", F.lit(0)).alias("turn"),
         "message_id",
         "parent_id",
         "role",
-        own_words(F.col("text")).alias("text"),
+        "text",
     )
 
 
@@ -65,6 +66,13 @@ def format_conversations(threaded: DataFrame, max_turns: int = MAX_TURNS, templa
     )
 
 
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    """Few ids are repeated as a rule, and then only their texts are shuffled."""
+    repeated = stage(rows.groupBy("message_id").count().where("count > 1").select("message_id"), "repeated-ids")
+    versions, single = (lookup(rows, repeated, ["message_id"], how) for how in ("left_semi", "left_anti"))
+    return single.unionByName(latest_per_key(versions, ["message_id"], ["sent_at", "role", "text"]))
+
+
 def _place_replies(links: DataFrame) -> DataFrame:
     """Each reply's root ``ancestor``, its ``distance`` from it, and the nearest message that starts a ``branch``.
 
