@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from crowdtopics.operators.graph.edges import link_ends
 from crowdtopics.operators.graph.links import at_both_ends
 from crowdtopics.operators.skew import lookup
-from crowdtopics.sources.scratch import stage, stage_counted
+from crowdtopics.sources.scratch import LoopState, stage
 
 # The most links that a task holds in memory at once: 16 MB of ids.
 TASK_LINKS = 1_000_000
@@ -37,11 +37,12 @@ def connected_components(
 
     Links with different values in the ``by`` columns belong to different graphs. Self-loops are ignored.
     """
-    by = list(by)
+    by, forests = list(by), LoopState("forest")
 
     def thin_out(graph: DataFrame) -> tuple[DataFrame, int]:
         forest = _label_within_tasks(graph, by, task_links).toDF(*by, "user_a", "user_b")
-        return stage_counted(forest.where(F.col("user_a") != F.col("user_b")), "forest")
+        forest, measured = forests.advance(forest.where(F.col("user_a") != F.col("user_b")), n_links=F.count("*"))
+        return forest, measured["n_links"]
 
     remainder, n_links = thin_out(links)
     merges: list[DataFrame] = []

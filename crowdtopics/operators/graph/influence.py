@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crowdtopics.operators.graph.links import LinkGraph
 from crowdtopics.operators.skew import lookup, repeated_join
-from crowdtopics.sources.scratch import stage, stage_measured, stage_result
+from crowdtopics.sources.scratch import LoopState, stage, stage_result
 
 
 def pagerank(graph: LinkGraph, n_iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -30,14 +30,14 @@ def _iterate(graph: LinkGraph, n_users: int, n_iterations: int, damping: float)
     carried = damping / F.col("out_degree")
     per_even_share = stage(_total_per_user(follows.select("dst", carried)), "inflows")
 
-    even_share, inflows = 1 / n_users, per_even_share.limit(0)
+    even_share, inflows, state = 1 / n_users, per_even_share.limit(0), LoopState("inflows")
     with repeated_join(follows.where("has_inflow").drop("has_inflow"), ["src"]) as join_follows:
         for _ in range(n_iterations):
             arriving = _total_per_user(
                 per_even_share.select("userid", even_share * F.col("score")),
                 join_follows(inflows.toDF("src", "score")).select("dst", carried * F.col("score")),
             )
-            inflows, flowed = stage_measured(arriving, "inflows", total=F.zeroifnull(F.sum("score")))
+            inflows, flowed = state.advance(arriving, total=F.zeroifnull(F.sum("score")))
             even_share = (1 - flowed["total"]) / n_users
     return _total_per_user(graph.users.select("userid", F.lit(even_share)), inflows)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crowdtopics.operators.graph.links import at_both_ends
 from crowdtopics.operators.skew import lookup
-from crowdtopics.sources.scratch import stage, stage_measured, stage_result
+from crowdtopics.sources.scratch import LoopState, stage, stage_result
 
 
 def hashtag_spread(raw_posts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -56,8 +56,9 @@ def _sources(uses: DataFrame, edges: DataFrame) -> DataFrame:
 def _follow_to_roots(sources: DataFrame) -> DataFrame:
     """Every pass jumps to the source's own furthest known source, so a chain of n users takes log n passes."""
     chains = sources.withColumns({"root_user": F.col("source_user"), "depth": F.lit(1), "ended": F.lit(False)})
+    state = LoopState("chains")
     while True:
-        chains, measured = stage_measured(chains, "chains", n_open=F.count_if(~F.col("ended")))
+        chains, measured = state.advance(chains, n_open=F.count_if(~F.col("ended")))
         if not measured["n_open"]:
             return chains
         further = chains.select("hashtag", F.col("userid").alias("root_user"), F.struct("*").alias("further"))

@@ -36,9 +36,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to scratch space now and return them as read from there."""
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_path(rows.sparkSession, label))
 
 
 def stage_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -65,6 +63,24 @@ def stage_result(spark: SparkSession, label: str, compute: Callable[[], DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class LoopState:
+    """The table that an iterative job carries from pass to pass. Its disk use does not grow with the passes."""
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._made: str | None = None
+
+    def advance(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like ``stage_measured``, and then remove the table of the pass before, which stops being readable."""
+        observed, observation = measure(rows, **measures)
+        path = scratch_path(rows.sparkSession, self._label)
+        staged = _write_and_read(observed, path)
+        if self._made:
+            files.remove(rows.sparkSession, self._made)
+        self._made = path
+        return staged, observation.get
+
+
 def measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
     """Have the named aggregates evaluated on the side when the returned rows are written."""
     observation = Observation()
@@ -87,6 +103,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             files.remove(spark, path)
 
 
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _run_folder(spark: SparkSession) -> str:
     """This run's own new folder inside the shared one."""
     key = (spark.sparkContext.applicationId, _shared_folder(spark))

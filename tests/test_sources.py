@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crowdtopics.operators.terms import stop_list
 from crowdtopics.sources import files, schemas
 from crowdtopics.sources.readers import read_message_folder, read_table
-from crowdtopics.sources.scratch import scratch_path, scratch_scope, stage
+from crowdtopics.sources.scratch import LoopState, scratch_path, scratch_scope, stage
 from crowdtopics.sources.stop_words import read_stop_words
 from crowdtopics.sources.streams import FolderSource
 from crowdtopics.sources.tables import ConcurrentWriteError, MergedTable, Table, publish
@@ -104,6 +104,17 @@ def test_scratch_scope_removes_only_what_was_made_inside_it(spark):
     assert ids(outer) == [0, 1, 2]
 
 
+def test_loop_state_keeps_only_the_last_finished_pass(spark):
+    state = LoopState("example")
+    first, _ = state.advance(spark.range(3), total=F.sum("id"))
+    first_file = first.inputFiles()[0]
+    with pytest.raises(PySparkException):
+        state.advance(first.select((F.col("id") / 0).alias("id")), total=F.sum("id"))
+    second, measured = state.advance(first.select((F.col("id") + 1).alias("id")), total=F.sum("id"))
+    assert ids(second) == [1, 2, 3] and measured == {"total": 6}
+    assert not files.exists(spark, first_file)
+
+
 def test_scratch_space_is_in_the_shared_folder(spark):
     path = scratch_path(spark, "example")
     assert path.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
