@@ -79,7 +79,7 @@ class SaltedRows:
         self._hot = F.broadcast(rows.sparkSession.createDataFrame(hot).toDF(*on, "_n_salts")) if len(hot) else None
         if self._hot is not None:
             # The partition number deals out exact copies. Unlike a random salt, it is the same on a retry.
-            spread = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
+            spread = F.hash(*_hashable_columns(rows)).cast("bigint") + F.spark_partition_id()
             self._rows = self._with_salt(rows, F.pmod(spread, F.col("_n_salts")))
             self._join_on = [*on, "_salt"]
 
@@ -131,6 +131,11 @@ def _sampled_hot_keys(rows: DataFrame, on: list[str]) -> pa.Table:
     return hot_keys(sample.groupBy(*on).agg((F.count("*") / _SAMPLE_SHARE).alias("_n")), on, "_n")
 
 
+def _hashable_columns(rows: DataFrame) -> list[str]:
+    """The quoted names of the columns that a salt can be made from. Spark refuses to hash maps."""
+    return [f"`{name.replace('`', '``')}`" for name, kind in rows.dtypes if "map<" not in kind]
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in the ``order`` columns, where null is least.
 
@@ -155,7 +160,7 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column]
     if not group:
         rows = rows.orderBy(*order).limit(k)
     elif k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = best(rows, [*group, F.pmod(F.xxhash64(*rows.columns), F.lit(_RANKING_SALTS))])
+        rows = best(rows, [*group, F.pmod(F.xxhash64(*_hashable_columns(rows)), F.lit(_RANKING_SALTS))])
     return best(rows, group)
 
 

@@ -36,6 +36,12 @@ def test_salted_lookup_equals_a_plain_join(skewed, names, no_broadcast, how):
     assert rows_of(lookup(skewed, names, ["key"], how)) == rows_of(skewed.join(names, "key", how))
 
 
+def test_salted_lookup_carries_maps_and_dotted_names(skewed, names, no_broadcast):
+    rows = skewed.select("*", F.create_map(F.lit("a"), "value").alias("notes"), F.lit(1).alias("odd.name"))
+    joined = lookup(rows, names, ["key"], "left")
+    assert joined.columns == [*rows.columns, "name"] and joined.where("notes.a = value").count() == N_ROWS
+
+
 def test_salted_lookup_spreads_a_hot_key_over_tasks(spark, skewed, names, no_broadcast):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         per_task = lookup(skewed, names, ["key"], "left").groupBy(F.spark_partition_id()).count()
