@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdtopics.llm.chat.quotes import link_replies, own_words, tidy
+from crowdtopics.llm.chat.quotes import link_replies, own_words, with_lines
 from crowdtopics.llm.corpus import whole_text
 from crowdtopics.operators.skew import latest_per_key, lookup
-from crowdtopics.sources.scratch import stage, stage_measured, stage_result
+from crowdtopics.sources.scratch import LoopState, stage, stage_result
 
 MAX_TURNS = 64
 # The ChatML layout of a turn.
@@ -30,9 +30,9 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role")
     rows = messages.where("message_id IS NOT NULL").select("message_id", "sent_at", role, whole_text())
-    distinct = _one_per_id(rows).withColumn("text", tidy(F.col("text")))
+    distinct = with_lines(_one_per_id(rows))
     placed = stage_result(messages.sparkSession, "replies", lambda: _place_replies(link_replies(distinct)))
-    unquoted = distinct.withColumn("text", own_words(F.col("text")))
+    unquoted = distinct.withColumn("text", own_words(F.col("lines")))
     return unquoted.join(placed, "message_id", "left").select(
         F.coalesce("ancestor", "message_id").alias("thread_id"),
         F.coalesce("branch", "ancestor", "message_id").alias("conversation_id"),
@@ -89,8 +89,9 @@ def _place_replies(links: DataFrame) -> DataFrame:
         F.when(F.col("message_id") != F.col("first"), F.col("message_id")).alias("branch"),
         F.lit(False).alias("at_root"),
     )
+    state = LoopState("ancestors")
     while True:
-        replies, measured = stage_measured(replies, "ancestors", n_climbing=F.count_if(~F.col("at_root")))
+        replies, measured = state.advance(replies, n_climbing=F.count_if(~F.col("at_root")))
         if not measured["n_climbing"]:
             return replies
         above = replies.select(F.col("message_id").alias("ancestor"), F.struct("*").alias("above"))

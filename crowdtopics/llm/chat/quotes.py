@@ -10,23 +10,40 @@ from crowdtopics.sources.scratch import stage
 
 _QUOTE_MARKS = r"[ \t]*+>[ \t>]*+"
 # A line such as "On Monday, Ann wrote:" directly before a quote, with its customary endings in four languages.
-_ATTRIBUTION = r"(?md)^.*+(?<=(?:wrote|writes|schrieb|écrit|escribió) ?:)\n(?=[ \t\n]*+>)"
+_ATTRIBUTION = r"(?:wrote|writes|schrieb|écrit|escribió) ?:\z"
 _SENTENCE_END = r"[.!?。]\s++"
 
 
-def tidy(text: Column) -> Column:
-    """The text with plain line feeds and without attribution lines."""
-    return F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), _ATTRIBUTION, "")
+def with_lines(messages: DataFrame) -> DataFrame:
+    """Replace ``text`` with its ``lines``, whichever way they end, less those that only introduce a quote.
 
+    Patterns cost per character, so lines are first told apart by their first and last ones.
+    """
+    text, lines, filled = F.col("text"), F.col("lines"), F.col("filled")
+
+    def introduces_quote(at: Column, number: Column) -> Column:
+        line, next_line = F.get(lines, at), F.get(lines, F.get(filled, number + 1))
+        return line.endswith(":") & _is_quoted(next_line) & line.rlike(_ATTRIBUTION)
+
+    with_line_feeds = F.when(text.contains("\r"), F.regexp_replace(text, r"\r\n?", "\n")).otherwise(text)
+    numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+    kept = F.array_except(numbers, F.filter(filled, introduces_quote))
+    return (
+        messages.withColumn("lines", F.split(with_line_feeds, "\n"))
+        .withColumn("filled", F.filter(numbers, lambda at: _unindented(F.get(lines, at)) != ""))
+        .withColumn("lines", F.transform(kept, lambda at: F.get(lines, at)))
+        .drop("text", "filled")
+    )
 
-def own_words(text: Column) -> Column:
-    """A tidy text without its quoted lines, and without the blank lines that they leave behind."""
-    unquoted = F.regexp_replace(text, rf"(?md)^{_QUOTE_MARKS}.*+\n?", "")
+
+def own_words(lines: Column) -> Column:
+    """The text of the lines that are not quoted, without the blank ones that quotes leave behind."""
+    unquoted = F.array_join(F.filter(lines, lambda line: ~_is_quoted(line)), "\n")
     return F.btrim(F.regexp_replace(unquoted, r"\n{3,}", "\n\n"), F.lit(" \t\n"))
 
 
 def passages(messages: DataFrame) -> DataFrame:
-    """Replace a tidy ``text`` with a row ``(level, passage, length)`` per sentence; level 0 is not quoted.
+    """Replace ``lines`` with a row ``(level, passage, length)`` per sentence; level 0 is not quoted.
 
     Lines of one level are joined before they are cut into sentences, and ``passage`` hashes a sentence's
     letters and digits in lower case. So a quote matches when it is wrapped anew or cut to some sentences.
@@ -44,29 +61,28 @@ def passages(messages: DataFrame) -> DataFrame:
     def starts_run(at: Column) -> Column:
         return ~F.get(levels, at).eqNullSafe(F.get(levels, at - 1))
 
-    carried = [name for name in messages.columns if name != "text"]
+    carried = [name for name in messages.columns if name != "lines"]
     runs = (
-        messages.withColumn("lines", F.split("text", "\n"))
-        .withColumn("levels", F.transform(lines, level_of))
+        messages.withColumn("levels", F.transform(lines, level_of))
         .withColumn("starts", F.filter(F.sequence(F.lit(0), F.size(lines) - 1), starts_run))
         .select(*carried, F.inline(F.transform(starts, run_from)))
     )
     sentences = runs.select(*carried, "level", F.explode(F.split("body", _SENTENCE_END)).alias("sentence"))
-    plain = F.regexp_replace(F.lower("sentence"), r"[^\p{L}\p{N}]++", "")
+    plain = F.regexp_replace(F.replace(F.lower("sentence"), F.lit(" ")), r"[^\p{L}\p{N}]", "")
     # As an element of a list, the sentence is normalised once and not again for the filter.
     normalised = sentences.select(*carried, "level", F.explode(F.array_remove(F.array(plain), "")).alias("plain"))
     return normalised.select(*carried, "level", F.xxhash64("plain").alias("passage"), F.length("plain").alias("length"))
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
-    """``(message_id, sent_at, parent_id)`` for each message that quotes an earlier one, given tidy texts.
+    """``(message_id, sent_at, parent_id)`` for each message that quotes an earlier one, given their ``lines``.
 
     A passage belongs to the first message that has it unquoted, so a join on it gives one row per quote
     however common it is. The parent is found at the shallowest quote level that matches anything: if the
     message answered is missing, the one that it quoted takes its place. Within that level, passages vote
     by their length, shared among all who wrote them, and a tie goes to the later message.
     """
-    found = stage(passages(messages.select("message_id", "sent_at", "text")), "passages")
+    found = stage(passages(messages.select("message_id", "sent_at", "lines")), "passages")
     position = F.struct("sent_at", "message_id")
     written = found.where("level = 0").groupBy("passage")
     originals = stage(written.agg(F.min(position).alias("original"), F.count("*").alias("n_written")), "originals")
@@ -77,3 +93,11 @@ def link_replies(messages: DataFrame) -> DataFrame:
     )
     parent = F.max_by("original.message_id", F.struct(-F.col("level"), "support", "original"))
     return votes.groupBy("message_id", "sent_at").agg(parent.alias("parent_id"))
+
+
+def _unindented(line: Column) -> Column:
+    return F.ltrim(line, F.lit(" \t"))
+
+
+def _is_quoted(line: Column) -> Column:
+    return _unindented(line).startswith(">")

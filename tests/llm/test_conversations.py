@@ -1,9 +1,13 @@
 """Linking messages by their quotes. Every message here is made up for the tests."""
 
 import random
+import re
 import textwrap
 
+from pyspark.sql import functions as F
+
 from crowdtopics.llm.chat.conversations import format_conversations, thread_messages
+from crowdtopics.llm.chat.quotes import own_words, with_lines
 from tests.builders import frame
 from tests.helpers import rows_of
 from tests.llm.corpora import prose, with_clashing_columns
@@ -59,6 +63,17 @@ def test_random_trees_are_recovered_from_rewrapped_quotes(spark, no_broadcast):
     assert rows_of(threaded(spark, rows).drop("role")) == sorted((*expected[number], own[number]) for number in own)
 
 
+def test_own_words_of_jumbled_lines_equal_a_plain_reading(spark):
+    def plain_reading(text):
+        text = re.sub(r"(?m)^.*(wrote|écrit) ?:\n(?=[ \t\n]*>)", "", re.sub(r"\r\n?", "\n", text))
+        return re.sub(r"\n{3,}", "\n\n", re.sub(r"(?m)^[ \t]*>.*\n?", "", text)).strip(" \t\n")
+
+    draw, pieces = random.Random(2), [*"\n\n\n\r \t>>:é\u2028", "\r\n", "Ann wrote:\n", "écrit :", "word"]
+    texts = ["".join(draw.choices(pieces, k=length)) for length in [*range(30)] * 30 + [300_000]]
+    lines = with_lines(frame(spark, "number int, text string", list(enumerate(texts))))
+    assert rows_of(lines.select("number", own_words(F.col("lines")))) == list(enumerate(map(plain_reading, texts)))
+
+
 def test_odd_rows(spark):
     long_text = prose(1, 20_000)
     rows = [
