@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtopics.llm.arrays import MEGABYTE, bounded_batches, list_array, matrix_rows
@@ -61,13 +61,19 @@ def near_duplicate_groups(
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, of each group that ``near_duplicate_groups`` finds.
 
-    Of rows that share the kept id, that with the smallest hash stays. Rows with a null id all stay.
+    Of rows that share the kept id, that with the smallest hash stays, and only their texts are compared.
+    Rows with a null id all stay.
     """
-    dropped = near_duplicate_groups(documents, similarity).where("NOT kept").select("doc_id")
-    rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.struct("*").alias("columns"))
-    number = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("columns.text")))
-    named = rows.where("doc_id IS NOT NULL").withColumn("number", number).where("number = 1")
-    return named.join(dropped, "doc_id", "left_anti").select("columns.*").union(documents.where("doc_id IS NULL"))
+    ids = near_duplicate_groups(documents, similarity).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
+    exceptions = stage(ids.where("NOT kept OR count > 1").drop("count"), "dropped-or-repeated")
+    repeated = stage(exceptions.where("kept").select("doc_id"), "repeated-ids")
+
+    named = documents.where("doc_id IS NOT NULL")
+    rows = named.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.struct("*").alias("columns"))
+    versions = lookup(rows, repeated, ["doc_id"], "left_semi").groupBy("doc_id")
+    chosen = versions.agg(F.min_by("columns", F.xxhash64("columns.text")).alias("columns"))
+    single = lookup(rows, exceptions.select("doc_id"), ["doc_id"], "left_anti")
+    return single.unionByName(chosen).select("columns.*").union(documents.where("doc_id IS NULL"))
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:

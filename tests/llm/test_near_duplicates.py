@@ -114,5 +114,11 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == [None, None, -(2**63), *range(1, 8), 10, 21, 2**63 - 1]
 
 
+def test_an_id_that_most_rows_share_is_kept_once(spark, no_broadcast):
+    rows = documents(spark, [*[(1, "Same words.")] * 30_000, (2, "same  WORDS."), (3, "Other words.")])
+    kept = drop_near_duplicates(rows.selectExpr("*", "map('id', doc_id) AS notes"))
+    assert rows_of(kept, "doc_id", "text", "notes.id") == [(1, "Same words.", 1), (3, "Other words.", 3)]
+
+
 def test_query_matches_sql(spark, data_dir):
     assert_matches_corpus_sql(queries.near_duplicates(spark, data_dir), queries_sql.NEAR_DUPLICATE_GROUPS, data_dir)
