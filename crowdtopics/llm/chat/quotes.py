@@ -12,6 +12,8 @@ _QUOTE_MARKS = r"[ \t]*+>[ \t>]*+"
 # A line such as "On Monday, Ann wrote:" directly before a quote, with its customary endings in four languages.
 _ATTRIBUTION = r"(?:wrote|writes|schrieb|écrit|escribió) ?:\z"
 _SENTENCE_END = r"[.!?。]\s++"
+# Votes are whole numbers, so that their sum does not depend on the order in which they arrive.
+_VOTE_FRACTION_BITS = 31
 
 
 def with_lines(messages: DataFrame) -> DataFrame:
@@ -88,9 +90,10 @@ def link_replies(messages: DataFrame) -> DataFrame:
     originals = stage(written.agg(F.min(position).alias("original"), F.count("*").alias("n_written")), "originals")
 
     matches = lookup(found.where("level > 0"), originals, ["passage"]).where(F.col("original") < position)
-    votes = matches.groupBy("message_id", "sent_at", "level", "original").agg(
-        F.sum((F.col("length") / F.col("n_written")).cast("decimal(28, 12)")).alias("support")
-    )
+    # A message has no more votes than sentences, so one shuffle by message serves both aggregates.
+    by_original = matches.repartition("message_id").groupBy("message_id", "sent_at", "level", "original")
+    weight = F.expr(f"shiftleft(bigint(length), {_VOTE_FRACTION_BITS}) div n_written")
+    votes = by_original.agg(F.sum(weight).alias("support"))
     parent = F.max_by("original.message_id", F.struct(-F.col("level"), "support", "original"))
     return votes.groupBy("message_id", "sent_at").agg(parent.alias("parent_id"))
 
