@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crowdtopics.llm.chat.writers import best_writers
 from crowdtopics.operators.skew import lookup
-from crowdtopics.sources.scratch import stage
+from crowdtopics.sources.scratch import stage, stage_measured
 
 _QUOTE_MARKS = r"[ \t]*+>[ \t>]*+"
 # A line such as "On Monday, Ann wrote:" directly before a quote, with its customary endings in four languages.
@@ -79,23 +80,61 @@ def passages(messages: DataFrame) -> DataFrame:
 def link_replies(messages: DataFrame) -> DataFrame:
     """``(message_id, sent_at, parent_id)`` for each message that quotes an earlier one, given their ``lines``.
 
-    A passage belongs to the first message that has it unquoted, so a join on it gives one row per quote
-    however common it is. The parent is found at the shallowest quote level that matches anything: if the
-    message answered is missing, the one that it quoted takes its place. Within that level, passages vote
-    by their length, shared among all who wrote them, and a tie goes to the later message.
+    Quoted passages vote for the earlier messages that wrote them, by their length, shared among all who did.
+    Most replies have a clear winner at the shallowest level that matches anything. The others are compared
+    with all writers by ``best_writers``, where nested quotes tell apart those who wrote the same words. If the
+    message answered is missing, the one that it quoted takes its place.
     """
     found = stage(passages(messages.select("message_id", "sent_at", "lines")), "passages")
     position = F.struct("sent_at", "message_id")
     written = found.where("level = 0").groupBy("passage")
     originals = stage(written.agg(F.min(position).alias("original"), F.count("*").alias("n_written")), "originals")
 
-    matches = lookup(found.where("level > 0"), originals, ["passage"]).where(F.col("original") < position)
-    # A message has no more votes than sentences, so one shuffle by message serves both aggregates.
-    by_original = matches.repartition("message_id").groupBy("message_id", "sent_at", "level", "original")
-    weight = F.expr(f"shiftleft(bigint(length), {_VOTE_FRACTION_BITS}) div n_written")
-    votes = by_original.agg(F.sum(weight).alias("support"))
-    parent = F.max_by("original.message_id", F.struct(-F.col("level"), "support", "original"))
-    return votes.groupBy("message_id", "sent_at").agg(parent.alias("parent_id"))
+    def with_votes(quotes: DataFrame) -> DataFrame:
+        weight = F.expr(f"shiftleft(bigint(length), {_VOTE_FRACTION_BITS}) div n_written")
+        vote = F.when(F.col("original") < position, weight).otherwise(0)
+        return lookup(quotes, originals, ["passage"], "left").withColumn("vote", vote)
+
+    quotes = found.where("level > 0")
+    winners = _clear_winners(with_votes(quotes), found)
+    links, counted = stage_measured(winners, "clear-winners", n_open=F.count_if(F.col("parent_id").isNull()))
+    if not counted["n_open"]:
+        return links
+    open_ids = links.where("parent_id IS NULL").select("message_id")
+    open_quotes = stage(lookup(quotes, stage(open_ids, "open-ids"), ["message_id"], "left_semi"), "open-quotes")
+    return links.where("parent_id IS NOT NULL").unionByName(best_writers(with_votes(open_quotes), found))
+
+
+def _clear_winners(quotes: DataFrame, found: DataFrame) -> DataFrame:
+    """``(message_id, sent_at, parent_id)`` per reply with votes, with a null parent where no winner is clear.
+
+    The leader among first writers is clear if no rival could reach its votes with all the passages that are not
+    its alone, and if it quotes either nothing or all that the reply nests right below its words.
+    """
+    vote = F.col("vote")
+    by_original = quotes.where(vote > 0).repartition("message_id").groupBy("message_id", "sent_at", "level", "original")
+    votes = by_original.agg(
+        F.sum(vote).alias("support"),
+        F.sum(F.when(F.col("n_written") == 1, vote).otherwise(0)).alias("alone"),
+        F.collect_list("passage").alias("passages"),
+    )
+    by_level = votes.groupBy("message_id", "sent_at", "level").agg(
+        F.max(F.struct("support", "original", "alone")).alias("leader"),
+        F.sum("support").alias("total"),
+        F.flatten(F.collect_list("passages")).alias("passages"),
+    )
+    downwards = Window.partitionBy("message_id").orderBy("level")
+    nested = F.when(F.lead("level").over(downwards) == F.col("level") + 1, F.lead("passages").over(downwards))
+    placed = by_level.withColumns({"nested": nested, "place": F.row_number().over(downwards)})
+    leader = F.expr("IF(leader.support > total - leader.alone, leader.original.message_id, NULL) AS parent_id")
+    leaders = stage(placed.where("place = 1").select("message_id", "sent_at", leader, "nested"), "leaders")
+
+    by_parent = found.where("level = 1").groupBy(F.col("message_id").alias("parent_id"))
+    quoted = by_parent.agg(F.collect_set("passage").alias("quoted"))
+    differs = F.size(F.array_except("nested", "quoted")) > 0
+    compared = lookup(leaders.where("parent_id IS NOT NULL"), quoted, ["parent_id"], "left")
+    checked = compared.withColumn("parent_id", F.when(differs, None).otherwise(F.col("parent_id"))).drop("quoted")
+    return checked.unionByName(leaders.where("parent_id IS NULL")).select("message_id", "sent_at", "parent_id")
 
 
 def _unindented(line: Column) -> Column:

@@ -92,3 +92,40 @@ def test_no_messages_give_no_conversations_and_the_plan_has_no_python(spark, cap
     chats = format_conversations(threaded(spark, []))
     chats.explain()
     assert rows_of(chats) == [] and "Python" not in capsys.readouterr().out
+
+
+def mail(*turns):
+    """The last turn, with each earlier one quoted a level deeper than the next."""
+    return "\n".join(quoted(turn, ">" * level) for level, turn in enumerate(reversed(turns)))
+
+
+def parents(spark, texts):
+    rows = [(number, number, "user", text) for number, text in enumerate(texts)]
+    return [parent for _, parent in rows_of(threaded(spark, rows), "message_id", "parent_id")]
+
+
+def test_conversations_that_share_a_middle_turn_keep_their_tails(spark, no_broadcast):
+    chats = [[f"Question {n}.", f"Answer {n}.", f"Why {n}?" if n % 3 else "Go on.", f"More {n}."] for n in range(30)]
+    texts = [mail(*chat[: turn + 1]) for chat in chats for turn in range(4)]
+    assert parents(spark, texts) == [number - 1 if number % 4 else None for number in range(120)]
+
+
+def test_writers_of_the_same_words_are_told_apart(spark):
+    texts_and_parents = [
+        *((mail("Red. Round."), None), (mail("Blue. Square."), None), (mail("Green."), None)),
+        *((mail("Red. Round.", "Go on."), 0), (mail("Blue. Square.", "No."), 1), (mail("Blue. Square.", "Go on."), 1)),
+        # The nested quote is trimmed, and another message was the first to quote it.
+        (mail("Square.", "Go on.", "Trimmed."), 5),
+        # Two shared turns in a row.
+        *((mail("Red. Round.", "Go on.", "Sure?"), 3), (mail("Blue. Square.", "Go on.", "Sure?"), 5)),
+        (mail("Blue. Square.", "Go on.", "Sure?", "Yes."), 8),
+        # The message answered is missing, and its words were written in other threads.
+        *((mail("Green.", "Go on.", "Lost."), 2), (mail("Green.", "No.", "Lost too."), 2)),
+        # Every sentence was written before, but not by one message, or not alone.
+        *((mail("Red. Square. Green."), None), (mail("Red. Square.", "Both."), 12)),
+        *((mail("Round."), None), (mail("Round.", "Just that."), 14)),
+        # Nothing tells the writers apart.
+        (mail("Go on.", "A tie."), 3),
+    ]
+    texts, expected = zip(*texts_and_parents)
+    assert parents(spark, texts) == list(expected)
