@@ -19,10 +19,9 @@ from crowdtopics.functions.times import HOUR_SECONDS, utc_hour
 from crowdtopics.operators.posts import DEFAULT_RULES, IngestRules, filter_posts
 from crowdtopics.operators.skew import lookup
 from crowdtopics.sources import files
-from crowdtopics.sources.scratch import measure, stage, stage_measured
+from crowdtopics.sources.scratch import stage, stage_measured
 from crowdtopics.sources.streams import StreamSource
-from crowdtopics.sources.tables import MergedTable
-from crowdtopics.streaming.batches import run_batches
+from crowdtopics.streaming.changes import ChangeLog
 
 _log = logging.getLogger(__name__)
 _TAG_HOUR = ["hour_start", "hashtag"]
@@ -38,35 +37,33 @@ def count_hashtags(
     A post received more than ``late_hours`` after it was written is only counted as late. When its file
     reaches the job makes no difference.
     """
-    table = _hashtag_table(source.spark, target)
+    increments = _hashtag_log(source.spark, target)
 
-    def write(batch: DataFrame, tag: str) -> None:
-        if tag in table.parts:
-            return
+    def write(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.where(~F.col("is_late")).withColumn("hashtag", F.explode("tags")).where(F.col("hashtag") != "")
         late = batch.where("is_late").select("hour_start", F.lit("n_late").alias("counter"))
-        found = _new_sightings(tagged, _TAG_HOUR, f"{target}/sightings", tag)
+        found = _new_sightings(tagged, _TAG_HOUR, f"{target}/sightings", batch_id)
         events = found.unionByName(late, allowMissingColumns=True)
-        counts, observed = measure(_increments(events, _TAG_HOUR, [*_COUNTS, "n_late"]), n_late=F.sum("n_late"))
-        table.upsert(counts, tag)
-        _log.info("%d posts of this batch came too late to be counted", observed.get["n_late"] or 0)
+        counts = _increments(events, _TAG_HOUR, [*_COUNTS, "n_late"])
+        counts, measured = stage_measured(counts, "increments", n_late=F.sum("n_late"))
+        increments.append(counts, batch_id)
+        _log.info("%d posts of this batch came too late to be counted", measured["n_late"] or 0)
 
     is_late = F.unix_micros("received_at") - F.unix_micros("created_at") > late_hours * HOUR_SECONDS * 10**6
     tags = F.transform("hashtag_entities", lambda entity: F.lower(entity["text"]))
-    run_batches(source, _posts(source, rules, is_late.alias("is_late"), tags.alias("tags")), table, "trends", write)
+    increments.follow(source, _posts(source, rules, is_late.alias("is_late"), tags.alias("tags")), write)
     _log.info("%d posts came too late in all", count_late_posts(source.spark, target))
     return read_hashtag_counts(source.spark, target)
 
 
 def read_hashtag_counts(spark: SparkSession, path: str) -> DataFrame:
     """``(hour_start, hashtag, n_posts, n_authors)`` as ``count_hashtags`` has written them so far."""
-    return _hashtag_table(spark, path).read().where(F.col("hashtag").isNotNull()).drop("n_late")
+    return _totals(_hashtag_log(spark, path).read().where(F.col("hashtag").isNotNull()), _TAG_HOUR)
 
 
 def count_late_posts(spark: SparkSession, path: str) -> int:
     """How many deliveries came too late for ``count_hashtags``."""
-    table = _hashtag_table(spark, path)
-    return table.read_parts(table.current_parts()).agg(F.sum("n_late")).first()[0] or 0
+    return _hashtag_log(spark, path).read().agg(F.sum("n_late")).first()[0] or 0
 
 
 def count_community_posts(
@@ -76,20 +73,19 @@ def count_community_posts(
 
     A post counts however late it is.
     """
-    counts = _community_table(source.spark, target)
+    increments = _community_log(source.spark, target)
 
-    def write(batch: DataFrame, tag: str) -> None:
-        if tag not in counts.parts:
-            found = _new_sightings(lookup(batch, members, ["userid"]), _COMMUNITY_HOUR, f"{target}/sightings", tag)
-            counts.upsert(_increments(found, _COMMUNITY_HOUR, _COUNTS), tag)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        found = _new_sightings(lookup(batch, members, ["userid"]), _COMMUNITY_HOUR, f"{target}/sightings", batch_id)
+        increments.append(_increments(found, _COMMUNITY_HOUR, _COUNTS), batch_id)
 
-    run_batches(source, _posts(source, rules), counts, "activity", write)
-    return counts.read()
+    increments.follow(source, _posts(source, rules), write)
+    return read_community_counts(source.spark, target)
 
 
 def read_community_counts(spark: SparkSession, path: str) -> DataFrame:
     """``(community, hour_start, n_posts, n_authors)`` as ``count_community_posts`` has written them."""
-    return _community_table(spark, path).read()
+    return _totals(_community_log(spark, path).read(), _COMMUNITY_HOUR)
 
 
 def _posts(source: StreamSource, rules: IngestRules, *extra: Column) -> DataFrame:
@@ -97,7 +93,7 @@ def _posts(source: StreamSource, rules: IngestRules, *extra: Column) -> DataFram
     return filter_posts(source.read(), rules).select("post_id", "userid", hour_start, *extra)
 
 
-def _new_sightings(posts: DataFrame, group: Sequence[str], folder: str, tag: str) -> DataFrame:
+def _new_sightings(posts: DataFrame, group: Sequence[str], folder: str, batch_id: int) -> DataFrame:
     """The sightings, as a ``counter`` and the ``id`` that it counts, that no other batch has had; saved in ``folder``.
 
     A repeated batch overlooks what it saved itself, so it finds the same again. Saving that twice does no harm.
@@ -109,9 +105,9 @@ def _new_sightings(posts: DataFrame, group: Sequence[str], folder: str, tag: str
     found, touched = stage_measured(found, "sightings", hours=F.collect_set(hour))
 
     hours = files.existing(spark, (f"{folder}/hour={number}" for number in touched["hours"]))
-    seen = spark.read.schema(f"{found.schema.toDDL()}, batch string").parquet(*hours).where(F.col("batch") != tag)
+    seen = spark.read.schema(f"{found.schema.toDDL()}, batch bigint").parquet(*hours).where(F.col("batch") != batch_id)
     new = stage(lookup(found, seen, found.columns, "left_anti"), "new-sightings") if hours else found
-    stamped = new.withColumns({"batch": F.lit(tag), "hour": hour})
+    stamped = new.withColumns({"batch": F.lit(batch_id).cast("bigint"), "hour": hour})
     stamped.hint("rebalance", "hour").write.partitionBy("hour").mode("append").parquet(folder)
     return new
 
@@ -120,17 +116,16 @@ def _increments(sightings: DataFrame, group: Sequence[str], counters: Sequence[s
     return sightings.groupBy(*group).agg(*(F.count_if(F.col("counter") == name).alias(name) for name in counters))
 
 
-def _summed_table(spark: SparkSession, path: str, group: dict[str, str], counters: Sequence[str]) -> MergedTable:
-    schema = ", ".join(f"{name} {kind}" for name, kind in (group | dict.fromkeys(counters, "bigint")).items())
-    totals = [F.sum(name).alias(name) for name in counters]
-    return MergedTable(spark, path, schema, lambda rows: rows.groupBy(*group).agg(*totals))
+def _totals(increments: DataFrame, group: Sequence[str]) -> DataFrame:
+    return increments.groupBy(*group).agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
-def _hashtag_table(spark: SparkSession, path: str) -> MergedTable:
+def _hashtag_log(spark: SparkSession, path: str) -> ChangeLog:
     """Late posts are counted in rows without a hashtag."""
-    group = {"hour_start": "timestamp", "hashtag": "string"}
-    return _summed_table(spark, f"{path}/counts", group, [*_COUNTS, "n_late"])
+    schema = "hour_start timestamp, hashtag string, n_posts bigint, n_authors bigint, n_late bigint"
+    return ChangeLog(spark, f"{path}/counts", schema)
 
 
-def _community_table(spark: SparkSession, path: str) -> MergedTable:
-    return _summed_table(spark, f"{path}/counts", {"community": "bigint", "hour_start": "timestamp"}, _COUNTS)
+def _community_log(spark: SparkSession, path: str) -> ChangeLog:
+    schema = "community bigint, hour_start timestamp, n_posts bigint, n_authors bigint"
+    return ChangeLog(spark, f"{path}/counts", schema)

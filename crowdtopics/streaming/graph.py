@@ -13,8 +13,10 @@ from crowdtopics.sources.readers import read_table
 from crowdtopics.sources.schemas import FOLLOWER_LISTS, MEMBERS
 from crowdtopics.sources.scratch import stage
 from crowdtopics.sources.streams import StreamSource
-from crowdtopics.sources.tables import MergedTable, Table
-from crowdtopics.streaming.batches import run_batches
+from crowdtopics.sources.tables import Table
+from crowdtopics.streaming.changes import ChangeLog
+
+_EDGE_LOG = "src bigint, dst bigint, fetched_at timestamp, fetch_id bigint"
 
 
 def maintain_edges(source: StreamSource, target: str) -> DataFrame:
@@ -23,28 +25,23 @@ def maintain_edges(source: StreamSource, target: str) -> DataFrame:
     A batch writes the edges of its newest list per user, and one row without ``src`` that deletes
     the edges of all that user's older lists. It never has to read the table.
     """
-    table = _edge_table(source.spark, target)
+    log = ChangeLog(source.spark, target, _EDGE_LOG)
     followers = F.array_remove(F.array_distinct("followers"), F.col("userid"))
     src = F.explode(F.array_append(followers, F.lit(None).cast("bigint"))).alias("src")
 
-    def write(batch: DataFrame, tag: str) -> None:
-        table.upsert(current_lists(batch).select(src, F.col("userid").alias("dst"), *FETCH_ORDER), tag)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log.append(current_lists(batch).select(src, F.col("userid").alias("dst"), *FETCH_ORDER), batch_id)
 
-    run_batches(source, source.read(), table, "edges", write)
+    log.follow(source, source.read(), write)
     return read_edges(source.spark, target)
 
 
 def read_edges(spark: SparkSession, path: str) -> DataFrame:
     """``(src, dst, fetched_at)`` as ``maintain_edges`` has written them so far."""
-    return _edge_table(spark, path).read().where(F.col("src").isNotNull()).drop("fetch_id")
-
-
-def _edge_table(spark: SparkSession, path: str) -> MergedTable:
-    def newest_lists(edges: DataFrame) -> DataFrame:
-        newest = edges.groupBy("dst").agg(F.max(F.struct(*FETCH_ORDER)).alias("fetch")).select("dst", "fetch.*")
-        return lookup(edges, newest, newest.columns, "left_semi").select(*edges.columns).distinct()
-
-    return MergedTable(spark, path, "src bigint, dst bigint, fetched_at timestamp, fetch_id bigint", newest_lists)
+    edges = ChangeLog(spark, path, _EDGE_LOG).read()
+    newest = edges.groupBy("dst").agg(F.max(F.struct(*FETCH_ORDER)).alias("fetch")).select("dst", "fetch.*")
+    current = lookup(edges.where(F.col("src").isNotNull()), newest, newest.columns, "left_semi")
+    return current.select("src", "dst", "fetched_at").distinct()
 
 
 def maintain_communities(source: StreamSource, target: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -54,28 +51,27 @@ def maintain_communities(source: StreamSource, target: str, threshold: float = D
     the edges, strong links and labels that they change.
     """
     spark = source.spark
-    lists = MergedTable(spark, f"{target}/lists", FOLLOWER_LISTS, current_lists)
-    logs = [MergedTable(spark, f"{target}/{name}", schema, upkeep.net) for name, schema in upkeep.LOG_SCHEMAS.items()]
+    lists = ChangeLog(spark, f"{target}/lists", FOLLOWER_LISTS)
+    logs = [ChangeLog(spark, f"{target}/{name}", schema) for name, schema in upkeep.LOG_SCHEMAS.items()]
     members = logs[-1]
 
-    def write(batch: DataFrame, tag: str) -> None:
-        if tag in members.parts:
-            return
+    def write(batch: DataFrame, batch_id: int) -> None:
         # After a failure some tables have this batch already, so all are read as they were before it.
         arrived = stage(current_lists(batch), "arrived-lists")
-        newer = stage(upkeep.newer_lists(lists.read_before(tag), arrived), "newer-lists")
-        before = upkeep.Logs(*(log.read_before(tag) for log in logs))
+        newer = stage(upkeep.newer_lists(lists.read_before(batch_id), arrived), "newer-lists")
+        before = upkeep.Logs(*(log.read_before(batch_id) for log in logs))
         changes = upkeep.update(before, upkeep.edge_changes(newer), threshold)
-        for table, rows in zip([lists, *logs], [newer, *changes]):
-            table.upsert(rows, tag)
+        for log, rows in zip([lists, *logs], [newer, *changes]):
+            log.append(rows, batch_id)
 
-    run_batches(source, source.read(), members, "upkeep", write)
-    return members.read().drop("change")
+    members.follow(source, source.read(), write)
+    return upkeep.current(members.read())
 
 
 def read_members(spark: SparkSession, path: str) -> DataFrame:
     """``(userid, community)`` from a published table, or from the log that ``maintain_communities`` keeps."""
     table = Table(spark, path)
-    if table.parts and "change" in (log := table.read()).columns:
-        return upkeep.current(log)
+    log = table.read() if table.parts else spark.read.parquet(path)
+    if "change" in log.columns:
+        return upkeep.current(log.select(*MEMBERS.names, "change"))
     return read_table(spark, path, MEMBERS)

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from crowdtopics.operators.posts import DEFAULT_RULES, IngestRules, filter_posts
 from crowdtopics.operators.profiles import known_users, latest_profiles, profile_fields
 from crowdtopics.operators.skew import latest_per_key, lookup
+from crowdtopics.sources import files
 from crowdtopics.sources.scratch import scratch_scope, stage
-from crowdtopics.sources.stores import IMPORT_TAG
 from crowdtopics.sources.streams import StreamSource
-from crowdtopics.sources.tables import MergedTable
-from crowdtopics.streaming.batches import run_batches
+from crowdtopics.streaming.batches import progress_folder
+from crowdtopics.streaming.changes import ChangeLog
 from crowdtopics.streaming.sinks import append_batches, read_sink
 from crowdtopics.streaming.state import new_keys
 
+_IMPORT_BATCH = -1
 _POST_ORDER = ("created_at", "post_id", "received_at")
 _LIVE_PROFILES = (
     "userid bigint, post_id bigint, status string, hashtags string, created_at timestamp, received_at timestamp"
@@ -27,24 +28,24 @@ def upsert_profiles(source: StreamSource, profiles: DataFrame, target: str) -> D
 
     The most recently written post wins, whenever it arrives.
     """
-    table = _profile_table(source.spark, target)
-    if not table.parts:
-        no_post = {name: F.lit(None).cast(table.schema[name].dataType) for name in _POST_ORDER}
-        table.replace(latest_profiles(profiles).withColumns(no_post), IMPORT_TAG)
+    log = ChangeLog(source.spark, target, _LIVE_PROFILES)
+    if not files.exists(source.spark, progress_folder(target)):
+        no_post = {name: F.lit(None).cast(log.schema[name].dataType) for name in _POST_ORDER}
+        log.append(latest_profiles(profiles).withColumns(no_post), _IMPORT_BATCH)
     public = source.read().where(~F.col("author.is_protected") & F.col("text").isNotNull())
     updates = public.select("userid", *_POST_ORDER, *profile_fields("text"))
-    run_batches(source, updates, table, "upsert", lambda batch, tag: table.upsert(table.merge(batch), tag))
+    log.follow(source, updates, lambda batch, batch_id: log.append(_newest(batch), batch_id))
     return read_profiles(source.spark, target)
 
 
 def read_profiles(spark: SparkSession, path: str) -> DataFrame:
     """One profile per user, as ``upsert_profiles`` has written them so far."""
-    return _profile_table(spark, path).read()
+    return _newest(ChangeLog(spark, path, _LIVE_PROFILES).read())
 
 
-def _profile_table(spark: SparkSession, path: str) -> MergedTable:
+def _newest(profiles: DataFrame) -> DataFrame:
     """A profile that came from no post is older than any post."""
-    return MergedTable(spark, path, _LIVE_PROFILES, lambda rows: latest_per_key(rows, ["userid"], _POST_ORDER))
+    return latest_per_key(profiles, ["userid"], _POST_ORDER)
 
 
 def queue_new_authors(

@@ -13,7 +13,8 @@ from crowdtopics.sources.readers import read_message_folder, read_table
 from crowdtopics.sources.scratch import LoopState, scratch_path, scratch_scope, stage
 from crowdtopics.sources.stop_words import read_stop_words
 from crowdtopics.sources.streams import FolderSource
-from crowdtopics.sources.tables import ConcurrentWriteError, MergedTable, Table, publish
+from crowdtopics.sources.tables import ConcurrentWriteError, Table, publish
+from crowdtopics.streaming.changes import ChangeLog
 from tests.builders import Inbox, frame, raw_post
 from tests.helpers import rows_of
 
@@ -83,16 +84,22 @@ def test_two_jobs_may_not_write_in_the_same_way(spark, tmp_path, write):
     assert ids(Table(spark, str(tmp_path)).read()) == [5]
 
 
-def test_merged_table_compacts_and_still_knows_its_batches(spark, tmp_path):
-    def totals():
-        return MergedTable(spark, str(tmp_path), "id bigint", lambda rows: rows.agg(F.sum("id").alias("id")))
+def test_change_log_keeps_few_folders_and_still_knows_its_batches(spark, tmp_path):
+    def reopened():
+        return ChangeLog(spark, str(tmp_path), "id bigint")
 
-    table = totals()
+    log = reopened()
     for batch in range(11):
-        table.upsert(spark.range(1, 2, numPartitions=1), f"add.{batch}")
-    assert len(table.current_parts()) < 5
-    totals().upsert(spark.range(1, 2), "add.3")
-    assert ids(totals().read()) == [11]
+        log.append(spark.range(1, 2, numPartitions=1), batch)
+    assert len(list(tmp_path.iterdir())) == 1
+    reopened().append(spark.range(1, 2), 3)
+    assert ids(reopened().read()) == [1] * 11 and ids(reopened().read_before(3)) == [1] * 3
+
+
+def test_change_log_refuses_a_table_of_numbered_writes(spark, tmp_path):
+    publish(spark.range(1), str(tmp_path))
+    with pytest.raises(ValueError, match="numbered writes"):
+        ChangeLog(spark, str(tmp_path), "id bigint")
 
 
 def test_scratch_scope_removes_only_what_was_made_inside_it(spark):

@@ -13,7 +13,7 @@ from crowdtopics.plans import ingest_sql, inputs, live_sql
 from crowdtopics.plans.ingest import ingest_restart_after_stop
 from crowdtopics.sources import schemas
 from crowdtopics.sources.readers import load
-from crowdtopics.sources.tables import Table, publish
+from crowdtopics.sources.tables import publish
 from crowdtopics.streaming import activity, graph, ingest, profiles
 from crowdtopics.streaming.topics import score_posts, train_on_posts
 from tests import brute_force
@@ -190,6 +190,20 @@ def test_half_stored_batch_is_completed(spark, tmp_path, odd_dir):
     assert rows_of(attach(spark, inbox.source(), odd_dir, str(target)), "post_id") == [(1,), (1,), (2,), (2,)]
 
 
+def test_half_stored_counts_are_completed_and_read_as_plain_parquet(spark, tmp_path):
+    inbox, target = Inbox(spark, tmp_path), tmp_path / "trends"
+    inbox.deliver(raw_post(1, 0, tags=["a", "b"]))
+    activity.count_hashtags(inbox.source(), str(target))
+    forget_last_commit(target)
+    folder = str(target / "counts/batch_group=0")
+    half = spark.read.parquet(folder).where("hashtag = 'a'").toArrow()
+    spark.createDataFrame(half).write.mode("overwrite").parquet(folder)
+    inbox.deliver(raw_post(2, 0, tags=["a"]))
+    assert rows_of(activity.count_hashtags(inbox.source(), str(target)), "hashtag", "n_posts") == [("a", 2), ("b", 1)]
+    stored = spark.read.parquet(str(target / "counts"))
+    assert rows_of(stored, "batch_id", "hashtag", "n_posts") == [(0, "a", 1), (0, "b", 1), (1, "a", 1)]
+
+
 def test_rehearsed_crash_really_happens(spark, odd_dir, caplog):
     caplog.set_level("INFO", "crowdtopics")
     n_stored = sum(copies for (copies,) in rows_of(ingest_restart_after_stop(spark, odd_dir), "copies"))
@@ -257,8 +271,8 @@ def test_one_changed_list_writes_only_what_it_affects(spark, tmp_path):
     inbox.deliver(*(fetch(0, author, [author + 1, author + 2]) for author in range(10, 500, 10)))
     inbox.deliver(fetch(1, 10, [11, 13]))
     graph.maintain_communities(inbox.source(), target)
-    written = {name: Table(spark, f"{target}/{name}") for name in ("lists", "edges", "strong_links", "members")}
-    assert [table.parts["upkeep.1"].n_rows for table in written.values()] == [1, 2, 2, 2]
+    written = [spark.read.parquet(f"{target}/{name}") for name in ("lists", "edges", "strong_links", "members")]
+    assert [log.where("batch_id = 1").count() for log in written] == [1, 2, 2, 2]
     assert rows_of(graph.read_members(spark, f"{target}/members"))[:4] == [(10, 10), (11, 10), (13, 10), (20, 20)]
 
 
