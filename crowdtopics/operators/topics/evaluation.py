@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +12,10 @@ from crowdtopics.operators.topics.model import (
     TERMS_PER_TOPIC,
     TopicModel,
     count_vectors,
+    fit_weights,
     in_training_order,
-    online_lda,
 )
+from crowdtopics.operators.topics.perplexity import log_perplexities
 from crowdtopics.operators.topics.variational import LdaSettings
 from crowdtopics.sources.scratch import stage_measured
 
@@ -57,16 +55,12 @@ def select_topic_count(
         n_held_out_terms=F.sum(F.when(is_held_out, n_terms.cast("bigint"))),
     )
 
-    def score(n_topics: int) -> float:
-        training = in_training_order(vectors.where(~is_held_out), key, sizes["n_train"])
-        fitted = online_lda(replace(settings, n_topics=n_topics)).fit(training)
-        return fitted.logPerplexity(in_training_order(vectors.where(is_held_out), key, sizes["n_held_out"]))
-
     rows = []
     if sizes["n_train"] and sizes["n_held_out"]:
-        # The fits run side by side, so that one's tasks fill the pauses between another's iterations.
-        with ThreadPoolExecutor(len(candidates)) as pool:
-            scores = list(zip(pool.map(inheritable_thread_target(spark)(score), candidates), candidates))
+        fitted = fit_weights(vectors.where(~is_held_out), key, sizes["n_train"], settings, candidates)
+        models = [TopicModel(terms, weights, sizes["n_train"]) for weights in fitted]
+        unseen = in_training_order(vectors.where(is_held_out), key, sizes["n_held_out"])
+        scores = list(zip(log_perplexities(models, unseen), candidates))
         rows = [
             {"n_topics": n_topics, **sizes, "log_perplexity": value, "chosen": (value, n_topics) == min(scores)}
             for value, n_topics in scores

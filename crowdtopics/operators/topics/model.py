@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtopics.operators.terms import with_features, with_term_counts
+from crowdtopics.operators.topics.online import GAMMA_SHAPE, train
 from crowdtopics.operators.topics.variational import Corpus, LdaSettings, affinities, expected_counts
 from crowdtopics.sources.scratch import stage_counted
 
@@ -23,8 +24,8 @@ TERMS_PER_TOPIC = 5
 # Each task of a fit returns a whole topic matrix per iteration, which costs as much as this many documents.
 _TASK_COST_IN_DOCUMENTS = 120
 _MAX_TASK_DOCUMENTS = 500_000
-# Spark ML starts each document from a draw of this gamma shape. One seed makes scoring repeatable.
-_GAMMA_SHAPE, _SCORING_SEED = 100.0, 1
+# One seed makes scoring repeatable.
+_SCORING_SEED = 1
 
 
 @dataclass(frozen=True, eq=False)
@@ -97,7 +98,7 @@ class TopicModel:
         arguments = DenseMatrix(n_terms, n_topics, weights.ravel("F")), DenseVector([1 / n_topics] * n_topics)
         packages = spark._jvm.org.apache.spark
         core = callJavaFunc(
-            spark.sparkContext, packages.mllib.clustering.LocalLDAModel, *arguments, 1 / n_topics, _GAMMA_SHAPE
+            spark.sparkContext, packages.mllib.clustering.LocalLDAModel, *arguments, 1 / n_topics, GAMMA_SHAPE
         )
         wrapped = packages.ml.clustering.LocalLDAModel("topics", n_terms, core, spark._jsparkSession)
         return LocalLDAModel(wrapped).setSeed(_SCORING_SEED)
@@ -117,7 +118,7 @@ class TopicModel:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts, n_documents = np.zeros_like(affinity), 0
             for batch in batches:
-                corpus = _corpus(batch["term_indexes"], batch["term_counts"])
+                corpus = Corpus.from_lists(batch["term_indexes"], batch["term_counts"])
                 counts += expected_counts(corpus, affinity)
                 n_documents += np.count_nonzero(corpus.lengths)
             columns = [np.arange(len(counts)), np.full(len(counts), n_documents), *counts.T]
@@ -142,12 +143,23 @@ class TopicModel:
 
 
 def fit_model(documents: DataFrame, key: str, terms: Sequence[str], settings: LdaSettings) -> TopicModel:
-    """Fit a model over the vocabulary ``terms`` with Spark ML. ``key`` identifies a document."""
+    """Fit a model over the vocabulary ``terms``. ``key`` identifies a document."""
     vectors, n_documents = stage_counted(count_vectors(documents.select(key, "tokens"), terms), "vectors")
     if not n_documents:
         return TopicModel([], np.empty((0, settings.n_topics)), 0)
-    fitted = online_lda(settings).fit(in_training_order(vectors, key, n_documents))
-    return TopicModel(list(terms), fitted.topicsMatrix().toArray(), n_documents)
+    (weights,) = fit_weights(vectors, key, n_documents, settings, [settings.n_topics])
+    return TopicModel(list(terms), weights, n_documents)
+
+
+def fit_weights(
+    vectors: DataFrame, key: str, n_documents: int, settings: LdaSettings, sizes: Sequence[int]
+) -> list[np.ndarray]:
+    """The weights of a model for each number of topics in ``sizes``, as ``online_lda`` would fit them."""
+    # Without iterations, Spark ML takes only the vocabulary's size from its input and draws the starting weights.
+    first = vectors.limit(1)
+    untrained = (online_lda(replace(settings, n_topics=size, n_iterations=0)).fit(first) for size in sizes)
+    models = [model.topicsMatrix().toArray() for model in untrained]
+    return train(in_training_order(vectors, key, n_documents), models, settings)
 
 
 def online_lda(settings: LdaSettings) -> LDA:
@@ -193,8 +205,3 @@ def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as an Arrow list column."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
-def _corpus(term_indexes: pa.ListArray, term_counts: pa.ListArray) -> Corpus:
-    lengths = term_indexes.value_lengths().to_numpy()
-    return Corpus(lengths, term_indexes.flatten().to_numpy(), term_counts.flatten().to_numpy())

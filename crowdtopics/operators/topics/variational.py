@@ -11,9 +11,10 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 # Inference stops for a document when its topic counts move by less than this on average.
-_TOLERANCE = 1e-3
+TOLERANCE = 1e-3
 # Every sweep raises a bounded objective, so all documents settle; the slowest take some hundred sweeps.
 _SWEEPS_BEFORE_GIVING_UP = 1_000_000
 _SWEEPS_PER_CHECK = 4
@@ -48,6 +49,11 @@ class Corpus(NamedTuple):
     terms: np.ndarray
     counts: np.ndarray
 
+    @staticmethod
+    def from_lists(terms: pa.ListArray, counts: pa.ListArray) -> Corpus:
+        """The documents in two Arrow list columns."""
+        return Corpus(terms.value_lengths().to_numpy(), terms.flatten().to_numpy(), counts.flatten().to_numpy())
+
     def where(self, chosen: np.ndarray) -> Corpus:
         """The documents marked in a boolean array."""
         entries = np.repeat(chosen, self.lengths)
@@ -103,7 +109,7 @@ def _fixed_point(affinity: np.ndarray, counts: np.ndarray) -> np.ndarray:
         current = 1 / n_topics + leaning * np.einsum("wd,kwd->kd", counts / explained, affinity)
         if sweep % _SWEEPS_PER_CHECK == 0:
             result[:, moving] = current
-            unsettled = np.flatnonzero(np.abs(current - previous).mean(axis=0) >= _TOLERANCE)
+            unsettled = np.flatnonzero(np.abs(current - previous).mean(axis=0) >= TOLERANCE)
             if not len(unsettled):
                 return result
             if len(unsettled) < len(moving):
