@@ -19,6 +19,8 @@ from crowdtopics.operators.skew import lookup, top_per_group
 from crowdtopics.sources.scratch import stage
 
 DEFAULT_THRESHOLD = 0.5
+# The triangle counts of this many consecutive links of an upward list are shuffled as one row.
+_BLOCK_LINKS = 8
 
 
 def reaches(threshold: float, n_shared: str = "n_shared") -> Column:
@@ -47,22 +49,7 @@ def score_links(graph: LinkGraph, threshold: float = 0.0) -> DataFrame:
     # The ends cannot share more than the smaller neighbourhood. That rules out most links of a hub.
     could_pass = reaches(threshold, n_shared="size_a")
     upward = _upward_lists(_upward_links(graph).where(could_pass | _could_be_in_triangle()), by)
-    links = upward.select(
-        *by,
-        "low",
-        F.col("size").alias("size_a"),
-        F.inline(F.arrays_zip("above", "sizes_above")).alias("high", "size_b"),
-        F.lit(2).alias("n_shared"),
-    )
-    sides = F.stack(F.lit(3), "low", "middle", "low", "high", "middle", "high").alias("low", "high")
-    credits = _triangles(upward, graph).select(*by, sides, F.lit(1).alias("n_shared"))
-    scored = (
-        links.where(could_pass)
-        .unionByName(credits, allowMissingColumns=True)
-        .groupBy(*by, "low", "high")
-        .agg(*(F.sum(name).alias(name) for name in ("size_a", "size_b", "n_shared")))
-        .where(reaches(threshold))
-    )
+    scored = _with_shared_users(upward, graph).where(reaches(threshold))
     return scored.select(*by, *_ends_in_id_order(), "n_shared", _similarity("n_shared").alias("similarity"))
 
 
@@ -154,17 +141,52 @@ def _upward_lists(links: DataFrame, by: Sequence[str]) -> DataFrame:
     return stage(lists.select(*by, "low", "size", *above), "upward-lists")
 
 
+def _with_shared_users(upward: DataFrame, graph: LinkGraph) -> DataFrame:
+    """The links in upward lists, as ``(low, size_a, high, size_b, n_shared)``.
+
+    Triangles far outnumber links, and those through one link are found in many tasks. So they are counted by
+    position in blocks of a list, where a count takes a few bytes, and not under the two ids of each link.
+    """
+    by, block = graph.by, [*graph.by, "low", "start"]
+    sides = F.stack(F.lit(3), "low", "middle_at_low", "low", "high_at_low", "middle", "high_at_middle")
+    slot, counts = F.col("position") % _BLOCK_LINKS, [f"n{number}" for number in range(_BLOCK_LINKS)]
+    credits = (
+        _triangles(upward, graph)
+        .select(*by, sides.alias("low", "position"))
+        .withColumn("start", F.col("position") - slot)
+        .groupBy(*block)
+        .agg(*(F.count_if(slot == number).alias(name) for number, name in enumerate(counts)))
+    )
+    starts = F.sequence(F.lit(0), F.size("above") - 1, F.lit(_BLOCK_LINKS))
+    lists = {name: F.slice(name, F.col("start") + 1, _BLOCK_LINKS) for name in ("above", "sizes_above")}
+    blocks = upward.withColumn("start", F.explode(starts)).withColumns(lists)
+    n_shared = F.slice(F.array(*(F.zeroifnull(name) + 2 for name in counts)), 1, F.size("above"))
+    links = F.inline(F.arrays_zip(*lists, n_shared)).alias("high", "size_b", "n_shared")
+    return blocks.join(credits, block, "left").select(*by, "low", F.col("size").alias("size_a"), links)
+
+
 def _triangles(upward: DataFrame, graph: LinkGraph) -> DataFrame:
-    """Each triangle once, as ``(low, middle, high)``: one list intersection per link."""
+    """Each triangle once, as ``(low, middle, high)``: one list intersection per link.
+
+    ``middle_at_low``, ``high_at_low`` and ``high_at_middle`` are the positions of its sides in the upward lists.
+    """
     by = graph.by
     probes = (
         upward.select(*by, "low", "above", F.posexplode("above").alias("position", "middle"))
         .where(F.col("position") + 1 < F.size("above"))
-        .select(*by, "low", "middle", F.slice("above", F.col("position") + 2, F.size("above")).alias("rest"))
+        .withColumn("rest", F.slice("above", F.col("position") + 2, F.size("above")))
+        .drop("above")
     )
     middles = upward.select(*by, F.col("low").alias("middle"), "above")
-    return lookup(probes, middles, [*by, "middle"], hot=graph.hubs).select(
-        *by, "low", "middle", F.explode(F.array_intersect("rest", "above")).alias("high")
+    met, high = lookup(probes, middles, [*by, "middle"], hot=graph.hubs), F.col("high")
+    return met.withColumn("high", F.explode(F.array_intersect("rest", "above"))).select(
+        *by,
+        "low",
+        "middle",
+        "high",
+        F.col("position").alias("middle_at_low"),
+        (F.col("position") + F.array_position("rest", high)).cast("int").alias("high_at_low"),
+        (F.array_position("above", high) - 1).cast("int").alias("high_at_middle"),
     )
 
 

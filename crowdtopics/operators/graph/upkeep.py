@@ -6,21 +6,24 @@ are scanned, but only the part around a change is shuffled or written.
 
 A link's similarity depends only on the neighbourhoods of its ends, so only the links of *touched* users,
 those who gained or lost an edge, are scored again, and only the communities in which a strong link came or
-went are labelled again.
+went are labelled again. Scoring a link of any other user changes nothing, so these users are picked out of the
+logs by a ``UserFilter``, and a batch too large to broadcast does not make the logs go through joins.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdtopics.operators.followers import FETCH_ORDER
+from crowdtopics.operators.followers import FETCH_ORDER, current_lists
 from crowdtopics.operators.graph.components import connected_components
 from crowdtopics.operators.graph.edges import link_ends
-from crowdtopics.operators.graph.links import LinkGraph, at_both_ends
+from crowdtopics.operators.graph.links import LinkGraph
 from crowdtopics.operators.graph.similarity import score_links
+from crowdtopics.operators.graph.user_filter import UserFilter
 from crowdtopics.operators.skew import latest_per_key, lookup
 from crowdtopics.sources.scratch import stage
 
@@ -43,6 +46,19 @@ class Logs(NamedTuple):
         return cls(**{name: spark.createDataFrame([], schema).limit(0) for name, schema in LOG_SCHEMAS.items()})
 
 
+class _LoggedGraph(LinkGraph):
+    """The links that a log of edges leaves, added up in one shuffle. Scoring needs no directions, so none are kept."""
+
+    @cached_property
+    def links(self) -> DataFrame:
+        undirected = self._edges.select(F.least(*_LINK), F.greatest(*_LINK), "change").toDF(*_LINK, "change")
+        return stage(current(undirected), "links")
+
+    @cached_property
+    def users(self) -> DataFrame:
+        return stage(_ends(self.links).groupBy("userid").agg(F.count("*").alias("degree")), "degrees")
+
+
 def net(log: DataFrame) -> DataFrame:
     """A log without the changes that cancel each other."""
     return log.groupBy(*log.drop("change").columns).agg(F.sum("change").alias("change")).where("change != 0")
@@ -53,14 +69,14 @@ def current(log: DataFrame) -> DataFrame:
     return net(log).drop("change")
 
 
-def newer_lists(stored_lists: DataFrame, arrived_lists: DataFrame) -> DataFrame:
-    """The arrived lists, one per user, that are newer than all stored, with the followers listed ``before``."""
-    stored = lookup(stored_lists, arrived_lists.select("userid"), ["userid"], "left_semi")
+def newer_lists(stored_lists: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The current lists among ``fetches`` that are newer than all stored, with the followers listed ``before``."""
+    stored = UserFilter(fetches.select("userid")).reaching(stored_lists, ["userid"])
     old = latest_per_key(stored, ["userid"], FETCH_ORDER).select(
         "userid", F.struct(*FETCH_ORDER).alias("old_fetch"), F.col("followers").alias("before")
     )
     is_newer = F.col("old_fetch").isNull() | (F.struct(*FETCH_ORDER) > F.col("old_fetch"))
-    return arrived_lists.join(old, "userid", "left").where(is_newer).drop("old_fetch")
+    return current_lists(fetches).join(old, "userid", "left").where(is_newer).drop("old_fetch")
 
 
 def edge_changes(lists: DataFrame) -> DataFrame:
@@ -77,15 +93,15 @@ def edge_changes(lists: DataFrame) -> DataFrame:
 def update(logs: Logs, changed_edges: DataFrame, threshold: float) -> Logs:
     """What has to be added to each log so that it describes a fresh clustering of the changed graph."""
     changed_edges = stage(changed_edges, "edge-changes")
-    touched = stage(_ends(changed_edges), "touched-users")
+    touched = UserFilter(_ends(changed_edges))
     edges = logs.edges.unionByName(changed_edges)
-    nearby = stage(_ends(current(_reaching(edges, touched))), "nearby-users")
+    nearby = UserFilter(_ends(touched.reaching(edges, _LINK)))
     # This part holds the whole neighbourhoods of the touched users and of their neighbours.
-    part = LinkGraph(current(_reaching(edges, nearby)).toDF("src", "dst"))
-    rescored = _reaching(stage(score_links(part, threshold).select(*_LINK), "rescored"), touched)
-    changed_links = stage(_difference(_reaching(logs.strong_links, touched), rescored), "link-changes")
+    part = _LoggedGraph(nearby.reaching(edges, _LINK))
+    rescored = touched.reaching(score_links(part, threshold).select(*_LINK), _LINK)
+    changed_links = stage(_difference(touched.reaching(logs.strong_links, _LINK), rescored), "link-changes")
 
-    involved = _ends(changed_links)
+    involved = stage(_ends(changed_links).distinct(), "involved-users")
     affected = current(lookup(logs.members, involved, ["userid"], "left_semi")).select("community").distinct()
     members = stage(net(lookup(logs.members, affected, ["community"], "left_semi")), "affected-members")
     users = members.select("userid").union(involved).distinct().toDF("user_a")
@@ -100,10 +116,4 @@ def _difference(log: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _ends(links: DataFrame) -> DataFrame:
-    return link_ends(links).select("userid").distinct()
-
-
-def _reaching(links: DataFrame, users: DataFrame) -> DataFrame:
-    """The rows of which either end is one of the distinct ``users``."""
-    marked = at_both_ends(links, users.withColumn("marked", F.lit(True)), "marked", how="left")
-    return marked.where(F.col("marked_a") | F.col("marked_b")).select(*links.columns)
+    return link_ends(links).select("userid")

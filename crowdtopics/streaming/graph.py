@@ -57,8 +57,7 @@ def maintain_communities(source: StreamSource, target: str, threshold: float = D
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # After a failure some tables have this batch already, so all are read as they were before it.
-        arrived = stage(current_lists(batch), "arrived-lists")
-        newer = stage(upkeep.newer_lists(lists.read_before(batch_id), arrived), "newer-lists")
+        newer = stage(upkeep.newer_lists(lists.read_before(batch_id), batch), "newer-lists")
         before = upkeep.Logs(*(log.read_before(batch_id) for log in logs))
         changes = upkeep.update(before, upkeep.edge_changes(newer), threshold)
         for log, rows in zip([lists, *logs], [newer, *changes]):
