@@ -24,6 +24,8 @@ TERMS_PER_TOPIC = 5
 # Each task of a fit returns a whole topic matrix per iteration, which costs as much as this many documents.
 _TASK_COST_IN_DOCUMENTS = 120
 _MAX_TASK_DOCUMENTS = 500_000
+# Up to this batch fraction Spark ML samples by skipping ahead, which draws other batches than DataFrames do.
+_MAX_SKIPPING_FRACTION = 0.4
 # One seed makes scoring repeatable.
 _SCORING_SEED = 1
 
@@ -155,11 +157,14 @@ def fit_weights(
     vectors: DataFrame, key: str, n_documents: int, settings: LdaSettings, sizes: Sequence[int]
 ) -> list[np.ndarray]:
     """The weights of a model for each number of topics in ``sizes``, as ``online_lda`` would fit them."""
+    ordered = in_training_order(vectors, key, n_documents)
+    if settings.batch_fraction <= _MAX_SKIPPING_FRACTION:
+        return [online_lda(replace(settings, n_topics=size)).fit(ordered).topicsMatrix().toArray() for size in sizes]
     # Without iterations, Spark ML takes only the vocabulary's size from its input and draws the starting weights.
     first = vectors.limit(1)
     untrained = (online_lda(replace(settings, n_topics=size, n_iterations=0)).fit(first) for size in sizes)
     models = [model.topicsMatrix().toArray() for model in untrained]
-    return train(in_training_order(vectors, key, n_documents), models, settings)
+    return train(ordered, models, settings)
 
 
 def online_lda(settings: LdaSettings) -> LDA:

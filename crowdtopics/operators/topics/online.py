@@ -39,15 +39,18 @@ def train(vectors: DataFrame, models: Sequence[np.ndarray], settings: LdaSetting
     try:
         n_documents, n_tasks = documents.count(), documents.rdd.getNumPartitions()
         scale = n_documents / math.ceil(settings.batch_fraction * n_documents)
-        seeds = spark._jvm.java.util.Random(settings.seed)
+        seeds, n_steps = spark._jvm.java.util.Random(settings.seed), 0
         # The first seed went into the starting weights.
         seeds.nextLong()
-        for iteration in range(1, settings.n_iterations + 1):
+        for _ in range(settings.n_iterations):
             batch = documents.sample(True, float(settings.batch_fraction), seeds.nextLong())
+            if batch.isEmpty():
+                continue
+            n_steps += 1
             starts = _starting_mixtures(spark, seeds.nextLong(), n_tasks, max(weights.shape[1] for weights in models))
-            rate = settings.step_size(iteration)
+            rate = settings.step_size(n_steps)
             models = [
-                (1 - rate) * weights + rate * (scale * counts + 1 / weights.shape[1]) if counts.any() else weights
+                (1 - rate) * weights + rate * (scale * counts + 1 / weights.shape[1])
                 for weights, counts in zip(models, _batch_counts(batch, models, starts), strict=True)
             ]
     finally:
