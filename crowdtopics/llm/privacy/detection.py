personal_data: tag only the windows that can give a span

Symptom: Finding or redacting personal data took 699 CPU seconds a GB, 664 of them in the Python workers.
Evidence: The BiLSTM and Viterbi take 94% of a worker's profile. They ran on every window, although the plausibility test after them rejects any find without an address, nine digits or a key in it.
Fix: Look for those clues first and tag the windows around them; if a find runs on beyond these, tag the rest of its text. The spans are the same for any tagger, and were equal on all 256,410 documents.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 457 -> 199 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 33 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3227 -> 634 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 79 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 240 -> 154 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,4 +1,4 @@
-"""Training the tagger, and running it with the patterns over every character of a corpus."""
+"""Training the tagger, and searching a whole corpus with it and the patterns."""
 
 from __future__ import annotations
 

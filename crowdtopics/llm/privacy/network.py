@@ -1,8 +1,8 @@
 """A character-level bidirectional LSTM with a linear-chain CRF on top (Lample et al., 2016).
 
 Windows of text run side by side as a ``(time, window)`` array of symbols, and every other array has the
-windows as its last axis too. Tag 0 is outside and tag ``k + 1`` is inside ``KINDS[k]``. Since every
-character of a corpus passes through, the network is small and squashes with softsign, ``x / (1 + |x|)``,
+windows as its last axis too. Tag 0 is outside and tag ``k + 1`` is inside ``KINDS[k]``. Since much
+of a corpus may have to pass through, the network is small and squashes with softsign, ``x / (1 + |x|)``,
 at a fifth of the cost of tanh.
 """
 

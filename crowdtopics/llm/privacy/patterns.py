@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ipaddress
+import re
 from typing import NamedTuple
 
 import regex
@@ -47,6 +48,19 @@ _BASE_FORMS = (
 _DISGUISED_EMAIL = regex.compile(r"(?i)[\w.%+-]++ ?(@|[\[({]at[\])}]) ?[\w-]++(( ?[\[({]dot[\])}] ?|\.)[\w-]++)++")
 _DIGIT_OR_AT = regex.compile(r"[0-9@]")
 
+# What every plausible value holds. All forms share the first character's class, so that the search can leap to it.
+CLUE = re.compile(
+    r"""[0-9@:\[({]
+    (?: (?: (?<=@) | (?<=[\[({]) [Aa][Tt][\])}] ) [ ]? [^\s@.\[({]++ [ ]? [.\[({]  # email
+      | (?<=[0-9]) (?:\.[0-9]{1,3}){3}                                             # IPv4
+      | (?<=:) (?: : | (?:[0-9A-Fa-f]{1,4}:){6} )                                  # IPv6, shortened or in full
+      | (?<=[0-9]) [A-Za-z0-9_+/=-]*+ (?<=[A-Za-z0-9_+/=-]{20})                    # secret
+      | (?<=[0-9]) (?:[ ()./-]*+[0-9]){8}                                          # card or phone
+    ) .{0,64}                                                                      # clues close together count as one
+    """,
+    re.VERBOSE | re.DOTALL,
+)
+
 
 def base_spans(text: str) -> list[Span]:
     """The leftmost matches of each pattern that pass its test, by kind and then start. Kinds may overlap."""
@@ -62,7 +76,10 @@ def base_spans(text: str) -> list[Span]:
 
 
 def is_plausible(kind: str, value: str) -> bool:
-    """What the tagger cannot work out, such as a check digit or a count. The forms are wider than the patterns'."""
+    """What the tagger cannot work out, such as a check digit or a count. The forms are wider than the patterns'.
+
+    Every value that passes must hold a ``CLUE``, because the tagger looks for values only around those.
+    """
     match kind:
         case "email":
             return bool(_DISGUISED_EMAIL.fullmatch(value))

@@ -5,13 +5,15 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 
 from crowdtopics.llm.arrays import offsets_of, ranges
 from crowdtopics.llm.privacy.network import OUTSIDE, PADDING, Tagger, symbols_of
-from crowdtopics.llm.privacy.patterns import KINDS, Span, is_plausible
+from crowdtopics.llm.privacy.patterns import CLUE, KINDS, Span, is_plausible
 
 WINDOW, OVERLAP = 768, 64
 _WINDOWS_TOGETHER = 768
@@ -57,13 +59,15 @@ def cut_windows(texts: Sequence[str], window: int, overlap: int) -> Windows:
 
 
 def tag_texts(tagger: Tagger, texts: Sequence[str], window: int = WINDOW, overlap: int = OVERLAP) -> list[list[Span]]:
-    """The tagger's spans in each text. They do not depend on which other texts are given."""
-    symbols, windows = symbols_of("".join(texts)), cut_windows(texts, window, overlap)
-    by_length, proposals = np.argsort(-windows.lengths, kind="stable"), defaultdict(list)
-    for first in range(0, len(by_length), _WINDOWS_TOGETHER):
-        for text, proposal in _propose(tagger, symbols, windows.take(by_length[first : first + _WINDOWS_TOGETHER])):
-            proposals[text].append(proposal)
-    return [reconcile(text, proposals[number]) for number, text in enumerate(texts)]
+    """The tagger's spans in each text. They do not depend on which other texts are given.
+
+    They are the spans that tagging every window gives. A find without a ``CLUE`` is never plausible, whatever
+    the tagger has learned, so windows that cannot add to a find with one do not pass through the network.
+    """
+    with_clue = np.flatnonzero([bool(CLUE.search(text)) for text in texts])
+    found = _propose_around_clues(tagger, [texts[number] for number in with_clue], window, overlap)
+    proposals = {with_clue[at]: proposed for at, proposed in found.items()}
+    return [reconcile(text, proposals[number]) if number in proposals else [] for number, text in enumerate(texts)]
 
 
 def reconcile(text: str, proposals: Sequence[Proposal]) -> list[Span]:
@@ -73,27 +77,78 @@ def reconcile(text: str, proposals: Sequence[Proposal]) -> list[Span]:
     grows to whole words, so that no part of a value is left showing, and gets the kind with the most
     evidence that is plausible for it. If none is, it may be several values in a row, and its words are tried.
     """
+
+    def settle(start: int, end: int, votes: Counter) -> list[Span]:
+        return [Span(kind, start, end) for kind, _ in votes.most_common() if is_plausible(kind, text[start:end])][:1]
+
+    spans = []
+    for start, end, votes in _finds(text, proposals):
+        words = _WORD.finditer(text, start, end)
+        spans += settle(start, end, votes) or [span for word in words for span in settle(*word.span(), votes)]
+    return spans
+
+
+def _finds(text: str, proposals: Sequence[Proposal]) -> list[tuple[int, int, Counter]]:
+    """The start and end of each run of proposals that touch, and its evidence for each kind."""
     finds: list[tuple[int, int, Counter]] = []
     for start, end, kind, evidence in sorted(proposals):
         votes: Counter = Counter()
         if finds and start <= finds[-1][1]:
             start, reached, votes = finds.pop()
             end = max(end, reached)
-        while _WITHIN_VALUE.match(text, start):
-            start -= 1
-        while _WITHIN_VALUE.match(text, end):
-            end += 1
         votes[kind] += evidence
-        finds.append((start, end, votes))
+        finds.append((*_whole_words(text, start, end), votes))
+    return finds
 
-    def settle(start: int, end: int, votes: Counter) -> list[Span]:
-        return [Span(kind, start, end) for kind, _ in votes.most_common() if is_plausible(kind, text[start:end])][:1]
 
-    spans = []
-    for start, end, votes in finds:
-        words = _WORD.finditer(text, start, end)
-        spans += settle(start, end, votes) or [span for word in words for span in settle(*word.span(), votes)]
-    return spans
+def _whole_words(text: str, start: int, end: int) -> tuple[int, int]:
+    while _WITHIN_VALUE.match(text, start):
+        start -= 1
+    while _WITHIN_VALUE.match(text, end):
+        end += 1
+    return start, end
+
+
+def _propose_around_clues(tagger: Tagger, texts: Sequence[str], window: int, overlap: int) -> dict[int, list[Proposal]]:
+    """The proposals by text, complete for every find that holds a clue. No window is tagged twice.
+
+    The windows around a clue come first. If its find runs on into another window, the rest of that text follows.
+    """
+    symbols, windows, proposals = symbols_of("".join(texts)), cut_windows(texts, window, overlap), defaultdict(list)
+
+    def tag(chosen: Windows) -> None:
+        by_length = np.argsort(-chosen.lengths, kind="stable")
+        for first in range(0, len(by_length), _WINDOWS_TOGETHER):
+            for text, proposal in _propose(tagger, symbols, chosen.take(by_length[first : first + _WINDOWS_TOGETHER])):
+                proposals[text].append(proposal)
+
+    def are_needed(untagged: Windows) -> np.ndarray:
+        needed = []
+        for text, own in groupby(zip(untagged.texts, untagged.starts, untagged.lengths), itemgetter(0)):
+            marked = _around_clues(texts[text], proposals.get(text, []))
+            needed += (marked[start : start + length].any() for _, start, length in own)
+        return np.array(needed, bool)
+
+    near_clue = are_needed(windows)
+    tag(windows.take(near_clue))
+    rest = windows.take(~near_clue)
+    tag(rest.take(np.isin(rest.texts, rest.texts[are_needed(rest)])))
+    return proposals
+
+
+def _around_clues(text: str, proposals: Sequence[Proposal]) -> np.ndarray:
+    """Marks the characters from which a proposal can grow to touch a clue, or a find that reaches to one."""
+    marked = np.zeros(len(text), bool)
+
+    def mark(start: int, end: int) -> None:
+        marked[slice(*_whole_words(text, max(start - 1, 0), end + 1))] = True
+
+    for clue in CLUE.finditer(text):
+        mark(*clue.span())
+    for start, end, _ in _finds(text, proposals):
+        if marked[start:end].any():
+            mark(start, end)
+    return marked
 
 
 def _propose(tagger: Tagger, symbols: np.ndarray, windows: Windows) -> Iterator[tuple[int, Proposal]]:

@@ -20,15 +20,20 @@ from crowdtopics.llm.privacy.detection import (
     train_tagger,
 )
 from crowdtopics.llm.privacy.examples import harmless_words, made_up_example, planted_examples
-from crowdtopics.llm.privacy.network import N_TAGS, PADDING, Tagger
-from crowdtopics.llm.privacy.patterns import Span, base_spans, passes_luhn
-from crowdtopics.llm.privacy.windows import Proposal, reconcile, tag_texts
+from crowdtopics.llm.privacy.network import N_TAGS, PADDING, Tagger, symbols_of
+from crowdtopics.llm.privacy.patterns import CLUE, KINDS, Span, base_spans, is_plausible, passes_luhn
+from crowdtopics.llm.privacy.windows import WINDOW, Proposal, _propose, cut_windows, reconcile, tag_texts
 from tests.builders import frame
 from tests.helpers import rows_of
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose
 from tests.llm.gradients import assert_gradients_match_differences
 
 KEY = "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567"
+VALUES = [
+    *("a@b.c", "é @ ü.ñ", "bob [at] example [dot] com", "bob{AT}example(DOT)com", "1.2.3.4", "::a", "fe::", "a::b%z"),
+    *("a:b:c:d:e:f:ab:cd", "a:b:c:d:e:f:1.2.3.4", "4111 1111.1111-1111", "+1 (2) 3/4-5.6   789", "123456789", KEY),
+    *("1" + "a" * 19, "a" * 19 + "1", "sk-" + "=_+/" * 30 + "7" + "x" * 90),
+]
 LABELLED = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
 
 
@@ -95,6 +100,38 @@ def test_span_is_found_wherever_the_windows_cut_it(tagger):
     assert found == [[Span("secret", text.index(KEY), text.index(KEY) + 40)] for text in texts]
 
 
+@given(st.sampled_from(VALUES) | st.ip_addresses().map(str), st.integers(0, 40), st.text("aT1@:. -[)é", max_size=2))
+def test_every_plausible_value_holds_a_clue(value, at, inserted):
+    text = (value[:at] + inserted + value[at:])[:50]
+    for part in {text[start:end] for end in range(len(text) + 1) for start in range(end)}:
+        assert CLUE.search(part) or not any(is_plausible(kind, part) for kind in KINDS)
+
+
+def test_only_windows_near_a_clue_pass_through_the_network(tagger, monkeypatch):
+    n_windows, emissions = [], tagger.emissions
+    monkeypatch.setattr(tagger, "emissions", lambda symbols: n_windows.append(symbols.shape[1]) or emissions(symbols))
+    harmless = f"{prose(1, 2000)} on 2020-01-02, at 12:30:45 (see [3]) for $1,999.50 {prose(2, 2000)}"
+    private = f'{harmless} token = "{KEY}" {harmless}'
+    key = Span("secret", private.index(KEY), private.index(KEY) + 40)
+    assert tag_texts(tagger, [harmless, "", private, private]) == [[], [], [key], [key]]
+    assert len(harmless) > 10 * WINDOW and sum(n_windows) <= 4
+
+
+@pytest.mark.parametrize("eagerness", [0, 4, 8, 16])
+@pytest.mark.parametrize(("window", "overlap"), [(7, 0), (24, 5), (160, 48)])
+def test_spans_are_those_of_tagging_every_window(tagger, eagerness, window, overlap):
+    # An eager tagger also marks plain words, so that its finds run on far from any clue.
+    eager = Tagger({name: values.copy() for name, values in tagger.weights.items()})
+    eager.weights["emission"][0, 1:, -1] += eagerness
+    random, pieces = Random(1), [*VALUES, *"  \n.-(😀", "x" * 200, "-" * 200, *(prose(seed, 40) for seed in range(12))]
+    texts = [random.choice(["", " "]).join(random.choices(pieces, k=random.randrange(12))) for _ in range(400)]
+    proposals = [[] for _ in texts]
+    for number, proposal in _propose(eager, symbols_of("".join(texts)), cut_windows(texts, window, overlap)):
+        proposals[number].append(proposal)
+    expected = list(map(reconcile, texts, proposals))
+    assert any(expected) and tag_texts(eager, texts, window, overlap) == expected
+
+
 def test_windows_that_disagree_are_reconciled():
     text = f"{KEY} 1234 a@b.org c@d.org"
     proposals = [(1, 20, "phone", 9.0), (15, 38, "secret", 2.0), (41, 45, "card", 5.0), (46, 61, "email", 1.0)]
