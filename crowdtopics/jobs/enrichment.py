@@ -43,26 +43,25 @@ def enrich_posts(spark: SparkSession, store: str, follower_lists: str, initial:
     posts = store_content(table, schemas.STORED_POSTS, initial)
     fetches = read_table(spark, follower_lists, schemas.FOLLOWER_LISTS)
     is_pending = F.col("followers").isNull()
-    before = posts.agg(
-        F.count_if(~is_useful()).alias("deleted"),
-        F.lit(0).alias("filled"),
-        F.count_if(is_useful() & is_pending).alias("pending"),
-        F.count_if(is_useful()).alias("total"),
-    )
-    counts = before.first().asDict()
+    n_posts = sum(part.n_rows for part in table.current_parts()) if table.parts else posts.count()
+    counts = {"deleted": 0, "filled": 0, "pending": 0, "total": n_posts}
 
     def can_fill() -> bool:
         answered = fetches.where(~is_pending).select("userid").distinct()
         return not posts.where(is_pending).select("userid").distinct().join(answered, "userid").isEmpty()
 
-    if not table.parts or counts["deleted"] or (counts["pending"] and can_fill()):
+    # One post to delete is reason enough for a rewrite, which counts as it goes. isEmpty() would open every file.
+    must_rewrite = not table.parts or posts.where(~is_useful()).select("doc_id").first() is not None
+    if not must_rewrite:
+        counts["pending"] = posts.where(is_pending).count()
+    if must_rewrite or (counts["pending"] and can_fill()):
         enriched, observed = measure(
             attach_followers(clean_posts(posts), current_lists(fetches)),
             filled=F.count_if("filled"),
             pending=F.count_if(is_pending),
         )
-        table.replace(enriched)
-        counts |= observed.get
+        n_left = table.replace(enriched).n_rows
+        counts |= {"deleted": n_posts - n_left, **observed.get, "total": n_left}
     _log.info("enriched %s: %s", store, counts)
     return counts
 

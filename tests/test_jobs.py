@@ -8,6 +8,8 @@ import pytest
 
 from crowdtopics.jobs import enrichment, loading
 from crowdtopics.jobs.chain import Chain
+from crowdtopics.operators.posts import clean_posts
+from crowdtopics.session import session_settings
 from crowdtopics.sources import schemas
 from crowdtopics.sources.readers import dataset_path, load
 from crowdtopics.sources.tables import Table
@@ -50,6 +52,51 @@ def test_enrichment_fills_one_page_and_then_has_nothing_to_do(spark, tmp_path):
     assert len(Table(spark, store).parts) == 1
 
 
+@pytest.mark.parametrize(
+    ("posts", "expected", "n_writes"),
+    [
+        ([], (0, 0, 0, 0), 0),
+        ([post(1, 1, ""), post(2, 2), post(2, 2), post(None, None)], (0, 0, 3, 4), 0),
+        ([post(1, 1), post(1, 1), post(2, None)], (0, 2, 1, 3), 1),
+        ([post(1, 1, "9", hashtags=""), post(2, None, followers_count=0)], (2, 0, 0, 0), 1),
+        ([post(1, 1, hashtags=""), post(1, 1), post(2, 2), post(3, 1, "9")], (1, 1, 1, 3), 1),
+    ],
+    ids=["empty", "unchanged", "filled", "deleted", "both"],
+)
+def test_enrichment_counts_the_current_content_of_a_store(spark, tmp_path, no_broadcast, posts, expected, n_writes):
+    fetches = [fetch(1, 1, [8]), fetch(1, 1, [8]), fetch(2, 2, None), fetch(3, None, [7])]
+    initial, lists = paths(tmp_path, stored_posts=posts, follower_lists=fetches)
+    table, rows = Table(spark, str(tmp_path / "posts")), spark.read.parquet(initial)
+    table.replace(rows)
+    table.replace(rows.where("doc_id <=> 1"))
+    table.append(rows.where("NOT doc_id <=> 1"))
+    counts = enrichment.enrich_posts(spark, table.path, lists)
+    assert counts == dict(zip(("deleted", "filled", "pending", "total"), expected))
+    assert len(Table(spark, table.path).parts) == 3 + n_writes
+
+
+def test_enrichment_does_not_scan_the_store_to_learn_that_it_must_be_cleaned(spark, tmp_path, monkeypatch):
+    initial, lists = paths(tmp_path, stored_posts=[post(n, 1, hashtags="") for n in range(60)], follower_lists=[])
+    store, tracker, n_tasks = str(tmp_path / "posts"), spark.sparkContext.statusTracker(), []
+    Table(spark, store).replace(spark.read.parquet(initial).repartition(20))
+
+    def jobs():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return set(tracker.getJobIdsForGroup())
+
+    def noting_tasks(posts):
+        stages = {stage for job in jobs() - earlier for stage in tracker.getJobInfo(job).stageIds}
+        n_tasks.extend(tracker.getStageInfo(stage).numCompletedTasks for stage in stages)
+        return clean_posts(posts)
+
+    earlier = jobs()
+    monkeypatch.setattr(enrichment, "clean_posts", noting_tasks)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        assert enrichment.enrich_posts(spark, store, lists)["deleted"] == 60
+    # Two tasks check the schemas, and one finds a post to delete.
+    assert sum(n_tasks) == 3
+
+
 def test_purge_erases_protected_users_and_nothing_else(spark, tmp_path):
     *initial, lookups = paths(
         tmp_path,
