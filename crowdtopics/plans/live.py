@@ -35,7 +35,8 @@ def enrich_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = scratch_path(spark, "posts")
     imported = import_once(Table(spark, store, STORED_POSTS), dataset_path(data_dir, "stored_posts"))
-    is_old = F.col("doc_id") <= last_id(imported, "doc_id")
+    last_old_id = last_id(imported, "doc_id")
+    is_old = F.col("doc_id") <= last_old_id
     runs: list[Future] = []
 
     def enrich() -> None:
@@ -48,7 +49,9 @@ def enrich_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
             runs.append(other_job.submit(enrich))
 
     with ThreadPoolExecutor(1) as other_job:
-        ingest.collect_posts(inputs.posts_in_arrival_order(spark, data_dir), store, report=after_batch)
+        ingest.collect_posts(
+            inputs.posts_in_arrival_order(spark, data_dir), store, report=after_batch, last_doc_id=last_old_id
+        )
         runs.append(other_job.submit(enrich))
     for run in runs:
         run.result()

@@ -19,7 +19,7 @@ from crowdtopics.operators.posts import DEFAULT_RULES, IngestRules, filter_posts
 from crowdtopics.operators.skew import lookup
 from crowdtopics.sources import files
 from crowdtopics.sources.schemas import REJECTED_LINES, STORED_POSTS
-from crowdtopics.sources.scratch import scratch_scope, stage
+from crowdtopics.sources.scratch import measure, scratch_scope, stage
 from crowdtopics.sources.stores import last_id
 from crowdtopics.sources.streams import StreamSource
 from crowdtopics.sources.tables import Table
@@ -83,12 +83,16 @@ def collect_posts(
     limit: int | None = None,
     rules: IngestRules = DEFAULT_RULES,
     report: Callable[[Progress], None] = log_progress,
+    last_doc_id: int | None = None,
 ) -> DataFrame:
     """Append the raw posts that pass ``rules`` to the post store, without followers, and return the store.
 
     With a ``limit``, the job ends after the second of arrival that brings its total there. That second
     is stored whole, however files and restarts divide it, so the job runs until a later one has begun.
     Other jobs may rewrite the store meanwhile.
+
+    New ids follow the store's ``last_id``. It is read once, unless a caller that has just read it gives it
+    as ``last_doc_id``.
     """
     name = "collect"
     table = Table(source.spark, store, STORED_POSTS)
@@ -99,15 +103,20 @@ def collect_posts(
         return end is not None and end.is_passed
 
     def write(batch: DataFrame, tag: str) -> None:
-        nonlocal collected
+        nonlocal collected, last_doc_id
         if finished():
             return
         if tag not in table.parts:
             posts, counts = filter_posts(batch, rules), []
             if end:
                 posts, counts = end.admit(posts, collected)
-            doc_id = ids_above(last_id(table, "doc_id")).alias("doc_id")
-            part = table.append(flatten_posts(posts, doc_id, F.lit(None).cast("string").alias("followers")), tag)
+            if last_doc_id is None:
+                last_doc_id = last_id(table, "doc_id")
+            doc_id, followers = ids_above(last_doc_id).alias("doc_id"), F.lit(None).cast("string").alias("followers")
+            rows, written = measure(flatten_posts(posts, doc_id, followers), last_doc_id=F.max("doc_id"))
+            part = table.append(rows, tag)
+            if part.n_rows:
+                last_doc_id = written.get["last_doc_id"]
             for n_kept in counts or [part.n_rows]:
                 collected += n_kept
                 report(Progress(n_kept, collected))

@@ -13,6 +13,7 @@ from crowdtopics.plans import ingest_sql, inputs, live_sql
 from crowdtopics.plans.ingest import ingest_restart_after_stop
 from crowdtopics.sources import schemas
 from crowdtopics.sources.readers import load
+from crowdtopics.sources.stores import last_id
 from crowdtopics.sources.tables import publish
 from crowdtopics.streaming import activity, graph, ingest, profiles
 from crowdtopics.streaming.topics import score_posts, train_on_posts
@@ -116,6 +117,24 @@ def test_batch_repeated_after_a_crash_counts_once(spark, tmp_path, odd_dir, job)
     assert_matches_sql(job(spark, inbox.source(), odd_dir, target), sql, odd_dir)
 
 
+@pytest.mark.parametrize(("given", "n_reads"), [(None, 1), (70, 0)])
+def test_ids_keep_growing_without_reading_the_store_for_each_batch(spark, tmp_path, monkeypatch, given, n_reads):
+    inbox, store, reads = Inbox(spark, tmp_path), str(tmp_path / "posts"), []
+    old = [{"doc_id": doc_id, "text": "Post 0"} for doc_id in (None, -5, 70, 70)]
+    publish(frame(spark, schemas.STORED_POSTS, old), store)
+    monkeypatch.setattr(ingest, "last_id", lambda *args: reads.append(args) or last_id(*args))
+    for batch in ([], [raw_post(1), raw_post(1)], [raw_post(2, lang="de")], [raw_post(3)], [raw_post(4)]):
+        inbox.deliver(*batch)
+    ingest.collect_posts(inbox.source(), store, last_doc_id=given)
+    assert len(reads) == n_reads
+
+    forget_last_commit(store)
+    inbox.deliver(raw_post(5))
+    stored = rows_of(ingest.collect_posts(inbox.source(), store), "doc_id", "text")
+    assert [text[5] for _, text in stored] == list("000011345")
+    assert len({doc_id for doc_id, _ in stored}) == len(stored) - 1
+
+
 def test_collection_ends_with_the_second_that_reaches_the_limit(spark, tmp_path):
     inbox, store, reports = Inbox(spark, tmp_path), str(tmp_path / "posts"), []
     inbox.deliver(raw_post(1, 0), raw_post(2, 0.9), raw_post(3, 0.9, lang="de"))
