personal_data: look for digits and @ without a regular expression

Symptom: With the tagger's work cut, finding personal data still took 57 Python CPU seconds a GB.
Evidence: A sixth of a worker's profile was the test whether a text holds any digit or @, at 6.6 ns a character. Plain substring searches answer it at 0.6 ns.
Fix: Look for the eleven characters one by one. The patterns that follow are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 457 -> 199 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 33 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3227 -> 634 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 79 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 240 -> 154 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -46,7 +46,8 @@ _BASE_FORMS = (
     ("phone", "+", regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda value: 9 <= len(_digits(value)) <= 15),
 )
 _DISGUISED_EMAIL = regex.compile(r"(?i)[\w.%+-]++ ?(@|[\[({]at[\])}]) ?[\w-]++(( ?[\[({]dot[\])}] ?|\.)[\w-]++)++")
-_DIGIT_OR_AT = regex.compile(r"[0-9@]")
+# Looking for these one by one is several times faster than a pattern for all of them.
+_DIGITS_AND_AT = "0123456789@"
 
 # What every plausible value holds. All forms share the first character's class, so that the search can leap to it.
 CLUE = re.compile(
@@ -64,7 +65,7 @@ CLUE = re.compile(
 
 def base_spans(text: str) -> list[Span]:
     """The leftmost matches of each pattern that pass its test, by kind and then start. Kinds may overlap."""
-    if not _DIGIT_OR_AT.search(text):
+    if not any(character in text for character in _DIGITS_AND_AT):
         return []
     return [
         Span(kind, *match.span())

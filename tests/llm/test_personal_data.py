@@ -1,5 +1,6 @@
 """Patterns, the tagger and redaction. Every address, number and key here is made up for the tests."""
 
+import cProfile
 import re
 from collections import Counter
 from itertools import product
@@ -65,6 +66,15 @@ def test_base_spans_are_those_of_the_plain_patterns(pieces):
     ]
 
 
+def test_patterns_run_only_on_texts_with_a_digit_or_an_at_sign():
+    plain = ["", prose(1), "٣.٤.٥.٦ ２３ где 😀"]
+    with cProfile.Profile() as profile:
+        assert not any(map(base_spans, plain))
+    assert not any("Pattern" in str(call.code) for call in profile.getstats())
+    assert all(base_spans(".".join(digit * 4)) == [("ip", 0, 7)] for digit in "0123456789")
+    assert base_spans("a@b.c") == [("email", 0, 5)]
+
+
 def test_check_digit_and_very_long_runs():
     assert passes_luhn("79927398713") and not passes_luhn("79927398710")
     assert base_spans("a" * 300_000 + " @ " + "9" * 300_000 + ".1.1.1 +1" + "(" * 300_000) == []
